@@ -1,0 +1,5 @@
+SELECT 'product_data' AS collection, count(*) AS written, count(*) AS documents FROM product_data
+UNION ALL
+SELECT 'customer_data', count(*), count(*) FROM customer_data
+UNION ALL
+SELECT 'sales_data', count(*), count(*) FROM sales_data
