@@ -1,9 +1,13 @@
 import os
 import time
+from contextlib import contextmanager
+from unittest import mock
 
 import pytest
 
-from tillwright.session import build_session
+from tests.awkward import write_awkward_copy
+from tillwright.session import build_session, using_settings
+from tillwright.sources import files
 
 
 @pytest.fixture(scope="session")
@@ -32,3 +36,37 @@ def tiny_data():
 @pytest.fixture(scope="session")
 def small_data():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_data(tiny_data, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_copy(tiny_data, folder)
+    return str(folder)
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Keep small inputs spread over all shuffle partitions, as large ones are."""
+    with using_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
+@pytest.fixture
+def stop_before():
+    """Make a job stop just before it publishes a path that contains the given text, and expect it to fail."""
+
+    @contextmanager
+    def stopping(text):
+        publish = files.publish
+
+        def interrupted(spark, finished, target):
+            if text in target:
+                raise RuntimeError("stopped by the test")
+            publish(spark, finished, target)
+
+        with mock.patch.object(files, "publish", interrupted), pytest.raises(Exception) as failure:
+            yield
+        assert "stopped by the test" in f"{failure.value} {failure.value!r}"
+
+    return stopping

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable
-from functools import reduce
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,19 +16,37 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with a costly ``value`` computed once however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def computed_once(value: Column) -> Column:
+    """``value`` as a new column that later filters read. Spark would otherwise recompute it inside each of them."""
+    return F.explode(F.array(value))
+
+
 def holds(condition: Column) -> Column:
     """A condition that is false, not null, where it cannot be decided."""
     return F.coalesce(condition, F.lit(False))
 
 
+def _combine(conditions: list[Column], connective: Callable[[Column, Column], Column]) -> Column:
+    """Join conditions as a balanced tree. Spark walks expressions recursively, so a long chain would overflow."""
+    if len(conditions) == 1:
+        return conditions[0]
+    middle = len(conditions) // 2
+    return connective(_combine(conditions[:middle], connective), _combine(conditions[middle:], connective))
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """Whether every condition is true; true if there are none."""
-    return reduce(operator.and_, conditions, F.lit(True))
+    return _combine(list(conditions) or [F.lit(True)], operator.and_)
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """Whether some condition is true; false if there are none."""
-    return reduce(operator.or_, conditions, F.lit(False))
+    return _combine(list(conditions) or [F.lit(False)], operator.or_)
 
 
 def or_zero(value: ColumnOrName) -> Column:

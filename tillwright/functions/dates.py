@@ -4,41 +4,44 @@ from __future__ import annotations
 
 import calendar
 from collections.abc import Iterable
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillwright.functions.columns import ColumnOrName, as_column
+from tillwright.functions.columns import ColumnOrName, any_of, as_column
 
 MINUTE = 60
 HOUR = 3_600
 DAY = 86_400
 
 
-def _epoch_seconds(instant: ColumnOrName) -> Column:
-    return F.unix_seconds(as_column(instant).cast("timestamp"))
+def _periods_sql(instant: str, seconds: int) -> str:
+    return f"floor(unix_seconds(timestamp(`{instant}`)) / {seconds})"
 
 
-def utc_floor(instant: ColumnOrName, seconds: int) -> Column:
-    """An instant cut down to a multiple of ``seconds``, such as :data:`MINUTE` or :data:`HOUR`."""
-    epoch = _epoch_seconds(instant)
-    return F.timestamp_seconds(epoch - F.pmod(epoch, F.lit(seconds)))
+def _day_sql(instant: str) -> str:
+    return f"date_from_unix_date(int({_periods_sql(instant, DAY)}))"
 
 
-def utc_day(instant: ColumnOrName) -> Column:
-    """The UTC date of an instant."""
-    return F.date_from_unix_date(F.floor(_epoch_seconds(instant) / DAY).cast("int"))
+def utc_floor(instant: str, seconds: int) -> Column:
+    """The column ``instant`` cut down to a multiple of ``seconds``, such as :data:`MINUTE` or :data:`HOUR`."""
+    return F.expr(f"timestamp_seconds({_periods_sql(instant, seconds)} * {seconds})")
 
 
-def utc_month(instant: ColumnOrName) -> Column:
-    """The first day of an instant's UTC month. Group by this and label the groups afterwards: it is cheaper."""
-    return F.trunc(utc_day(instant), "month")
+def utc_day(instant: str) -> Column:
+    """The UTC date of the column ``instant``."""
+    return F.expr(_day_sql(instant))
 
 
-def utc_month_sql(column: str) -> str:
-    """:func:`utc_month` as SQL text, for view definitions."""
-    return f"trunc(date_from_unix_date(int(floor(unix_seconds(timestamp({column})) / {DAY}))), 'month')"
+def utc_month_sql(instant: str) -> str:
+    """SQL for the first day of the UTC month of the column ``instant``."""
+    return f"trunc({_day_sql(instant)}, 'month')"
+
+
+def utc_month(instant: str) -> Column:
+    """:func:`utc_month_sql` as a column. Grouping by this and labelling afterwards is cheaper than the reverse."""
+    return F.expr(utc_month_sql(instant))
 
 
 def month_label(day: ColumnOrName) -> Column:
@@ -56,15 +59,18 @@ def within(instant: ColumnOrName, start: date, end: date) -> Column:
     return (as_column(instant) >= midnight(start)) & (as_column(instant) < midnight(end))
 
 
-def month_spans(first_days: Iterable[date]) -> list[tuple[date, date]]:
-    """Merge months, given by their first days, into as few periods for :func:`within` as possible."""
-    spans = []
-    for start in sorted(first_days):
-        end = (start + timedelta(31)).replace(day=1)
-        if spans and spans[-1][1] == start:
-            start = spans.pop()[0]
-        spans.append((start, end))
-    return spans
+def within_months(instant: str, months: Iterable[tuple[int, int]]) -> Column:
+    """Whether an instant lies in one of the UTC ``(year, month)`` pairs, as ranges that a scan can skip data by."""
+
+    def start_of(number: int) -> Column:
+        year, month = divmod(number, 12)
+        return F.expr(f"make_timestamp({year}, {month + 1}, 1, 0, 0, 0, 'UTC')")
+
+    numbers = {year * 12 + month - 1 for year, month in months}
+    firsts = sorted(number for number in numbers if number - 1 not in numbers)
+    ends = sorted(number + 1 for number in numbers if number + 1 not in numbers)
+    column = F.col(instant)
+    return any_of((column >= start_of(first)) & (column < start_of(end)) for first, end in zip(firsts, ends))
 
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:

@@ -1,82 +1,109 @@
-"""Strict access to raw JSON.
+"""Strict reading of raw JSON.
 
-``from_json`` and variant casts convert freely: ``"1"`` and ``1.5`` both become the integer 1, and a number
-becomes a string. Here a field stays a variant until its JSON type has been checked.
+Spark converts freely: a variant cast turns ``"1"`` and ``1.5`` into the integer 1, ``from_json`` turns a number
+into a string, and both ignore whatever follows the first value. Here a text must be one whole object, and a value
+is accepted only if its JSON type is the right one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, FractionalType, IntegralType, StringType, TimestampType
+from pyspark.sql.types import ArrayType, DataType, IntegralType, StructField, StructType, VariantType
 
-from tillwright.functions.columns import ColumnOrName
+from tillwright.functions.columns import ColumnOrName, any_of, as_column, holds, let
 from tillwright.functions.text import INSTANT, cast_if_written_as
+from tillwright.schemas import BOOLEAN, DOUBLE, STRING, TIMESTAMP, schema_of
 
+ANY_VALUE = VariantType()
 
-def with_json(df: DataFrame, text: ColumnOrName, name: str) -> DataFrame:
-    """Add column ``name``: ``text`` parsed into a variant, or null unless the whole text is one JSON value.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
+_LOOKS_LIKE_ANOTHER_TYPE = r"\A(?:[-\d\[{]|true\z|false\z)"
+_WRAPPED_INSTANT = r'\A\{\s*"\$date"\s*:\s*"([^"]*)"\s*\}\z'
 
-    Spark's parser ignores whatever follows the first value. The text is therefore parsed as the first element
-    of a list that ends with the text's own hash, which is reached only if nothing else comes between. Passing
-    each step through a one-element ``explode`` stops later filters from repeating the parse.
+
+def strict_json(text: ColumnOrName, schema: StructType) -> Column:
+    """Parse ``text`` into a struct; null unless the whole text is one well-formed JSON object.
+
+    A field that is absent or of another type is null and leaves the rest intact. An integer has no fraction or
+    exponent, and a quoted number is a string. A timestamp, which must be a top-level field, is a real UTC instant
+    in ISO form, written as a string or as ``{"$date": string}``.
+
+    Most texts are parsed straight into their types. Only where that fails or leaves a doubt is a text parsed
+    again into variants, which know their JSON type but are several times slower to read.
     """
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    whole = F.when(F.try_variant_get(name, "$[1]", "bigint") == seal, F.try_variant_get(name, "$[0]", "variant"))
-    return df.withColumn(name, F.explode(F.array(sealed))).withColumn(name, F.explode(F.array(whole)))
+    instants = [field.name for field in schema if field.dataType == TIMESTAMP]
+    declared = StructType([StructField(f.name, STRING) if f.name in instants else f for f in schema])
+
+    def if_certain(found: Column) -> Column:
+        doubts, typed = _doubts(found, schema), found.dropFields("_end")
+        for name in instants:
+            # Only with escapes can a string look like an object that wraps an instant.
+            is_wrapped = found[name].startswith("{")
+            doubts.append(is_wrapped & (as_column(text).contains("\\") | ~found[name].rlike(_WRAPPED_INSTANT)))
+            written = F.when(is_wrapped, F.regexp_extract(found[name], _WRAPPED_INSTANT, 1)).otherwise(found[name])
+            typed = typed.withField(f"`{name}`", cast_if_written_as(written, INSTANT, TIMESTAMP))
+        return F.when(~holds(any_of(doubts)), typed)
+
+    from_variants = let(raw_fields(text, schema.names), lambda found: _typed_fields(found, schema))
+    return F.coalesce(let(_whole_object(text, declared), if_certain), from_variants)
 
 
-def fields_at(document: ColumnOrName, path: str, names: Iterable[str]) -> Column:
-    """The named fields of the object at ``path``, as a struct of variants; null if no object is there."""
-    fields = ", ".join(f"`{name}`: variant" for name in names)
-    return F.try_variant_get(document, path, f"struct<{fields}>")
+def raw_fields(text: ColumnOrName, names: Iterable[str]) -> Column:
+    """The named top-level fields as a struct of variants; null unless the whole text is one JSON object."""
+    return _whole_object(text, _variants(names))
 
 
-def is_absent(value: Column) -> Column:
-    """Whether a field is left out or written as ``null``."""
-    return value.isNull() | F.is_variant_null(value)
+def is_absent(raw_field: Column) -> Column:
+    """Whether one of :func:`raw_fields` is left out or written as ``null``."""
+    return raw_field.isNull() | F.is_variant_null(raw_field)
 
 
-def as_string(value: Column) -> Column:
-    """A JSON string with its escapes resolved; null for any other type."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+def _variants(names: Iterable[str]) -> StructType:
+    return schema_of(**dict.fromkeys(names, ANY_VALUE))
 
 
-def as_integer(value: Column, kind: DataType | str = "bigint") -> Column:
-    """A JSON number written without fraction or exponent that fits ``kind``; null for anything else."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint").try_cast(kind))
+def _whole_object(text: ColumnOrName, schema: StructType) -> Column:
+    """Parse the text inside a list that ends with a marker, which comes second only if nothing else is between."""
 
+    def checked(parsed: Column) -> Column:
+        items = parsed["_items"]
+        return F.when(parsed["error"].isNull() & F.get(items, 1)["_end"], F.get(items, 0))
 
-def as_number(value: Column, kind: DataType | str = "double") -> Column:
-    """Any JSON number; null for other types, quoted numbers included."""
-    type_name = F.substring_index(F.schema_of_variant(value), "(", 1)
-    return F.when(type_name.isin("BIGINT", "DECIMAL", "DOUBLE"), value.try_cast(kind))
+    wrapped = F.concat(F.lit('{"_items":['), text, F.lit(',{"_end":true}]}'))
+    envelope = schema_of(_items=ArrayType(schema_of(schema, _end=BOOLEAN)), error=STRING)
+    return let(F.from_json(wrapped, envelope, _STRICT), checked)
 
 
-def as_instant(value: Column) -> Column:
-    """A real UTC instant in ISO form, written as a string or as ``{"$date": string}``; otherwise null."""
-    text = F.coalesce(F.try_variant_get(value, "$['$date']", "string"), value.try_cast("string"))
-    return cast_if_written_as(text, INSTANT, "timestamp")
+def _doubts(value: Column, kind: DataType) -> list[Column]:
+    """Conditions under which a string in ``value`` may be the text of some other JSON value."""
+    if isinstance(kind, StructType):
+        return [doubt for field in kind for doubt in _doubts(value[field.name], field.dataType)]
+    if isinstance(kind, ArrayType):
+        return [F.exists(value, lambda element: any_of(_doubts(element, kind.elementType)))]
+    return [value.rlike(_LOOKS_LIKE_ANOTHER_TYPE)] if kind == STRING else []
 
 
-def as_list(value: Column) -> Column:
-    """The elements of a JSON list, as variants; null for any other type."""
-    return value.try_cast("array<variant>")
+def _typed_fields(variants: Column, schema: StructType) -> Column:
+    return F.when(variants.isNotNull(), F.struct(*[_typed(variants[f.name], f.dataType).alias(f.name) for f in schema]))
 
 
-def typed_json(value: Column, kind: DataType) -> Column:
-    """Read a JSON value as ``kind``; null if it is absent or of another type."""
-    if isinstance(kind, StringType):
-        return as_string(value)
+def _typed(variant: Column, kind: DataType) -> Column:
+    if kind == ANY_VALUE:
+        return variant
+    if isinstance(kind, StructType):
+        return let(variant.try_cast(_variants(kind.names)), lambda fields: _typed_fields(fields, kind))
+    if isinstance(kind, ArrayType):
+        return F.transform(variant.try_cast("array<variant>"), lambda element: _typed(element, kind.elementType))
+    if kind == TIMESTAMP:
+        written = F.coalesce(F.try_variant_get(variant, "$['$date']", "string"), variant.try_cast("string"))
+        return cast_if_written_as(written, INSTANT, kind)
     if isinstance(kind, IntegralType):
-        return as_integer(value, kind)
-    if isinstance(kind, FractionalType):
-        return as_number(value, kind)
-    if isinstance(kind, TimestampType):
-        return as_instant(value)
-    if isinstance(kind, BooleanType):
-        return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast(kind))
-    raise TypeError(f"documents cannot hold a field of type {kind.simpleString()}")
+        json_types = "BIGINT"
+    elif kind in (STRING, BOOLEAN, DOUBLE):
+        json_types = {STRING: "STRING", BOOLEAN: "BOOLEAN", DOUBLE: "BIGINT|DECIMAL|DOUBLE"}[kind]
+    else:
+        raise TypeError(f"JSON cannot be read as {kind.simpleString()}")
+    return F.when(F.schema_of_variant(variant).rlike(f"^(?:{json_types})"), variant.try_cast(kind.simpleString()))

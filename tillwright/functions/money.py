@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillwright.functions.columns import ColumnOrName, as_column
 
 # A relative difference up to this size is floating-point noise, as in 863.0999999999999 for 863.10.
-NOISE = 1e-13
+NOISE = 2e-15
 
 HALF_CENT = 0.005
 
@@ -31,31 +31,30 @@ def finite(value: ColumnOrName) -> Column:
     return F.when(is_finite(value), as_column(value))
 
 
-def cents(amount: ColumnOrName) -> Column:
-    """A finite amount in cents, with the noise around whole and half cents removed; otherwise null."""
-    exact = finite(amount) * 100
-    nearest = F.rint(exact * 2) * 0.5
-    return F.when(F.abs(exact - nearest) <= F.abs(exact) * NOISE, nearest).otherwise(exact)
+def cents_sql(amount: str) -> str:
+    """SQL for the finite column ``amount`` in cents, without the noise around whole and half cents; else null."""
+    halves = f"`{amount}` * 200"
+    return (
+        f"CASE WHEN abs({halves} - rint({halves})) < abs({halves}) * {NOISE} THEN rint({halves}) * 0.5D "
+        f"WHEN abs(`{amount}`) < double('inf') THEN `{amount}` * 100 END"
+    )
+
+
+def cents(amount: str) -> Column:
+    """:func:`cents_sql` as a column."""
+    return F.expr(cents_sql(amount))
 
 
 def whole_cents(amount: ColumnOrName) -> Column:
-    """An amount in cents, rounded to a whole number with halves away from zero."""
-    value = cents(amount)
-    return F.when(F.abs(value - F.rint(value)) == 0.5, value + F.signum(value) * 0.5).otherwise(F.rint(value))
+    """An amount in whole cents. Stretching it by the size of the noise rounds halves away from zero."""
+    return F.rint(as_column(amount) * (100 * (1 + NOISE)))
 
 
-def money_sum(amount: ColumnOrName) -> Column:
-    """Aggregate: the sum of the finite amounts, null without any."""
-    return F.sum(cents(amount)) / 100
+def money_sum(amount: str, where: Column | None = None) -> Column:
+    """Aggregate: the sum of the finite amounts, in all rows or ``where`` a condition holds; null without any."""
+    return F.sum(cents(amount) if where is None else F.when(where, cents(amount))) / 100
 
 
-def money_mean(amount: ColumnOrName) -> Column:
+def money_mean(amount: str) -> Column:
     """Aggregate: the unweighted mean of the finite amounts, null without any."""
     return F.avg(cents(amount)) / 100
-
-
-def cents_sql(column: str) -> str:
-    """:func:`cents` as SQL text, for view definitions."""
-    exact = f"if(abs({column}) < double('inf'), {column} * 100, NULL)"
-    nearest = f"rint({exact} * 2) * 0.5D"
-    return f"if(abs({exact} - {nearest}) <= abs({exact}) * {NOISE}, {nearest}, {exact})"

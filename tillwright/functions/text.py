@@ -48,13 +48,13 @@ def typed_text(text: Column, kind: DataType) -> Column:
 
 
 def comma_separated(line: Column) -> Column:
-    """Split a line into its fields with their quotes resolved; null if a quote is unclosed or misplaced."""
+    """Split a line into its unquoted fields, with null for empty ones; null if a quote is unclosed or misplaced."""
 
-    def unquote(field: Column) -> Column:
+    def content(field: Column) -> Column:
         inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inner).otherwise(field)
+        return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
     terminated = F.concat(line, F.lit(","))
     well_quoted = terminated.rlike(rf"\A(?:(?:{_FIELD}),)++\z")
-    quoted_fields = F.transform(F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),")), unquote)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, quoted_fields)
+    with_quotes = F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),"))
+    return F.transform(F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, with_quotes), content)

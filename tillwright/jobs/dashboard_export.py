@@ -13,7 +13,7 @@ from tillwright.operators.paging import sales_page
 from tillwright.operators.reports import by_revenue
 from tillwright.schemas import SALES
 from tillwright.sources.collections import read_collection
-from tillwright.sources.tables import next_version, no_rows, versions
+from tillwright.sources.tables import current_version, next_version, no_rows
 
 DASHBOARD_PAGE_SIZE = 1000
 
@@ -59,10 +59,10 @@ def export_dashboard(
 
 def read_dataset(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """The last good export of one dataset."""
-    published = versions(spark, f"{out_dir}/{name}")
+    published = current_version(spark, f"{out_dir}/{name}")
     if not published:
         raise FileNotFoundError(f"{name} was never exported to {out_dir}")
-    return spark.read.options(**_JSON_OPTIONS).json(published[-1], DATASETS[name](no_rows(spark, SALES)).schema)
+    return spark.read.options(**_JSON_OPTIONS).json(published, DATASETS[name](no_rows(spark, SALES)).schema)
 
 
 def exported_records(spark: SparkSession, out_dir: str) -> DataFrame:

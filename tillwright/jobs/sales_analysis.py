@@ -69,11 +69,10 @@ def run_sales_analysis(
 
 def _interrupted_publication(spark: SparkSession, out_dir: str) -> str | None:
     """The staging folder of a run that wrote all reports but did not publish all of them."""
-    for name in files.names_in(spark, out_dir):
-        if name.startswith(files.STAGING_PREFIX):
-            content = files.names_in(spark, f"{out_dir}/{name}")
-            if _READY_MARKER in content and REPORT_SCHEMAS.keys() & content:
-                return f"{out_dir}/{name}"
+    for name in files.names_in(spark, out_dir, f"{files.STAGING_PREFIX}*"):
+        content = files.names_in(spark, f"{out_dir}/{name}")
+        if _READY_MARKER in content and REPORT_SCHEMAS.keys() & content:
+            return f"{out_dir}/{name}"
     return None
 
 

@@ -7,11 +7,19 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwright.jobs.store_setup import init_store
 from tillwright.operators.joins import join_on, stack
 from tillwright.schemas import TABLES
 from tillwright.session import materialize
 from tillwright.sources.document_database import DocumentDatabase, as_documents
-from tillwright.sources.store import DEFAULT_CONSTRAINTS, STORE_TABLES
+from tillwright.sources.store import DEFAULT_CONSTRAINTS, STORE_TABLES, SalesStore
+
+
+def sync_store(store: SalesStore, database: DocumentDatabase) -> DataFrame:
+    """Fill whichever tables the store lacks from the database, then :func:`write_back` what was loaded since."""
+    if not all(store.table(name).location() for name in STORE_TABLES):
+        init_store(store, read_collections(database))
+    return write_back({name: store.table(name).read() for name in STORE_TABLES}, database)
 
 
 def read_collections(database: DocumentDatabase) -> dict[str, DataFrame]:

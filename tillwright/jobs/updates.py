@@ -12,8 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.functions.columns import any_of
-from tillwright.functions.dates import month_spans, utc_month, within
+from tillwright.functions.dates import utc_month, within_months
 from tillwright.jobs.loads import quarantine
 from tillwright.operators.audits import dedupe_sales
 from tillwright.operators.joins import join_on
@@ -68,18 +67,16 @@ def refresh_monthly_summary(summary: Table, sales: DataFrame, batch: DataFrame)
     Distinct customers cannot be added up, so the months and regions that the batch touches are recomputed, which
     also makes a rerun harmless. Other months are neither read nor written.
     """
-    group = ["month_start", "region"]
-    touched = materialize(batch.select(utc_month("date").alias("month_start"), "region").distinct())
-    months = [month for (month,) in touched.select("month_start").distinct().collect()]
-    periods = [within("date", start, end) for start, end in month_spans(filter(None, months))]
-    if None in months:
-        periods.append(F.col("date").isNull())
-    in_months = sales.where(any_of(periods)).withColumn("month_start", utc_month("date"))
-    summary.append(monthly_sales_summary(join_on(in_months, touched, group, "left_semi")))
+    month = {"year": F.year(utc_month("date")), "month": F.month(utc_month("date"))}
+    touched = materialize(batch.withColumns(month).select(*summary.key).distinct())
+    months = touched.select(*month).distinct().collect()
+    in_touched_month = within_months("date", [pair for pair in months if pair.year is not None])
+    if (None, None) in months:
+        in_touched_month |= F.col("date").isNull()
+    candidates = sales.where(in_touched_month).withColumns(month)
+    summary.append(monthly_sales_summary(join_on(candidates, touched, summary.key, "left_semi")))
     summary.compact()
-
-    flags = touched.select(F.year("month_start"), F.month("month_start"), "region", F.lit(True))
-    flagged = join_on(summary.read(), flags.toDF(*summary.key, "refreshed"), summary.key, "left")
+    flagged = join_on(summary.read(), touched.withColumn("refreshed", F.lit(True)), summary.key, "left")
     return flagged.fillna(False, ["refreshed"])
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwright.operators.customers import purchase_profiles
 from tillwright.operators.ordered import number_rows
-from tillwright.session import materialize
+from tillwright.session import freeze
 
 _MEASURES = ("frequency", "total_spent", "recency_days")
 _AXES = tuple(f"{measure}_z" for measure in _MEASURES)
@@ -34,7 +34,7 @@ def customer_clusters(sales: DataFrame, as_of: date, k: int = 5, unsettled_share
         for axis, value, (mean, deviation) in zip(_AXES, logarithms, moments)
     ]
     spend_group = F.floor((F.col("rank") - 1) * k / max(customers, 1)).cast("int").alias("spend_group")
-    points = materialize(ranked.select("customer_id", *_MEASURES, *axes, spend_group))
+    points = freeze(ranked.select("customer_id", *_MEASURES, *axes, spend_group))
 
     cluster = F.col("spend_group")
     centres, _ = _regroup(points, cluster, cluster)
@@ -61,9 +61,9 @@ def _regroup(points: DataFrame, old: Column, new: Column) -> tuple[Centres, int]
 
 def _nearest(centres: Centres) -> Column:
     """The cluster with the closest centre, the lowest number on a tie."""
-    distances = {
-        cluster: F.expr(" + ".join(f"pow({axis} - double({value!r}), 2)" for axis, value in zip(_AXES, centre)))
-        for cluster, centre in sorted(centres.items())
-    }
-    least = F.array_min(F.array(*distances.values()))
-    return F.coalesce(*[F.when(distance == least, cluster) for cluster, distance in distances.items()])
+
+    def distance(centre: list[float]) -> str:
+        return " + ".join(f"pow({axis} - double('{value!r}'), 2)" for axis, value in zip(_AXES, centre))
+
+    options = [f"named_struct('distance', {distance(centre)}, 'cluster', {n})" for n, centre in centres.items()]
+    return F.expr(f"array_min(array({', '.join(options)})).cluster")

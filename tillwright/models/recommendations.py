@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.functions.dates import midnight
 from tillwright.operators.filters import clean_sales
-from tillwright.operators.joins import join_on
+from tillwright.operators.joins import join_on, stack
 from tillwright.operators.ordered import look_back, number_rows, top_per_key
-from tillwright.session import materialize
+from tillwright.session import freeze, materialize
 
 # One product leads to another if they were bought in succession this often, in this share of the first one's
 # successions, and this many times more than popularity explains. The share allows 50 leads per product at most.
@@ -33,55 +34,53 @@ def product_recommendations(sales: DataFrame, products: DataFrame, cutoff: date,
     nothing leads to are ordered by popularity alone, so the exact best ``n`` are found without scoring the whole
     catalogue for each customer, and the work grows in proportion to the sales.
     """
-    history = materialize(
+    purchases = (
         clean_sales(sales, "customer_id")
         .where(F.col("date") < midnight(cutoff))
         .join(products, "product_id", "left_semi")
         .select("customer_id", "product_id", "date")
         .distinct()
     )
+    # Products of one checkout have no order; a hash gives them one that differs from customer to customer.
+    in_time = ["date", F.xxhash64("customer_id", "product_id"), "product_id"]
+    history = look_back(purchases, ["customer_id"], in_time, latest={"previous": F.col("product_id")})
     owned = materialize(history.groupBy("customer_id", "product_id").agg(F.count("*").alias("purchases")))
     buyers = owned.groupBy("product_id").agg((F.count("*") / max(owned.count(), 1)).alias("popularity"))
     popular = materialize(number_rows(buyers, [F.desc("popularity"), "product_id"], "rank"))
-    customers = owned.groupBy("customer_id").agg(F.count("*").alias("owned"), F.sum("purchases").alias("purchases"))
-
-    led_to = (
-        owned.withColumnRenamed("product_id", "source")
-        .join(_leads(history, popular), "source")
-        .select("customer_id", "product_id", "popularity", (F.col("purchases") * F.col("strength")).alias("pull"))
-    )
-    candidates = (
-        led_to.unionByName(_most_popular(customers, popular, n).withColumn("pull", F.lit(0.0)))
-        .groupBy("customer_id", "product_id")
-        .agg(F.sum("pull").alias("pull"), F.max("popularity").alias("popularity"))
-        .join(owned, ["customer_id", "product_id"], "left_anti")
+    customers = materialize(
+        owned.groupBy("customer_id").agg(F.count("*").alias("owned"), F.sum("purchases").alias("all_purchases"))
     )
-    prior = F.col("purchases") * POPULARITY_WEIGHT + POPULARITY_PURCHASES
-    score = (F.col("pull") + prior * F.col("popularity")) / (F.col("purchases") + prior)
-    scored = join_on(candidates, customers, ["customer_id"]).select("customer_id", "product_id", score.alias("score"))
-    best = top_per_key(scored, ["customer_id"], [F.desc("score"), "product_id"], n, "position")
+
+    # Each part of a score is a multiple of a power of two, so that their sum does not depend on row order.
+    def votes(rows: DataFrame, weight: Column) -> DataFrame:
+        return rows.select("customer_id", "product_id", (F.rint(weight * 2**40) / 2**40).alias("vote"))
+
+    led_to = owned.withColumnRenamed("product_id", "source").join(_leads(history, popular), "source")
+    prior = F.col("all_purchases") * POPULARITY_WEIGHT + POPULARITY_PURCHASES
+    ballots = [
+        votes(led_to, F.col("purchases") * F.col("strength")),
+        votes(_most_popular(customers, popular, n), prior * F.col("popularity")),
+        votes(owned, F.lit(-math.inf)),
+    ]
+    scored = stack(ballots).groupBy("customer_id", "product_id").agg(F.sum("vote").alias("score"))
+    best = top_per_key(scored.where(F.col("score") >= 0), ["customer_id"], [F.desc("score"), "product_id"], n, "position")
     return best.select("customer_id", "position", "product_id", "score")
 
 
 def _leads(history: DataFrame, popular: DataFrame) -> DataFrame:
     """Which product leads to which, learned by pairing each purchase with the customer's previous one only."""
-    # Products of one checkout have no order; a hash gives them one that differs from customer to customer.
-    order = ["date", F.xxhash64("customer_id", "product_id"), "product_id"]
-    steps = look_back(history, ["customer_id"], order, latest={"previous": F.col("product_id")})
     both_ways = F.stack(F.lit(2), *map(F.col, ["previous", "product_id", "product_id", "previous"]))
-    pairs = steps.where(F.col("previous") != F.col("product_id")).select(both_ways.alias("source", "product_id"))
+    pairs = history.where(F.col("previous") != F.col("product_id")).select(both_ways.alias("source", "product_id"))
     successions = materialize(pairs.groupBy("source", "product_id").count())
     totals = successions.groupBy("source").agg(F.sum("count").alias("total"))
 
     share = F.col("count") / F.col("total")
-    # Strengths are multiples of a power of two, so that their sums do not depend on the order of the rows.
-    strength = F.rint((share - F.col("popularity")) * 2**20) / 2**20
     return materialize(
         join_on(successions.where(F.col("count") >= MIN_SUCCESSIONS), totals, ["source"])
         .where(share >= MIN_SHARE)
         .join(popular, "product_id")
         .where(share >= MIN_LIFT * F.col("popularity"))
-        .select("source", "product_id", "popularity", strength.alias("strength"))
+        .select("source", "product_id", (share - F.col("popularity")).alias("strength"))
     )
 
 
@@ -90,5 +89,5 @@ def _most_popular(customers: DataFrame, popular: DataFrame, n: int) -> DataFrame
     depth = F.col("owned") + n
     blocks = customers.withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_ROW))))
     ranks = F.sequence("first", F.least(F.col("first") + (_RANKS_PER_ROW - 1), depth))
-    wanted = blocks.repartition("customer_id", "first").select("customer_id", F.explode(ranks).alias("rank"))
-    return wanted.join(popular, "rank").drop("rank")
+    wanted = blocks.repartition("customer_id", "first").withColumn("rank", F.explode(ranks))
+    return wanted.join(popular, "rank")

@@ -11,6 +11,7 @@ from tillwright.functions.money import HALF_CENT, finite, money_sum, whole_cents
 from tillwright.operators.filters import clean_sales, is_clean, is_completed
 from tillwright.operators.joins import join_on, stack
 from tillwright.operators.ordered import look_back
+from tillwright.session import materialize
 
 
 def dedupe_sales(sales: DataFrame) -> DataFrame:
@@ -70,7 +71,7 @@ def amount_outliers(sales: DataFrame, spread: float = 3.0) -> DataFrame:
     def quartile(number: int) -> Column:
         return F.min(F.when((F.col("cheaper") + F.col("sales")) * 4 >= F.col("n") * number, F.col("_cents")))
 
-    quartiles = ranked.groupBy("product_id").agg(quartile(1).alias("q1"), quartile(3).alias("q3"))
+    quartiles = materialize(ranked.groupBy("product_id").agg(quartile(1).alias("q1"), quartile(3).alias("q3")))
     q1, q3 = F.col("q1"), F.col("q3")
     usual = F.col("_cents").between(q1 - (q3 - q1) * spread, q3 + (q3 - q1) * spread)
     outliers = join_on(priced, quartiles, ["product_id"]).where(~usual)
@@ -81,9 +82,6 @@ def revenue_reconciliation(sales: DataFrame) -> DataFrame:
     """Orders and revenue per month as the views, the dashboard and the batch reports each count them."""
     row_sets = {"all": F.lit(True), "completed": is_completed(), "clean": is_clean()}
     orders = [F.count_if(member).alias(f"{name}_orders") for name, member in row_sets.items()]
-    revenue = [
-        or_zero(money_sum(F.when(member, F.col("total_amount")))).alias(f"{name}_revenue")
-        for name, member in row_sets.items()
-    ]
+    revenue = [or_zero(money_sum("total_amount", member)).alias(f"{name}_revenue") for name, member in row_sets.items()]
     months = sales.groupBy(utc_month("date").alias("year_month")).agg(*orders, *revenue)
     return months.withColumn("year_month", month_label("year_month"))

@@ -28,7 +28,7 @@ def purchase_profiles(sales: DataFrame, as_of: date) -> DataFrame:
         .where(F.col("date") < midnight(as_of))
         .groupBy("customer_id")
         .agg(
-            F.datediff(F.lit(as_of), utc_day(F.max("date"))).alias("recency_days"),
+            F.datediff(F.lit(as_of), F.max(utc_day("date"))).alias("recency_days"),
             F.count("*").alias("frequency"),
             money_sum("total_amount").alias("total_spent"),
         )
@@ -95,7 +95,7 @@ def segment_migration(sales: DataFrame, from_year: int, to_year: int) -> DataFra
         clean_sales(sales, "customer_id")
         .where(in_year["from"] | in_year["to"])
         .groupBy("customer_id")
-        .agg(*[money_sum(F.when(in_year[side], F.col("total_amount"))).alias(side) for side in years])
+        .agg(*[money_sum("total_amount", in_year[side]).alias(side) for side in years])
     )
     segments = [
         F.when(F.col(side).isNull(), INACTIVE).otherwise(value_segment(side)).alias(f"{side}_segment") for side in years

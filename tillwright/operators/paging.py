@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwright.functions.columns import ColumnOrName
 from tillwright.operators.ordered import number_rows
 
 PAGE_SIZE = 100
@@ -37,7 +36,7 @@ def page_info(sales: DataFrame, skip: int | None = 0, limit: int | None = PAGE_S
 
 
 def sales_page(
-    sales: DataFrame, skip: int | None = 0, limit: int | None = PAGE_SIZE, order_by: Sequence[ColumnOrName] = ()
+    sales: DataFrame, skip: int | None = 0, limit: int | None = PAGE_SIZE, order_by: Sequence[str] = ()
 ) -> DataFrame:
     """The ``limit`` rows after the first ``skip``, each with its ``position`` and the figures of :func:`page_info`.
 
@@ -47,7 +46,10 @@ def sales_page(
     skip, limit = _bounds(skip, limit)
     order = [*order_by, *sales.columns]
     if skip + limit <= SHALLOW_ROWS:
-        head = sales.orderBy(*order).limit(skip + limit)
+        # The first column alone shows where the page ends, so whole rows are read only from files that reach there.
+        lead = F.col(order[0])
+        last = sales.select(lead).orderBy(lead).limit(skip + limit).agg(F.max(lead)).scalar()
+        head = sales.where(lead.isNull() | (lead <= last)).orderBy(*order).limit(skip + limit)
         numbered = head.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     else:
         numbered = number_rows(sales, order, "position")

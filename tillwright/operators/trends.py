@@ -58,6 +58,8 @@ def sales_cube(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Orders, revenue and exact distinct customers by month, region and category, with all subtotals.
 
     ``level`` tells a subtotal from a real null: it adds 4 if months are rolled up, 2 for regions, 1 for categories.
+    Instead of copying every purchase into eight distinct counts, each customer's purchases are walked in three
+    orders, and the customer is counted where they first appear in a group. Those counts simply add up.
     """
     axes = ["year_month", "region", "category"]
     purchases = (
@@ -66,14 +68,35 @@ def sales_cube(sales: DataFrame, products: DataFrame) -> DataFrame:
         .groupBy(*axes, "customer_id")
         .agg(F.count("*").alias("orders"), F.sum(cents("total_amount")).alias("cents"))
     )
-    cube = purchases.cube(*axes).agg(
+
+    def level_of(kept: list[str]) -> int:
+        return sum(weight for axis, weight in zip(axes, (4, 2, 1)) if axis not in kept)
+
+    # A customer has one row per cell of the cube at most, however many sales they have.
+    is_first = {level_of(axes): F.lit(True)}
+    for outer, inner in zip(axes, axes[1:] + axes[:1]):
+        walk = Window.partitionBy("customer_id").orderBy(outer, inner)
+        purchases = purchases.withColumn(f"before_{outer}", F.lag(F.struct(outer, inner)).over(walk))
+        previous = F.col(f"before_{outer}")
+        new_outer = previous.isNull() | ~previous[outer].eqNullSafe(F.col(outer))
+        is_first[level_of([])] = previous.isNull()
+        is_first[level_of([outer])] = new_outer
+        is_first[level_of([outer, inner])] = new_outer | ~previous[inner].eqNullSafe(F.col(inner))
+    firsts = {f"first_{level}": F.when(is_first[level], F.col("customer_id")) for level in sorted(is_first)}
+    cells = (
+        purchases.withColumns(firsts)
+        .groupBy(*axes)
+        .agg(*[F.sum(name).alias(name) for name in ("orders", "cents")], *[F.count(n).alias(n) for n in firsts])
+    )
+    cube = cells.cube(*axes).agg(
         F.grouping_id().cast("int").alias("level"),
         F.sum("orders").alias("order_count"),
         (F.sum("cents") / 100).alias("revenue"),
-        F.count_distinct("customer_id").alias("customer_count"),
+        F.array(*map(F.sum, firsts)).alias("customers"),
+    )
+    return cube.withColumn("year_month", month_label("year_month")).select(
+        "level", *axes, "order_count", "revenue", F.get("customers", "level").alias("customer_count")
     )
-    labelled = cube.withColumn("year_month", month_label("year_month"))
-    return labelled.select("level", *axes, "order_count", "revenue", "customer_count")
 
 
 def top_products_by_region_month(sales: DataFrame, products: DataFrame, n: int = TOP_PRODUCTS) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwright.functions.columns import all_of
-from tillwright.functions.json_values import fields_at, is_absent, typed_json, with_json
+from tillwright.functions.columns import all_of, any_of, computed_once
+from tillwright.functions.json_values import is_absent, raw_fields, strict_json
 from tillwright.functions.money import is_finite
 from tillwright.schemas import SALES
 
@@ -77,17 +77,17 @@ def validate_documents(
     A body that is not one well-formed object has the fault ``not_object``. Otherwise each ruled field has at
     most one: ``missing_<field>``, ``type_<field>`` or ``range_<field>``. Other fields may hold anything.
     """
-    fields = F.col("_fields")
+    fields, ruled = F.col("_fields"), [rule.field for rule in rules]
 
     def fault(rule: Rule) -> Column:
         name = rule.field
-        found = F.when(F.col(name).isNull(), F.when(is_absent(fields[name]), f"missing_{name}").otherwise(f"type_{name}"))
-        return found if rule.minimum is None else found.when(F.col(name) < rule.minimum, f"range_{name}")
+        unreadable = F.when(is_absent(F.col("_raw")[name]), f"missing_{name}").otherwise(f"type_{name}")
+        found = F.when(fields[name].isNull(), unreadable)
+        return found if rule.minimum is None else found.when(fields[name] < rule.minimum, f"range_{name}")
 
+    violations = F.when(fields.isNull(), NOT_OBJECT).otherwise(F.concat_ws(",", *map(fault, rules)))
     return (
-        with_json(documents, body, "_json")
-        .withColumn("_fields", fields_at("_json", "$", schema.names))
-        .withColumns({field.name: typed_json(fields[field.name], field.dataType) for field in schema})
-        .withColumn("violations", F.when(fields.isNull(), NOT_OBJECT).otherwise(F.concat_ws(",", *map(fault, rules))))
-        .drop("_json", "_fields")
+        documents.withColumn("_fields", computed_once(strict_json(body, schema)))
+        .withColumn("_raw", F.when(any_of(fields[name].isNull() for name in ruled), raw_fields(body, ruled)))
+        .select(*documents.columns, "_fields.*", violations.alias("violations"))
     )

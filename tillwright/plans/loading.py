@@ -151,6 +151,4 @@ def _stored_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def _copy_of(spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None) -> Table:
-    copy = Table(spark, scratch_folder(spark, name), schema or TABLES[name])
-    copy.create(read_table(spark, data_dir, name))
-    return copy
+    return Table(spark, scratch_folder(spark, name), schema or TABLES[name], copy_of=table_path(data_dir, name))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillwright.jobs.quality_check import run_quality_check
 from tillwright.jobs.updates import write_distinct_sales
 from tillwright.operators import audits, quality, uniqueness, validation
 from tillwright.operators.joins import stack
+from tillwright.schemas import SALES
 from tillwright.session import scratch_folder
 from tillwright.sources.collections import read_table, table_path
 from tillwright.sources.store import DEFAULT_CONSTRAINTS, STORE_TABLES
@@ -90,7 +92,8 @@ def validate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw sale document's missing fields, wrong types and values out of range."""
-    checked = validation.validate_documents(read_table(spark, data_dir, "sale_documents"))
+    ruled_fields = StructType([SALES[rule.field] for rule in validation.SALE_RULES])
+    checked = validation.validate_documents(read_table(spark, data_dir, "sale_documents"), schema=ruled_fields)
     return checked.select("message_id", "violations").distinct()
 
 

@@ -10,8 +10,9 @@ WITH cells AS (
 ), frequencies AS (
     SELECT table_name, column_name, cell, count(*) AS n FROM cells GROUP BY ALL
 )
-SELECT table_name, column_name, sum(n)::BIGINT AS row_count,
+SELECT table_name, column_name, coalesce(sum(n), 0)::BIGINT AS row_count,
        coalesce(sum(n) FILTER (cell IS NULL), 0)::BIGINT AS null_count, count(cell) AS distinct_count,
        coalesce(max(n) FILTER (cell IS NOT NULL), 0) AS top_count
-FROM frequencies
+FROM information_schema.columns LEFT JOIN frequencies USING (table_name, column_name)
+WHERE table_name IN ('sales_data', 'product_data', 'customer_data')
 GROUP BY ALL

@@ -16,6 +16,6 @@ WITH answers AS (
 SELECT snapshot_id, cluster_id, ts,
        f[1] AS total_capacity, f[2] AS used_capacity, f[3] AS available_capacity, f[4] AS files_and_directories,
        f[5] AS blocks, f[6] AS missing_blocks, f[7] AS corrupt_blocks,
-       if(f[1] > 0, (200 * f[2]::HUGEINT + f[1]) // (2 * f[1]::HUGEINT), NULL)::BIGINT AS used_pct,
+       if(f[1] > 0, try_cast((200 * f[2]::HUGEINT + f[1]) // (2 * f[1]::HUGEINT) AS BIGINT), NULL) AS used_pct,
        missing_blocks > 0 AS has_missing_blocks
 FROM metrics

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwright.functions.json_values import fields_at, typed_json, with_json
+from tillwright.functions.columns import computed_once
+from tillwright.functions.json_values import strict_json
 from tillwright.schemas import STRING, TABLES, schema_of
+from tillwright.sources.tables import current_version
 
 # Documents carry instants in UTC with milliseconds, which is the form that parse_documents accepts.
 JSON_DOCUMENT_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"}
@@ -32,9 +34,8 @@ def parse_documents(documents: DataFrame, schema: StructType, body: str = "body"
     left out. Use :func:`tillwright.operators.validation.validate_documents` to keep those and learn why.
     """
     others = [name for name in documents.columns if name != body]
-    parsed = with_json(documents, body, "_json").withColumn("_fields", fields_at("_json", "$", schema.names))
-    values = [typed_json(F.col("_fields")[field.name], field.dataType).alias(field.name) for field in schema]
-    return parsed.where(F.col("_fields").isNotNull()).select(*others, *values)
+    parsed = documents.withColumn("_fields", computed_once(strict_json(body, schema)))
+    return parsed.where(F.col("_fields").isNotNull()).select(*others, "_fields.*")
 
 
 def read_collection(
@@ -50,8 +51,11 @@ def read_collection(
 
     ``format`` is ``json`` for files with one document per line, or any other Spark data source, to which
     ``options`` are passed. If its rows are messages that carry a raw document in a ``body`` column, give the
-    other columns to keep as ``envelope``. A malformed document never stops the read.
+    other columns to keep as ``envelope``. A malformed document never stops the read. A ``source`` that is a
+    :class:`tillwright.sources.tables.Table` is read in its current version.
     """
+    if source:
+        source = current_version(spark, source) or source
     kept = StructType([schema[name] for name in columns or schema.names])
     if format == "json":
         return parse_documents(spark.read.options(**options).text(source), kept, "value")

@@ -4,24 +4,19 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tillwright.functions.columns import all_of, holds
 from tillwright.functions.text import comma_separated, typed_text
+from tillwright.schemas import STRING, TIMESTAMP
 from tillwright.sources import files
 
-_DIALECT = {
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "lineSep": "\n",
-    "negativeInf": "-Infinity",
-    "positiveInf": "Infinity",
-    "timeZone": "UTC",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-}
+_INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"
+
+# Text that must be quoted. Spark's CSV writer misses a leading byte order mark, which readers then drop.
+_NEEDS_QUOTES = r'\A\z|\A[\s\uFEFF]|\s\z|["\r\n]'
 
 
 def write_report(df: DataFrame, path: str, sep: str = ",", quote: bool = True) -> None:
@@ -31,18 +26,23 @@ def write_report(df: DataFrame, path: str, sep: str = ",", quote: bool = True) -
     written. A null is an empty field. Values are quoted where needed so that :func:`read_report` gets them back
     unchanged; ``quote=False`` writes them bare, for readers that only split on the separator.
     """
-    with files.staged(df.sparkSession, path) as staging:
+
+    def written(field: StructField) -> Column:
+        value = df[field.name]
+        text = F.date_format(value, _INSTANT_FORMAT) if field.dataType == TIMESTAMP else value.cast("string")
         if quote:
-            df.write.options(**_DIALECT).csv(staging, sep=sep)
-        else:
-            fields = [F.coalesce(df[name].cast("string"), F.lit("")) for name in df.columns]
-            df.select(F.concat_ws(sep, *fields)).write.text(staging)
+            quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+            text = F.when(text.contains(sep) | text.rlike(_NEEDS_QUOTES), quoted).otherwise(text)
+        return F.coalesce(text, F.lit(""))
+
+    with files.staged(df.sparkSession, path) as staging:
+        df.select(F.concat_ws(sep, *map(written, df.schema))).write.text(staging)
 
 
 def read_report(spark: SparkSession, path: str, schema: StructType, sep: str = ",") -> DataFrame:
     """Read a quoted report back, keeping null apart from empty text."""
     # Spark reads a quoted empty field as null too, unless null has some other spelling that never occurs.
-    reader = spark.read.options(**_DIALECT, nullValue=uuid.uuid4().hex)
+    reader = spark.read.options(escape='"', lineSep="\n", nullValue=uuid.uuid4().hex, timestampFormat=_INSTANT_FORMAT)
     return reader.csv(path, schema, sep=sep, multiLine=True, mode="FAILFAST")
 
 
@@ -53,17 +53,14 @@ def parse_lines(lines: DataFrame, schema: StructType, line: str = "value") -> Da
     unreadable value is corrupt: its text is kept in ``bad_line`` and its typed columns are null.
     """
     others = [name for name in lines.columns if name != line]
-    texts = {name: F.nullif(F.get("_fields", place), F.lit("")) for place, name in enumerate(schema.names)}
-    values = F.struct(*[typed_text(texts[field.name], field.dataType).alias(field.name) for field in schema])
-    complete = all_of(F.col("_values")[name].isNotNull() | text.isNull() for name, text in texts.items())
+    texts = {name: F.get("_fields", place) for place, name in enumerate(schema.names)}
+    converted = {f.name: typed_text(texts[f.name], f.dataType) for f in schema if f.dataType != STRING}
+    complete = all_of(F.col(name).isNotNull() | texts[name].isNull() for name in converted)
     readable = F.col("_readable")
+    values = [F.when(readable, F.col(name) if name in converted else text).alias(name) for name, text in texts.items()]
     return (
         lines.withColumn("_fields", comma_separated(F.col(line)))
-        .withColumn("_values", values)
+        .withColumns(converted)
         .withColumn("_readable", holds((F.size("_fields") == len(schema)) & complete))
-        .select(
-            *others,
-            *[F.when(readable, F.col("_values")[name]).alias(name) for name in schema.names],
-            F.when(~readable, F.col(line)).alias("bad_line"),
-        )
+        .select(*others, *values, F.when(~readable, F.col(line)).alias("bad_line"))
     )

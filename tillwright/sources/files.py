@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -31,12 +32,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside ``folder``; none if it does not exist."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names in ``folder`` that match a glob ``pattern``; none if the folder does not exist."""
+    literal = re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", folder)
+    system, location = _locate(spark, f"{literal}/{pattern}")
+    return sorted(status.getPath().getName() for status in system.globStatus(location) or ())
 
 
 def size_of(spark: SparkSession, path: str) -> int:

@@ -25,6 +25,7 @@ from tillwright.schemas import STRING, schema_of
 from tillwright.sources import files
 
 BATCH = "batch"
+_VERSION_PATTERN = "v" + "[0-9]" * 9
 
 # A table is rewritten once it has this many batches and they hold this share of its bytes, which keeps the
 # cost of compaction proportional to what was appended.
@@ -34,13 +35,18 @@ COMPACT_SHARE = 0.1
 
 def versions(spark: SparkSession, folder: str) -> list[str]:
     """The paths of the versions published in ``folder``, oldest first. Only the last one is current."""
-    return [f"{folder}/{name}" for name in files.names_in(spark, folder) if re.fullmatch(r"v\d{9}", name)]
+    return [f"{folder}/{name}" for name in files.names_in(spark, folder, _VERSION_PATTERN)]
+
+
+def current_version(spark: SparkSession, folder: str) -> str | None:
+    """The path of the last version published in ``folder``, or None without any."""
+    return next(reversed(versions(spark, folder)), None)
 
 
 def next_version(spark: SparkSession, folder: str) -> AbstractContextManager[str]:
     """Yield a path to write into, which becomes the current version of ``folder`` if the block succeeds."""
-    published = versions(spark, folder)
-    number = int(published[-1].rpartition("v")[2]) if published else 0
+    current = current_version(spark, folder)
+    number = int(current.rpartition("v")[2]) if current else 0
     return files.staged(spark, f"{folder}/v{number + 1:09d}")
 
 
@@ -60,6 +66,7 @@ class Table:
 
     With a ``key``, appending is an upsert: a row hides the rows with the same key in earlier batches, so a write
     costs as much as the change and not as much as the table. ``layout`` writes the files of one batch.
+    A table with ``copy_of`` starts out as the Parquet data at that path, which is copied only when needed.
     """
 
     spark: SparkSession
@@ -67,14 +74,17 @@ class Table:
     schema: StructType
     key: Sequence[str] = ()
     layout: Callable[[DataFrame, str], None] = write_parquet
+    copy_of: str | None = None
 
     def location(self) -> str | None:
         """The folder of the current version, or None if the table does not exist yet."""
-        return next(reversed(versions(self.spark, self.path)), None)
+        return current_version(self.spark, self.path)
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not change the returned DataFrame."""
         location = self.location()
+        if location is None and self.copy_of:
+            return self.spark.read.schema(self.schema).parquet(self.copy_of)
         if location is None:
             return no_rows(self.spark, self.schema)
         rows = self.spark.read.schema(schema_of(self.schema, **{BATCH: STRING})).parquet(location)
@@ -106,6 +116,8 @@ class Table:
 
     def append(self, df: DataFrame, label: str = "") -> None:
         """Add ``df``, creating the table if needed. A batch whose ``label`` is stored already is skipped."""
+        if self.copy_of:
+            self.create(self.read())
         location = self.location()
         if location is None:
             self.replace(df, label)
@@ -120,8 +132,7 @@ class Table:
 
     def has_batch(self, label: str) -> bool:
         """Whether a batch was written under ``label``, to this version of the table or to an earlier one."""
-        published = reversed(versions(self.spark, self.path))
-        return any(batch.partition("-")[2] == label for version in published for batch in self._batches(version))
+        return bool(files.names_in(self.spark, self.path, f"{_VERSION_PATTERN}/{BATCH}={'?' * 9}-{label}"))
 
     def compact(self, min_batches: int = COMPACT_BATCHES, min_share: float = COMPACT_SHARE) -> None:
         """Rewrite the table as a single batch if enough has been appended to make that worthwhile."""
@@ -133,8 +144,7 @@ class Table:
             self.replace(self.read())
 
     def _batches(self, version: str) -> list[str]:
-        names = files.names_in(self.spark, version)
-        return [name.partition("=")[2] for name in names if name.startswith(f"{BATCH}=")]
+        return [name.partition("=")[2] for name in files.names_in(self.spark, version, f"{BATCH}=*")]
 
     def _write(self, df: DataFrame, path: str) -> None:
         self.layout(df.to(self.schema), path)
