@@ -96,7 +96,8 @@ def _rows(draw):
     def snapshot(number):
         workers = [json_object({"id": pick(['"w1"', '"w2"']), "state": pick(['"ALIVE"', '"DEAD"'])}) for _ in "123"]
         master = dict.fromkeys(["aliveworkers", "cores", "coresused", "memory", "memoryused"], "4")
-        lists = {"workers": f"[{', '.join(workers)}{pick(['', ', 5'])}]", "activeapps": "[]", "completedapps": "[1, {}]"}
+        listed = f"[{', '.join(workers)}{pick(['', ', 5'])}]"
+        lists = {"workers": listed, "activeapps": "[]", "completedapps": "[1, {}]"}
         payloads = {
             "hdfs": {"beans": f"[{figures(HDFS_FIELDS.values())}{pick(['', ', 5', ', {}'])}]"},
             "yarn": {"clusterMetrics": figures(YARN_FIELDS.values())},

@@ -25,10 +25,8 @@ pytestmark = pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_looking_back_equals_a_window_even_across_slices(spark, keys):
     draw = random.Random(3)
-    rows = [
-        (draw.choice(["hot", "hot", "hot", None, f"k{n % 9}"]), n, draw.choice([None, 1, 5]), n if n % 150 == 0 else None)
-        for n in range(600)
-    ]
+    groups = [draw.choice(["hot", "hot", "hot", None, f"k{n % 9}"]) for n in range(600)]
+    rows = [(key, n, draw.choice([None, 1, 5]), n if n % 150 == 0 else None) for n, key in enumerate(groups)]
     df = frame(spark, schema_of(key=STRING, n=INT, amount=LONG, rare=INT), rows)
     before = Window.partitionBy(*keys).orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, -1)
     expected = df.select("*", F.zeroifnull(F.sum("amount").over(before)), F.last("rare", True).over(before))

@@ -14,7 +14,14 @@ from tillwright.functions.dates import midnight
 from tillwright.models.capacity import capacity_forecast, telemetry_anomaly_scores
 from tillwright.models.customer_clusters import customer_clusters
 from tillwright.models.demand import demand_forecast
-from tillwright.models.recommendations import product_recommendations
+from tillwright.models.recommendations import (
+    MIN_LIFT,
+    MIN_SHARE,
+    MIN_SUCCESSIONS,
+    POPULARITY_PURCHASES,
+    POPULARITY_WEIGHT,
+    product_recommendations,
+)
 from tillwright.models.repeat_purchase import repeat_purchase_scores
 from tillwright.operators import sketches
 from tillwright.operators.filters import clean_sales
@@ -73,10 +80,12 @@ def test_distinct_customers_are_within_five_percent(spark, awkward_data, busy_mo
     ]
     for rows, estimated in cases:
         cube = rows.selectExpr("*", YEAR_MONTH).cube("year_month", "region")
-        exact = {row[:4]: row[4] for row in rows_of(cube.agg(F.grouping_id(), F.count("*"), F.count_distinct("customer_id")))}
+        counted = cube.agg(F.grouping_id(), F.count("*"), F.count_distinct("customer_id"))
+        exact = {row[:4]: row[4] for row in rows_of(counted)}
         estimates = {(row[1], row[2], row[0], row[3]): row[4] for row in rows_of(estimated)}
         assert estimates.keys() == exact.keys()
-        assert all(abs(estimates[group] - count) <= max(0.05 * count, 2 if count else 0) for group, count in exact.items())
+        for group, count in exact.items():
+            assert abs(estimates[group] - count) <= max(0.05 * count, 2 if count else 0)
 
 
 def test_percentiles_are_within_a_thousandth_of_their_place(sales, busy_month):
@@ -178,6 +187,28 @@ def test_recommendations_beat_popularity_without_seeing_the_future(sales, past,
     assert_rows(product_recommendations(past, products, CUTOFF), recommended)
 
 
+def test_recommendations_equal_scoring_the_whole_catalogue(sales, past, products):
+    known = clean_sales(past, "customer_id").join(products, "product_id", "left_semi")
+    tie_break = F.xxhash64("customer_id", "product_id").alias("tie_break")
+    history = known.select("customer_id", "date", tie_break, "product_id").distinct().toPandas()
+    history = history.sort_values(list(history.columns))
+    purchases = pd.crosstab(history.customer_id, history.product_id)
+    popularity = (purchases > 0).sum() / (purchases > 0).sum().sum()
+
+    previous = history.groupby("customer_id").product_id.shift().where(lambda before: before != history.product_id)
+    successions = pd.crosstab(previous, history.product_id).reindex(index=popularity.index, columns=popularity.index)
+    successions = successions.fillna(0) + successions.fillna(0).T
+    share = successions.div(successions.sum(axis=1), axis=0)
+    leads = (successions >= MIN_SUCCESSIONS) & (share >= MIN_SHARE) & (share >= MIN_LIFT * popularity)
+    prior = purchases.sum(axis=1) * POPULARITY_WEIGHT + POPULARITY_PURCHASES
+    scores = purchases @ (share - popularity).where(leads, 0) + np.outer(prior, popularity)
+    best = -np.sort(-scores.where(purchases == 0).to_numpy())[:, :5]
+
+    offered = product_recommendations(sales, products, CUTOFF).toPandas()
+    by_position = offered.pivot(index="customer_id", columns="position", values="score")
+    assert np.allclose(by_position, best, rtol=1e-4, equal_nan=True)
+
+
 def test_fewer_products_are_offered_only_if_fewer_exist(spark):
     bought = {"all": "abc", "one": "a"}
     sales = sales_frame(spark, *[sale(customer_id=c, product_id=p) for c, basket in bought.items() for p in basket])

@@ -70,7 +70,7 @@ def test_the_analysis_writes_the_five_reports_and_keeps_them(spark, source, tmp_
 
 
 @pytest.mark.parametrize(("stop", "published", "revenue"), [("/top_products", 0, 50), ("out/payment_analysis", 2, 40)])
-def test_a_stopped_analysis_ends_with_reports_that_agree(spark, source, tmp_path, stop_before, stop, published, revenue):
+def test_reports_agree_after_a_stop(spark, source, tmp_path, stop_before, stop, published, revenue):
     out = tmp_path / "out"
     with stop_before(stop):
         run_sales_analysis(spark, str(source), str(out))
@@ -187,7 +187,8 @@ def test_a_stopped_merge_leaves_the_old_sales_and_a_rerun_completes_it(spark, tm
 def test_product_fields_are_merged_one_by_one(spark, sources, tmp_path):
     table, rejects = Table(spark, str(tmp_path / "table"), PRODUCTS), str(tmp_path / "rejects")
     table.create(sources["product_data"])
-    sent = [delivery(1, product_id="P1", name="a", stock=4), delivery(2, product_id="P1", name="", price=NAN), delivery(3)]
+    sent = [delivery(1, product_id="P1", name="a", stock=4), delivery(2, product_id="P1", name="", price=NAN)]
+    sent.append(delivery(3, name="no id"))
     for _ in range(2):
         updates.upsert_products(frame(spark, INCOMING_PRODUCTS, sent), table, rejects)
         assert_rows(table.read(), [("P1", "", None, 10.0, 4)])
@@ -196,7 +197,8 @@ def test_product_fields_are_merged_one_by_one(spark, sources, tmp_path):
 
 def test_a_refresh_writes_only_the_touched_months_and_counts_the_batch_once(spark, tmp_path):
     before = sales_frame(spark, sale(), sale(date=at("2025-04-01")), sale(date=None))
-    batch = sales_frame(spark, sale(), sale(customer_id="C2"), sale(date=None), sale(date=at("2026-01-01"), region=None))
+    new_group = sale(date=at("2026-01-01"), region=None)
+    batch = sales_frame(spark, sale(), sale(customer_id="C2"), sale(date=None), new_group)
     summary = updates.store_monthly_summary(before, str(tmp_path / "summary"))
     for _ in range(2):
         refreshed = updates.refresh_monthly_summary(summary, before.union(batch), batch)

@@ -42,7 +42,8 @@ def test_months_come_in_calendar_order_after_the_undated_sales(sales):
 
 
 def test_the_dashboard_also_counts_zero_negative_and_missing_amounts(sales):
-    expected = [("North", 7000.0, 2), ("South", 2199.99, 6), ("East", 250.0, 3), ("Central", 100.0, 1), ("West", 0.0, 1)]
+    expected = [("North", 7000.0, 2), ("South", 2199.99, 6), ("East", 250.0, 3)]
+    expected += [("Central", 100.0, 1), ("West", 0.0, 1)]
     assert_rows(dashboard.sales_by_region(sales).select("region", "total_sales", "order_count"), expected, ordered=True)
 
 
@@ -140,7 +141,8 @@ def test_checks_work_on_any_table(spark):
     assert_rows(quality.suspect_rows(table, ["code"], ["level"]), [("a", -1.0, False, True), (None, 0.0, True, False)])
     assert_rows(quality.duplicate_keys(table, "code"), [("a", 2, 2)])
     checked = validation.validate_rows(table, [validation.Rule("level", minimum=0), validation.Rule("code")])
-    assert [row.violations for row in checked.collect()] == ["range_level", "range_level", "missing_code", "missing_level"]
+    violations = [row.violations for row in checked.collect()]
+    assert violations == ["range_level", "range_level", "missing_code", "missing_level"]
 
 
 def test_the_profile_compares_numbers_by_value(spark):

@@ -36,7 +36,7 @@ def test_a_labelled_batch_is_stored_once_even_after_compaction(spark, tmp_path):
     for label in ("first", "second", "first"):
         table.append(frame(spark, PAIRS, [(label, 1)]), label)
     uncompacted = table.location()
-    table.compact(min_batches=2)
+    table.compact()
     table.append(frame(spark, PAIRS, [("second", 1)]), "second")
     assert table.location() != uncompacted
     assert_rows(table.read(), [("first", 1), ("second", 1)])

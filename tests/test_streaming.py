@@ -10,9 +10,11 @@ from tests.compare import assert_matches_sql, assert_rows
 from tests.rows import START, at, delivery, frame, probe, sale, write_file
 from tillwright.plans import sql_definition
 from tillwright.schemas import INCOMING_SALES, PRODUCTS, SALE_DOCUMENTS, SALES, SNAPSHOTS
+from tillwright.sources import tables
 from tillwright.sources.collections import read_table, table_path
 from tillwright.sources.tables import Table
 from tillwright.streaming import clusters, documents, sales
+from tillwright.streaming.base import read_stream
 
 # Each query's job, and the table that the job writes last in a micro-batch.
 JOBS = {
@@ -63,6 +65,16 @@ def test_a_batch_that_was_stored_but_not_checkpointed_counts_once(spark, tmp_pat
     assert_rows(sales.SalesByRegion(spark, folder).catch_up(str(arrivals)), [("North", 20.0, 2, 10.0)])
 
 
+def test_compaction_between_micro_batches_changes_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACT_BATCHES", 2)
+    for number in range(3):
+        write_file(tmp_path / "arrivals" / f"{number}.parquet", INCOMING_SALES, [delivery(0), delivery(number)])
+    job = sales.QualityMonitor(spark, str(tmp_path / "job"))
+    days = job.catch_up(read_stream(spark, str(tmp_path / "arrivals"), INCOMING_SALES, maxFilesPerTrigger="1"))
+    assert_rows(days.select("total_records", "redeliveries"), [(3, 3)])
+    assert len(list((tmp_path / "job" / "seen").glob("v*"))) == 3
+
+
 def test_a_running_job_keeps_its_result_current(spark, tmp_path):
     arrivals, job = tmp_path / "arrivals", sales.MonthlyTrends(spark, str(tmp_path / "job"))
     write_file(arrivals / "a.parquet", SALES, [sale()])

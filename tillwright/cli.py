@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
@@ -38,24 +37,19 @@ STREAMS = {
     "error-rates": clusters.ErrorRates,
 }
 
+_REPORT_JOBS = {
+    "sales-analysis": (run_sales_analysis, "Write the five sales reports."),
+    "quality-check": (run_quality_check, "Check the sales and write the completeness report."),
+    "dashboard-export": (export_dashboard, "Export the dashboard's three sales datasets."),
+}
 _STORED_AS = {"products": "product_data", "customers": "customer_data", "sales": "sales_data"}
 _LOADS = {"products": loads.load_products, "customers": loads.load_customers, "sales": loads.load_sales}
 _UPSERTS = {"products": updates.upsert_products, "sales": updates.upsert_sales}
 
 
-def _sales_analysis(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Write the five sales reports."""
-    return run_sales_analysis(spark, args.source, args.out_dir, args.format, **dict(args.option))
-
-
-def _quality_check(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Check the sales and write the completeness report."""
-    return run_quality_check(spark, args.source, args.out_dir, args.format, **dict(args.option))
-
-
-def _dashboard_export(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Export the dashboard's three sales datasets."""
-    return export_dashboard(spark, args.source, args.out_dir, args.format, **dict(args.option))
+def _report(spark: SparkSession, args: Namespace) -> DataFrame:
+    job, _ = _REPORT_JOBS[args.command]
+    return job(spark, args.source, args.out_dir, args.format, **dict(args.option))
 
 
 def _store_init(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -127,10 +121,10 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tillwright", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
-    commands = parser.add_subparsers(required=True, metavar="command")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
-    def command(name: str, run: Command, /, **positionals: str | Sequence[str]) -> ArgumentParser:
-        sub = commands.add_parser(name, help=inspect.getdoc(run), description=inspect.getdoc(run))
+    def command(name: str, run: Command, purpose: str = "", /, **positionals: str | Sequence[str]) -> ArgumentParser:
+        sub = commands.add_parser(name, help=purpose or run.__doc__, description=purpose or run.__doc__)
         sub.set_defaults(run=run)
         for argument, about in positionals.items():
             if isinstance(about, str):
@@ -139,9 +133,8 @@ def build_parser() -> ArgumentParser:
                 sub.add_argument(argument, choices=about, metavar=argument, help=", ".join(about))
         return sub
 
-    reports = {"sales-analysis": _sales_analysis, "quality-check": _quality_check, "dashboard-export": _dashboard_export}
-    for name, run in reports.items():
-        sub = command(name, run, source="the sales: files, or a store's sales_data table", out_dir="the output folder")
+    for name, (_, purpose) in _REPORT_JOBS.items():
+        sub = command(name, _report, purpose, source="sales files, or a store's table", out_dir="the output folder")
         sub.add_argument("--format", default="parquet", help="json, or any other Spark data source")
         sub.add_argument("--option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
 

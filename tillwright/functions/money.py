@@ -46,7 +46,7 @@ def cents(amount: str) -> Column:
 
 
 def whole_cents(amount: ColumnOrName) -> Column:
-    """An amount in whole cents. Stretching it by the size of the noise rounds halves away from zero."""
+    """An amount in whole cents. Stretching it by the size of the noise takes halves away from zero."""
     return F.rint(as_column(amount) * (100 * (1 + NOISE)))
 
 

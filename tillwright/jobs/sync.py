@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.jobs.store_setup import init_store
 from tillwright.operators.joins import join_on, stack
+from tillwright.operators.ordered import count_up
 from tillwright.schemas import TABLES
-from tillwright.session import materialize
+from tillwright.session import freeze
 from tillwright.sources.document_database import DocumentDatabase, as_documents
 from tillwright.sources.store import DEFAULT_CONSTRAINTS, STORE_TABLES, SalesStore
 
@@ -35,18 +36,29 @@ def write_back(tables: Mapping[str, DataFrame], database: DocumentDatabase) -> D
     """
 
     def send(name: str, rows: DataFrame) -> DataFrame:
-        schema, keys = TABLES[name], DEFAULT_CONSTRAINTS[name].unique_keys
-        present = as_documents(database.read(name, schema))
-        missing = as_documents(rows.select(*schema.names))
-        for key in keys:
-            missing = join_on(missing, present.select(key), [key], "left_anti")
-        # The difference is stored first, because a live collection changes while it is being written to.
-        missing = materialize(missing if keys else missing.exceptAll(present))
+        schema = TABLES[name]
+        missing, present = as_documents(rows.select(*schema.names)), as_documents(database.read(name, schema))
+        if not present.isEmpty():
+            # The difference is stored first, because a live collection changes while it is being written to.
+            missing = freeze(_difference(missing, present, DEFAULT_CONSTRAINTS[name].unique_keys))
         database.append(name, missing)
-        return database.read(name, schema).agg(
+        return database.read(name, schema[:1]).agg(
             F.lit(name).alias("collection"),
             F.lit(missing.count()).cast("bigint").alias("written"),
             F.count("*").alias("documents"),
         )
 
     return stack(send(name, rows) for name, rows in tables.items())
+
+
+def _difference(rows: DataFrame, present: DataFrame, keys: Sequence[str]) -> DataFrame:
+    for key in keys:
+        rows = join_on(rows, present.select(key).distinct(), [key], "left_anti")
+    return rows if keys else _surplus_copies(rows, present)
+
+
+def _surplus_copies(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """Like ``exceptAll``, which would rebuild all the copies of one row in the memory of a single task."""
+    signed = rows.withColumn("_copies", F.lit(1)).unionByName(others.withColumn("_copies", F.lit(-1)))
+    surplus = signed.groupBy(*rows.columns).agg(F.sum("_copies").alias("_copies"))
+    return count_up(surplus, F.col("_copies"), "_copy").select(*rows.columns)

@@ -75,7 +75,7 @@ def refresh_monthly_summary(summary: Table, sales: DataFrame, batch: DataFrame)
         in_touched_month |= F.col("date").isNull()
     candidates = sales.where(in_touched_month).withColumns(month)
     summary.append(monthly_sales_summary(join_on(candidates, touched, summary.key, "left_semi")))
-    summary.compact()
+    summary.compact_if_due()
     flagged = join_on(summary.read(), touched.withColumn("refreshed", F.lit(True)), summary.key, "left")
     return flagged.fillna(False, ["refreshed"])
 

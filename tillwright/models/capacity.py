@@ -70,8 +70,8 @@ def telemetry_anomaly_scores(snapshots: DataFrame, threshold: float = 3.5, min_s
     expected = F.col("probes") * usual_rate
     departures["error_pct"] = F.greatest(F.col("errors") - expected, F.lit(0.0)) / F.sqrt(expected * (1 - usual_rate))
 
-    worst = F.greatest(*[F.struct(size.alias("score"), F.lit(name).alias("cause")) for name, size in departures.items()])
-    return hours.withColumn("worst", worst).select(
+    findings = [F.struct(size.alias("score"), F.lit(name).alias("cause")) for name, size in departures.items()]
+    return hours.withColumn("worst", F.greatest(*findings)).select(
         *hour,
         "probes",
         *signals,

@@ -27,12 +27,9 @@ def customer_clusters(sales: DataFrame, as_of: date, k: int = 5, unsettled_share
     It ends when at most ``unsettled_share`` of the customers lie nearer to another cluster's mean than their own.
     """
     ranked = number_rows(purchase_profiles(sales, as_of), ["total_spent", "customer_id"], "rank")
-    logarithms = [_on_grid(F.log(measure)) for measure in _MEASURES]
+    logarithms = [F.log(measure) for measure in _MEASURES]
     customers, *moments = ranked.agg(F.count("*"), *[F.array(F.avg(x), F.stddev_pop(x)) for x in logarithms]).first()
-    axes = [
-        (_on_grid((value - mean) / round(deviation, 9)) if deviation else F.lit(0.0)).alias(axis)
-        for axis, value, (mean, deviation) in zip(_AXES, logarithms, moments)
-    ]
+    axes = [_standardised(value, *moment).alias(axis) for axis, value, moment in zip(_AXES, logarithms, moments)]
     spend_group = F.floor((F.col("rank") - 1) * k / max(customers, 1)).cast("int").alias("spend_group")
     points = freeze(ranked.select("customer_id", *_MEASURES, *axes, spend_group))
 
@@ -47,8 +44,10 @@ def customer_clusters(sales: DataFrame, as_of: date, k: int = 5, unsettled_share
     return points.select("customer_id", *_MEASURES, cluster.alias("cluster"))
 
 
-def _on_grid(value: Column) -> Column:
-    return F.rint(value / _STEP) * _STEP
+def _standardised(value: Column, mean: float | None, deviation: float | None) -> Column:
+    """The value in standard deviations, 0 if it is constant. The moments' last digits depend on row order."""
+    mean, deviation = round(mean or 0, 10), round(deviation or 0, 10)
+    return F.rint((value - mean) / deviation / _STEP) * _STEP if deviation else F.lit(0.0)
 
 
 def _regroup(points: DataFrame, old: Column, new: Column) -> tuple[Centres, int]:

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-import math
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.functions.dates import midnight
 from tillwright.operators.filters import clean_sales
-from tillwright.operators.joins import join_on, stack
-from tillwright.operators.ordered import look_back, number_rows, top_per_key
-from tillwright.session import freeze, materialize
+from tillwright.operators.joins import join_on
+from tillwright.operators.ordered import count_up, look_back, number_rows, top_per_key
+from tillwright.session import materialize
 
 # One product leads to another if they were bought in succession this often, in this share of the first one's
 # successions, and this many times more than popularity explains. The share allows 50 leads per product at most.
@@ -24,8 +23,6 @@ MIN_LIFT = 2.0
 POPULARITY_WEIGHT = 0.5
 POPULARITY_PURCHASES = 1.0
 
-_RANKS_PER_ROW = 1_000
-
 
 def product_recommendations(sales: DataFrame, products: DataFrame, cutoff: date, n: int = 5) -> DataFrame:
     """The ``n`` best-scoring products that each customer had not bought before ``cutoff``.
@@ -34,36 +31,17 @@ def product_recommendations(sales: DataFrame, products: DataFrame, cutoff: date,
     nothing leads to are ordered by popularity alone, so the exact best ``n`` are found without scoring the whole
     catalogue for each customer, and the work grows in proportion to the sales.
     """
-    purchases = (
-        clean_sales(sales, "customer_id")
-        .where(F.col("date") < midnight(cutoff))
-        .join(products, "product_id", "left_semi")
-        .select("customer_id", "product_id", "date")
-        .distinct()
-    )
+    before = clean_sales(sales, "customer_id", "product_id").where(F.col("date") < midnight(cutoff))
+    known = join_on(before, products.select("product_id"), ["product_id"], "left_semi")
+    purchases = known.select("customer_id", "product_id", "date").distinct()
     # Products of one checkout have no order; a hash gives them one that differs from customer to customer.
     in_time = ["date", F.xxhash64("customer_id", "product_id"), "product_id"]
     history = look_back(purchases, ["customer_id"], in_time, latest={"previous": F.col("product_id")})
     owned = materialize(history.groupBy("customer_id", "product_id").agg(F.count("*").alias("purchases")))
     buyers = owned.groupBy("product_id").agg((F.count("*") / max(owned.count(), 1)).alias("popularity"))
     popular = materialize(number_rows(buyers, [F.desc("popularity"), "product_id"], "rank"))
-    customers = materialize(
-        owned.groupBy("customer_id").agg(F.count("*").alias("owned"), F.sum("purchases").alias("all_purchases"))
-    )
-
-    # Each part of a score is a multiple of a power of two, so that their sum does not depend on row order.
-    def votes(rows: DataFrame, weight: Column) -> DataFrame:
-        return rows.select("customer_id", "product_id", (F.rint(weight * 2**40) / 2**40).alias("vote"))
-
-    led_to = owned.withColumnRenamed("product_id", "source").join(_leads(history, popular), "source")
-    prior = F.col("all_purchases") * POPULARITY_WEIGHT + POPULARITY_PURCHASES
-    ballots = [
-        votes(led_to, F.col("purchases") * F.col("strength")),
-        votes(_most_popular(customers, popular, n), prior * F.col("popularity")),
-        votes(owned, F.lit(-math.inf)),
-    ]
-    scored = stack(ballots).groupBy("customer_id", "product_id").agg(F.sum("vote").alias("score"))
-    best = top_per_key(scored.where(F.col("score") >= 0), ["customer_id"], [F.desc("score"), "product_id"], n, "position")
+    scored = _scores(owned, _leads(history, popular), popular, n)
+    best = top_per_key(scored, ["customer_id"], [F.desc("score"), "product_id"], n, "position")
     return best.select("customer_id", "position", "product_id", "score")
 
 
@@ -75,19 +53,30 @@ def _leads(history: DataFrame, popular: DataFrame) -> DataFrame:
     totals = successions.groupBy("source").agg(F.sum("count").alias("total"))
 
     share = F.col("count") / F.col("total")
+    # Strengths are multiples of a power of two, so that their sums do not depend on the order of the rows.
+    strength = F.rint((share - F.col("popularity")) * 2**20) / 2**20
     return materialize(
         join_on(successions.where(F.col("count") >= MIN_SUCCESSIONS), totals, ["source"])
         .where(share >= MIN_SHARE)
         .join(popular, "product_id")
         .where(share >= MIN_LIFT * F.col("popularity"))
-        .select("source", "product_id", (share - F.col("popularity")).alias("strength"))
+        .select("source", "product_id", "popularity", strength.alias("strength"))
     )
 
 
-def _most_popular(customers: DataFrame, popular: DataFrame, n: int) -> DataFrame:
-    """Enough of the most popular products for each customer that ``n`` are left once their own are taken away."""
-    depth = F.col("owned") + n
-    blocks = customers.withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_ROW))))
-    ranks = F.sequence("first", F.least(F.col("first") + (_RANKS_PER_ROW - 1), depth))
-    wanted = blocks.repartition("customer_id", "first").withColumn("rank", F.explode(ranks))
-    return wanted.join(popular, "rank")
+def _scores(owned: DataFrame, leads: DataFrame, popular: DataFrame, n: int) -> DataFrame:
+    """Score what a customer's purchases lead to, and enough popular products that ``n`` new ones are among them."""
+    prior = F.sum("purchases") * POPULARITY_WEIGHT + POPULARITY_PURCHASES
+    customers = materialize(owned.groupBy("customer_id").agg(F.count("*").alias("products"), prior.alias("prior")))
+    led_to = join_on(owned.withColumnRenamed("product_id", "source"), customers, ["customer_id"]).join(leads, "source")
+    most_popular = count_up(customers, F.col("products") + n, "rank").join(popular, "rank")
+
+    offer, appeal = ["customer_id", "product_id"], (F.col("prior") * F.col("popularity")).alias("appeal")
+    evidence = (
+        led_to.select(*offer, appeal, (F.col("purchases") * F.col("strength")).alias("pull"))
+        .unionByName(most_popular.select(*offer, appeal), allowMissingColumns=True)
+        .unionByName(owned, allowMissingColumns=True)
+    )
+    score = F.max("appeal") + F.zeroifnull(F.sum("pull"))
+    scored = evidence.groupBy(*offer).agg(score.alias("score"), F.count("purchases").alias("is_owned"))
+    return scored.where(F.col("is_owned") == 0)

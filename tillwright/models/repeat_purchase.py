@@ -36,8 +36,8 @@ def repeat_purchase_scores(sales: DataFrame, cutoff: date, horizon_days: int = 9
     shifts = sorted({0, horizon_days, max(YEAR, horizon_days)})
     states = visits.groupBy("customer_id").agg(F.array(*[_state(shift, horizon_days) for shift in shifts]).alias("at"))
     examples = materialize(states.select("customer_id", F.inline("at")).where(F.col("past_orders") > 0))
-    score = _learn(examples.where(F.col("shift") > 0))
-    return examples.where(F.col("shift") == 0).select("customer_id", "past_orders", "bought_again", score.alias("score"))
+    score = _learn(examples.where(F.col("shift") > 0)).alias("score")
+    return examples.where(F.col("shift") == 0).select("customer_id", "past_orders", "bought_again", score)
 
 
 def _state(shift: int, horizon_days: int) -> Column:

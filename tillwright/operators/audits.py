@@ -11,19 +11,24 @@ from tillwright.functions.money import HALF_CENT, finite, money_sum, whole_cents
 from tillwright.operators.filters import clean_sales, is_clean, is_completed
 from tillwright.operators.joins import join_on, stack
 from tillwright.operators.ordered import look_back
-from tillwright.session import materialize
+from tillwright.operators.quality import repeated_keys
+from tillwright.session import freeze, materialize
 
 
 def dedupe_sales(sales: DataFrame) -> DataFrame:
     """The distinct sales, each with its number of ``copies`` and whether another version shares its id.
 
-    Conflicting versions all stay, since nothing says which one is right.
+    Conflicting versions all stay, since nothing says which one is right. A sale whose id occurs once is passed
+    through without being compared with any other.
     """
-    distinct = sales.groupBy(*sales.columns).agg(F.count("*").alias("copies"))
-    # Reading ``copies`` here keeps both uses of ``distinct`` identical, so they share one scan and shuffle.
-    conflict = F.col("sale_id").isNotNull() & (F.sum("copies") > F.max("copies"))
-    conflicts = distinct.groupBy("sale_id").agg(F.when(conflict, True).alias("id_conflict")).dropna(subset="id_conflict")
-    return join_on(distinct, conflicts, ["sale_id"], "left").fillna(False, ["id_conflict"])
+    repeated = materialize(repeated_keys(sales)).withColumn("_repeated", F.lit(True))
+    marked = join_on(sales, repeated, ["sale_id"], "left")
+    is_alone = F.col("sale_id").isNotNull() & F.col("_repeated").isNull()
+    alone = marked.where(is_alone).select(*sales.columns, F.lit(1).alias("copies"), F.lit(False).alias("id_conflict"))
+
+    distinct = freeze(marked.where(~is_alone).groupBy(*sales.columns).agg(F.count("*").alias("copies")))
+    conflicts = distinct.groupBy("sale_id").agg((F.count("sale_id") > 1).alias("id_conflict"))
+    return alone.unionByName(join_on(distinct, conflicts, ["sale_id"]))
 
 
 def orphan_references(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:

@@ -84,7 +84,7 @@ def generate_sales(
     priced = products.where(finite("price") >= 0).select("product_id", "price")
     shelf = number_rows(priced, priced.columns, "product_number")
     buyers = number_rows(customers.select("customer_id", "region"), ["customer_id", "region"], "customer_number")
-    picks = _picks(products.sparkSession, n, shelf.count(), buyers.count(), seed)
+    picks = _picks(products.sparkSession, n, priced.count(), customers.count(), seed)
     return _as_sales(picks.join(shelf, "product_number").join(buyers, "customer_number"), seed, profile)
 
 

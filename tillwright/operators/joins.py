@@ -34,9 +34,10 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
 def flag_matches(batch: DataFrame, stored: DataFrame, key: str, flag: str) -> DataFrame:
     """Add ``flag``: whether some stored row has the same ``key``, null included.
 
-    The stored keys are first narrowed to those in the batch, so a small batch does not shuffle a large table.
+    Spark applies a batch that it can broadcast before the stored keys are made distinct, so a large table is not
+    shuffled for a small batch. Otherwise both sides are distinct before they meet, so there is no hot key.
     """
-    matches = join_on(stored.select(key), batch.select(key).distinct(), [key], "left_semi").distinct()
+    matches = join_on(stored.select(key).distinct(), batch.select(key).distinct(), [key], "left_semi")
     return join_on(batch, matches.withColumn(flag, F.lit(True)), [key], "left").fillna(False, [flag])
 
 

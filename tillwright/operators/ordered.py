@@ -17,6 +17,7 @@ from tillwright.session import freeze
 
 _SLICE = "_slice"
 _PLACE = "_place"
+_RUN_PER_ROW = 1_000
 
 
 def top_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], n: int, rank: str) -> DataFrame:
@@ -33,10 +34,23 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return top_per_key(df, keys, [F.desc(name) for name in order], 1, "_rank").drop("_rank")
 
 
+def count_up(df: DataFrame, last: Column, name: str) -> DataFrame:
+    """Repeat each row with ``name`` running from 1 to ``last``. A long run is shared among many tasks."""
+    blocks = df.where(last > 0).withColumn(name, F.explode(F.sequence(F.lit(1), last, F.lit(_RUN_PER_ROW))))
+    numbers = F.sequence(name, F.least(F.col(name) + (_RUN_PER_ROW - 1), last))
+    return blocks.repartition(*blocks.columns).withColumn(name, F.explode(numbers))
+
+
+def in_ranges(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Sort ``df`` into partitions of about equal size. Unlike ``orderBy``, this also splits a long run of ties."""
+    ranges = df.withColumn("_source", F.spark_partition_id()).repartitionByRange(*order, "_source")
+    return ranges.drop("_source").sortWithinPartitions(*order)
+
+
 def _slices(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Cut ``df`` into consecutive ranges. They come from a sample, so they are fixed before being used twice."""
-    arranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    return freeze(arranged.withColumns({_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}))
+    places = {_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}
+    return freeze(in_ranges(df, order).withColumns(places))
 
 
 def number_rows(df: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tillwright.functions.columns import any_of, holds, or_zero
 from tillwright.functions.money import finite, money_mean
 from tillwright.operators.filters import is_completed
-from tillwright.operators.joins import stack
+from tillwright.operators.joins import join_on, stack
+from tillwright.session import materialize
 
 # The sale columns that should never be null, and those that should never be below zero.
 NULL_CHECKED = ("sale_id", "product_id", "customer_id", "quantity", "total_amount")
@@ -58,17 +59,25 @@ def negative_count(df: DataFrame, columns: Sequence[str] = SIGN_CHECKED, skip_nu
     return negative_rows(df, columns).agg(_row_count(skip_null_ids).alias("negative_records"))
 
 
+def repeated_keys(df: DataFrame, key: str = "sale_id") -> DataFrame:
+    """The non-null values of ``key`` that are on more than one row. No other column is read."""
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_rows"))
+    return counts.where(F.col("_rows") > 1).select(key)
+
+
 def duplicate_keys(df: DataFrame, key: str = "sale_id") -> DataFrame:
-    """Each non-null ``key`` on more than one row, with its rows and its distinct ``versions`` (1 for repeats)."""
-    versions = df.where(F.col(key).isNotNull()).groupBy(*df.columns).agg(F.count("*").alias("_copies"))
-    keys = versions.groupBy(key).agg(F.sum("_copies").alias("occurrences"), F.count("*").alias("versions"))
-    return keys.where(F.col("occurrences") > 1)
+    """Each of the :func:`repeated_keys` with its rows and its distinct ``versions``, which is 1 for plain repeats.
+
+    Most keys occur once, so whole rows are compared only for the others.
+    """
+    suspects = join_on(df, materialize(repeated_keys(df, key)), [key], "left_semi")
+    versions = suspects.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
+    return versions.groupBy(key).agg(F.sum("_copies").alias("occurrences"), F.count("*").alias("versions"))
 
 
 def duplicate_count(df: DataFrame, key: str = "sale_id") -> DataFrame:
-    """The number of non-null keys on more than one row: three copies of one key count as one."""
-    keys = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_rows"))
-    return keys.agg(F.count_if(F.col("_rows") > 1).alias("duplicate_records"))
+    """The number of :func:`repeated_keys`: three copies of one key count as one."""
+    return repeated_keys(df, key).agg(F.count("*").alias("duplicate_records"))
 
 
 def record_counts(sales: DataFrame, skip_null_ids: bool = False) -> DataFrame:

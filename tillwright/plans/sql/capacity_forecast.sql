@@ -1,11 +1,14 @@
 WITH answers AS (
-    SELECT DISTINCT snapshot_id, cluster_id, ts, service, if(NOT failed AND json_valid(payload), payload, NULL) AS answer
+    SELECT DISTINCT snapshot_id, cluster_id, ts, service,
+           if(NOT failed AND json_valid(payload), payload, NULL) AS answer
     FROM cluster_snapshots
     WHERE service = 'hdfs'
 ), figures AS (
     SELECT snapshot_id, cluster_id, ts, answer -> '$.beans[0]' AS bean,
-           if(json_type(bean, 'CapacityUsed') LIKE '%BIGINT', try_cast(bean ->> 'CapacityUsed' AS BIGINT), NULL) AS used,
-           if(json_type(bean, 'CapacityTotal') LIKE '%BIGINT', try_cast(bean ->> 'CapacityTotal' AS BIGINT), NULL) AS total
+           if(json_type(bean, 'CapacityUsed') LIKE '%BIGINT',
+              try_cast(bean ->> 'CapacityUsed' AS BIGINT), NULL) AS used,
+           if(json_type(bean, 'CapacityTotal') LIKE '%BIGINT',
+              try_cast(bean ->> 'CapacityTotal' AS BIGINT), NULL) AS total
     FROM answers
 ), fits AS (
     SELECT cluster_id, count(*) AS readings, arg_max(used, (ts, snapshot_id)) AS used_capacity,

@@ -1,5 +1,6 @@
 WITH answers AS (
-    SELECT DISTINCT snapshot_id, cluster_id, ts, service, if(NOT failed AND json_valid(payload), payload, NULL) AS answer
+    SELECT DISTINCT snapshot_id, cluster_id, ts, service,
+           if(NOT failed AND json_valid(payload), payload, NULL) AS answer
     FROM cluster_snapshots
 ), figures (service, figure, style, unit) AS (
     VALUES ('hdfs', 'CapacityTotal', 'bytes', 1), ('hdfs', 'CapacityUsed', 'bytes', 1),

@@ -1,5 +1,6 @@
 WITH answers AS (
-    SELECT DISTINCT snapshot_id, cluster_id, ts, service, if(NOT failed AND json_valid(payload), payload, NULL) AS answer
+    SELECT DISTINCT snapshot_id, cluster_id, ts, service,
+           if(NOT failed AND json_valid(payload), payload, NULL) AS answer
     FROM cluster_snapshots
 ), paths (service, total_path, used_path) AS (
     VALUES ('hdfs', '$.beans[0].CapacityTotal', '$.beans[0].CapacityUsed'),

@@ -3,7 +3,8 @@ WITH sales AS (
                       if(isfinite(total_amount), total_amount, NULL) AS total_amount)
     FROM sales_data
 ), months AS (
-    SELECT strftime(timezone('UTC', date), '%Y-%m') AS label, coalesce(sum(total_amount), 0) AS total, count(*) AS orders
+    SELECT strftime(timezone('UTC', date), '%Y-%m') AS label, coalesce(sum(total_amount), 0) AS total,
+           count(*) AS orders
     FROM sales WHERE status = 'completed' GROUP BY label
 ), regions AS (
     SELECT region AS label, coalesce(sum(total_amount), 0) AS total, count(*) AS orders, avg(total_amount) AS mean

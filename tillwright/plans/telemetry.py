@@ -34,6 +34,11 @@ def worker_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return telemetry.worker_inventory(read_table(spark, data_dir, "cluster_snapshots"))
 
 
+def application_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cluster's applications with their start, finish, status and duration."""
+    return telemetry.application_history(read_table(spark, data_dir, "cluster_snapshots"))
+
+
 def cluster_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly mean and peak use of storage, memory and cores."""
     return telemetry.cluster_utilization(read_table(spark, data_dir, "cluster_snapshots"))

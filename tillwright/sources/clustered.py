@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwright.functions.columns import all_of
 from tillwright.functions.dates import midnight, utc_month
+from tillwright.operators.ordered import in_ranges
 from tillwright.schemas import DATE, SALES, schema_of
 from tillwright.session import using_settings
 
@@ -46,14 +47,7 @@ def write_clustered(
     filters, so a lookup of one value opens few row groups. Large folders are split over many tasks.
     """
     keys = {"_cell": _z_order(lookup_by)} if lookup_by else {}
-    order = [*partition_by, *sort_by, *keys]
-    # The source partition is the last part of the range key so that even identical rows can be spread out.
-    arranged = (
-        df.withColumns({**keys, "_source": F.spark_partition_id()})
-        .repartitionByRange(*order, "_source")
-        .sortWithinPartitions(*order, *lookup_by)
-        .select(*df.columns)
-    )
+    arranged = in_ranges(df.withColumns(keys), [*partition_by, *sort_by, *keys]).drop(*keys)
     options = {"parquet.block.row.count.limit": rows_per_group}
     for name in lookup_by:
         options[f"parquet.bloom.filter.enabled#{name}"] = True

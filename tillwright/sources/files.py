@@ -5,7 +5,7 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
@@ -32,11 +32,30 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def as_pattern(path: str) -> str:
+    """A glob pattern that matches ``path`` and nothing else."""
+    return re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path)
+
+
+def _matches(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
+    system, location = _locate(spark, f"{as_pattern(folder)}/{pattern}")
+    return system.globStatus(location) or ()
+
+
 def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The sorted names in ``folder`` that match a glob ``pattern``; none if the folder does not exist."""
-    literal = re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", folder)
-    system, location = _locate(spark, f"{literal}/{pattern}")
-    return sorted(status.getPath().getName() for status in system.globStatus(location) or ())
+    return [status.getPath().getName() for status in _matches(spark, folder, pattern)]
+
+
+def count_in(spark: SparkSession, folder: str, pattern: str) -> int:
+    """The number of :func:`names_in`, without fetching each of them."""
+    return len(_matches(spark, folder, pattern))
+
+
+def last_in(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The last of :func:`names_in`, without fetching the others."""
+    found = _matches(spark, folder, pattern)
+    return found[-1].getPath().getName() if found else None
 
 
 def size_of(spark: SparkSession, path: str) -> int:

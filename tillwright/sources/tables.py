@@ -27,20 +27,17 @@ from tillwright.sources import files
 BATCH = "batch"
 _VERSION_PATTERN = "v" + "[0-9]" * 9
 
-# A table is rewritten once it has this many batches and they hold this share of its bytes, which keeps the
-# cost of compaction proportional to what was appended.
+# Compaction pays once a table has this many batches and the appended ones hold this share of its bytes, which
+# keeps its cost in proportion to what was appended. At MAX_BATCHES it pays anyway, as listing them gets slow.
 COMPACT_BATCHES = 64
 COMPACT_SHARE = 0.1
-
-
-def versions(spark: SparkSession, folder: str) -> list[str]:
-    """The paths of the versions published in ``folder``, oldest first. Only the last one is current."""
-    return [f"{folder}/{name}" for name in files.names_in(spark, folder, _VERSION_PATTERN)]
+MAX_BATCHES = 2_048
 
 
 def current_version(spark: SparkSession, folder: str) -> str | None:
     """The path of the last version published in ``folder``, or None without any."""
-    return next(reversed(versions(spark, folder)), None)
+    name = files.last_in(spark, folder, _VERSION_PATTERN)
+    return name and f"{folder}/{name}"
 
 
 def next_version(spark: SparkSession, folder: str) -> AbstractContextManager[str]:
@@ -88,8 +85,8 @@ class Table:
         if location is None:
             return no_rows(self.spark, self.schema)
         rows = self.spark.read.schema(schema_of(self.schema, **{BATCH: STRING})).parquet(location)
-        if self.key and len(batches := self._batches(location)) > 1:
-            in_first = F.col(BATCH) == batches[0]
+        if self.key and self._batch_count(location) > 1:
+            in_first = F.col(BATCH).startswith(f"{1:09d}")
             changes = rows.where(~in_first)
             unchanged = join_on(rows.where(in_first), changes.select(*self.key), self.key, "left_anti")
             rows = unchanged.unionByName(latest_per_key(changes, self.key, [BATCH]))
@@ -101,8 +98,9 @@ class Table:
         Files that lie outside the range of the first column's wanted values are skipped by their statistics.
         """
         lead = F.col(columns[0])
-        in_range = lead.between(wanted.agg(F.min(lead)).scalar(), wanted.agg(F.max(lead)).scalar())
-        return join_on(self.read().where(in_range | lead.isNull()), wanted.select(*columns), columns, "left_semi")
+        low, high, wants_null = (wanted.agg(x).scalar() for x in (F.min(lead), F.max(lead), F.bool_or(lead.isNull())))
+        in_range = self.read().where(lead.between(low, high) | (lead.isNull() & wants_null))
+        return join_on(in_range, wanted.select(*columns).distinct(), columns, "left_semi")
 
     def create(self, df: DataFrame) -> None:
         """Fill the table with ``df`` unless it exists already."""
@@ -122,7 +120,7 @@ class Table:
         if location is None:
             self.replace(df, label)
         elif not (label and self.has_batch(label)):
-            name = _batch_folder(len(self._batches(location)) + 1, label)
+            name = _batch_folder(self._batch_count(location) + 1, label)
             with files.staged(self.spark, f"{location}/{name}") as staging:
                 self._write(df, staging)
 
@@ -132,19 +130,24 @@ class Table:
 
     def has_batch(self, label: str) -> bool:
         """Whether a batch was written under ``label``, to this version of the table or to an earlier one."""
-        return bool(files.names_in(self.spark, self.path, f"{_VERSION_PATTERN}/{BATCH}={'?' * 9}-{label}"))
+        return bool(files.count_in(self.spark, self.path, f"{_VERSION_PATTERN}/{BATCH}={'?' * 9}-{label}"))
+
+    def compact(self) -> None:
+        """Publish the same rows again as a single batch."""
+        self.replace(self.read())
 
-    def compact(self, min_batches: int = COMPACT_BATCHES, min_share: float = COMPACT_SHARE) -> None:
-        """Rewrite the table as a single batch if enough has been appended to make that worthwhile."""
+    def compact_if_due(self) -> None:
+        """Compact the table if enough has been appended to make that worthwhile."""
         location = self.location()
-        if location is None or len(batches := self._batches(location)) < min_batches:
+        if location is None or (batches := self._batch_count(location)) < COMPACT_BATCHES:
             return
-        total = files.size_of(self.spark, location)
-        if total - files.size_of(self.spark, f"{location}/{BATCH}={batches[0]}") >= min_share * total:
-            self.replace(self.read())
+        first = f"{location}/{files.last_in(self.spark, location, _batch_folder(1, '') + '*')}"
+        appended_share = 1 - files.size_of(self.spark, first) / files.size_of(self.spark, location)
+        if appended_share >= COMPACT_SHARE or batches >= MAX_BATCHES:
+            self.compact()
 
-    def _batches(self, version: str) -> list[str]:
-        return [name.partition("=")[2] for name in files.names_in(self.spark, version, f"{BATCH}=*")]
+    def _batch_count(self, version: str) -> int:
+        return files.count_in(self.spark, version, f"{BATCH}=*")
 
     def _write(self, df: DataFrame, path: str) -> None:
         self.layout(df.to(self.schema), path)

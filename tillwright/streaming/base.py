@@ -6,7 +6,6 @@ together in one folder, and writes every micro-batch under that batch's label, s
 
 from __future__ import annotations
 
-import posixpath
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from typing import ClassVar
@@ -21,6 +20,7 @@ from tillwright.functions.money import money_sum
 from tillwright.operators.joins import flag_matches
 from tillwright.schemas import DATE, DOUBLE, LONG, TABLES, schema_of
 from tillwright.session import freeze, using_settings
+from tillwright.sources import files
 from tillwright.sources.tables import Table, no_rows
 
 # State that grows with the business is kept on the executors' disks and not on their heaps.
@@ -39,15 +39,15 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
 def read_stream(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
     """Read the Parquet files that arrive in the folder ``path``, or the one file at ``path``, as a stream."""
     # Spark accepts a single file only when it is named by a pattern.
-    parent, name = posixpath.split(path.rstrip("/"))
-    return file_stream(spark).options(**options).schema(schema).parquet(posixpath.join(parent, f"{{{name}}}"))
+    path = path.rstrip("/")
+    return file_stream(spark).options(**options).schema(schema).parquet(f"{files.as_pattern(path[:-1])}[{path[-1]}]")
 
 
 def add_to_totals(totals: Table, changes: DataFrame, label: str) -> None:
     """Add ``changes`` to the figures of a keyed table, writing only the keys that they touch."""
     figures = [field for field in totals.schema if field.name not in totals.key]
     sums = [(money_sum if field.dataType == DOUBLE else F.sum)(field.name).alias(field.name) for field in figures]
-    before = totals.read_matching(changes.select(*totals.key).distinct(), totals.key)
+    before = totals.read_matching(changes, totals.key)
     totals.append(before.unionByName(changes).groupBy(*totals.key).agg(*sums), label)
 
 
@@ -85,10 +85,14 @@ class StreamJob(ABC):
         """Write one micro-batch of :meth:`transform` to the job's tables."""
 
     def table(self, name: str, schema: StructType, key: Sequence[str] = ()) -> Table:
-        """Declare a table in the job's folder. It is compacted as micro-batches pile up."""
+        """Declare a table that is read while the job runs, and so is compacted as micro-batches pile up."""
         self._tables.append(Table(self.spark, f"{self.folder}/{name}", schema, key))
         return self._tables[-1]
 
+    def log(self, name: str, schema: StructType) -> Table:
+        """Declare a table that the job only appends to, and so never rewrites."""
+        return Table(self.spark, f"{self.folder}/{name}", schema)
+
     def _start(self, source: str | DataFrame, **trigger: str | bool) -> StreamingQuery:
         stream = read_stream(self.spark, source, TABLES[self.source_table]) if isinstance(source, str) else source
         writer = self.transform(stream).writeStream.outputMode("update").foreachBatch(self._process).trigger(**trigger)
@@ -98,7 +102,7 @@ class StreamJob(ABC):
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         self.store(batch, f"stream_{batch_id}")
         for table in self._tables:
-            table.compact()
+            table.compact_if_due()
 
 
 class AggregateJob(StreamJob):

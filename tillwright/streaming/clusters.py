@@ -94,7 +94,7 @@ class StatusChanges(DeliveryJob):
         new = rows.where("is_new").select(*self.seen.schema.names)
         series_day = self.day_ends.key
         same_days = join_on(self.seen_on_days_of(new), new.select(*series_day).distinct(), series_day, "left_semi")
-        other_days = self.day_ends.read_matching(new.select(*SERIES).distinct(), SERIES)
+        other_days = self.day_ends.read_matching(new, SERIES)
         neighbours = same_days.unionByName(other_days.select(*series_day, F.inline(F.array("first", "last"))))
 
         is_new = F.col("is_new")

@@ -19,8 +19,8 @@ class DocumentLoader(DeliveryJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.sales = self.table("sales", schema_of(schema_of(message_id=LONG), SALES))
-        self.quarantine = self.table("quarantine", schema_of(SALE_DOCUMENTS, violations=STRING))
+        self.sales = self.log("sales", schema_of(schema_of(message_id=LONG), SALES))
+        self.quarantine = self.log("quarantine", schema_of(SALE_DOCUMENTS, violations=STRING))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """Only the bodies of invalid messages are needed later, so the others are dropped before the shuffle."""

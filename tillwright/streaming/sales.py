@@ -81,7 +81,7 @@ class CategoryHourly(DeliveryJob):
     def __init__(self, spark: SparkSession, folder: str, products: DataFrame | Table) -> None:
         super().__init__(spark, folder)
         self.products = products
-        self.late = self.table("late", INCOMING_SALES)
+        self.late = self.log("late", INCOMING_SALES)
         hours = schema_of(hour_start=TIMESTAMP, category=STRING, order_count=LONG, revenue=DOUBLE)
         self.hours = self.table("result", hours, key=("hour_start", "category"))
 
