@@ -4,6 +4,8 @@ All customers and the corrupt landing lines are made up for the tests.
 """
 
 import json
+import os
+import time
 from pathlib import Path
 
 import pytest
@@ -21,7 +23,17 @@ from tillwright.jobs.sync import sync_store, write_back
 from tillwright.operators import reports
 from tillwright.operators.validation import Constraints, Rule
 from tillwright.operators.views import monthly_sales_summary
-from tillwright.schemas import CUSTOMERS, INCOMING_CUSTOMERS, INCOMING_PRODUCTS, INCOMING_SALES, PRODUCTS, SALES
+from tillwright.schemas import (
+    CUSTOMERS,
+    INCOMING_CUSTOMERS,
+    INCOMING_PRODUCTS,
+    INCOMING_SALES,
+    INT,
+    PRODUCTS,
+    SALES,
+    schema_of,
+)
+from tillwright.session import using_settings
 from tillwright.sources.delimited import read_report
 from tillwright.sources.document_database import DocumentDatabase
 from tillwright.sources.store import DEFAULT_CONSTRAINTS, STORE_TABLES, STORED_SALES, SalesStore
@@ -69,7 +81,10 @@ def test_the_analysis_writes_the_five_reports_and_keeps_them(spark, source, tmp_
         run_sales_analysis(spark, str(source), str(out))
 
 
-@pytest.mark.parametrize(("stop", "published", "revenue"), [("/top_products", 0, 50), ("out/payment_analysis", 2, 40)])
+@pytest.mark.parametrize(
+    ("stop", "published", "revenue"),
+    [("top_products", 0, 50), ("out/payment_analysis", list(REPORT_SCHEMAS).index("payment_analysis"), 40)],
+)
 def test_reports_agree_after_a_stop(spark, source, tmp_path, stop_before, stop, published, revenue):
     out = tmp_path / "out"
     with stop_before(stop):
@@ -234,6 +249,23 @@ def test_no_landing_file_is_loaded_twice(spark, tmp_path, stop_before):
         assert_rows(ingest_files(spark, str(landing), target), expected)
 
 
+def test_a_landing_file_that_is_split_over_tasks_loses_only_its_header(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "long.csv").write_text("".join(f"{n}\n" for n in range(2_000)))
+    with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        loaded = ingest_files(spark, str(tmp_path / "landing"), str(tmp_path / "typed"), schema_of(n=INT))
+    assert_rows(loaded, [("long.csv", n, None) for n in range(1, 2_000)])
+
+
+def test_json_landing_files_are_loaded_however_old_they_are(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    for name, modified in {"new.json": time.time(), "old.json": 0}.items():
+        (tmp_path / "landing" / name).write_text('{"n":1}\n\n{"n":\n')
+        os.utime(tmp_path / "landing" / name, (modified, modified))
+        loaded = ingest_files(spark, str(tmp_path / "landing"), str(tmp_path / "typed"), schema_of(n=INT), "json")
+    assert_rows(loaded, [(name, *line) for name in ("new.json", "old.json") for line in [(1, None), (None, '{"n":')]])
+
+
 def test_a_store_is_filled_from_a_database_and_writes_loaded_rows_back(spark, store, sources, tmp_path):
     database = DocumentDatabase.json_folder(spark, str(tmp_path / "database"))
     write_back(sources, database)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwright.jobs import loads, store_setup, sync, updates
 from tillwright.jobs.dashboard_export import export_dashboard
-from tillwright.jobs.landing import ingest_files
+from tillwright.jobs.landing import PARSERS, ingest_files
 from tillwright.jobs.quality_check import run_quality_check
 from tillwright.jobs.sales_analysis import run_sales_analysis
 from tillwright.operators.generate import DEFAULT_SEED
@@ -89,8 +89,8 @@ def _update_totals(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Load the new comma-separated files of a landing folder into a typed table."""
-    return ingest_files(spark, args.landing, args.target)
+    """Load the new files of a landing folder into a typed table."""
+    return ingest_files(spark, args.landing, args.target, format=args.format)
 
 
 def _sync(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -149,7 +149,8 @@ def build_parser() -> ArgumentParser:
     for sub in (init, upsert):
         sub.add_argument("--database", help="keep the views in this database of the Spark catalogue")
     command("update-totals", _update_totals, store=store)
-    command("ingest", _ingest, landing="the landing folder", target="the typed table's folder")
+    ingest = command("ingest", _ingest, landing="the landing folder", target="the typed table's folder")
+    ingest.add_argument("--format", choices=list(PARSERS), default="csv")
     exchange = command("sync", _sync, document_database="the database's name", store=store)
     exchange.add_argument("--json", action="store_true", help="the database is a folder of JSON lines")
 

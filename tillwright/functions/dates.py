@@ -75,4 +75,5 @@ def within_months(instant: str, months: Iterable[tuple[int, int]]) -> Column:
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """The time from one instant to another in seconds, fractions included."""
-    return (F.unix_micros(end) - F.unix_micros(start)) / 1e6
+    start, end = F.unix_micros(start), F.unix_micros(end)
+    return F.coalesce(F.try_subtract(end, start), end.cast("double") - start) / 1e6

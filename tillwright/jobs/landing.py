@@ -1,4 +1,4 @@
-"""Loading a landing folder of comma-separated files into a typed table."""
+"""Loading a landing folder of comma-separated or JSON files into a typed table."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwright.functions.json_values import strict_json
 from tillwright.schemas import SALES, STRING, schema_of
 from tillwright.session import materialize
 from tillwright.sources import files
@@ -15,30 +16,36 @@ from tillwright.sources.delimited import parse_lines
 from tillwright.sources.tables import Table
 from tillwright.streaming.base import file_stream
 
+# A backlog is loaded in steps of this size, so that a step's parsed lines fit in the cluster's cache.
+BYTES_PER_STEP = 256 * 1024**3
+
 
 def ingest_files(
-    spark: SparkSession, landing: str, target: str, schema: StructType = SALES, **options: str
+    spark: SparkSession, landing: str, target: str, schema: StructType = SALES, format: str = "csv", **options: str
 ) -> DataFrame:
     """Load the files in ``landing`` that were not loaded before, and return all lines that ``target`` now holds.
 
-    Each file starts with a header line. Readable lines are appended to the table ``target``, and corrupt ones to
-    the table in its ``quarantine`` folder as ``bad_line``; both keep the file's name, relative to ``landing``.
-    Large files are split over many tasks. ``options`` go to Spark's text source, e.g. ``maxBytesPerTrigger``.
+    A ``csv`` file starts with a header line, and a ``json`` file has one document per line. Readable lines are
+    appended to the table ``target``, and corrupt ones to the table in its ``quarantine`` folder as ``bad_line``;
+    both keep the file's name, relative to ``landing``. Large files are split over many tasks. ``options`` go to
+    Spark's text source.
     """
+    parse = PARSERS[format]
     typed = Table(spark, target, schema_of(schema_of(file_name=STRING), schema))
     quarantine = Table(spark, f"{target}/quarantine", schema_of(file_name=STRING, bad_line=STRING))
     root = files.qualified(spark, landing)
     origin = hashlib.sha256(root.encode()).hexdigest()[:16]
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        lines = parse_lines(_without_headers(batch).where(F.col("value") != ""), schema).persist()
+        lines = parse(batch, schema).persist()
         try:
             typed.append(lines.where(F.col("bad_line").isNull()), f"{origin}_{batch_id}")
             quarantine.append(lines.where(F.col("bad_line").isNotNull()), f"{origin}_{batch_id}")
         finally:
             lines.unpersist()
 
-    arriving = file_stream(spark).options(recursiveFileLookup=True, **options).text(landing)
+    reader = file_stream(spark).options(recursiveFileLookup=True, maxBytesPerTrigger=BYTES_PER_STEP)
+    arriving = reader.options(**options).text(landing)
     stream = arriving.select("value", _name_below(root), F.col("_metadata.file_block_start").alias("block_start"))
     writer = stream.writeStream.foreachBatch(load).trigger(availableNow=True)
     writer.start(checkpointLocation=f"{target}/checkpoints/{origin}").awaitTermination()
@@ -51,11 +58,20 @@ def _name_below(root: str) -> Column:
     return F.substr(path, F.lit(len(root) + 2)).alias("file_name")
 
 
-def _without_headers(lines: DataFrame) -> DataFrame:
-    """Drop the first line of each file, whatever it holds.
+def _parse_csv(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Parse all but the first line of each file, whatever that holds.
 
     A micro-batch has fixed file splits that are read in order, so its rows get the same ids in every pass.
     """
     numbered = lines.withColumn("line", F.monotonically_increasing_id())
     headers = numbered.where(F.col("block_start") == 0).groupBy("file_name").agg(F.min("line").alias("line"))
-    return numbered.join(materialize(headers.select("line")), "line", "left_anti").select("file_name", "value")
+    records = numbered.join(materialize(headers.select("line")), "line", "left_anti")
+    return parse_lines(records.where(F.col("value") != "").select("file_name", "value"), schema)
+
+
+def _parse_json(lines: DataFrame, schema: StructType) -> DataFrame:
+    parsed = lines.where(F.col("value") != "").withColumn("fields", strict_json("value", schema))
+    return parsed.select("file_name", "fields.*", F.when(F.col("fields").isNull(), F.col("value")).alias("bad_line"))
+
+
+PARSERS = {"csv": _parse_csv, "json": _parse_json}

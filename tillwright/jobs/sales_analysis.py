@@ -43,8 +43,6 @@ REPORT_SCHEMAS = {
     ),
 }
 
-_READY_MARKER = "_SALES_REPORTS_READY"
-
 
 def run_sales_analysis(
     spark: SparkSession, source: str, out_dir: str, format: str = "parquet", **options: str
@@ -54,28 +52,23 @@ def run_sales_analysis(
     No report appears before all are written. A run that stopped while publishing them is completed from what it
     had written, so the five always describe the same sales. A finished run is never overwritten.
     """
-    staging = _interrupted_publication(spark, out_dir)
-    if staging is None:
+    # Reports are staged and then published in the same order, so a run whose last report is staged has them all.
+    last = next(reversed(REPORT_SCHEMAS))
+    if staged_last := files.last_in(spark, out_dir, f"{files.STAGING_PREFIX}*-{last}"):
+        staging = f"{out_dir}/{staged_last.removesuffix(last)}"
+    else:
         for name in REPORT_SCHEMAS:
             files.refuse_existing(spark, f"{out_dir}/{name}")
-        staging = f"{out_dir}/{files.STAGING_PREFIX}{uuid.uuid4().hex}"
-        for name, report in analysis_reports(read_collection(spark, source, SALES, format, **options)).items():
-            write_report(report, f"{staging}/{name}")
-        files.write_text(spark, f"{staging}/{_READY_MARKER}", "")
-    for name in sorted(REPORT_SCHEMAS.keys() & files.names_in(spark, staging)):
-        files.publish(spark, f"{staging}/{name}", f"{out_dir}/{name}")
+        staging = f"{out_dir}/{files.STAGING_PREFIX}{uuid.uuid4().hex}-"
+        reports = analysis_reports(read_collection(spark, source, SALES, format, **options))
+        for name in REPORT_SCHEMAS:
+            write_report(reports[name], staging + name)
+    for name in REPORT_SCHEMAS:
+        if files.exists(spark, staging + name):
+            files.publish(spark, staging + name, f"{out_dir}/{name}")
     return report_lines(spark, out_dir)
 
 
-def _interrupted_publication(spark: SparkSession, out_dir: str) -> str | None:
-    """The staging folder of a run that wrote all reports but did not publish all of them."""
-    for name in files.names_in(spark, out_dir, f"{files.STAGING_PREFIX}*"):
-        content = files.names_in(spark, f"{out_dir}/{name}")
-        if _READY_MARKER in content and REPORT_SCHEMAS.keys() & content:
-            return f"{out_dir}/{name}"
-    return None
-
-
 def report_lines(spark: SparkSession, out_dir: str) -> DataFrame:
     """Read the five reports back as one table: each line's label, place, members, revenue and average."""
 

@@ -69,7 +69,8 @@ def _scores(owned: DataFrame, leads: DataFrame, popular: DataFrame, n: int) -> D
     prior = F.sum("purchases") * POPULARITY_WEIGHT + POPULARITY_PURCHASES
     customers = materialize(owned.groupBy("customer_id").agg(F.count("*").alias("products"), prior.alias("prior")))
     led_to = join_on(owned.withColumnRenamed("product_id", "source"), customers, ["customer_id"]).join(leads, "source")
-    most_popular = count_up(customers, F.col("products") + n, "rank").join(popular, "rank")
+    # Spark does not see how many rows count_up adds, and might otherwise broadcast them.
+    most_popular = count_up(customers, F.col("products") + n, "rank").hint("merge").join(popular, "rank")
 
     offer, appeal = ["customer_id", "product_id"], (F.col("prior") * F.col("popularity")).alias("appeal")
     evidence = (

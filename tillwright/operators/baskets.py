@@ -95,7 +95,8 @@ class _Baskets:
     def _search(self, occurrences: DataFrame, members: list[str]) -> DataFrame:
         """Grow sets by every later product of the large basket they occur in, one part of it at a time."""
         visits = occurrences.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        met = visits.repartition("basket", "part").join(self._large.drop("parts"), ["basket", "part"])
+        # Spark does not see how much an explode adds, and might otherwise broadcast the visits.
+        met = visits.hint("merge").join(self._large.drop("parts"), ["basket", "part"])
         grown = met.select("basket", "parts", *members[:-1], F.explode("rest").alias(members[-1]))
         return grown.where(F.col(members[-1]) > F.col(members[-2]))
 

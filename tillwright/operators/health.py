@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.functions.columns import all_of, any_of, percent
@@ -53,7 +55,7 @@ def service_outages(snapshots: DataFrame) -> DataFrame:
     """
     online = F.col("status") == ONLINE
     earlier = {"was_online": online, "last_online": F.when(online, F.col("snapshot_id"))}
-    probes = look_back(service_status(snapshots), SERIES, PROBE_ORDER, latest=earlier).fillna(True, ["was_online"])
+    probes = _in_sequence(probe_statuses(snapshots), SERIES, earlier).fillna(True, ["was_online"])
     return (
         probes.where(~(online & F.col("was_online")))
         .groupBy(*SERIES, "last_online")
@@ -72,8 +74,8 @@ def service_outages(snapshots: DataFrame) -> DataFrame:
 def service_availability(snapshots: DataFrame) -> DataFrame:
     """Per cluster, service and UTC day: probes by status, the share online, and the longest pause between two."""
     keys = [*SERIES, "day"]
-    dated = service_status(snapshots).withColumn("day", utc_day("ts"))
-    probes = look_back(dated, keys, PROBE_ORDER, latest={"previous_ts": F.col("ts")})
+    dated = probe_statuses(snapshots).withColumn("day", utc_day("ts"))
+    probes = _in_sequence(dated, keys, {"previous_ts": F.col("ts")})
     counts = {status: F.count_if(F.col("status") == status) for status in (ONLINE, ERROR, OFFLINE)}
     return probes.groupBy(*keys).agg(
         F.count("*").alias("probes"),
@@ -81,3 +83,9 @@ def service_availability(snapshots: DataFrame) -> DataFrame:
         percent(counts[ONLINE], F.count("*")).alias("availability_pct"),
         F.max(seconds_between("previous_ts", "ts")).alias("longest_gap_seconds"),
     )
+
+
+def _in_sequence(probes: DataFrame, keys: Sequence[str], latest: Mapping[str, Column]) -> DataFrame:
+    """Each probe once, looking back at the ones before it. Copies follow each other, so they need no shuffle."""
+    linked = look_back(probes, keys, PROBE_ORDER, latest={**latest, "previous_id": F.col("snapshot_id")})
+    return linked.where(~F.col("previous_id").eqNullSafe(F.col("snapshot_id")))

@@ -13,6 +13,9 @@ from tillwright.operators.joins import join_on, with_category
 from tillwright.operators.ordered import top_per_key
 from tillwright.operators.reports import TOP_PRODUCTS, by_revenue
 
+# The axes of the sales cube, and what each adds to a row's level when it is rolled up.
+CUBE_AXES = {"year_month": 4, "region": 2, "category": 1}
+
 
 def daily_revenue_trend(sales: DataFrame) -> DataFrame:
     """Each region's revenue per UTC day, with its mean over seven calendar days and its total for the year so far.
@@ -58,47 +61,56 @@ def sales_cube(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Orders, revenue and exact distinct customers by month, region and category, with all subtotals.
 
     ``level`` tells a subtotal from a real null: it adds 4 if months are rolled up, 2 for regions, 1 for categories.
-    Instead of copying every purchase into eight distinct counts, each customer's purchases are walked in three
-    orders, and the customer is counted where they first appear in a group. Those counts simply add up.
     """
-    axes = ["year_month", "region", "category"]
     purchases = (
         with_category(clean_sales(sales), products)
         .withColumn("year_month", utc_month("date"))
-        .groupBy(*axes, "customer_id")
-        .agg(F.count("*").alias("orders"), F.sum(cents("total_amount")).alias("cents"))
+        .groupBy(*CUBE_AXES, "customer_id")
+        .agg(F.count("*").alias("orders"), money_sum("total_amount").alias("spend"))
     )
-
-    def level_of(kept: list[str]) -> int:
-        return sum(weight for axis, weight in zip(axes, (4, 2, 1)) if axis not in kept)
-
-    # A customer has one row per cell of the cube at most, however many sales they have.
-    is_first = {level_of(axes): F.lit(True)}
-    for outer, inner in zip(axes, axes[1:] + axes[:1]):
-        walk = Window.partitionBy("customer_id").orderBy(outer, inner)
-        purchases = purchases.withColumn(f"before_{outer}", F.lag(F.struct(outer, inner)).over(walk))
-        previous = F.col(f"before_{outer}")
-        new_outer = previous.isNull() | ~previous[outer].eqNullSafe(F.col(outer))
-        is_first[level_of([])] = previous.isNull()
-        is_first[level_of([outer])] = new_outer
-        is_first[level_of([outer, inner])] = new_outer | ~previous[inner].eqNullSafe(F.col(inner))
-    firsts = {f"first_{level}": F.when(is_first[level], F.col("customer_id")) for level in sorted(is_first)}
+    firsts = [f"first_{level}" for level in range(2 ** len(CUBE_AXES))]
     cells = (
-        purchases.withColumns(firsts)
-        .groupBy(*axes)
-        .agg(*[F.sum(name).alias(name) for name in ("orders", "cents")], *[F.count(n).alias(n) for n in firsts])
+        _mark_first_appearances(purchases)
+        .groupBy(*CUBE_AXES)
+        .agg(
+            F.sum("orders").alias("orders"),
+            money_sum("spend").alias("spend"),
+            *[F.count(F.when(F.col(first), F.col("customer_id"))).alias(first) for first in firsts],
+        )
     )
-    cube = cells.cube(*axes).agg(
+    cube = cells.cube(*CUBE_AXES).agg(
         F.grouping_id().cast("int").alias("level"),
         F.sum("orders").alias("order_count"),
-        (F.sum("cents") / 100).alias("revenue"),
+        money_sum("spend").alias("revenue"),
         F.array(*map(F.sum, firsts)).alias("customers"),
     )
     return cube.withColumn("year_month", month_label("year_month")).select(
-        "level", *axes, "order_count", "revenue", F.get("customers", "level").alias("customer_count")
+        "level", *CUBE_AXES, "order_count", "revenue", F.get("customers", "level").alias("customer_count")
     )
 
 
+def _mark_first_appearances(purchases: DataFrame) -> DataFrame:
+    """Add ``first_<level>``, which is true on one of a customer's rows in each group of that level.
+
+    These marks add up where distinct counts do not, so the rows need not be copied eight times. Three orders of a
+    customer's rows, of which there is at most one per cell of the cube, bring the groups of every level together.
+    """
+
+    def column_for(*kept: str) -> str:
+        return f"first_{sum(weight for axis, weight in CUBE_AXES.items() if axis not in kept)}"
+
+    axes = list(CUBE_AXES)
+    marked, previous = purchases.withColumn(column_for(*axes), F.lit(True)), F.col("previous")
+    for outer, inner in zip(axes, axes[1:] + axes[:1]):
+        walk = Window.partitionBy("customer_id").orderBy(outer, inner)
+        new_outer = previous.isNull() | ~previous[outer].eqNullSafe(F.col(outer))
+        new_inner = new_outer | ~previous[inner].eqNullSafe(F.col(inner))
+        marked = marked.withColumn("previous", F.lag(F.struct(outer, inner)).over(walk)).withColumns(
+            {column_for(): previous.isNull(), column_for(outer): new_outer, column_for(outer, inner): new_inner}
+        )
+    return marked
+
+
 def top_products_by_region_month(sales: DataFrame, products: DataFrame, n: int = TOP_PRODUCTS) -> DataFrame:
     """The ``n`` products with the highest revenue in each region and month, with their share of its revenue."""
     market = ["region", "month"]

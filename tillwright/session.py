@@ -9,6 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwright.sources import files
+
 DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression triples the time it takes to build a plan.
@@ -79,8 +81,11 @@ def materialize(df: DataFrame) -> DataFrame:
     """Like :func:`freeze`, but as a Parquet table.
 
     Later steps read only the columns they need and Spark knows the table's true size when it chooses a join,
-    which suits large intermediate results and loops.
+    which suits large intermediate results and loops. The table is removed when the application ends.
     """
     path = scratch_folder(df.sparkSession, "stage")
     df.write.parquet(path)
+    # The write refuses an existing path, so this is the folder that was made just now and nothing else.
+    system, location = files.locate(df.sparkSession, path)
+    system.deleteOnExit(location)
     return df.sparkSession.read.schema(df.schema).parquet(path)

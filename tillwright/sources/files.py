@@ -15,20 +15,21 @@ from pyspark.sql import SparkSession
 STAGING_PREFIX = "_staging-"
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path object for ``path``."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` in its absolute form, with the scheme of its file system."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at ``path``."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
@@ -38,7 +39,7 @@ def as_pattern(path: str) -> str:
 
 
 def _matches(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
-    system, location = _locate(spark, f"{as_pattern(folder)}/{pattern}")
+    system, location = locate(spark, f"{as_pattern(folder)}/{pattern}")
     return system.globStatus(location) or ()
 
 
@@ -60,7 +61,7 @@ def last_in(spark: SparkSession, folder: str, pattern: str) -> str | None:
 
 def size_of(spark: SparkSession, path: str) -> int:
     """The number of bytes stored at and below ``path``."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.getContentSummary(location).getLength()
 
 
@@ -73,8 +74,8 @@ def refuse_existing(spark: SparkSession, path: str) -> None:
 def publish(spark: SparkSession, finished: str, target: str) -> None:
     """Give a finished staging folder its final name, which must be free."""
     refuse_existing(spark, target)
-    system, location = _locate(spark, target)
-    if not system.rename(_locate(spark, finished)[1], location):
+    system, location = locate(spark, target)
+    if not system.rename(locate(spark, finished)[1], location):
         raise OSError(f"could not rename {finished} to {target}")
 
 
@@ -90,13 +91,13 @@ def staged(spark: SparkSession, target: str) -> Iterator[str]:
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small new file, such as a store's settings."""
     with staged(spark, path) as staging:
-        system, location = _locate(spark, staging)
+        system, location = locate(spark, staging)
         with closing(system.create(location, False)) as stream:
             stream.write(text.encode())
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small file written by :func:`write_text`."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     with closing(system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()

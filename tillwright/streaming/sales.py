@@ -158,11 +158,14 @@ class CorrectedRevenue(StreamJob):
             return completed_sales(versions).select("region", F.lit(sign).alias("order_count"), amount)
 
         after = freeze(latest_per_key(batch, ["sale_id"], ARRIVAL_ORDER))
-        before = self.current.read_matching(after, ["sale_id"])
+        changes = counted(after, 1)
         if self.current.location():
-            before = freeze(before)
-            after = freeze(latest_per_key(before.unionByName(after), ["sale_id"], ARRIVAL_ORDER))
-        add_to_totals(self.regions, counted(after, 1).unionByName(counted(before, -1)), label)
+            earlier = F.struct(F.struct(*ARRIVAL_ORDER).alias("arrival"), "region", "status", "total_amount")
+            stored = self.current.read_matching(after, ["sale_id"]).select("sale_id", earlier.alias("before"))
+            is_newer = F.col("before").isNull() | (F.struct(*ARRIVAL_ORDER) > F.col("before.arrival"))
+            after = freeze(after.join(stored, "sale_id", "left").where(is_newer))
+            changes = counted(after, 1).unionByName(counted(after.select("before.*"), -1))
+        add_to_totals(self.regions, changes, label)
         # Written last, so that a replay after a stop withdraws the same versions.
         self.current.append(after, label)
 
