@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import assert_rows
 from tillwright.operators import joins
 from tillwright.operators.ordered import look_back
 from tillwright.plans import all_queries
@@ -51,20 +52,34 @@ def test_filters_do_not_repeat_json_parsing(spark, tiny_data, name):
     assert plan_of(QUERIES[name](spark, tiny_data)).count("from_json(") == quick_and_careful
 
 
-@pytest.mark.parametrize(
-    "join",
-    [
-        joins.sales_with_products,
-        joins.with_category,
-        lambda sales, products: joins.lookup(sales, products, "product_id", "product_id", "found"),
-        lambda sales, products: joins.join_on(sales, sales.groupBy("product_id").count(), ["product_id"]),
-    ],
-)
-def test_a_hot_product_is_split_when_the_catalogue_is_too_large_to_broadcast(spark, small_data, join):
+def largest_share_of_a_task(df):
+    tasks = df.select(F.spark_partition_id().alias("task"), "*").toArrow()["task"].to_pandas()
+    return tasks.value_counts(normalize=True).max()
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_masses_of_equal_rows_are_spread_when_the_catalogue_is_too_large_to_broadcast(spark, small_data, how):
+    copies = spark.range(60_000, numPartitions=16).selectExpr("array('P001', 'unknown', NULL)[id % 3] AS product_id")
+    rows = copies.union(read_table(spark, small_data, "sales_data").select("product_id"))
+    products = read_table(spark, small_data, "product_data").select("product_id", "stock")
+    with using_settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"}):
+        joined = joins.join_many_to_one(rows, products, ["product_id"], how)
+        assert largest_share_of_a_task(joined) < 0.15
+        assert "Broadcast" not in plan_of(joined)
+    expected = rows.join(products, "product_id", how)
+    assert_rows(joined.groupBy(*joined.columns).count(), expected.groupBy(*joined.columns).count())
+
+
+def test_a_small_catalogue_is_broadcast_and_the_sales_are_not_shuffled(spark, tiny_data):
+    plan = plan_of(QUERIES["sales_with_products"](spark, tiny_data))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_adaptive_execution_can_split_a_join_to_an_aggregate(spark, small_data):
     hot = F.when(F.pmod(F.hash("sale_id"), F.lit(3)) == 0, "P001").otherwise(F.col("product_id"))
     sales = read_table(spark, small_data, "sales_data").withColumn("product_id", hot).repartition(8)
     with using_settings(spark, AS_IF_LARGE):
-        joined = join(sales, read_table(spark, small_data, "product_data"))
+        joined = joins.join_on(sales, sales.groupBy("product_id").count(), ["product_id"])
         joined.toArrow()
     assert "skew=true" in plan_of(joined)
 
@@ -72,5 +87,4 @@ def test_a_hot_product_is_split_when_the_catalogue_is_too_large_to_broadcast(spa
 def test_looking_back_spreads_one_huge_group_over_the_tasks(spark, many_partitions):
     one_group = spark.range(80_000).withColumn("key", F.lit("hot"))
     scanned = look_back(one_group, ["key"], ["id"], totals={"before": F.lit(1)})
-    tasks = scanned.select("before", F.spark_partition_id().alias("task")).groupBy("task").agg(F.count("before"))
-    assert max(rows for _, rows in tasks.collect()) < 45_000
+    assert largest_share_of_a_task(scanned) < 0.55

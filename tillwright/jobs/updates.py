@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillwright.functions.dates import utc_month, within_months
 from tillwright.jobs.loads import quarantine
 from tillwright.operators.audits import dedupe_sales
-from tillwright.operators.joins import join_on
+from tillwright.operators.joins import join_many_to_one, join_on
 from tillwright.operators.merges import merge_products, merge_sales, with_total_purchases
 from tillwright.operators.prices import price_history, price_points
 from tillwright.operators.validation import PRODUCT_CONSTRAINTS, SALE_RULES, Rule, is_valid, validate_rows
@@ -74,7 +74,7 @@ def refresh_monthly_summary(summary: Table, sales: DataFrame, batch: DataFrame)
     if (None, None) in months:
         in_touched_month |= F.col("date").isNull()
     candidates = sales.where(in_touched_month).withColumns(month)
-    summary.append(monthly_sales_summary(join_on(candidates, touched, summary.key, "left_semi")))
+    summary.append(monthly_sales_summary(join_many_to_one(candidates, touched, summary.key, "left_semi")))
     summary.compact_if_due()
     flagged = join_on(summary.read(), touched.withColumn("refreshed", F.lit(True)), summary.key, "left")
     return flagged.fillna(False, ["refreshed"])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwright.functions.dates import midnight
 from tillwright.operators.filters import clean_sales
-from tillwright.operators.joins import join_on
+from tillwright.operators.joins import join_many_to_one, join_on
 from tillwright.operators.ordered import count_up, look_back, number_rows, top_per_key
 from tillwright.session import materialize
 
@@ -32,7 +32,7 @@ def product_recommendations(sales: DataFrame, products: DataFrame, cutoff: date,
     catalogue for each customer, and the work grows in proportion to the sales.
     """
     before = clean_sales(sales, "customer_id", "product_id").where(F.col("date") < midnight(cutoff))
-    known = join_on(before, products.select("product_id"), ["product_id"], "left_semi")
+    known = join_many_to_one(before, products.select("product_id"), ["product_id"], "left_semi")
     purchases = known.select("customer_id", "product_id", "date").distinct()
     # Products of one checkout have no order; a hash gives them one that differs from customer to customer.
     in_time = ["date", F.xxhash64("customer_id", "product_id"), "product_id"]
@@ -68,9 +68,11 @@ def _scores(owned: DataFrame, leads: DataFrame, popular: DataFrame, n: int) -> D
     """Score what a customer's purchases lead to, and enough popular products that ``n`` new ones are among them."""
     prior = F.sum("purchases") * POPULARITY_WEIGHT + POPULARITY_PURCHASES
     customers = materialize(owned.groupBy("customer_id").agg(F.count("*").alias("products"), prior.alias("prior")))
-    led_to = join_on(owned.withColumnRenamed("product_id", "source"), customers, ["customer_id"]).join(leads, "source")
+    sources = join_many_to_one(owned.withColumnRenamed("product_id", "source"), customers, ["customer_id"])
+    led_to = sources.join(leads, "source")
     # Spark does not see how many rows count_up adds, and might otherwise broadcast them.
-    most_popular = count_up(customers, F.col("products") + n, "rank").hint("merge").join(popular, "rank")
+    ranks = count_up(customers, F.col("products") + n, "rank").hint("merge")
+    most_popular = join_many_to_one(ranks, popular, ["rank"])
 
     offer, appeal = ["customer_id", "product_id"], (F.col("prior") * F.col("popularity")).alias("appeal")
     evidence = (

@@ -9,7 +9,7 @@ from tillwright.functions.columns import or_zero
 from tillwright.functions.dates import month_label, utc_month
 from tillwright.functions.money import HALF_CENT, finite, money_sum, whole_cents
 from tillwright.operators.filters import clean_sales, is_clean, is_completed
-from tillwright.operators.joins import join_on, stack
+from tillwright.operators.joins import join_many_to_one, join_on, stack
 from tillwright.operators.ordered import look_back
 from tillwright.operators.quality import repeated_keys
 from tillwright.session import freeze, materialize
@@ -22,7 +22,7 @@ def dedupe_sales(sales: DataFrame) -> DataFrame:
     through without being compared with any other.
     """
     repeated = materialize(repeated_keys(sales)).withColumn("_repeated", F.lit(True))
-    marked = join_on(sales, repeated, ["sale_id"], "left")
+    marked = join_many_to_one(sales, repeated, ["sale_id"], "left")
     is_alone = F.col("sale_id").isNotNull() & F.col("_repeated").isNull()
     alone = marked.where(is_alone).select(*sales.columns, F.lit(1).alias("copies"), F.lit(False).alias("id_conflict"))
 
@@ -79,7 +79,7 @@ def amount_outliers(sales: DataFrame, spread: float = 3.0) -> DataFrame:
     quartiles = materialize(ranked.groupBy("product_id").agg(quartile(1).alias("q1"), quartile(3).alias("q3")))
     q1, q3 = F.col("q1"), F.col("q3")
     usual = F.col("_cents").between(q1 - (q3 - q1) * spread, q3 + (q3 - q1) * spread)
-    outliers = join_on(priced, quartiles, ["product_id"]).where(~usual)
+    outliers = join_many_to_one(priced, quartiles, ["product_id"]).where(~usual)
     return outliers.select(*sales.columns, (q1 / 100).alias("q1"), (q3 / 100).alias("q3"))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.operators.filters import clean_sales
-from tillwright.operators.joins import join_on, stack
+from tillwright.operators.joins import join_many_to_one, stack
 from tillwright.operators.ordered import top_per_key
 from tillwright.session import materialize
 
@@ -51,10 +51,10 @@ class _Baskets:
         self.threshold = max(min_baskets, math.ceil(self.count * Fraction(str(min_support))))
 
         common = lines.groupBy("product_id").count().where(F.col("count") >= self.threshold)
-        relevant = lines.join(materialize(common.select("product_id")), "product_id", "left_semi")
         large = census.where(F.col("parts") > 1).select("basket.*", "parts")
+        sized = join_many_to_one(lines, large, ["customer_id", "date"], "left")
         parts = materialize(
-            join_on(relevant, large, ["customer_id", "date"], "left")
+            join_many_to_one(sized, materialize(common.select("product_id")), ["product_id"], "left_semi")
             .groupBy("customer_id", "date", "parts", _part_of("product_id").alias("part"))
             .agg(F.sort_array(F.collect_set("product_id")).alias("rest"))
             .select(F.when(F.col("parts") > 1, basket).alias("basket"), "parts", "part", "rest")
@@ -74,7 +74,7 @@ class _Baskets:
             known, members = _members(size - 1), _members(size)
             in_ordinary = in_ordinary.where(F.size("rest") > 0)
             if size > 2:
-                in_ordinary = materialize(in_ordinary.join(frequent, known, "left_semi"))
+                in_ordinary = materialize(join_many_to_one(in_ordinary, frequent, known, "left_semi"))
                 in_large = materialize(in_large.join(frequent, known, "left_semi"))
             in_ordinary = _grow(in_ordinary, members)
 

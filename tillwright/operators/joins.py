@@ -1,8 +1,4 @@
-"""Joins between sales and the tables they refer to.
-
-No join here forces a broadcast, because catalogues grow with the business. Spark broadcasts a side whose size
-is under its threshold; beyond it the join is shuffled and adaptive execution splits the partitions of hot keys.
-"""
+"""Joins between sales and the tables they refer to, which stay parallel when one key has a large share of the rows."""
 
 from __future__ import annotations
 
@@ -14,6 +10,11 @@ from pyspark.sql import functions as F
 
 from tillwright.functions.columns import all_of
 
+# How many of the most frequent keys are salted, and over how many tasks each is spread at most. Any further key
+# has under two percent of the rows, and is left to adaptive execution.
+HOT_KEYS = 64
+MAX_SALTS = 2_048
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of several DataFrames that have the same columns."""
@@ -23,7 +24,7 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on columns of the same name, with null matching null, and keep the left side's key columns.
 
-    Prefer this for joining rows to an aggregate of themselves. A plain equi-join reuses the aggregate's
+    This also suits joining distinct rows to an aggregate of themselves. A plain equi-join reuses the aggregate's
     partitioning, and adaptive execution then cannot split a hot key; a null-safe one shuffles afresh.
     """
     renamed = {key: f"_right_{key}" for key in keys}
@@ -31,6 +32,34 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def join_many_to_one(many: DataFrame, one: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """:func:`join_on` for skewed rows and a table with one row per key, as an inner, left, semi or anti join.
+
+    ``one`` is broadcast if it is within ``spark.sql.autoBroadcastJoinThreshold``. Otherwise one pass over the keys
+    of ``many`` finds the hot ones, and their rows are spread over many tasks, each with a copy of the matching row.
+    Adaptive execution alone would not do: it measures compressed bytes, and a mass of equal rows has hardly any.
+    """
+    if fits_broadcast(one):
+        return join_on(many, F.broadcast(one), keys, how)
+    partitions = int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key_hash = F.xxhash64(*keys)
+    total, frequent = many.agg(F.count("*"), F.call_function("approx_top_k", key_hash, F.lit(HOT_KEYS))).first()
+    hot = [value for value, rows in frequent or () if rows > total / (2 * partitions)]
+    if not hot:
+        return join_on(many, one, keys, how)
+
+    salts = F.when(key_hash.isin(hot), min(partitions, MAX_SALTS)).otherwise(1)
+    salted = many.withColumn("_salt", F.spark_partition_id() % salts)
+    copies = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_on(salted, copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether Spark's estimate of the size of ``df`` is within the session's broadcast threshold."""
+    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
 def flag_matches(batch: DataFrame, stored: DataFrame, key: str, flag: str) -> DataFrame:
     """Add ``flag``: whether some stored row has the same ``key``, null included.
 
@@ -47,10 +76,10 @@ def lookup(left: DataFrame, right: DataFrame, local_field: str, foreign_field: s
     A row without a match gets an empty list. Each list has to fit in a row, so ``right`` should be a table with
     few rows per key; to pair rows with many matches, join instead.
     """
-    key = F.col(foreign_field).alias("_key")
+    key = F.col(foreign_field).alias(local_field)
     lists = right.groupBy(key).agg(F.sort_array(F.collect_list(F.struct(*right.columns))).alias("_matches"))
-    joined = left.join(lists, F.col(local_field).eqNullSafe(F.col("_key")), "left")
-    return joined.withColumn(as_field, F.coalesce("_matches", F.array())).drop("_key", "_matches")
+    joined = join_many_to_one(left, lists, [local_field], "left")
+    return joined.withColumn(as_field, F.coalesce("_matches", F.array())).drop("_matches")
 
 
 def unwind(df: DataFrame, field: str) -> DataFrame:
@@ -61,9 +90,9 @@ def unwind(df: DataFrame, field: str) -> DataFrame:
 def sales_with_products(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Each sale with its product's catalogue details. Sales of unknown products are dropped."""
     details = products.select("product_id", F.col("name").alias("product_name"), "category", "price", "stock")
-    return sales.join(details, "product_id").select(*sales.columns, *details.columns[1:])
+    return join_many_to_one(sales, details, ["product_id"])
 
 
 def with_category(df: DataFrame, products: DataFrame) -> DataFrame:
     """Add the catalogue ``category`` of each row's product, null for an unknown product."""
-    return join_on(df, products.select("product_id", "category"), ["product_id"], "left")
+    return join_many_to_one(df, products.select("product_id", "category"), ["product_id"], "left")

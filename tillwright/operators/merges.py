@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwright.functions.columns import or_zero
 from tillwright.functions.money import finite, money_sum
 from tillwright.operators.filters import clean_sales
-from tillwright.operators.joins import flag_matches
+from tillwright.operators.joins import flag_matches, join_many_to_one
 from tillwright.operators.ordered import latest_per_key
 from tillwright.schemas import ARRIVAL_ORDER
 from tillwright.session import materialize
@@ -22,7 +22,8 @@ def merge_sales(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
     ``origin`` says whether a row was kept, replaced or inserted.
     """
     latest = materialize(latest_per_key(deliveries, ["sale_id"], ARRIVAL_ORDER).select(*stored.columns))
-    kept = stored.join(latest, "sale_id", "left_anti").select(*stored.columns, F.lit(KEPT).alias("origin"))
+    untouched = join_many_to_one(stored, latest.select("sale_id").dropna(), ["sale_id"], "left_anti")
+    kept = untouched.withColumn("origin", F.lit(KEPT))
     origin = F.when(F.col("_known"), REPLACED).otherwise(INSERTED).alias("origin")
     return kept.unionByName(flag_matches(latest, stored, "sale_id", "_known").select(*stored.columns, origin))
 

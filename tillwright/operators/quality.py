@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillwright.functions.columns import any_of, holds, or_zero
 from tillwright.functions.money import finite, money_mean
 from tillwright.operators.filters import is_completed
-from tillwright.operators.joins import join_on, stack
+from tillwright.operators.joins import join_many_to_one, stack
 from tillwright.session import materialize
 
 # The sale columns that should never be null, and those that should never be below zero.
@@ -70,7 +70,7 @@ def duplicate_keys(df: DataFrame, key: str = "sale_id") -> DataFrame:
 
     Most keys occur once, so whole rows are compared only for the others.
     """
-    suspects = join_on(df, materialize(repeated_keys(df, key)), [key], "left_semi")
+    suspects = join_many_to_one(df, materialize(repeated_keys(df, key)), [key], "left_semi")
     versions = suspects.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
     return versions.groupBy(key).agg(F.sum("_copies").alias("occurrences"), F.count("*").alias("versions"))
 
