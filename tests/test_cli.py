@@ -7,6 +7,7 @@ from tillwright.cli import main
 from tillwright.plans import sql_definition
 from tillwright.sources.collections import table_path
 from tillwright.sources.store import SalesStore
+from tillwright.sources.tables import current_version
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -19,8 +20,11 @@ def test_a_store_is_set_up_loaded_and_reported_on(spark, tiny_data, tmp_path, ca
     store, out = tmp_path / "store", tmp_path / "out"
     run("store-init", tiny_data, store, "--strict")
     run("load", "sales", table_path(tiny_data, "incoming_sales"), store)
+    run("refresh-summary", table_path(tiny_data, "incoming_sales"), store)
+    run("price-history", table_path(tiny_data, "incoming_products"), store)
     run("upsert", "products", table_path(tiny_data, "incoming_products"), store)
     run("update-totals", store)
+    run("dedupe", store / "sales_data", tmp_path / "distinct")
     for job in ("quality-check", "sales-analysis", "dashboard-export"):
         run(job, store / "sales_data", out / job)
 
@@ -28,6 +32,8 @@ def test_a_store_is_set_up_loaded_and_reported_on(spark, tiny_data, tmp_path, ca
     total = SalesStore(spark, str(store)).table("sales_data").read().count()
     assert total > spark.read.parquet(table_path(tiny_data, "sales_data")).count()
     assert next((out / "quality-check" / "data_quality_report").glob("part-*")).read_text().startswith(f"{total},")
+    distinct = spark.read.parquet(current_version(spark, str(tmp_path / "distinct")))
+    assert distinct.agg({"copies": "sum"}).first()[0] == total
 
 
 def test_a_query_is_written_to_a_folder(spark, small_data, tmp_path):

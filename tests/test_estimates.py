@@ -150,7 +150,7 @@ def test_repeat_purchase_scores_beat_a_constant_without_seeing_the_future(sales,
     by_recency = area_under_curve(history.date.max(), scored.bought_again)
     assert area_under_curve(scored.score, scored.bought_again) > by_recency
     blind = repeat_purchase_scores(past, CUTOFF).toPandas().set_index("customer_id").sort_index()
-    assert np.allclose(blind.score, scored.score, rtol=0, atol=1e-9)
+    assert blind.score.equals(scored.score)
 
 
 def test_the_demand_forecast_beats_the_last_period_without_seeing_the_future(sales, past, products, clean):
@@ -163,7 +163,24 @@ def test_the_demand_forecast_beats_the_last_period_without_seeing_the_future(sal
     errors = usual[["forecast_units", "previous_units"]].sub(usual.actual_units, axis=0).abs().sum()
     assert errors.forecast_units < 0.9 * errors.previous_units
     blind = demand_forecast(past, products, CUTOFF).toPandas().set_index("product_id").sort_index()
-    assert np.allclose(blind.forecast_units, forecast.forecast_units, rtol=1e-9)
+    assert blind.forecast_units.equals(forecast.forecast_units)
+
+
+def test_a_flood_of_repeated_rows_hardly_moves_the_demand_forecast(spark, sales, products):
+    flood = sales_frame(spark, *[sale(product_id="P123", date=at("2025-08-20"))] * 15_000)
+    usual, flooded = (
+        demand_forecast(rows, products, CUTOFF).toPandas().set_index("product_id").forecast_units
+        for rows in (sales, sales.union(flood))
+    )
+    assert (flooded - usual).abs().sum() < 0.05 * usual.sum()
+
+
+def test_models_cope_with_a_history_in_which_everyone_behaves_alike(spark):
+    days = {"2025-06-20": 40, "2025-08-20": 20}
+    alike = [sale(customer_id=f"C{n}", product_id=f"P{n % 2}", date=at(day)) for day in days for n in range(days[day])]
+    sales, products = sales_frame(spark, *alike), frame(spark, PRODUCTS, [{"product_id": f"P{n}"} for n in range(3)])
+    assert repeat_purchase_scores(sales, CUTOFF).where("score BETWEEN 0 AND 1").count() == 40
+    assert demand_forecast(sales, products, CUTOFF).where("forecast_units BETWEEN 0 AND 40").count() == 3
 
 
 def test_recommendations_beat_popularity_without_seeing_the_future(sales, past, products, clean):

@@ -14,7 +14,7 @@ from tillwright.jobs.quality_check import run_quality_check
 from tillwright.jobs.sales_analysis import run_sales_analysis
 from tillwright.operators.generate import DEFAULT_SEED
 from tillwright.plans import all_queries
-from tillwright.schemas import PRODUCTS, TABLES
+from tillwright.schemas import INCOMING_PRODUCTS, PRODUCTS, SALES, TABLES
 from tillwright.session import build_session
 from tillwright.sources.collections import read_collection, read_table
 from tillwright.sources.document_database import DocumentDatabase
@@ -88,6 +88,25 @@ def _update_totals(spark: SparkSession, args: Namespace) -> DataFrame:
     return updates.update_total_purchases(store.table("customer_data"), store.table("sales_data").read())
 
 
+def _refresh_summary(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Bring a store's monthly summary up to date after a batch of sales was loaded."""
+    stored = SalesStore(spark, args.store).table("sales_data").read()
+    summary = updates.store_monthly_summary(stored, f"{args.store}/monthly_summary")
+    return updates.refresh_monthly_summary(summary, stored, read_collection(spark, args.batch, SALES))
+
+
+def _price_history(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Add a batch of product updates to a store's price history. Run it before the first merge of products."""
+    catalogue = SalesStore(spark, args.store).table("product_data").read()
+    batch = read_collection(spark, args.batch, INCOMING_PRODUCTS)
+    return updates.update_price_history(catalogue, batch, f"{args.store}/price_history")
+
+
+def _dedupe(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write the sales without their repeated rows to another table."""
+    return updates.write_distinct_sales(read_collection(spark, args.source, SALES), args.target)
+
+
 def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the new files of a landing folder into a typed table."""
     return ingest_files(spark, args.landing, args.target, format=args.format)
@@ -133,12 +152,12 @@ def build_parser() -> ArgumentParser:
                 sub.add_argument(argument, choices=about, metavar=argument, help=", ".join(about))
         return sub
 
+    source, store, batch = "sales files, or a store's table", "the store's folder", "the deliveries, as Parquet"
     for name, (_, purpose) in _REPORT_JOBS.items():
-        sub = command(name, _report, purpose, source="sales files, or a store's table", out_dir="the output folder")
+        sub = command(name, _report, purpose, source=source, out_dir="the output folder")
         sub.add_argument("--format", default="parquet", help="json, or any other Spark data source")
         sub.add_argument("--option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
 
-    store, batch = "the store's folder", "the deliveries, as Parquet"
     init = command("store-init", _store_init, data_dir="the data folder", store=store)
     init.add_argument("--strict", action="store_true", help="stop if the sources repeat a unique key")
     sample = command("sample-data", _sample_data, store=store)
@@ -149,6 +168,9 @@ def build_parser() -> ArgumentParser:
     for sub in (init, upsert):
         sub.add_argument("--database", help="keep the views in this database of the Spark catalogue")
     command("update-totals", _update_totals, store=store)
+    command("refresh-summary", _refresh_summary, batch=batch, store=store)
+    command("price-history", _price_history, batch=batch, store=store)
+    command("dedupe", _dedupe, source=source, target="the new table's folder")
     ingest = command("ingest", _ingest, landing="the landing folder", target="the typed table's folder")
     ingest.add_argument("--format", choices=list(PARSERS), default="csv")
     exchange = command("sync", _sync, document_database="the database's name", store=store)

@@ -70,10 +70,10 @@ def _whole_object(text: ColumnOrName, schema: StructType) -> Column:
 
     def checked(parsed: Column) -> Column:
         items = parsed["_items"]
-        return F.when(parsed["error"].isNull() & F.get(items, 1)["_end"], F.get(items, 0))
+        return F.when(parsed["error"].isNull() & (F.get(items, 1)["_end"] == "true"), F.get(items, 0))
 
     wrapped = F.concat(F.lit('{"_items":['), text, F.lit(',{"_end":true}]}'))
-    envelope = schema_of(_items=ArrayType(schema_of(schema, _end=BOOLEAN)), error=STRING)
+    envelope = schema_of(_items=ArrayType(schema_of(schema, _end=STRING)), error=STRING)
     return let(F.from_json(wrapped, envelope, _STRICT), checked)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwright.operators.customers import purchase_profiles
 from tillwright.operators.ordered import number_rows
-from tillwright.session import freeze
+from tillwright.session import materialize
 
 _MEASURES = ("frequency", "total_spent", "recency_days")
 _AXES = tuple(f"{measure}_z" for measure in _MEASURES)
@@ -31,7 +31,7 @@ def customer_clusters(sales: DataFrame, as_of: date, k: int = 5, unsettled_share
     customers, *moments = ranked.agg(F.count("*"), *[F.array(F.avg(x), F.stddev_pop(x)) for x in logarithms]).first()
     axes = [_standardised(value, *moment).alias(axis) for axis, value, moment in zip(_AXES, logarithms, moments)]
     spend_group = F.floor((F.col("rank") - 1) * k / max(customers, 1)).cast("int").alias("spend_group")
-    points = freeze(ranked.select("customer_id", *_MEASURES, *axes, spend_group))
+    points = materialize(ranked.select("customer_id", *_MEASURES, *axes, spend_group))
 
     cluster = F.col("spend_group")
     centres, _ = _regroup(points, cluster, cluster)
@@ -61,8 +61,11 @@ def _regroup(points: DataFrame, old: Column, new: Column) -> tuple[Centres, int]
 def _nearest(centres: Centres) -> Column:
     """The cluster with the closest centre, the lowest number on a tie."""
 
-    def distance(centre: list[float]) -> str:
-        return " + ".join(f"pow({axis} - double('{value!r}'), 2)" for axis, value in zip(_AXES, centre))
+    def remoteness(centre: list[float]) -> str:
+        """The squared distance, less the point's own squared length, which is the same for every centre."""
+        terms = [f"{axis} * double('{-2 * value!r}')" for axis, value in zip(_AXES, centre)]
+        return " + ".join([*terms, f"double('{sum(value * value for value in centre)!r}')"])
 
-    options = [f"named_struct('distance', {distance(centre)}, 'cluster', {n})" for n, centre in centres.items()]
-    return F.expr(f"array_min(array({', '.join(options)})).cluster")
+    options = {cluster: remoteness(centre) for cluster, centre in sorted(centres.items())}
+    branches = " ".join(f"WHEN {option} THEN {cluster}" for cluster, option in options.items())
+    return F.expr(f"CASE least({', '.join(options.values())}, double('nan')) {branches} END")

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwright.functions.columns import or_zero
@@ -29,18 +29,22 @@ def demand_forecast(sales: DataFrame, products: DataFrame, cutoff: date, usual_q
 
     All products together are expected to follow last year's season. A product's share of that is a blend of its
     short- and long-run shares, with weights learned by regression. For learning, a sale counts for at most
-    ``usual_quantity`` units, so that one mistyped quantity cannot set the forecast.
+    ``usual_quantity`` units and a product's best period for little more than twice its second best, so that neither
+    a mistyped quantity nor a flood of repeated rows can set the forecast.
     """
     oldest = max(SPANS.values()) + TRAINING_PERIODS
     start, end = cutoff - timedelta(oldest * PERIOD_DAYS), cutoff + timedelta(PERIOD_DAYS)
     # Period 0 starts at the cutoff, period 1 ends there, and higher numbers lie further back.
     period = F.ceil(F.datediff(F.lit(cutoff), utc_day("date")) / PERIOD_DAYS).alias("period")
-    periods = materialize(
+    sold = (
         clean_sales(sales, "product_id")
         .where(within("date", start, end) & (F.col("quantity") > 0))
         .groupBy("product_id", period)
         .agg(F.sum("quantity").alias("units"), F.sum(F.least("quantity", F.lit(usual_quantity))).alias("usual_units"))
     )
+    past_units = F.when(F.col("period") > 0, F.col("usual_units"))
+    second_best = F.get(F.sort_array(F.collect_list(past_units).over(Window.partitionBy("product_id")), asc=False), 1)
+    periods = materialize(sold.withColumn("usual_units", F.least("usual_units", second_best * 2 + usual_quantity)))
     totals = dict(periods.where(F.col("period") > 0).groupBy("period").agg(F.sum("usual_units")).collect())
 
     hindsight = [
@@ -56,7 +60,7 @@ def demand_forecast(sales: DataFrame, products: DataFrame, cutoff: date, usual_q
         )
     )
     weights = _learn(features.select(F.inline("hindsight")))
-    forecast = F.greatest(sum(F.col(span) * weight for span, weight in zip(SPANS, weights)), F.lit(0.0))
+    forecast = or_zero(sum(F.col(span) * weight for span, weight in zip(SPANS, weights)))
     return products.join(features, "product_id", "left").select(
         "product_id",
         or_zero("previous_units").alias("previous_units"),
@@ -89,8 +93,12 @@ def _learn(examples: DataFrame) -> list[float]:
     """The weight of each span. The variance of a count grows with its size, so large sellers are weighted down."""
     level = sum(map(F.col, SPANS)) / len(SPANS)
     weighted = examples.where(level > 0).withColumn("weight", 1 / (level + 1))
+    even = [1 / len(SPANS)] * len(SPANS)
     if weighted.where(F.col("label") > 0).isEmpty():
-        return [1 / len(SPANS)] * len(SPANS)
+        return even
     training = VectorAssembler(inputCols=list(SPANS), outputCol="features").transform(weighted)
     regression = LinearRegression(weightCol="weight", fitIntercept=False, solver="normal")
-    return [float(weight) for weight in regression.fit(training).coefficients]
+    # In a short history the spans nearly coincide and the fit may set them against each other, so only positive
+    # weights are kept. Their last digits depend on the order of the rows.
+    weights = [max(round(float(weight), 6), 0.0) for weight in regression.fit(training).coefficients]
+    return [weight / sum(weights) for weight in weights] if any(weights) else even

@@ -65,5 +65,7 @@ def _learn(examples: DataFrame) -> Column:
     labelled = examples.withColumn("label", F.col("bought_again").cast("double"))
     training = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(labelled)
     model = GeneralizedLinearRegression(family="binomial", regParam=0.001).fit(training)
-    logit = sum((F.col(name) * float(weight) for name, weight in zip(_FEATURES, model.coefficients)), model.intercept)
+    # The last digits of a fit depend on the order of the rows.
+    intercept, *weights = (round(float(value), 6) for value in (model.intercept, *model.coefficients))
+    logit = sum((F.col(name) * weight for name, weight in zip(_FEATURES, weights)), intercept)
     return 1 / (1 + F.exp(-logit))

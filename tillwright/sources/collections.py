@@ -54,7 +54,7 @@ def read_collection(
     other columns to keep as ``envelope``. A malformed document never stops the read. A ``source`` that is a
     :class:`tillwright.sources.tables.Table` is read in its current version.
     """
-    if source:
+    if source and format == "parquet":
         source = current_version(spark, source) or source
     kept = StructType([schema[name] for name in columns or schema.names])
     if format == "json":
