@@ -27,9 +27,14 @@ from tillwright.sources.tables import Table, no_rows
 DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    )
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Every state partition is committed in every micro-batch, which is wasted on a handful of regions or months.
+# The rows themselves are still aggregated where they are read.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
     """A stream reader that takes every new file. By default Spark ignores those a week older than the newest."""

@@ -18,7 +18,7 @@ from tillwright.operators.validation import is_valid
 from tillwright.schemas import ARRIVAL_ORDER, DATE, DOUBLE, INCOMING_SALES, LONG, STRING, TIMESTAMP, schema_of
 from tillwright.session import freeze
 from tillwright.sources.tables import Table
-from tillwright.streaming.base import DISK_STATE, AggregateJob, DeliveryJob, StreamJob, add_to_totals
+from tillwright.streaming.base import DISK_STATE, SMALL_STATE, AggregateJob, DeliveryJob, StreamJob, add_to_totals
 
 LATE_AFTER_SECONDS = 24 * HOUR
 
@@ -33,6 +33,7 @@ class SalesByRegion(AggregateJob):
 
     source_table = "sales_data"
     key = ("region",)
+    settings = SMALL_STATE
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return region_totals(stream)
@@ -43,6 +44,7 @@ class MonthlyTrends(AggregateJob):
 
     source_table = "sales_data"
     key = ("year", "month")
+    settings = SMALL_STATE
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return month_totals(stream)
