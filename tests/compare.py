@@ -59,6 +59,11 @@ def assert_rows(actual, expected, ordered=False):
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
+def rows_scanned(df):
+    """How many rows the first scan of a DataFrame read when it was collected without adaptive execution."""
+    return df._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
 def run_sql(sql, data_dir):
     """Run DuckDB SQL over the tables of a data folder; return the columns, their types and the rows."""
     with duckdb.connect() as connection:

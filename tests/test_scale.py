@@ -5,12 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_scanned
 from tillwright.operators import joins
 from tillwright.operators.ordered import look_back
+from tillwright.operators.paging import sales_page
 from tillwright.plans import all_queries
 from tillwright.session import using_settings
 from tillwright.sources.collections import read_table
+from tillwright.sources.tables import Table
 
 QUERIES = all_queries()
 
@@ -70,6 +72,35 @@ def test_masses_of_equal_rows_are_spread_when_the_catalogue_is_too_large_to_broa
     assert_rows(joined.groupBy(*joined.columns).count(), expected.groupBy(*joined.columns).count())
 
 
+def test_a_hot_key_of_another_type_loses_no_rows(spark):
+    many, one = spark.range(1_000, numPartitions=8).selectExpr("int(1) AS id"), spark.range(3)
+    with using_settings(spark, AS_IF_LARGE):
+        assert joins.join_many_to_one(many, one, ["id"]).count() == 1_000
+
+
+def test_a_small_batch_is_checked_without_shuffling_the_stored_table(spark):
+    plan = plan_of(joins.flag_matches(spark.range(5), spark.range(10**12), "id", "is_stored"))
+    assert re.search(r"BroadcastHashJoin .*LeftSemi.*\n.*Range \(0, 1000000000000", plan)
+
+
+def test_looking_up_recent_ids_skips_the_older_batches(spark, tmp_path):
+    table = Table(spark, str(tmp_path), spark.range(0).schema)
+    table.append(spark.range(50_000))
+    table.append(spark.range(50_000, 50_100))
+    with using_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = table.read_matching(spark.range(50_098, 50_200), ["id"])
+        assert_rows(found, [(50_098,), (50_099,)])
+    assert rows_scanned(found) <= 100
+
+
+def test_a_page_reads_whole_rows_only_from_the_files_that_reach_it(spark, tmp_path):
+    spark.range(8_000, numPartitions=8).withColumn("other", F.lit("x")).write.parquet(str(tmp_path / "rows"))
+    with using_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        page = sales_page(spark.read.parquet(str(tmp_path / "rows")))
+        assert [row.id for row in page.collect()] == list(range(100))
+    assert rows_scanned(page) == 1_000
+
+
 def test_a_small_catalogue_is_broadcast_and_the_sales_are_not_shuffled(spark, tiny_data):
     plan = plan_of(QUERIES["sales_with_products"](spark, tiny_data))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan

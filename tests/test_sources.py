@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.awkward import TEXTS
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, rows_of, rows_scanned
 from tests.rows import INF, NAN, frame, sale, sales_frame, write_file
 from tillwright.schemas import DOUBLE, INT, SALES, STRING, schema_of
 from tillwright.session import scratch_folder, shared_folder, using_settings
@@ -120,8 +120,7 @@ def test_filters_on_the_clustered_sales_skip_most_rows(spark, small_data, tmp_pa
         for condition in [*conditions, "product_id = 'P123'", "customer_id = 'C0123'"]:
             found = spark.read.parquet(path).where(condition).select(*SALES.names)
             assert_rows(found, sales.where(condition))
-            scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
-            assert scan.metrics().apply("numOutputRows").value() < sales.count() / 4, condition
+            assert rows_scanned(found) < sales.count() / 4, condition
 
     march = find_sales(spark, path, date(2025, 3, 5), date(2025, 3, 20), region="West")
     assert_rows(march, sales.where(" AND ".join(conditions)))

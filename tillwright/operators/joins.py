@@ -41,6 +41,9 @@ def join_many_to_one(many: DataFrame, one: DataFrame, keys: Sequence[str], how:
     """
     if fits_broadcast(one):
         return join_on(many, F.broadcast(one), keys, how)
+    if many.select(*keys).dtypes != one.select(*keys).dtypes:
+        # Equal keys of different types hash differently, so the two sides would not agree on which are hot.
+        return join_on(many, one, keys, how)
     partitions = int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash = F.xxhash64(*keys)
     total, frequent = many.agg(F.count("*"), F.call_function("approx_top_k", key_hash, F.lit(HOT_KEYS))).first()

@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwright.functions.columns import any_of
 from tillwright.operators.joins import join_on
 from tillwright.operators.ordered import latest_per_key
-from tillwright.schemas import STRING, schema_of
+from tillwright.schemas import STRING, TIMESTAMP, schema_of
 from tillwright.sources import files
 
 BATCH = "batch"
@@ -97,9 +98,9 @@ class Table:
 
         Files that lie outside the range of the first column's wanted values are skipped by their statistics.
         """
-        lead = F.col(columns[0])
-        low, high, wants_null = (wanted.agg(x).scalar() for x in (F.min(lead), F.max(lead), F.bool_or(lead.isNull())))
-        in_range = self.read().where(lead.between(low, high) | (lead.isNull() & wants_null))
+        if self.location() is None and not self.copy_of:
+            return self.read()
+        in_range = self.read().where(_range_of(wanted, columns[0]))
         return join_on(in_range, wanted.select(*columns).distinct(), columns, "left_semi")
 
     def create(self, df: DataFrame) -> None:
@@ -153,6 +154,17 @@ class Table:
         self.layout(df.to(self.schema), path)
 
 
+def _range_of(df: DataFrame, name: str) -> Column:
+    """A condition that covers every value of a column. Its bounds are constants, which a Parquet scan can use."""
+    column = F.col(name)
+    # Instants travel as numbers, because Python would convert them to local time and back.
+    is_instant = df.schema[name].dataType == TIMESTAMP
+    plain, constant = (F.unix_micros(column), F.timestamp_micros) if is_instant else (column, F.lit)
+    low, high, has_null = df.agg(F.min(plain), F.max(plain), F.bool_or(column.isNull())).first()
+    conditions = [] if low is None else [column.between(constant(F.lit(low)), constant(F.lit(high)))]
+    return any_of([*conditions, column.isNull()] if has_null else conditions)
+
+
 def _batch_folder(number: int, label: str) -> str:
     if not re.fullmatch(r"[\w.-]*", label, re.ASCII):
         raise ValueError(f"a batch label may hold only letters, digits, '_', '.' and '-': {label!r}")
