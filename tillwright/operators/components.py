@@ -2,6 +2,7 @@
 
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of passes
 grows with the logarithm of the longest chain, the links never multiply, and no node's neighbours are collected.
+The centre of a large component is a hot key, and is salted.
 """
 
 from __future__ import annotations
@@ -9,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.operators.joins import join_on
-from tillwright.session import materialize
+from tillwright.operators.joins import join_many_to_one
+from tillwright.session import materialize, release
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -22,7 +23,9 @@ def component_roots(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     edges = materialize(edges.where(F.col("high") != F.col("low")))
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        before, halfway = edges, materialize(_large_star(edges))
+        edges = materialize(_small_star(halfway))
+        release(before, halfway)
     return edges.toDF("node", "root")
 
 
@@ -32,13 +35,13 @@ def _least_neighbours(edges: DataFrame, name: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours over to its least neighbour."""
-    joined = join_on(edges, _least_neighbours(edges, "low"), ["low"], "left")
+    joined = join_many_to_one(edges, _least_neighbours(edges, "low"), ["low"], "left")
     return joined.select("high", F.coalesce("least", "low").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and its lesser neighbours to the least of them."""
-    joined = join_on(edges, _least_neighbours(edges, "high"), ["high"])
+    joined = join_many_to_one(edges, _least_neighbours(edges, "high"), ["high"])
     follower = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return joined.select(follower.alias("high"), F.col("least").alias("low")).distinct()
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +26,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_MATERIALIZED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def build_session(
     app_name: str = "tillwright", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -81,11 +84,29 @@ def materialize(df: DataFrame) -> DataFrame:
     """Like :func:`freeze`, but as a Parquet table.
 
     Later steps read only the columns they need and Spark knows the table's true size when it chooses a join,
-    which suits large intermediate results and loops. The table is removed when the application ends.
+    which suits large intermediate results and loops. The table is removed by :func:`release`, or else when the
+    application ends.
     """
     path = scratch_folder(df.sparkSession, "stage")
-    df.write.parquet(path)
+    with dropping_shuffles(df.sparkSession):
+        df.write.parquet(path)
     # The write refuses an existing path, so this is the folder that was made just now and nothing else.
     system, location = files.locate(df.sparkSession, path)
     system.deleteOnExit(location)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _MATERIALIZED[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove results of :func:`materialize` that nothing will read again. Any other DataFrame is left alone."""
+    for table in tables:
+        if path := _MATERIALIZED.pop(table, None):
+            system, location = files.locate(table.sparkSession, path)
+            system.cancelDeleteOnExit(location)
+            system.delete(location, True)
+
+
+def dropping_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the writes in this block free their shuffle files when they end, not at some later garbage collection."""
+    return using_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
