@@ -34,8 +34,6 @@ _FIRST_METADATA = 1 << WORD_BITS
 _FIRST_LEVEL = _FIRST_METADATA + METADATA_BUCKETS
 FEATURES = _FIRST_LEVEL + STATISTICS * LEVELS
 
-# The value of one statistic or metadata field, beside a word vector of length 1.
-_FIELD_VALUE = 0.35
 _BATCH_ROWS = 128
 _MIN_STEPS = 200
 
@@ -79,9 +77,9 @@ def fit_quality_model(
     metadata: Sequence[str] = (),
     *,
     rank: int = 8,
-    epochs: int = 4,
+    epochs: int = 3,
     learning_rate: float = 0.15,
-    shrinkage: float = 1e-3,
+    shrinkage: float = 2e-4,
     max_examples: int = 16_000,
     max_entries: int = 5_000_000,
     seed: int = 0,
@@ -134,7 +132,7 @@ def _metadata_buckets(docs: DataFrame, names: Sequence[str]) -> Column:
 
 
 def document_features(texts: pa.Array, metadata: pa.Array) -> SparseRows:
-    """The feature vectors of some texts, given the list of metadata buckets of each."""
+    """The feature vectors of some texts, given the list of metadata buckets of each. Words have length 1 together."""
     words = Words.of(texts)
     hashes = words.respelled(pc.utf8_lower(words.vocabulary)).hashes()
     keys, repeats = tally(owners_of(words.offsets) << WORD_BITS | (hashes >> np.uint64(64 - WORD_BITS)).astype(int))
@@ -150,7 +148,7 @@ def document_features(texts: pa.Array, metadata: pa.Array) -> SparseRows:
 
     rows = np.concatenate([word_rows, np.repeat(np.arange(len(texts)), fields.shape[1])])
     features = np.concatenate([keys & (_FIRST_METADATA - 1), fields.ravel()]).astype(np.int32)
-    values = np.concatenate([np.sqrt(repeats / words.counts[word_rows]), _FIELD_VALUE * shares.ravel()])
+    values = np.concatenate([np.sqrt(repeats / words.counts[word_rows]), shares.ravel()])
     order = np.argsort(rows, kind="stable")
     return SparseRows(features[order], values[order].astype(np.float32), offsets_of(np.bincount(rows)))
 
