@@ -22,7 +22,7 @@ from tillwright.functions.columns import all_of, let, or_zero
 from tillwright.llm.frames import one_row_per_key, unused_name
 from tillwright.llm.words import WORD, readable
 from tillwright.operators.joins import join_many_to_one, join_on
-from tillwright.operators.ordered import look_back
+from tillwright.operators.ordered import look_back, top_per_key
 from tillwright.session import materialize
 
 DOCUMENT = ("doc_id", "source", "text_hash")
@@ -30,6 +30,7 @@ DOCUMENT = ("doc_id", "source", "text_hash")
 # A prime above any quota, so that multiplying by it permutes the numbers below the quota.
 _PRIME = 2**61 - 1
 _LEVELS_PER_STAGE = 6
+_GAP_CANDIDATES = 64
 
 
 @dataclass(frozen=True)
@@ -90,10 +91,10 @@ def plan_mix(
     """Plan a mix of ``budget`` times the corpus's words, shared by ``weights`` (``source``, ``weight``).
 
     No source's target exceeds ``max_epochs`` times its size; the excess is shared again by weight. Documents are
-    taken whole, each once before any is taken again, and a source ends within half a document of its target. A null
-    source is a source, and one without a positive weight gets nothing. Null and empty texts have size 0 and are never
-    drawn. Rows equal in id, source and text are one document, and a null id is an id like any other. Other columns
-    are ignored, and no rows give an empty mix. The list of sources has to fit in one row; their sizes are free.
+    taken whole, each once before any is taken again, and a source ends less than one document short of its target. A
+    null source is a source, and one without a positive weight gets nothing. Null and empty texts have size 0 and are
+    never drawn. Rows equal in id, source and text are one document, and a null id is an id like any other. Other
+    columns are ignored, and no rows give an empty mix. The list of sources has to fit in one row; their sizes are free.
     """
     if budget < 0 or max_epochs <= 0 or min(block_words, shard_words, min_shards) < 1:
         raise ValueError("the budget must not be negative, and epochs, sizes and shards must be positive")
@@ -140,7 +141,22 @@ def _stream(documents: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     uses = rows.select(*DOCUMENT, "size", "number", "target", F.explode(epochs).alias("epoch"))
     lots = uses.withColumn("lot", F.xxhash64(F.lit(seed), *DOCUMENT, "epoch"))
     placed = look_back(lots, ["number"], ["epoch", "lot", "doc_id", "text_hash"], {"before": F.col("size")})
-    return placed.where(F.col("before") + F.col("size") / 2 <= F.col("target"))
+    placed, fits = materialize(placed), F.col("before") + F.col("size") <= F.col("target")
+    return placed.where(fits).unionByName(_fill_gaps(placed.where(~fits)))
+
+
+def _fill_gaps(overflow: DataFrame) -> DataFrame:
+    """Of each source's first documents beyond its target, those that still fit when the longer ones are passed over."""
+    following = top_per_key(overflow, ["number"], ["before"], _GAP_CANDIDATES, "rank")
+    in_order = Window.partitionBy("number").orderBy("rank")
+    sizes_before = F.collect_list("size").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+
+    def advanced(place: Column, size: Column) -> Column:
+        return F.when(place + size <= F.col("target"), place + size).otherwise(place)
+
+    tried = following.withColumns({"sizes": sizes_before, "before": F.min("before").over(in_order)})
+    moved = tried.withColumn("before", F.aggregate("sizes", F.col("before"), advanced))
+    return moved.where(F.col("before") + F.col("size") <= F.col("target")).select(*overflow.columns)
 
 
 def split_quotas(sources: DataFrame, shards: int, seed: int) -> DataFrame:
