@@ -1,5 +1,6 @@
 """Column expressions at their edges. The broken JSON and text here are made up for the tests."""
 
+import json
 import random
 from datetime import date
 from decimal import Decimal
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tests.compare import assert_rows, rows_of
-from tests.rows import INF, NAN, at, frame
+from tests.rows import INF, NAN, at, frame, probe, probes_frame
 from tillwright.functions.columns import any_of, whole_percent
 from tillwright.functions.dates import HOUR, utc_day, utc_floor, utc_month, within_months
 from tillwright.functions.display import format_bytes, format_grouped
@@ -17,6 +18,8 @@ from tillwright.functions.draws import serial_id
 from tillwright.functions.json_values import strict_json
 from tillwright.functions.money import money_mean, money_sum, whole_cents
 from tillwright.functions.text import ascii_lower, comma_separated, typed_text
+from tillwright.operators.telemetry import spark_metrics
+from tillwright.operators.validation import validate_documents
 from tillwright.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, TIMESTAMP, schema_of
 
 
@@ -117,6 +120,29 @@ def test_json_must_be_one_whole_object(check):
     check(strict_json("x", schema_of(n=INT)), STRING, {' {"n" : 1}\n': (1,), "{}": (None,), **dict.fromkeys(broken)})
 
 
+def test_only_what_json_loads_reads_as_one_object_is_accepted_even_with_forged_markers(spark):
+    # The texts are made up, and pieced together so as to break out of the list in which they are parsed.
+    document = '{"sale_id":"S","product_id":"P","customer_id":"C","quantity":1,"total_amount":1,"cores":4,'
+    document += '"date":"2026-01-04T06:18:29Z"'
+    pieces = ["}", "]", ",", " ", "junk", document, ',{"_end":true}]}', ',"_end":true', '],"_items":[', ',"x":[{"a":1']
+    draw = random.Random(19)
+    texts = [document + "".join(draw.choices(pieces, [5, *[1] * 9], k=draw.randint(1, 5))) for _ in range(1500)]
+    texts += [document + '},{"_end":true}]} junk', f'{document}}}],"_items":[{document}}}']
+
+    def is_one_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    expected = [(number,) for number, text in enumerate(texts) if is_one_object(text)]
+    assert 100 < len(expected) < 1000
+    snapshots = probes_frame(spark, *(probe(n, service="spark", payload=text) for n, text in enumerate(texts)))
+    valid = validate_documents(snapshots.select("snapshot_id", "payload"), "payload").where("violations = ''")
+    assert_rows(valid.select("snapshot_id"), expected)
+    assert_rows(spark_metrics(snapshots).where("cores = 4").select("snapshot_id"), expected)
+
+
 def test_a_json_field_of_another_type_is_null_and_spares_the_rest(check):
     schema = schema_of(s=STRING, n=INT, d=DOUBLE, b=BOOLEAN)
     cases = {

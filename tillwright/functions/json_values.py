@@ -7,6 +7,7 @@ is accepted only if its JSON type is the right one.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -20,6 +21,8 @@ from tillwright.schemas import BOOLEAN, DOUBLE, STRING, TIMESTAMP, schema_of
 ANY_VALUE = VariantType()
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
+# Drawn anew in every process, so that no document can have been written to contain it.
+_MARKER = f"_{secrets.token_hex(12)}"
 _LOOKS_LIKE_ANOTHER_TYPE = r"\A(?:[-\d\[{]|true\z|false\z)"
 _WRAPPED_INSTANT = r'\A\{\s*"\$date"\s*:\s*"([^"]*)"\s*\}\z'
 
@@ -66,14 +69,17 @@ def _variants(names: Iterable[str]) -> StructType:
 
 
 def _whole_object(text: ColumnOrName, schema: StructType) -> Column:
-    """Parse the text inside a list that ends with a marker, which comes second only if nothing else is between."""
+    """Parse the text inside a list that ends with a marker, which comes second only if nothing else is between.
+
+    The marker also names the list, so a text can neither supply the end itself nor start a second list of that name.
+    """
 
     def checked(parsed: Column) -> Column:
-        items = parsed["_items"]
-        return F.when(parsed["error"].isNull() & (F.get(items, 1)["_end"] == "true"), F.get(items, 0))
+        items = parsed[_MARKER]
+        return F.when(parsed["error"].isNull() & (F.get(items, 1)["_end"] == _MARKER), F.get(items, 0))
 
-    wrapped = F.concat(F.lit('{"_items":['), text, F.lit(',{"_end":true}]}'))
-    envelope = schema_of(_items=ArrayType(schema_of(schema, _end=STRING)), error=STRING)
+    wrapped = F.concat(F.lit(f'{{"{_MARKER}":['), text, F.lit(f',{{"_end":"{_MARKER}"}}]}}'))
+    envelope = schema_of(**{_MARKER: ArrayType(schema_of(schema, _end=STRING))}, error=STRING)
     return let(F.from_json(wrapped, envelope, _STRICT), checked)
 
 
