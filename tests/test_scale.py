@@ -9,6 +9,7 @@ from tests.compare import assert_rows, rows_scanned
 from tillwright.operators import joins
 from tillwright.operators.ordered import look_back
 from tillwright.operators.paging import sales_page
+from tillwright.operators.uniqueness import claim_keys
 from tillwright.plans import all_queries
 from tillwright.session import using_settings
 from tillwright.sources.collections import read_table
@@ -72,6 +73,15 @@ def test_masses_of_equal_rows_are_spread_when_the_catalogue_is_too_large_to_broa
     assert_rows(joined.groupBy(*joined.columns).count(), expected.groupBy(*joined.columns).count())
 
 
+def test_deliveries_are_spread_when_one_email_has_a_third_of_them(spark):
+    email = F.when(F.col("id") % 3 > 0, F.col("id").cast("string")).alias("email")
+    batch = spark.range(30_000, numPartitions=16).select("id", F.col("id").cast("string").alias("customer_id"), email)
+    as_if_large = {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
+    with using_settings(spark, as_if_large):
+        claims = claim_keys(batch, batch.where("id = 1"), ["customer_id", "email"], ["id"])
+        assert largest_share_of_a_task(claims) < 0.15
+
+
 def test_a_hot_key_of_another_type_loses_no_rows(spark):
     many, one = spark.range(1_000, numPartitions=8).selectExpr("int(1) AS id"), spark.range(3)
     with using_settings(spark, AS_IF_LARGE):

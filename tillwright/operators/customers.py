@@ -13,7 +13,7 @@ from tillwright.functions.money import money_sum, whole_cents
 from tillwright.functions.text import ascii_lower
 from tillwright.operators.components import component_roots
 from tillwright.operators.filters import clean_sales
-from tillwright.operators.joins import join_on, stack
+from tillwright.operators.joins import join_many_to_one, stack
 from tillwright.operators.ordered import look_back
 from tillwright.operators.reports import value_segment
 from tillwright.session import freeze
@@ -114,10 +114,10 @@ def customer_identity_groups(*tables: DataFrame) -> DataFrame:
     accounts = stack(table.select("customer_id", email) for table in tables).where(F.col("customer_id").isNotNull())
     owners = accounts.groupBy("email").agg(F.min("customer_id").alias("first_id"), F.count("*").alias("accounts"))
     shared = owners.where(F.col("email").isNotNull() & (F.col("accounts") > 1))
-    members = component_roots(join_on(accounts, shared, ["email"]).select("customer_id", "first_id"))
+    members = component_roots(join_many_to_one(accounts, shared, ["email"]).select("customer_id", "first_id"))
 
     sizes = members.groupBy("root").agg((F.count("*") + 1).alias("size"))
-    grouped = join_on(members, sizes, ["root"]).unionByName(sizes.withColumn("node", F.col("root")))
+    grouped = join_many_to_one(members, sizes, ["root"]).unionByName(sizes.withColumn("node", F.col("root")))
     ids = accounts.select("customer_id").distinct()
     return ids.join(grouped, F.col("customer_id") == F.col("node"), "left").select(
         "customer_id",

@@ -41,6 +41,8 @@ def join_many_to_one(many: DataFrame, one: DataFrame, keys: Sequence[str], how:
     """
     if fits_broadcast(one):
         return join_on(many, F.broadcast(one), keys, how)
+    if fits_broadcast(many):
+        return join_on(many, one, keys, how)
     if many.select(*keys).dtypes != one.select(*keys).dtypes:
         # Equal keys of different types hash differently, so the two sides would not agree on which are hot.
         return join_on(many, one, keys, how)
@@ -67,10 +69,10 @@ def flag_matches(batch: DataFrame, stored: DataFrame, key: str, flag: str) -> Da
     """Add ``flag``: whether some stored row has the same ``key``, null included.
 
     Spark applies a batch that it can broadcast before the stored keys are made distinct, so a large table is not
-    shuffled for a small batch. Otherwise both sides are distinct before they meet, so there is no hot key.
+    shuffled for a small batch. Otherwise both sides are distinct before they meet, and hot keys are salted.
     """
     matches = join_on(stored.select(key).distinct(), batch.select(key).distinct(), [key], "left_semi")
-    return join_on(batch, matches.withColumn(flag, F.lit(True)), [key], "left").fillna(False, [flag])
+    return join_many_to_one(batch, matches.withColumn(flag, F.lit(True)), [key], "left").fillna(False, [flag])
 
 
 def lookup(left: DataFrame, right: DataFrame, local_field: str, foreign_field: str, as_field: str) -> DataFrame:

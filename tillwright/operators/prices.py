@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.functions.money import HALF_CENT, finite, is_finite
-from tillwright.operators.joins import join_on
+from tillwright.operators.joins import join_many_to_one
 from tillwright.operators.ordered import look_back
 
 
@@ -56,7 +56,7 @@ def with_list_price(sales: DataFrame, points: DataFrame) -> DataFrame:
     order = ["since", F.asc_nulls_last("price")]
     priced = look_back(timeline, ["product_id"], order, latest={"list_price": F.col("price")})
     at_sale = priced.where(F.col("price").isNull()).select("product_id", F.col("since").alias("date"), "list_price")
-    return join_on(sales, at_sale, ["product_id", "date"], "left")
+    return join_many_to_one(sales, at_sale, ["product_id", "date"], "left")
 
 
 def sales_price_audit(deliveries: DataFrame, points: DataFrame, tolerance: float = HALF_CENT) -> DataFrame:

@@ -10,14 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.functions.columns import any_of
-from tillwright.operators.joins import flag_matches, join_on, stack
+from tillwright.operators.components import component_roots
+from tillwright.operators.joins import flag_matches, join_many_to_one, stack
 from tillwright.schemas import ARRIVAL_ORDER
-from tillwright.session import materialize
+from tillwright.session import materialize, release
 
 # How many contested rows one task replays. It holds their keys in memory.
-ROWS_PER_REPLAY = 500_000
+ROWS_PER_REPLAY = 100_000
 
 _ARRIVAL = "_arrival"
+_CHAIN = "_chain"
 
 
 def unique_violations(batch: DataFrame, keys: Sequence[str], existing: DataFrame | None = None) -> DataFrame:
@@ -61,7 +63,7 @@ def claim_keys(
 
     conflicts = []
     for key in keys:
-        rows = join_on(rows, winners.select(key, F.col(_ARRIVAL).alias(f"_claimed_{key}")), [key], "left")
+        rows = join_many_to_one(rows, winners.select(key, F.col(_ARRIVAL).alias(f"_claimed_{key}")), [key], "left")
         taken = F.col(is_stored[key]) | (F.col(f"_claimed_{key}") < F.col(_ARRIVAL))
         conflicts.append(F.when(taken, F.struct(F.lit(key).alias("key"), F.col(is_stored[key]).alias("stored"))))
     conflict = F.coalesce(*conflicts)
@@ -72,35 +74,57 @@ def _winners(candidates: DataFrame, keys: Sequence[str], rows_per_replay: int) -
     """The rows that get in when several keys must all be free.
 
     A row that is the earliest for each of its keys gets in, and every row that shares a key with it is out.
-    That settles nearly all rows, hot keys included. What remains are chains in which each row's fate depends on
-    the one before; those are replayed in bounded stretches of the arrival order until none is left.
+    That step takes care of hot keys, and is repeated as long as it halves a large remainder. What is left are chains
+    in which each row's fate depends on the one before. They are told apart as connected components, and replayed side
+    by side in stretches of bounded size.
     """
-    settled = [materialize(_mark_earliest(candidates, keys).where(F.array_min("_earliest")).drop("_earliest"))]
-    while True:
-        for key in keys:
-            candidates = join_on(candidates, settled[-1].select(key), [key], "left_anti")
-        candidates = materialize(candidates)
-        stretches = math.ceil(candidates.count() / rows_per_replay)
-        if stretches:
-            settled.append(materialize(_replay(_mark_earliest(candidates, keys), keys, stretches)))
-        if stretches <= 1:
-            return stack(settled)
-
+    settled = []
 
-def _mark_earliest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``_earliest``: for each key, whether no other row with the same value arrived before."""
+    def settle(rows: DataFrame, winners: DataFrame) -> tuple[DataFrame, int]:
+        """Let some rows in, and return those that are still undecided and their number."""
+        settled.append(materialize(winners.select(_ARRIVAL, *keys)))
+        undecided = rows
+        for key in keys:
+            undecided = join_many_to_one(undecided, settled[-1].select(key), [key], "left_anti")
+        undecided = materialize(undecided)
+        release(rows)
+        return undecided, undecided.count()
+
+    rows, left, before = candidates.withColumn(_CHAIN, F.lit(0)), math.inf, math.inf
+    while rows_per_replay < left <= before / 2:
+        earliest = _with_firsts(rows, keys).where(F.array_min("_firsts") == F.col(_ARRIVAL))
+        before, (rows, left) = left, settle(rows, earliest)
+    if left > rows_per_replay:
+        unchained, rows = rows, materialize(_with_chains(rows, keys))
+        release(unchained)
+    while left > rows_per_replay:
+        rows, left = settle(rows, _replay(_with_firsts(rows, keys), keys, math.ceil(left / rows_per_replay)))
+    if left:
+        settled.append(materialize(_replay(_with_firsts(rows, keys), keys, 1).select(_ARRIVAL, *keys)))
+    release(rows)
+    return stack(settled)
+
+
+def _with_firsts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``_firsts``: for each key, the earliest arrival of a row with the same value."""
     marked = rows
     for key in keys:
-        marked = join_on(marked, rows.groupBy(key).agg(F.min(_ARRIVAL).alias(f"_first_{key}")), [key])
-    earliest = F.array(*[F.col(f"_first_{key}") == F.col(_ARRIVAL) for key in keys])
-    return marked.select(*rows.columns, earliest.alias("_earliest"))
+        marked = join_many_to_one(marked, rows.groupBy(key).agg(F.min(_ARRIVAL).alias(f"_first_{key}")), [key])
+    return marked.select(*rows.columns, F.array(*[f"_first_{key}" for key in keys]).alias("_firsts"))
+
+
+def _with_chains(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Name each row's chain by the earliest arrival that shared values connect it with."""
+    roots = component_roots(_with_firsts(rows, keys).select(_ARRIVAL, F.explode("_firsts")))
+    linked = rows.join(roots, F.col(_ARRIVAL) == F.col("node"), "left")
+    return linked.select(_ARRIVAL, *keys, F.coalesce("root", _ARRIVAL).alias(_CHAIN))
 
 
 def _replay(marked: DataFrame, keys: Sequence[str], stretches: int) -> DataFrame:
     """Replay each stretch on its own, and return the rows that are certain to get in.
 
-    A value is in doubt if an earlier stretch has it too, or if a row in doubt does. The first stretch has no
-    doubts, so every call makes progress.
+    A value is in doubt if an earlier stretch has it too, or if a row in doubt does. Rows are ordered by chain, so
+    only a chain that is cut by the end of a stretch has doubts, and none in its first part.
     """
 
     def certain_winners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,5 +141,7 @@ def _replay(marked: DataFrame, keys: Sequence[str], stretches: int) -> DataFrame
                 gets_in.append(free and certain)
             yield batch.filter(pa.array(gets_in, pa.bool_()))
 
-    in_order = marked.repartitionByRange(stretches, _ARRIVAL).sortWithinPartitions(_ARRIVAL)
-    return in_order.mapInArrow(certain_winners, marked.schema).drop("_earliest")
+    rows = marked.withColumn("_earliest", F.transform("_firsts", lambda first: first == F.col(_ARRIVAL)))
+    in_order = rows.repartitionByRange(stretches, _CHAIN, _ARRIVAL).sortWithinPartitions(_CHAIN, _ARRIVAL)
+    needed = in_order.select(_ARRIVAL, *keys, "_earliest")
+    return needed.mapInArrow(certain_winners, needed.schema)
