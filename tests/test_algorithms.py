@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tests.rows import START, delivery, frame, sale, sales_frame
+from tillwright.operators import baskets as baskets_module
 from tillwright.operators.baskets import basket_pairs, frequent_product_sets
 from tillwright.operators.components import component_roots
 from tillwright.operators.ordered import look_back, number_rows
@@ -109,3 +110,27 @@ def test_huge_baskets_count_without_being_paired_with_themselves(spark):
     everything = range(30_000)
     pairs = basket_pairs(checkouts(spark, [everything, everything, [7, 29_999], [7], [5, 6]]))
     assert_rows(pairs.drop("confidence", "lift"), [("P00007", "P29999", 3, 4, 3), ("P00005", "P00006", 3, 3, 3)])
+
+
+@pytest.mark.parametrize("min_baskets", [2, 3])
+def test_bundles_equal_brute_force_when_rare_and_common_products_share_only_large_baskets(spark, min_baskets):
+    draw = random.Random(23)
+    baskets = [[*draw.sample(range(40), 7), *draw.sample([10, 20, 41], 2)] for _ in range(45)]
+    counts = Counter(s for basket in baskets for size in (2, 3) for s in combinations(sorted(set(basket)), size))
+    expected = [([f"P{n:05d}" for n in products], count) for products, count in counts.items() if count >= min_baskets]
+    found = frequent_product_sets(checkouts(spark, baskets), 2, 3, min_baskets, 0, part_size=4)
+    assert_rows(found.select("products", "baskets"), expected)
+
+
+def test_products_that_share_too_few_large_baskets_hardly_ever_meet(spark, monkeypatch):
+    side, candidates, tally = 20, [], baskets_module._tally
+    grid = range(side**3)
+    planes = [[n for n in grid if n // step % side == at] for step in (1, side, side**2) for at in range(side)]
+
+    def counting_tally(occurrences, members, hints=()):
+        candidates.extend(df.count() for df in [*occurrences, *hints] if len(members) == 2)
+        return tally(occurrences, members, hints)
+
+    monkeypatch.setattr(baskets_module, "_tally", counting_tally)
+    assert basket_pairs(checkouts(spark, planes)).isEmpty()
+    assert 0 < sum(candidates) < sum(len(plane) ** 2 for plane in planes) / 100

@@ -5,21 +5,23 @@ order, and only frequent sets grow further. An ordinary basket travels as one sh
 as a walk-in account's sales under a default date, is never gathered in one place or paired with itself:
 
 * it is stored in short parts, which different tasks work on;
-* a set is not grown inside the few largest baskets that hold it. Whatever is frequent also occurs outside those,
-  so they are merely asked whether they contain what the other baskets proposed.
+* a set that few large baskets hold is not grown inside any of them. They are merely asked whether they contain what
+  ordinary baskets proposed, or a product with which the set shares two large baskets;
+* a set that many large baskets hold is grown in all but the few largest, since whatever is frequent also occurs
+  outside those.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwright.operators.filters import clean_sales
-from tillwright.operators.joins import join_many_to_one, stack
+from tillwright.operators.joins import join_many_to_one, join_on, stack
 from tillwright.operators.ordered import top_per_key
 from tillwright.session import materialize
 
@@ -61,6 +63,7 @@ class _Baskets:
         )
         self._ordinary = parts.where(F.col("parts").isNull()).select("rest")
         self._large = parts.where(F.col("parts").isNotNull()) if large_count else parts.limit(0)
+        self._large_count = large_count
 
     def frequent_sets(self, max_size: int) -> Iterator[DataFrame]:
         """Yield the frequent sets of one product, of two, and so on, each with its number of ``baskets``."""
@@ -70,6 +73,7 @@ class _Baskets:
         frequent = self._frequent(_tally([in_ordinary, in_large], first))
         yield frequent
 
+        products = self._ranked(in_large, first)
         for size in range(2, max_size + 1):
             known, members = _members(size - 1), _members(size)
             in_ordinary = in_ordinary.where(F.size("rest") > 0)
@@ -78,10 +82,11 @@ class _Baskets:
                 in_large = materialize(in_large.join(frequent, known, "left_semi"))
             in_ordinary = _grow(in_ordinary, members)
 
-            largest_first = [F.desc("parts"), F.asc("basket")]
-            asked = top_per_key(in_large, known, largest_first, min(self.threshold - 1, MAX_ASKED), "_rank")
-            searched = self._search(in_large.join(asked, [*known, "basket"], "left_anti"), members)
-            proposed = _tally([in_ordinary, searched], members).where(F.col("baskets") >= self.threshold - MAX_ASKED)
+            ranked = self._ranked(in_large, known) if size > 2 else products
+            asked = ranked.where(F.col("_in_few") | (F.col("_rank") <= min(self.threshold - 1, MAX_ASKED)))
+            searched = _search(in_large.join(asked, [*known, "basket"], "left_anti"), self._large, members)
+            proposed = _tally([in_ordinary, searched], members, self._hints(ranked, products, members))
+            proposed = proposed.where(F.col("baskets") >= self.threshold - MAX_ASKED)
             confirmed = self._confirm(proposed.join(asked, known), members)
 
             in_large = searched.unionByName(confirmed)
@@ -92,13 +97,36 @@ class _Baskets:
     def _frequent(self, counts: DataFrame) -> DataFrame:
         return materialize(counts.where(F.col("baskets") >= self.threshold))
 
-    def _search(self, occurrences: DataFrame, members: list[str]) -> DataFrame:
-        """Grow sets by every later product of the large basket they occur in, one part of it at a time."""
-        visits = occurrences.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        # Spark does not see how much an explode adds, and might otherwise broadcast the visits.
-        met = visits.hint("merge").join(self._large.drop("parts"), ["basket", "part"])
-        grown = met.select("basket", "parts", *members[:-1], F.explode("rest").alias(members[-1]))
-        return grown.where(F.col(members[-1]) > F.col(members[-2]))
+    def _ranked(self, in_large: DataFrame, known: list[str]) -> DataFrame:
+        """The largest baskets of each set with their ``_rank``, and whether it is ``_in_few``: these are all it has."""
+        ranked = top_per_key(in_large, known, [F.desc("parts"), F.asc("basket")], MAX_ASKED + 1, "_rank")
+        in_few = (F.count("*").over(Window.partitionBy(*known)) <= MAX_ASKED) & F.lit(self.threshold > 1)
+        ranked = ranked.withColumn("_in_few", in_few)
+        return materialize(ranked) if self._large_count else ranked
+
+    def _hints(self, ranked: DataFrame, products: DataFrame, members: list[str]) -> list[DataFrame]:
+        """What the sets that are in few large baskets could grow into by those baskets alone.
+
+        Enough shared baskets include two that are not among the largest ``threshold - 2`` of either side. A product
+        that is in many large baskets has too many such pairs to list, and is searched for instead.
+        """
+        if not 1 < self.threshold <= min(MAX_ASKED, self._large_count):
+            return []
+        known, newest = members[:-1], members[-1]
+        products = products.withColumnRenamed(members[0], newest)
+        paired = self._basket_pairs(ranked, known).hint("merge").join(self._basket_pairs(products, [newest]), "pair")
+
+        contents = self._large.select("basket", "part", F.explode("rest").alias(newest))
+        widespread = contents.join(products.where(~F.col("_in_few")), newest, "left_semi")
+        parts = widespread.groupBy("basket", "part").agg(F.collect_list(newest).alias("rest"))
+        smaller = ranked.where(F.col("_in_few") & (F.col("_rank") >= self.threshold))
+        return [paired.where(F.col(newest) > F.col(known[-1])), _search(smaller, parts, members)]
+
+    def _basket_pairs(self, ranked: DataFrame, keys: list[str]) -> DataFrame:
+        smaller = ranked.where(F.col("_in_few") & (F.col("_rank") >= self.threshold - 1))
+        listed = smaller.groupBy(*keys).agg(F.sort_array(F.collect_list("basket")).alias("rest"))
+        pairs = _grow(_grow(listed, [*keys, "first"]), [*keys, "first", "second"])
+        return pairs.select(*keys, F.struct("first", "second").alias("pair"))
 
     def _confirm(self, questions: DataFrame, members: list[str]) -> DataFrame:
         """Keep the proposed sets whose newest product is in the large basket that holds the others."""
@@ -116,8 +144,21 @@ def _grow(occurrences: DataFrame, members: list[str]) -> DataFrame:
     return grown.select(*members, F.slice("rest", F.col("_place") + 2, F.size("rest")).alias("rest"))
 
 
-def _tally(occurrences: list[DataFrame], members: list[str]) -> DataFrame:
-    return stack(df.select(*members) for df in occurrences).groupBy(*members).agg(F.count("*").alias("baskets"))
+def _search(occurrences: DataFrame, parts: DataFrame, members: list[str]) -> DataFrame:
+    """Grow sets by every later product in the given ``parts`` of the large basket they occur in, a part at a time."""
+    numbers = parts.groupBy("basket").agg(F.collect_list("part").alias("numbers"))
+    visits = join_on(occurrences, numbers, ["basket"]).withColumn("part", F.explode("numbers"))
+    # Spark does not see how much an explode adds, and might otherwise broadcast the visits.
+    met = visits.hint("merge").join(parts.drop("parts"), ["basket", "part"])
+    grown = met.select("basket", "parts", *members[:-1], F.explode("rest").alias(members[-1]))
+    return grown.where(F.col(members[-1]) > F.col(members[-2]))
+
+
+def _tally(occurrences: list[DataFrame], members: list[str], hints: Sequence[DataFrame] = ()) -> DataFrame:
+    """The number of ``baskets`` of each set that occurs, and 0 for one that is only hinted at."""
+    weighted = [(df, 1) for df in occurrences] + [(df, 0) for df in hints]
+    rows = stack(df.select(*members, F.lit(weight).alias("baskets")) for df, weight in weighted)
+    return rows.groupBy(*members).agg(F.sum("baskets").alias("baskets"))
 
 
 def basket_pairs(sales: DataFrame, min_baskets: int = MIN_BASKETS, part_size: int = PART_SIZE) -> DataFrame:
