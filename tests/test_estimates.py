@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from datetime import timedelta
 
 import numpy as np
 import pandas as pd
@@ -15,9 +16,7 @@ from tillwright.models.capacity import capacity_forecast, telemetry_anomaly_scor
 from tillwright.models.customer_clusters import customer_clusters
 from tillwright.models.demand import demand_forecast
 from tillwright.models.recommendations import (
-    MIN_LIFT,
-    MIN_SHARE,
-    MIN_SUCCESSIONS,
+    CHANCE_DEVIATIONS,
     POPULARITY_PURCHASES,
     POPULARITY_WEIGHT,
     product_recommendations,
@@ -25,7 +24,7 @@ from tillwright.models.recommendations import (
 from tillwright.models.repeat_purchase import repeat_purchase_scores
 from tillwright.operators import sketches
 from tillwright.operators.filters import clean_sales
-from tillwright.plans import analytics
+from tillwright.plans import analytics, telemetry
 from tillwright.plans.analytics import AS_OF, CUTOFF
 from tillwright.schemas import PRODUCTS
 from tillwright.sources.collections import read_table
@@ -153,6 +152,26 @@ def test_repeat_purchase_scores_beat_a_constant_without_seeing_the_future(sales,
     assert blind.score.equals(scored.score)
 
 
+def test_repeat_purchase_scores_beat_a_constant_in_a_store_younger_than_their_horizon(spark, medium_data):
+    young = read_table(spark, medium_data, "sales_data").where(F.col("date") >= midnight(CUTOFF - timedelta(88)))
+    last_sales = clean_sales(young).where(F.col("date") < midnight(CUTOFF)).groupBy("customer_id").agg(F.max("date"))
+    scored = repeat_purchase_scores(young, CUTOFF).join(last_sales, "customer_id").toPandas()
+    assert len(scored) > 1000
+    assert ((scored.score - scored.bought_again) ** 2).mean() < 0.95 * scored.bought_again.var(ddof=0)
+    by_recency = area_under_curve(scored["max(date)"], scored.bought_again)
+    assert area_under_curve(scored.score, scored.bought_again) > by_recency
+
+
+def test_the_demand_forecast_does_not_depend_on_the_unit(sales, products):
+    usual = sales.where(F.col("quantity").between(1, 1000))
+    single, bulk = (
+        demand_forecast(rows, products, CUTOFF).toPandas().set_index("product_id").sort_index()
+        for rows in (usual, usual.withColumn("quantity", F.col("quantity") * 500))
+    )
+    assert np.allclose(bulk, single * 500)
+    assert (bulk.forecast_units - bulk.actual_units).abs().sum() < (bulk.previous_units - bulk.actual_units).abs().sum()
+
+
 def test_the_demand_forecast_beats_the_last_period_without_seeing_the_future(sales, past, products, clean):
     forecast = demand_forecast(sales, products, CUTOFF).toPandas().set_index("product_id").sort_index()
     for column, days in {"previous_units": (-28, -1), "actual_units": (0, 27)}.items():
@@ -215,10 +234,10 @@ def test_recommendations_equal_scoring_the_whole_catalogue(sales, past, products
     previous = history.groupby("customer_id").product_id.shift().where(lambda before: before != history.product_id)
     successions = pd.crosstab(previous, history.product_id).reindex(index=popularity.index, columns=popularity.index)
     successions = successions.fillna(0) + successions.fillna(0).T
-    share = successions.div(successions.sum(axis=1), axis=0)
-    leads = (successions >= MIN_SUCCESSIONS) & (share >= MIN_SHARE) & (share >= MIN_LIFT * popularity)
+    expected = np.outer(successions.sum(axis=1), popularity)
+    excess = (successions - expected - CHANCE_DEVIATIONS * np.sqrt(expected) - 1).clip(lower=0)
     prior = purchases.sum(axis=1) * POPULARITY_WEIGHT + POPULARITY_PURCHASES
-    scores = purchases @ (share - popularity).where(leads, 0) + np.outer(prior, popularity)
+    scores = purchases @ excess.div(successions.sum(axis=1).clip(lower=1), axis=0) + np.outer(prior, popularity)
     best = -np.sort(-scores.where(purchases == 0).to_numpy())[:, :5]
 
     offered = product_recommendations(sales, products, CUTOFF).toPandas()
@@ -226,6 +245,15 @@ def test_recommendations_equal_scoring_the_whole_catalogue(sales, past, products
     assert np.allclose(by_position, best, rtol=1e-4, equal_nan=True)
 
 
+def test_a_product_leads_to_all_its_followers_however_many_share_them(spark):
+    bought = [(f"c{n}", product) for n in range(600) for product in ("hub", f"follower{n % 100}")]
+    bought += [(f"other{n}", f"popular{n % 5}") for n in range(9000)] + [("newcomer", "hub")]
+    sales = sales_frame(spark, *[sale(customer_id=customer, product_id=product) for customer, product in bought])
+    offers = product_recommendations(sales, sales.select("product_id").distinct(), CUTOFF, n=6)
+    sixth = offers.where("customer_id = 'newcomer' AND position = 6").first()
+    assert sixth.product_id == "follower0" and sixth.score > 2 * 1.5 * 6 / len(bought)
+
+
 def test_fewer_products_are_offered_only_if_fewer_exist(spark):
     bought = {"all": "abc", "one": "a"}
     sales = sales_frame(spark, *[sale(customer_id=c, product_id=p) for c, basket in bought.items() for p in basket])
@@ -260,3 +288,9 @@ def test_planted_anomalies_are_found_and_usual_hours_are_not(spark):
     found = hours[hours.is_anomaly].sort_values("cluster_id")[["cluster_id", "hour_start", "cause"]]
     planted = [[1, pd.Timestamp("2025-12-19 06:00"), "cores_pct"], [2, pd.Timestamp("2025-12-18 11:00"), "error_pct"]]
     assert found.values.tolist() == planted
+
+
+def test_flagged_hours_are_rare_and_agree_with_the_incident_log(spark, small_data):
+    counts = telemetry.incident_coverage(spark, small_data).toPandas().sum()
+    assert counts.confirmed > 0.5 * counts.flagged and counts.confirmed > 0.5 * counts.reported
+    assert counts.flagged < 0.1 * counts.hours

@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillwright.functions.columns import percent
+from tillwright.functions.columns import or_zero, percent
 from tillwright.functions.dates import DAY, HOUR, seconds_between, utc_floor
 from tillwright.operators.telemetry import cluster_utilization, usage_readings
 from tillwright.schemas import PROBE_ORDER
+from tillwright.session import materialize
 
 LOAD_SIGNALS = {"hdfs": "storage_pct", "yarn": "memory_pct", "spark": "cores_pct"}
 
 # The median absolute deviation times this estimates the standard deviation of normally distributed values.
 MAD_TO_SIGMA = 1.4826
 
+# An hour of the day has a pattern of its own once it was seen on this many days.
+MIN_DAYS = 7
+
+# The spread that all clusters have in common counts as this many hours of a cluster's own history.
+PRIOR_HOURS = 24
+
 
 def capacity_forecast(snapshots: DataFrame, min_span_hours: float = 24) -> DataFrame:
     """Fit a line through each cluster's used storage, and give the days left until the latest capacity is full.
@@ -41,13 +50,14 @@ def capacity_forecast(snapshots: DataFrame, min_span_hours: float = 24) -> DataF
     )
 
 
-def telemetry_anomaly_scores(snapshots: DataFrame, threshold: float = 3.5, min_spread: float = 1.0) -> DataFrame:
+def telemetry_anomaly_scores(snapshots: DataFrame, threshold: float = 4.0, min_spread: float = 1.0) -> DataFrame:
     """Score each hour of each cluster by how far it departs from that cluster's usual hour.
 
-    Storage, memory and core use are compared with the cluster's median hour, in robust standard deviations of at
-    least ``min_spread`` percentage points. Failed probes are compared with the cluster's overall failure rate,
-    allowing for chance in hours with few probes; only an excess counts. ``score`` is the largest departure and
-    ``cause`` names its signal. The windows see one row per hour, however often a cluster is probed.
+    The usual hour is the same hour of the day where that was seen on :data:`MIN_DAYS` days, and otherwise any hour.
+    Storage, memory and core use are compared with its median, in robust standard deviations of at least ``min_spread``
+    percentage points; a short history borrows most of its spread from the other clusters. Failed probes are compared
+    with its failure rate by their binomial deviance, which allows for hours with few probes; only an excess counts.
+    ``score`` is the largest departure and ``cause`` names its signal. The windows see one row per hour.
     """
     hour = ["cluster_id", "hour_start"]
     failures = (
@@ -63,12 +73,29 @@ def telemetry_anomaly_scores(snapshots: DataFrame, threshold: float = 3.5, min_s
     hours = failures.join(cluster_utilization(snapshots).groupBy(*hour).agg(*loads), hour, "left")
 
     cluster, signals = Window.partitionBy("cluster_id"), list(LOAD_SIGNALS.values())
-    hours = hours.withColumns({f"{name}_gap": F.abs(F.col(name) - F.median(name).over(cluster)) for name in signals})
-    spreads = {name: F.median(f"{name}_gap").over(cluster) * MAD_TO_SIGMA for name in signals}
-    departures = {name: F.col(f"{name}_gap") / F.greatest(spreads[name], F.lit(min_spread)) for name in signals}
-    usual_rate = (F.sum("errors").over(cluster) + 1) / (F.sum("probes").over(cluster) + 2)
-    expected = F.col("probes") * usual_rate
-    departures["error_pct"] = F.greatest(F.col("errors") - expected, F.lit(0.0)) / F.sqrt(expected * (1 - usual_rate))
+    time_of_day = Window.partitionBy("cluster_id", F.pmod(F.unix_seconds("hour_start"), F.lit(DAY)))
+
+    def usual(figure: Callable[[WindowSpec], Column], name: str) -> Column:
+        return F.when(F.count(name).over(time_of_day) >= MIN_DAYS, figure(time_of_day)).otherwise(figure(cluster))
+
+    def failure_rate(window: WindowSpec) -> Column:
+        overall = (F.sum("errors").over(cluster) + 1) / (F.sum("probes").over(cluster) + 2)
+        return F.least(F.greatest(F.median(F.col("errors") / F.col("probes")).over(window), overall), F.lit(0.99))
+
+    gaps = {f"{name}_gap": F.abs(F.col(name) - usual(F.median(name).over, name)) for name in signals}
+    hours = materialize(hours.repartition("cluster_id").withColumns({**gaps, "rate": usual(failure_rate, "probes")}))
+    # Some hour is its own median, and its gap of 0 says nothing about the spread.
+    pooled = hours.agg(*(F.median(F.round(F.nullif(gap, F.lit(0.0)), 2)) for gap in gaps)).first()
+
+    departures = {}
+    for name, gap, common in zip(signals, gaps, pooled):
+        own, seen = F.median(gap).over(cluster), F.count(gap).over(cluster)
+        spread = F.sqrt((seen * own * own + PRIOR_HOURS * (common or 0.0) ** 2) / (seen + PRIOR_HOURS)) * MAD_TO_SIGMA
+        departures[name] = F.col(gap) / F.greatest(spread, F.lit(min_spread))
+    errors, probes, rate = map(F.col, ("errors", "probes", "rate"))
+    outcomes = (errors, probes * rate), (probes - errors, probes * (1 - rate))
+    deviance = 2 * sum(or_zero(seen * F.log(seen / expected)) for seen, expected in outcomes)
+    departures["error_pct"] = F.when(errors > probes * rate, F.sqrt(F.abs(deviance))).otherwise(0.0)
 
     findings = [F.struct(size.alias("score"), F.lit(name).alias("cause")) for name, size in departures.items()]
     return hours.withColumn("worst", F.greatest(*findings)).select(
@@ -80,3 +107,22 @@ def telemetry_anomaly_scores(snapshots: DataFrame, threshold: float = 3.5, min_s
         "worst.cause",
         (F.col("worst.score") >= threshold).alias("is_anomaly"),
     )
+
+
+def incident_coverage(scores: DataFrame, incidents: DataFrame) -> DataFrame:
+    """Per cluster, how its :func:`telemetry_anomaly_scores` agree with the operators' log of incidents.
+
+    Of the probed ``hours``, some were ``flagged``, some ``reported``, and the ``confirmed`` ones both. Flagged hours
+    that nobody reported are worth a look. An hour counts once however often it was reported.
+    """
+    hour = ["cluster_id", "hour_start"]
+    noted = incidents.select("cluster_id", utc_floor("noted_at", HOUR).alias("hour_start")).distinct()
+    joined = scores.join(noted.withColumn("is_reported", F.lit(True)), hour, "left")
+    counts = joined.groupBy("cluster_id").agg(
+        F.count("*").alias("hours"),
+        F.count_if("is_anomaly").alias("flagged"),
+        F.count("is_reported").alias("reported"),
+        F.count_if(F.col("is_anomaly") & F.col("is_reported")).alias("confirmed"),
+    )
+    shares = {"precision_pct": percent("confirmed", "flagged"), "recall_pct": percent("confirmed", "reported")}
+    return counts.withColumns(shares)

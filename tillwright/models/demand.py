@@ -2,89 +2,101 @@
 
 from __future__ import annotations
 
+import math
+import statistics
 from datetime import date, timedelta
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.functions.columns import or_zero
-from tillwright.functions.dates import utc_day, within
+from tillwright.functions.dates import midnight, utc_day
 from tillwright.operators.filters import clean_sales
-from tillwright.session import materialize
+from tillwright.session import materialize, release
 
 PERIOD_DAYS = 28
 PERIODS_PER_YEAR = 13
 
-# A product's share of all units is measured over this many past periods.
-SPANS = {"last_period": 1, "last_half_year": 6, "last_two_years": 26}
+# A product's share of all checkouts is measured over this many past periods, and over all of them.
+SPANS = {"last_period": 1, "last_half_year": 6, "all_time": math.inf}
 
 # The number of recent periods that are forecast in hindsight to learn the weight of each span.
 TRAINING_PERIODS = 4
 
+# The middles of ten equal shares of the checkouts. Their mean is near the true mean, but no outlier can move it.
+_QUANTILES = [(tenth + 0.5) / 10 for tenth in range(10)]
 
-def demand_forecast(sales: DataFrame, products: DataFrame, cutoff: date, usual_quantity: int = 100) -> DataFrame:
+# What all products sell per checkout counts as this many periods of each product's own history.
+_PRIOR_PERIODS = 3
+
+
+def demand_forecast(sales: DataFrame, products: DataFrame, cutoff: date) -> DataFrame:
     """Forecast each product's units for the 28 days from ``cutoff``, beside the units of those and the previous 28.
 
-    All products together are expected to follow last year's season. A product's share of that is a blend of its
-    short- and long-run shares, with weights learned by regression. For learning, a sale counts for at most
-    ``usual_quantity`` units and a product's best period for little more than twice its second best, so that neither
-    a mistyped quantity nor a flood of repeated rows can set the forecast.
+    The forecast is a number of checkouts times the units per checkout. All products together are expected to follow
+    last year's season, and a product's share of that is a blend of its short- and long-run shares, with weights learned
+    by regression. Its units per checkout are a median over its periods. So the model works in any unit, and neither a
+    mistyped quantity nor a flood of repeated rows can set the forecast.
     """
-    oldest = max(SPANS.values()) + TRAINING_PERIODS
-    start, end = cutoff - timedelta(oldest * PERIOD_DAYS), cutoff + timedelta(PERIOD_DAYS)
     # Period 0 starts at the cutoff, period 1 ends there, and higher numbers lie further back.
     period = F.ceil(F.datediff(F.lit(cutoff), utc_day("date")) / PERIOD_DAYS).alias("period")
-    sold = (
+    checkouts = (
         clean_sales(sales, "product_id")
-        .where(within("date", start, end) & (F.col("quantity") > 0))
-        .groupBy("product_id", period)
-        .agg(F.sum("quantity").alias("units"), F.sum(F.least("quantity", F.lit(usual_quantity))).alias("usual_units"))
+        .where((F.col("date") < midnight(cutoff + timedelta(PERIOD_DAYS))) & (F.col("quantity") > 0))
+        .groupBy("product_id", "customer_id", "date")
+        .agg(F.sum("quantity").alias("units"))
     )
-    past_units = F.when(F.col("period") > 0, F.col("usual_units"))
-    second_best = F.get(F.sort_array(F.collect_list(past_units).over(Window.partitionBy("product_id")), asc=False), 1)
-    periods = materialize(sold.withColumn("usual_units", F.least("usual_units", second_best * 2 + usual_quantity)))
-    totals = dict(periods.where(F.col("period") > 0).groupBy("period").agg(F.sum("usual_units")).collect())
-
+    typical = F.aggregate(F.percentile("units", _QUANTILES), F.lit(0.0), lambda a, b: a + b) / len(_QUANTILES)
+    figures = F.sum("units").alias("units"), F.count("*").alias("checkouts"), typical.alias("typical")
+    periods = materialize(checkouts.groupBy("product_id", period).agg(*figures))
+
+    is_past = F.col("period") > 0
+    overall = periods.where(is_past).groupBy("period").agg(F.sum("checkouts"), F.median("typical")).collect()
+    totals = {number: count for number, count, _ in overall}
+    prior = statistics.median([units for _, _, units in overall] or [0.0])
+    known = F.concat(F.collect_list(F.when(is_past, F.col("typical"))), F.lit([prior] * _PRIOR_PERIODS))
     hindsight = [
-        F.struct(_sum("usual_units", past, past).alias("label"), *_estimates(totals, past, totals.get(past, 0)))
+        F.struct(_sum("checkouts", past, past).alias("label"), *_estimates(totals, past, totals.get(past, 0)))
         for past in range(1, TRAINING_PERIODS + 1)
     ]
     features = materialize(
         periods.groupBy("product_id").agg(
             _sum("units", 1, 1).alias("previous_units"),
             _sum("units", 0, 0).alias("actual_units"),
+            F.sort_array(known)[F.shiftright(F.size(known), 1)].alias("units_per_checkout"),
             *_estimates(totals, 0, _expected_total(totals)),
             F.array(*hindsight).alias("hindsight"),
         )
     )
+    release(periods)
     weights = _learn(features.select(F.inline("hindsight")))
-    forecast = or_zero(sum(F.col(span) * weight for span, weight in zip(SPANS, weights)))
+    forecast = sum(F.col(span) * weight for span, weight in zip(SPANS, weights)) * F.col("units_per_checkout")
     return products.join(features, "product_id", "left").select(
         "product_id",
         or_zero("previous_units").alias("previous_units"),
         or_zero("actual_units").alias("actual_units"),
-        forecast.alias("forecast_units"),
+        or_zero(forecast).alias("forecast_units"),
     )
 
 
-def _sum(column: str, first: int, last: int) -> Column:
+def _sum(column: str, first: int, last: float) -> Column:
     return or_zero(F.sum(F.when(F.col("period").between(first, last), F.col(column))))
 
 
 def _estimates(totals: dict[int, int], period: int, expected_total: float) -> list[Column]:
-    """Aggregates: a product's units in ``period`` if it keeps the share it had over each span before it."""
+    """Aggregates: a product's checkouts in ``period`` if it keeps the share it had over each span before it."""
     estimates = []
     for name, span in SPANS.items():
-        overall = sum(totals.get(period + back, 0) for back in range(1, span + 1))
+        overall = sum(count for number, count in totals.items() if period < number <= period + span)
         scale = expected_total / overall if overall else 0.0
-        estimates.append((_sum("usual_units", period + 1, period + span) * scale).alias(name))
+        estimates.append((_sum("checkouts", period + 1, period + span) * scale).alias(name))
     return estimates
 
 
 def _expected_total(totals: dict[int, int]) -> float:
-    """The last period's units, changed as they changed at this time last year if trade was established by then."""
+    """The last period's checkouts, changed as they changed at this time last year if trade was established by then."""
     then, before, established = (totals.get(PERIODS_PER_YEAR + back) for back in range(3))
     return totals.get(1, 0) * (then / before if then and before and established else 1.0)
 

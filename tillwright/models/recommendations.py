@@ -9,15 +9,13 @@ from pyspark.sql import functions as F
 
 from tillwright.functions.dates import midnight
 from tillwright.operators.filters import clean_sales
-from tillwright.operators.joins import join_many_to_one, join_on
+from tillwright.operators.joins import join_many_to_one
 from tillwright.operators.ordered import count_up, look_back, number_rows, top_per_key
 from tillwright.session import materialize
 
-# One product leads to another if they were bought in succession this often, in this share of the first one's
-# successions, and this many times more than popularity explains. The share allows 50 leads per product at most.
-MIN_SUCCESSIONS = 2
-MIN_SHARE = 0.02
-MIN_LIFT = 2.0
+# Evidence that one product leads to another is shrunk by what chance could explain: by the successions that
+# popularity predicts, by this many standard deviations of that count, and by one succession more.
+CHANCE_DEVIATIONS = 4.0
 
 # General popularity counts for this share of a customer's own purchases, plus this many.
 POPULARITY_WEIGHT = 0.5
@@ -46,22 +44,19 @@ def product_recommendations(sales: DataFrame, products: DataFrame, cutoff: date,
 
 
 def _leads(history: DataFrame, popular: DataFrame) -> DataFrame:
-    """Which product leads to which, learned by pairing each purchase with the customer's previous one only."""
+    """Each product's list of ``leads``, learned by pairing each purchase with the customer's previous one only."""
     both_ways = F.stack(F.lit(2), *map(F.col, ["previous", "product_id", "product_id", "previous"]))
     pairs = history.where(F.col("previous") != F.col("product_id")).select(both_ways.alias("source", "product_id"))
     successions = materialize(pairs.groupBy("source", "product_id").count())
     totals = successions.groupBy("source").agg(F.sum("count").alias("total"))
+    paired = join_many_to_one(join_many_to_one(successions, totals, ["source"]), popular, ["product_id"])
 
-    share = F.col("count") / F.col("total")
+    expected = F.col("total") * F.col("popularity")
+    excess = F.greatest(F.col("count") - expected - CHANCE_DEVIATIONS * F.sqrt(expected) - 1, F.lit(0.0))
     # Strengths are multiples of a power of two, so that their sums do not depend on the order of the rows.
-    strength = F.rint((share - F.col("popularity")) * 2**20) / 2**20
-    return materialize(
-        join_on(successions.where(F.col("count") >= MIN_SUCCESSIONS), totals, ["source"])
-        .where(share >= MIN_SHARE)
-        .join(popular, "product_id")
-        .where(share >= MIN_LIFT * F.col("popularity"))
-        .select("source", "product_id", "popularity", strength.alias("strength"))
-    )
+    shrunk = paired.withColumn("strength", F.ceil(excess / F.col("total") * 2**30) / 2**30).where("strength > 0")
+    leads = F.collect_list(F.struct("product_id", "popularity", "strength")).alias("leads")
+    return materialize(shrunk.groupBy("source").agg(leads))
 
 
 def _scores(owned: DataFrame, leads: DataFrame, popular: DataFrame, n: int) -> DataFrame:
@@ -69,7 +64,7 @@ def _scores(owned: DataFrame, leads: DataFrame, popular: DataFrame, n: int) -> D
     prior = F.sum("purchases") * POPULARITY_WEIGHT + POPULARITY_PURCHASES
     customers = materialize(owned.groupBy("customer_id").agg(F.count("*").alias("products"), prior.alias("prior")))
     sources = join_many_to_one(owned.withColumnRenamed("product_id", "source"), customers, ["customer_id"])
-    led_to = sources.join(leads, "source")
+    led_to = join_many_to_one(sources, leads, ["source"]).select(*sources.columns, F.inline("leads"))
     # Spark does not see how many rows count_up adds, and might otherwise broadcast them.
     ranks = count_up(customers, F.col("products") + n, "rank").hint("merge")
     most_popular = join_many_to_one(ranks, popular, ["rank"])

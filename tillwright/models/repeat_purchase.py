@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date, timedelta
 
 from pyspark.ml.feature import VectorAssembler
@@ -11,45 +12,61 @@ from pyspark.sql import functions as F
 
 from tillwright.functions.dates import midnight, utc_day
 from tillwright.operators.filters import clean_sales
-from tillwright.session import materialize
+from tillwright.session import materialize, release
 
 YEAR = 365
 
-# With fewer past examples of either outcome, every customer gets the overall rate.
-MIN_EXAMPLES = 10
+# The history is as long as the tenure that this share of the customers do not exceed, which ignores stray old dates.
+_HISTORY_QUANTILE = 0.9
 
 _FEATURES = ("recency", "tenure", "idle_share", "visits", "recent_visits", "year_visits")
 
+# What is believed before any example is seen: the odds grow with the visits and with the days that the outcome covers,
+# and fade with the time since the last visit.
+_PRIOR_WEIGHTS = {"visits": 1.0, "recency": -0.25, "exposure": 1.0}
+_PRIOR_INTERCEPT = -1.0
+_SHRINKAGE = 0.001
+
 
 def repeat_purchase_scores(sales: DataFrame, cutoff: date, horizon_days: int = 90) -> DataFrame:
     """Score each customer's chance of a clean sale in the ``horizon_days`` from ``cutoff``, beside what happened.
 
     A logistic regression learns from two earlier cutoffs whose outcome was known by then: the latest possible one,
-    and the same day a year before, which has the same season. Later sales affect only ``bought_again``.
+    and the same day a year before, which has the same season. Where the history is shorter than two horizons, the
+    latest cutoff halves it and its outcome covers fewer days. Odds are taken to grow in proportion to those days, as
+    they do when customers buy at exponentially distributed rates. Later sales affect only ``bought_again``.
     """
-    visits = (
+    visits = materialize(
         clean_sales(sales, "customer_id")
         .where(F.col("date") < midnight(cutoff + timedelta(horizon_days)))
         .groupBy("customer_id", F.datediff(F.lit(cutoff), utc_day("date")).alias("days_before"))
         .agg(F.count("*").alias("orders"))
     )
-    shifts = sorted({0, horizon_days, max(YEAR, horizon_days)})
-    states = visits.groupBy("customer_id").agg(F.array(*[_state(shift, horizon_days) for shift in shifts]).alias("at"))
+    tenures = visits.where(F.col("days_before") > 0).groupBy("customer_id").agg(F.max("days_before").alias("days"))
+    history_days = tenures.agg(F.percentile("days", _HISTORY_QUANTILE)).first()[0] or 0
+    latest = max(1, min(horizon_days, int(history_days) // 2))
+
+    moments = sorted({(0, horizon_days), (latest, latest), (max(YEAR, horizon_days), horizon_days)})
+    at = F.array(*[_state(shift, outcome_days, horizon_days) for shift, outcome_days in moments])
+    states = visits.groupBy("customer_id").agg(at.alias("at"))
     examples = materialize(states.select("customer_id", F.inline("at")).where(F.col("past_orders") > 0))
-    score = _learn(examples.where(F.col("shift") > 0)).alias("score")
+    release(visits)
+    # The further a lesson has to be stretched, the less it is trusted against the prior.
+    score = _learn(examples.where(F.col("shift") > 0), _SHRINKAGE * (horizon_days / latest) ** 2).alias("score")
     return examples.where(F.col("shift") == 0).select("customer_id", "past_orders", "bought_again", score)
 
 
-def _state(shift: int, horizon_days: int) -> Column:
+def _state(shift: int, outcome_days: int, horizon_days: int) -> Column:
     """Aggregate: what was known of a customer ``shift`` days before the cutoff, and whether they bought again."""
     age = F.col("days_before") - shift
     recency, tenure = F.min(F.when(age > 0, age)), F.max(F.when(age > 0, age))
     return F.struct(
         F.lit(shift).alias("shift"),
         F.sum(F.when(age > 0, F.col("orders"))).alias("past_orders"),
-        F.bool_or(age.between(1 - horizon_days, 0)).alias("bought_again"),
-        F.log(recency).alias("recency"),
-        F.log(tenure).alias("tenure"),
+        F.bool_or(age.between(1 - outcome_days, 0)).alias("bought_again"),
+        F.lit(math.log(outcome_days / horizon_days)).alias("exposure"),
+        F.log(recency / horizon_days).alias("recency"),
+        F.log(tenure / horizon_days).alias("tenure"),
         (recency / tenure).alias("idle_share"),
         F.log1p(F.count_if(age > 0)).alias("visits"),
         F.log1p(F.count_if(age.between(1, horizon_days))).alias("recent_visits"),
@@ -57,15 +74,18 @@ def _state(shift: int, horizon_days: int) -> Column:
     )
 
 
-def _learn(examples: DataFrame) -> Column:
-    """Fit the model, and return it as an expression over the features."""
-    total, returned = examples.agg(F.count("*"), F.count_if("bought_again")).first()
-    if min(returned, total - returned) < MIN_EXAMPLES:
-        return F.lit((returned + 1) / (total + 2))
-    labelled = examples.withColumn("label", F.col("bought_again").cast("double"))
-    training = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(labelled)
-    model = GeneralizedLinearRegression(family="binomial", regParam=0.001).fit(training)
+def _learn(examples: DataFrame, shrinkage: float) -> Column:
+    """Fit the departure from the prior, and return the model as an expression over the features.
+
+    A few undecided examples, one along each feature, hold the fit to the prior where real ones are scarce or alike.
+    """
+    prior = sum((F.col(name) * weight for name, weight in _PRIOR_WEIGHTS.items()), _PRIOR_INTERCEPT)
+    labelled = examples.select(*_FEATURES, F.col("bought_again").cast("double").alias("label"), prior.alias("prior"))
+    axes = [(F.col("id") == place).cast("double") * 2 for place in range(len(_FEATURES))]
+    undecided = examples.sparkSession.range(len(_FEATURES) + 1, numPartitions=1).select(*axes, F.lit(0.5), F.lit(0.0))
+    training = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(labelled.union(undecided))
+    model = GeneralizedLinearRegression(family="binomial", offsetCol="prior", regParam=shrinkage).fit(training)
     # The last digits of a fit depend on the order of the rows.
     intercept, *weights = (round(float(value), 6) for value in (model.intercept, *model.coefficients))
-    logit = sum((F.col(name) * weight for name, weight in zip(_FEATURES, weights)), intercept)
+    logit = sum((F.col(name) * weight for name, weight in zip(_FEATURES, weights)), prior + intercept)
     return 1 / (1 + F.exp(-logit))

@@ -72,3 +72,9 @@ def capacity_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def telemetry_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each hour departs from its cluster's usual load and failure rate."""
     return capacity.telemetry_anomaly_scores(read_table(spark, data_dir, "cluster_snapshots"))
+
+
+def incident_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the anomalies of the clusters that are watched day and night agree with the operators' incident log."""
+    scores = capacity.telemetry_anomaly_scores(read_table(spark, data_dir, "steady_snapshots"))
+    return capacity.incident_coverage(scores, read_table(spark, data_dir, "cluster_incidents"))

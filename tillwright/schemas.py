@@ -57,6 +57,11 @@ INCOMING_CUSTOMERS = schema_of(DELIVERY, REGISTRATIONS)
 # Deliveries are ordered by the time they were received; their number only breaks ties.
 ARRIVAL_ORDER = ("received_at", "row_id")
 
+# A store tells deliveries apart by their number and by the feed that numbered them: a kind of source, and after a
+# colon its name if there are many, as in "file:2026/01.csv".
+DELIVERY_ID = schema_of(row_id=LONG, feed=STRING)
+BATCH_FEED, DOCUMENT_FEED, FILE_FEED = "batch", "document", "file"
+
 SALE_DOCUMENTS = schema_of(message_id=LONG, received_at=TIMESTAMP, body=STRING)
 SNAPSHOTS = schema_of(
     snapshot_id=LONG,
@@ -67,6 +72,7 @@ SNAPSHOTS = schema_of(
     http_status=INT,
     payload=STRING,
 )
+INCIDENTS = schema_of(report_id=LONG, cluster_id=LONG, noted_at=TIMESTAMP, reported_by=STRING)
 
 # Probes are ordered by the time they were taken; their number only breaks ties.
 PROBE_ORDER = ("ts", "snapshot_id")
@@ -80,4 +86,6 @@ TABLES = {
     "incoming_customers": INCOMING_CUSTOMERS,
     "sale_documents": SALE_DOCUMENTS,
     "cluster_snapshots": SNAPSHOTS,
+    "steady_snapshots": SNAPSHOTS,
+    "cluster_incidents": INCIDENTS,
 }
