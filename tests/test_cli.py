@@ -36,6 +36,17 @@ def test_a_store_is_set_up_loaded_and_reported_on(spark, tiny_data, tmp_path, ca
     assert distinct.agg({"copies": "sum"}).first()[0] == total
 
 
+def test_ingested_lines_reach_the_store_and_can_be_looked_up(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "a.csv").write_text("header\n" + "S1,P1,C1,1,2,2,2026-03-01T00:00:00.000Z,,,\n" * 2)
+    run("ingest", tmp_path / "landing", tmp_path / "typed")
+    for _ in range(2):
+        run("load", "sales", tmp_path / "typed", tmp_path / "store")
+    criteria = ["--values", "product_id", "P1", "P2", "--range", "date", "2026-03-01", ""]
+    run("lookup", "sales", tmp_path / "store", *criteria, "--out", tmp_path / "found")
+    assert spark.read.parquet(str(tmp_path / "found")).count() == 2
+
+
 def test_a_query_is_written_to_a_folder(spark, small_data, tmp_path):
     run("query", "region_summary", small_data, "--out", tmp_path / "out")
     assert_matches_sql(spark.read.parquet(str(tmp_path / "out")), sql_definition("region_summary"), small_data)

@@ -34,6 +34,7 @@ from tillwright.schemas import (
     schema_of,
 )
 from tillwright.session import using_settings
+from tillwright.sources import files
 from tillwright.sources.delimited import read_report
 from tillwright.sources.document_database import DocumentDatabase
 from tillwright.sources.store import DEFAULT_CONSTRAINTS, STORE_TABLES, STORED_SALES, SalesStore
@@ -110,11 +111,29 @@ def test_a_failed_dataset_keeps_its_last_export_and_spares_the_others(spark, sou
         export_dashboard(spark, str(source), out)
     assert read_dataset(spark, out, "monthly_trends").first().order_count == 2
     assert read_dataset(spark, out, "sales_by_region").agg(F.sum("order_count")).first()[0] == 3
-    page = [json.loads(line) for line in text_of(current_version(spark, f"{out}/sales_page")).splitlines()]
+    page = [json.loads(line) for line in text_of(f"{out}/sales_page").splitlines()]
     assert [record["total_amount"] for record in page] == [30.0, None, 10.0]
     assert list(page[0]) == ["position", *SALES.names, "total", "page", "total_pages"]
 
 
+def test_a_plain_read_of_a_dataset_gives_exactly_the_last_good_export(spark, source, tmp_path, monkeypatch):
+    out = tmp_path / "out"
+    export_dashboard(spark, str(source), str(out))
+    write_file(source / "b.parquet", SALES, [sale(region="West")])
+    publish = files.publish
+
+    def fail_halfway_through_one_swap(session, finished, target):
+        if files.STAGING_PREFIX in finished and target.endswith("sales_by_region"):
+            raise OSError("stopped by the test")
+        publish(session, finished, target)
+
+    monkeypatch.setattr(files, "publish", fail_halfway_through_one_swap)
+    with pytest.raises(ExceptionGroup):
+        export_dashboard(spark, str(source), str(out))
+    assert spark.read.json(str(out / "sales_page"), recursiveFileLookup=True).count() == 3
+    assert spark.read.json(str(out / "sales_by_region")).count() == 2
+
+
 def test_a_store_can_be_set_up_again_after_a_stop_or_a_success(store, sources, stop_before):
     with stop_before("sales_data"):
         init_store(store, sources)
@@ -122,7 +141,7 @@ def test_a_store_can_be_set_up_again_after_a_stop_or_a_success(store, sources, s
     views = [("monthly_sales_summary", "view", 2), ("product_performance", "view", 1)]
     for _ in range(2):
         assert_rows(init_store(store, sources), tables + views)
-    assert_rows(store.table("sales_data").read().drop("row_id"), sources["sales_data"])
+    assert_rows(store.table("sales_data").read().drop("row_id", "feed"), sources["sales_data"])
 
 
 def test_a_store_applies_its_own_rules_to_later_loads_and_its_views_follow(spark, store, sources):
@@ -155,7 +174,7 @@ def test_sample_data_is_stored_once_and_never_mixed(store, stop_before):
 def test_sales_deliveries_are_stored_once_across_stops_and_overlapping_batches(spark, tmp_path, stop_before):
     table, rejects = Table(spark, str(tmp_path / "table"), STORED_SALES), str(tmp_path / "rejects")
     first = [delivery(1, **sale()), delivery(1, **sale()), delivery(2, **sale(sale_id=None, quantity=0))]
-    with stop_before("/table/"):
+    with stop_before("/table/v"):
         loads.load_sales(frame(spark, INCOMING_SALES, first), table, rejects)
     for batch in (first, [*first, delivery(3, **sale())]):
         loads.load_sales(frame(spark, INCOMING_SALES, batch), table, rejects)
@@ -168,11 +187,11 @@ def test_offering_products_again_adds_nothing(spark, sources, tmp_path):
     table.create(sources["product_data"])
     offers = [(1, 9, "P2"), (2, 1, "P2"), (3, 1, "P1"), (4, 1, None)]
     batch = frame(spark, INCOMING_PRODUCTS, [delivery(n, minute, product_id=p, stock=n) for n, minute, p in offers])
+    reasons = [(1, "repeated_product_id"), (3, "stored_product_id"), (4, "missing_product_id")]
     for _ in range(2):
-        loads.load_products(batch, table, rejects)
+        assert (2, "P2", "loaded") in rows_of(loads.load_products(batch, table, rejects))
         assert_rows(table.read().select("product_id", "stock"), [("P1", None), ("P2", 2)])
-    reasons = dict(rows_of(stored(spark, rejects, "row_id", "violations")))
-    assert [reasons[n] for n in (1, 3, 4)] == ["repeated_product_id", "stored_product_id", "missing_product_id"]
+        assert_rows(stored(spark, rejects, "row_id", "violations"), reasons)
 
 
 def test_a_rejected_customer_takes_nothing(spark, sources, tmp_path):
@@ -190,7 +209,7 @@ def test_a_stopped_merge_leaves_the_old_sales_and_a_rerun_completes_it(spark, tm
     table.create(sales_frame(spark, sale(), sale(), sale(sale_id=None)))
     versions = [delivery(1, 5, **sale(quantity=2)), delivery(2, 4, **sale(quantity=3)), delivery(9, **sale(quantity=0))]
     batch = frame(spark, INCOMING_SALES, versions)
-    with stop_before("/table/"):
+    with stop_before("/table/v"):
         updates.upsert_sales(batch, table, rejects)
     assert table.read().count() == 3
     for _ in range(2):

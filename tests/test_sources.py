@@ -1,5 +1,6 @@
 """Tables, text files, collections and the clustered layout. The broken documents are made up for the tests."""
 
+import shutil
 from datetime import date
 from types import SimpleNamespace
 
@@ -31,12 +32,13 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(cluster)
 
 
-def test_a_labelled_batch_is_stored_once_even_after_compaction(spark, tmp_path):
+def test_a_labelled_batch_is_stored_once_even_after_compaction_and_clean_up(spark, tmp_path):
     table = Table(spark, str(tmp_path / "table"), PAIRS)
     for label in ("first", "second", "first"):
         table.append(frame(spark, PAIRS, [(label, 1)]), label)
     uncompacted = table.location()
     table.compact()
+    shutil.rmtree(uncompacted)
     table.append(frame(spark, PAIRS, [("second", 1)]), "second")
     assert table.location() != uncompacted
     assert_rows(table.read(), [("first", 1), ("second", 1)])

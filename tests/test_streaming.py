@@ -5,11 +5,13 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, rows_scanned
 from tests.rows import START, at, delivery, frame, probe, sale, write_file
 from tillwright.plans import sql_definition
 from tillwright.schemas import INCOMING_SALES, PRODUCTS, SALE_DOCUMENTS, SALES, SNAPSHOTS
+from tillwright.session import using_settings
 from tillwright.sources import tables
 from tillwright.sources.collections import read_table, table_path
 from tillwright.sources.tables import Table
@@ -89,6 +91,26 @@ def test_a_running_job_keeps_its_result_current(spark, tmp_path):
         query.stop()
 
 
+@pytest.mark.parametrize("batches", [[[0, 1, 2]], [[0, 1], [2]]])
+def test_a_corrected_absurd_amount_leaves_no_trace(spark, tmp_path, batches):
+    versions = [("S1", 19.99), ("S2", 1e18), ("S2", 10.0)]
+    rows = [delivery(n, **sale(sale_id=name, total_amount=amount)) for n, (name, amount) in enumerate(versions)]
+    job = sales.CorrectedRevenue(spark, str(tmp_path))
+    for number, batch in enumerate(batches):
+        job.store(frame(spark, INCOMING_SALES, [rows[n] for n in batch]), f"batch_{number}")
+    assert job.result().collect() == [("North", 2, 29.99)]
+
+
+def test_an_old_correction_among_new_sales_does_not_read_the_history_between_them(spark, tmp_path):
+    job, first = sales.CorrectedRevenue(spark, str(tmp_path)), frame(spark, INCOMING_SALES, [delivery(0, **sale())])
+    numbered = first.withColumn("n", F.explode(F.sequence(F.lit(0), F.lit(299_999))))
+    job.current.append(numbered.withColumn("sale_id", F.format_string("S%06d", "n")))
+    with using_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = job.versions_of(frame(spark, SALES, [sale(sale_id=name) for name in ("S000007", "S300000")]))
+        assert [row.sale_id for row in found.collect()] == ["S000007"]
+    assert rows_scanned(found) <= 20_000
+
+
 def test_a_late_probe_adds_alters_and_withdraws_changes(spark, tmp_path):
     def log_after(day, status):
         write_file(tmp_path / "arrivals" / f"{day}.parquet", SNAPSHOTS, [probe(day, day * 86_400, status=status)])

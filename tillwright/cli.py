@@ -4,20 +4,22 @@ from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwright.jobs import loads, store_setup, sync, updates
+from tillwright.jobs import intake, loads, store_setup, store_update, sync, updates
 from tillwright.jobs.dashboard_export import export_dashboard
 from tillwright.jobs.landing import PARSERS, ingest_files
 from tillwright.jobs.quality_check import run_quality_check
 from tillwright.jobs.sales_analysis import run_sales_analysis
 from tillwright.operators.generate import DEFAULT_SEED
 from tillwright.plans import all_queries
-from tillwright.schemas import INCOMING_PRODUCTS, PRODUCTS, SALES, TABLES
+from tillwright.schemas import DOUBLE, INCOMING_PRODUCTS, INT, PRODUCTS, SALES, STRING, TABLES, TIMESTAMP, schema_of
 from tillwright.session import build_session
 from tillwright.sources.collections import read_collection, read_table
 from tillwright.sources.document_database import DocumentDatabase
+from tillwright.sources.lookups import Range, look_up
 from tillwright.sources.store import STORE_TABLES, SalesStore
 from tillwright.streaming import clusters, documents, sales
 
@@ -43,10 +45,13 @@ _REPORT_JOBS = {
     "dashboard-export": (export_dashboard, "Export the dashboard's three sales datasets."),
 }
 _STORED_AS = {"products": "product_data", "customers": "customer_data", "sales": "sales_data"}
-_LOADS = {"products": loads.load_products, "customers": loads.load_customers, "sales": loads.load_sales}
 _UPSERTS = {"products": updates.upsert_products, "sales": updates.upsert_sales}
 
 
+def _deliveries(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    return read_collection(spark, path, schema_of(TABLES[f"incoming_{kind}"], feed=STRING))
+
+
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     job, _ = _REPORT_JOBS[args.command]
     return job(spark, args.source, args.out_dir, args.format, **dict(args.option))
@@ -67,15 +72,46 @@ def _sample_data(spark: SparkSession, args: Namespace) -> DataFrame:
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Append a batch of deliveries to a store, and quarantine those that break its constraints."""
     store, name = SalesStore(spark, args.store), _STORED_AS[args.kind]
-    batch = read_collection(spark, args.batch, TABLES[f"incoming_{args.kind}"])
-    outcomes = _LOADS[args.kind](batch, store.table(name), store.rejects_path(name), store.constraints(name))
-    return outcomes.groupBy("outcome").count()
+    batch = _deliveries(spark, args.batch, args.kind)
+    decided = loads.load_checked(batch, store.table(name), store.rejects_path(name), store.constraints(name))
+    return loads.load_counts(decided)
+
+
+def _intake(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load the new sales of a landing folder, of raw documents and of a typed batch into a store."""
+    messages = args.documents and read_collection(spark, args.documents, TABLES["sale_documents"])
+    batch = args.batch and _deliveries(spark, args.batch, "sales")
+    return intake.take_in_sales(SalesStore(spark, args.store), args.landing, messages, batch, args.format)
+
+
+def _update(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Apply a period's product updates, new customers and sale corrections to a store."""
+    store = SalesStore(spark, args.store)
+    store_update.update_store(store, *(_deliveries(spark, getattr(args, kind), kind) for kind in _STORED_AS))
+    store.publish_views()
+    return store_update.store_figures(store)
+
+
+def _lookup(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    """Find a store's current sales, customers or products by values and ranges."""
+    name = _STORED_AS[args.kind]
+
+    def typed(field: str, text: str) -> object:
+        return {TIMESTAMP: datetime.fromisoformat, DOUBLE: float, INT: int}.get(TABLES[name][field].dataType, str)(text)
+
+    criteria = [(field, [typed(field, text) for text in texts]) for field, *texts in args.values]
+    for field, *ends in args.range:
+        criteria.append((field, Range(*(typed(field, text) if text else None for text in ends))))
+    if len(dict(criteria)) < len(criteria):
+        raise ValueError("give each field once")
+    found = look_up(SalesStore(spark, args.store), name, **dict(criteria))
+    return found.write.parquet(args.out) if args.out else found
 
 
 def _upsert(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge a batch of new and corrected rows into a store."""
     store, name = SalesStore(spark, args.store), _STORED_AS[args.kind]
-    batch = read_collection(spark, args.batch, TABLES[f"incoming_{args.kind}"])
+    batch = _deliveries(spark, args.batch, args.kind)
     merged = _UPSERTS[args.kind](batch, store.table(name), store.rejects_path(name), store.constraints(name).rules)
     if args.database:
         store.publish_views(args.database)
@@ -163,10 +199,19 @@ def build_parser() -> ArgumentParser:
     sample = command("sample-data", _sample_data, store=store)
     for option, default in {"products": 50, "customers": 500, "sales": 5000, "seed": DEFAULT_SEED}.items():
         sample.add_argument(f"--{option}", type=int, default=default, help="default: %(default)s")
-    command("load", _load, kind=list(_LOADS), batch=batch, store=store)
+    command("load", _load, kind=list(_STORED_AS), batch=batch, store=store)
     upsert = command("upsert", _upsert, kind=list(_UPSERTS), batch=batch, store=store)
     for sub in (init, upsert):
         sub.add_argument("--database", help="keep the views in this database of the Spark catalogue")
+    feeds = command("intake", _intake, store=store)
+    feeds.add_argument("--landing", help="a landing folder")
+    feeds.add_argument("--format", choices=list(PARSERS), default="csv", help="of the landing files")
+    feeds.add_argument("--documents", help="messages with a raw JSON body, as Parquet")
+    feeds.add_argument("--batch", help=batch)
+    command("update", _update, **dict.fromkeys(_STORED_AS, batch), store=store)
+    find = command("lookup", _lookup, kind=list(_STORED_AS), store=store)
+    find.add_argument("--values", nargs="+", action="append", default=[], metavar=("FIELD", "VALUE"))
+    find.add_argument("--range", nargs=3, action="append", default=[], metavar=("FIELD", "START", "END"))
     command("update-totals", _update_totals, store=store)
     command("refresh-summary", _refresh_summary, batch=batch, store=store)
     command("price-history", _price_history, batch=batch, store=store)
@@ -181,7 +226,8 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("--interval", type=int, metavar="SECONDS", help="the time between micro-batches")
     stream.add_argument("--catalogue", help="the product table, for category-hourly")
     query = command("query", _query, name=sorted(all_queries()), data_dir="the data folder")
-    query.add_argument("--out", help="write the result to this new Parquet folder")
+    for sub in (find, query):
+        sub.add_argument("--out", help="write the result to this new Parquet folder")
     return parser
 
 

@@ -12,6 +12,7 @@ import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from tillwright.functions.columns import ColumnOrName, as_column
 
@@ -19,6 +20,7 @@ from tillwright.functions.columns import ColumnOrName, as_column
 NOISE = 2e-15
 
 HALF_CENT = 0.005
+UNITS = DecimalType(38, 0)
 
 
 def is_finite(value: ColumnOrName) -> Column:
@@ -55,6 +57,23 @@ def money_sum(amount: str, where: Column | None = None) -> Column:
     return F.sum(cents(amount) if where is None else F.when(where, cents(amount))) / 100
 
 
+def exact_parts(amount: str) -> tuple[Column, Column]:
+    """A finite amount as a ``magnitude`` and whole ``units`` of two to that power, without any rounding.
+
+    Units of one magnitude add and subtract exactly, so taking an amount back out of a total leaves no trace of it.
+    """
+    # A double has 53 binary digits and is a multiple of 2^-1074; one digit more allows for the logarithm's rounding.
+    magnitude = F.greatest(F.floor(F.log2(F.abs(amount))) - 53, F.lit(-1074)).cast("int")
+    units = (F.col(amount) / F.pow(2.0, magnitude)).cast("bigint").cast(UNITS)
+    return magnitude.alias("magnitude"), units.alias("units")
+
+
+def exact_total() -> Column:
+    """Aggregate: the amount that rows of :func:`exact_parts` stand for, one row per magnitude, smallest first."""
+    parts = F.sort_array(F.collect_list(F.col("units").cast("double") * F.pow(2.0, "magnitude")))
+    return F.aggregate(parts, F.lit(0.0), lambda total, part: total + part)
+
+
 def money_mean(amount: str) -> Column:
     """Aggregate: the unweighted mean of the finite amounts, null without any."""
     return F.avg(cents(amount)) / 100

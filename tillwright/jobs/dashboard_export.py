@@ -12,6 +12,7 @@ from tillwright.operators.joins import stack
 from tillwright.operators.paging import sales_page
 from tillwright.operators.reports import by_revenue
 from tillwright.schemas import SALES
+from tillwright.sources import files
 from tillwright.sources.collections import read_collection
 from tillwright.sources.tables import current_version, next_version, no_rows
 
@@ -39,17 +40,16 @@ DATASETS = {
 def export_dashboard(
     spark: SparkSession, source: str, out_dir: str, format: str = "parquet", **options: str
 ) -> DataFrame:
-    """Publish each dataset as JSON records, as the next version in a folder of its name; return the records.
+    """Publish each dataset as JSON records, in a folder of its name that replaces the last one; return the records.
 
     A dataset that fails keeps its last good version. The others are still exported, and the failures are raised
-    together at the end.
+    together at the end. Replaced exports are kept in the hidden folder ``_earlier``, for their owner to remove.
     """
     sales = read_collection(spark, source, SALES, format, **options)
     failures = {}
     for name, build in DATASETS.items():
         try:
-            with next_version(spark, f"{out_dir}/{name}") as staging:
-                build(sales).write.options(**_JSON_OPTIONS).json(staging)
+            _replace_dataset(build(sales), out_dir, name)
         except Exception as failure:
             failures[name] = failure
     if failures:
@@ -57,9 +57,24 @@ def export_dashboard(
     return exported_records(spark, out_dir)
 
 
+def _replace_dataset(records: DataFrame, out_dir: str, name: str) -> None:
+    spark, folder, earlier = records.sparkSession, f"{out_dir}/{name}", f"{out_dir}/_earlier/{name}"
+    try:
+        staging = files.staging_beside(folder)
+        records.write.options(**_JSON_OPTIONS).json(staging)
+        if files.exists(spark, folder):
+            files.publish(spark, folder, next_version(spark, earlier))
+        files.publish(spark, staging, folder)
+    finally:
+        # This run, or one before it, may have stopped between the two renames.
+        if not files.exists(spark, folder) and (last_good := current_version(spark, earlier)):
+            files.publish(spark, last_good, folder)
+
+
 def read_dataset(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """The last good export of one dataset."""
-    published = current_version(spark, f"{out_dir}/{name}")
+    folder = f"{out_dir}/{name}"
+    published = folder if files.exists(spark, folder) else current_version(spark, f"{out_dir}/_earlier/{name}")
     if not published:
         raise FileNotFoundError(f"{name} was never exported to {out_dir}")
     return spark.read.options(**_JSON_OPTIONS).json(published, DATASETS[name](no_rows(spark, SALES)).schema)

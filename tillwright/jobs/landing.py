@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwright.functions.json_values import strict_json
-from tillwright.schemas import SALES, STRING, schema_of
-from tillwright.session import materialize
+from tillwright.operators.joins import join_many_to_one
+from tillwright.schemas import DELIVERY_ID, FILE_FEED, SALES, STRING, schema_of
+from tillwright.session import materialize, release
 from tillwright.sources import files
 from tillwright.sources.delimited import parse_lines
 from tillwright.sources.tables import Table
 from tillwright.streaming.base import file_stream
 
-# A backlog is loaded in steps of this size, so that a step's parsed lines fit in the cluster's cache.
+# A backlog is loaded in steps of this size, which bounds both the intermediate table and the work that a stop loses.
 BYTES_PER_STEP = 256 * 1024**3
 
 
@@ -26,30 +28,58 @@ def ingest_files(
     """Load the files in ``landing`` that were not loaded before, and return all lines that ``target`` now holds.
 
     A ``csv`` file starts with a header line, and a ``json`` file has one document per line. Readable lines are
-    appended to the table ``target``, and corrupt ones to the table in its ``quarantine`` folder as ``bad_line``;
-    both keep the file's name, relative to ``landing``. Large files are split over many tasks. ``options`` go to
+    appended to the table ``target``, as deliveries that a store can load, and corrupt ones to the table in its
+    ``quarantine`` folder as ``bad_line``. Both keep the file's name, relative to ``landing``. ``options`` go to
     Spark's text source.
     """
-    parse = PARSERS[format]
-    typed = Table(spark, target, schema_of(schema_of(file_name=STRING), schema))
+    typed = Table(spark, target, schema_of(schema_of(file_name=STRING), schema, DELIVERY_ID))
     quarantine = Table(spark, f"{target}/quarantine", schema_of(file_name=STRING, bad_line=STRING))
-    root = files.qualified(spark, landing)
+
+    def store(lines: DataFrame, label: str) -> None:
+        typed.append(lines.where(F.col("bad_line").isNull()), label)
+        quarantine.append(lines.where(F.col("bad_line").isNotNull()), label)
+
+    for_new_lines(spark, landing, f"{target}/checkpoints", store, schema, format, **options)
+    return typed.read().drop(*DELIVERY_ID.names).unionByName(quarantine.read(), allowMissingColumns=True)
+
+
+def for_new_lines(
+    spark: SparkSession,
+    landing: str,
+    checkpoints: str,
+    handle: Callable[[DataFrame, str], None],
+    schema: StructType = SALES,
+    format: str = "csv",
+    **options: str,
+) -> None:
+    """Parse the files of ``landing`` that are new to the folder ``checkpoints``, and ``handle`` them step by step.
+
+    A step comes with a label, and comes again under that label if it was stopped. Its lines have ``file_name``, the
+    columns of ``schema``, ``bad_line``, and a delivery id made of the file's name and the line's place and text.
+    The text is read once, and large files are split over many tasks.
+    """
+    parse, root = PARSERS[format], files.qualified(spark, landing)
     origin = hashlib.sha256(root.encode()).hexdigest()[:16]
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        lines = parse(batch, schema).persist()
-        try:
-            typed.append(lines.where(F.col("bad_line").isNull()), f"{origin}_{batch_id}")
-            quarantine.append(lines.where(F.col("bad_line").isNotNull()), f"{origin}_{batch_id}")
-        finally:
-            lines.unpersist()
+        content = F.when(F.col("value") != "", F.xxhash64("value"))
+        numbered = batch.withColumns({"_line": F.monotonically_increasing_id(), "_text": content})
+        parsed = materialize(parse(numbered, schema))
+        # A split's lines are read in order, and it has fewer lines than bytes, so no two lines of a file share a place.
+        split, place = ["file_name", "_offset"], F.col("_offset") + F.col("_line") - F.col("_first")
+        firsts = materialize(parsed.groupBy(*split).agg(F.min("_line").alias("_first")))
+        lines = join_many_to_one(parsed.where(F.col("_text").isNotNull()), firsts, split)
+        records = lines.where(place > 0) if format == "csv" else lines
+        row_id, feed = F.xxhash64(place, "_text"), F.concat(F.lit(f"{FILE_FEED}:"), "file_name")
+        deliveries = records.select("file_name", *schema.names, "bad_line", row_id.alias("row_id"), feed.alias("feed"))
+        handle(deliveries, f"{origin}_{batch_id}")
+        release(parsed, firsts)
 
     reader = file_stream(spark).options(recursiveFileLookup=True, maxBytesPerTrigger=BYTES_PER_STEP)
     arriving = reader.options(**options).text(landing)
-    stream = arriving.select("value", _name_below(root), F.col("_metadata.file_block_start").alias("block_start"))
+    stream = arriving.select("value", _name_below(root), F.col("_metadata.file_block_start").alias("_offset"))
     writer = stream.writeStream.foreachBatch(load).trigger(availableNow=True)
-    writer.start(checkpointLocation=f"{target}/checkpoints/{origin}").awaitTermination()
-    return typed.read().unionByName(quarantine.read(), allowMissingColumns=True)
+    writer.start(checkpointLocation=f"{checkpoints}/{origin}").awaitTermination()
 
 
 def _name_below(root: str) -> Column:
@@ -58,20 +88,10 @@ def _name_below(root: str) -> Column:
     return F.substr(path, F.lit(len(root) + 2)).alias("file_name")
 
 
-def _parse_csv(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Parse all but the first line of each file, whatever that holds.
-
-    A micro-batch has fixed file splits that are read in order, so its rows get the same ids in every pass.
-    """
-    numbered = lines.withColumn("line", F.monotonically_increasing_id())
-    headers = numbered.where(F.col("block_start") == 0).groupBy("file_name").agg(F.min("line").alias("line"))
-    records = numbered.join(materialize(headers.select("line")), "line", "left_anti")
-    return parse_lines(records.where(F.col("value") != "").select("file_name", "value"), schema)
-
-
 def _parse_json(lines: DataFrame, schema: StructType) -> DataFrame:
-    parsed = lines.where(F.col("value") != "").withColumn("fields", strict_json("value", schema))
-    return parsed.select("file_name", "fields.*", F.when(F.col("fields").isNull(), F.col("value")).alias("bad_line"))
+    parsed = lines.withColumn("fields", strict_json("value", schema))
+    bad_line = F.when(F.col("fields").isNull(), F.col("value")).alias("bad_line")
+    return parsed.select(*lines.drop("value").columns, "fields.*", bad_line)
 
 
-PARSERS = {"csv": _parse_csv, "json": _parse_json}
+PARSERS = {"csv": parse_lines, "json": _parse_json}

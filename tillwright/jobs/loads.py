@@ -1,6 +1,7 @@
 """Appending batches of deliveries to stored tables under their constraints.
 
-A bad row never stops the others. Offering a batch again, after a stop or after success, stores no row twice.
+A bad row never stops the others. Each delivery is decided once: offering it again, after a stop, a success or a later
+correction, stores nothing and repeats the first outcome.
 """
 
 from __future__ import annotations
@@ -18,7 +19,9 @@ from tillwright.operators.validation import (
     Constraints,
     validate_rows,
 )
+from tillwright.schemas import ARRIVAL_ORDER, DELIVERY_ID
 from tillwright.session import materialize
+from tillwright.sources.ledger import Ledger, as_deliveries
 from tillwright.sources.tables import Table
 
 LOADED, REJECTED = "loaded", "rejected"
@@ -39,33 +42,49 @@ _CUSTOMER_OUTCOMES = {
 
 def quarantine(rejected: DataFrame, rejects_path: str) -> None:
     """Keep refused deliveries, each once, in the table at ``rejects_path``."""
-    Table(rejected.sparkSession, rejects_path, rejected.schema).append_new(rejected, ["row_id"])
+    Table(rejected.sparkSession, rejects_path, rejected.schema).append_new(rejected, DELIVERY_ID.names)
 
 
 def load_checked(batch: DataFrame, table: Table, rejects_path: str, constraints: Constraints) -> DataFrame:
-    """Append the deliveries that keep the constraints, quarantine the rest, and return all with ``violations``.
+    """Append the deliveries that keep the constraints and quarantine the rest.
 
-    A unique key is violated as ``stored_<key>`` or, against an earlier row of the batch, as ``repeated_<key>``.
-    A table without unique keys needs a ``row_id`` column, by which it recognises the deliveries it has.
+    All are returned, with their ``violations`` and whether each ``is_new`` to the table. A unique key is violated as
+    ``stored_<key>`` or, against an earlier row of the batch, as ``repeated_<key>``. Where the batch comes with
+    ``violations`` of its own, such as those of an unreadable document, they stand.
     """
-    passed = F.col("violations") == ""
-    decided = validate_rows(batch.distinct(), constraints.rules)
-    if constraints.unique_keys:
-        claims = claim_keys(decided.where(passed), table.read(), constraints.unique_keys)
-        conflict = F.concat(F.when(F.col("taken_by_stored"), "stored_").otherwise("repeated_"), "taken_key")
-        claims = claims.withColumn("violations", F.coalesce(conflict, "violations")).select(*decided.columns)
-        decided = claims.unionByName(decided.where(~passed))
-    decided = materialize(decided)
-
-    # Rejects go first: until the table has changed, a rerun comes to the same decisions.
-    quarantine(decided.where(~passed), rejects_path)
-    if constraints.unique_keys:
-        table.append(decided.where(passed))
-    else:
-        table.append_new(decided.where(passed), ["row_id"])
+    ledger, passed, recorded = Ledger(table), F.col("violations") == "", F.col("_recorded")
+    offered = ledger.with_decisions(as_deliveries(batch).distinct(), "_recorded")
+    new = _decide(offered.where(recorded.isNull()), table, constraints)
+    both = new.unionByName(offered.where(recorded.isNotNull()).withColumn("violations", recorded))
+    decided = materialize(both.withColumn("is_new", recorded.isNull()).drop("_recorded"))
+
+    if table.location() is None or not decided.where("is_new").isEmpty():
+        table.append(decided.where(passed & F.col("is_new")), ledger.record(decided.where("is_new")))
+    # Earlier rejects are offered too, in case the run that decided on them stopped here.
+    quarantine(decided.where(~passed).drop("is_new"), rejects_path)
     return decided
 
 
+def load_counts(decided: DataFrame) -> DataFrame:
+    """From :func:`load_checked`, one row: how many deliveries were ``loaded``, ``rejected`` or ``offered_before``."""
+    is_new, passed = F.col("is_new"), F.col("violations") == ""
+    counted = {LOADED: is_new & passed, REJECTED: is_new & ~passed, "offered_before": ~is_new}
+    return decided.agg(*(F.count_if(condition).alias(name) for name, condition in counted.items()))
+
+
+def _decide(deliveries: DataFrame, table: Table, constraints: Constraints) -> DataFrame:
+    given = F.nullif("violations", F.lit("")) if "violations" in deliveries.columns else F.lit(None)
+    decided = validate_rows(deliveries.withColumn("_given", given), constraints.rules)
+    decided = decided.withColumn("violations", F.coalesce("_given", "violations")).drop("_given")
+    if not constraints.unique_keys:
+        return decided
+    passed = F.col("violations") == ""
+    claims = claim_keys(decided.where(passed), table.read(), constraints.unique_keys, [*ARRIVAL_ORDER, "feed"])
+    conflict = F.concat(F.when(F.col("taken_by_stored"), "stored_").otherwise("repeated_"), "taken_key")
+    claims = claims.withColumn("violations", F.coalesce(conflict, "violations")).select(*decided.columns)
+    return claims.unionByName(decided.where(~passed))
+
+
 def load_products(
     batch: DataFrame, table: Table, rejects_path: str, constraints: Constraints = PRODUCT_CONSTRAINTS
 ) -> DataFrame:

@@ -14,6 +14,7 @@ from tillwright.operators.quality import table_counts
 from tillwright.operators.uniqueness import unique_violations
 from tillwright.operators.validation import Constraints
 from tillwright.schemas import SALES
+from tillwright.session import materialize
 from tillwright.sources.store import DEFAULT_CONSTRAINTS, STORE_TABLES, SalesStore
 from tillwright.sources.tables import Table
 
@@ -37,10 +38,11 @@ def init_store(
     are logged and listed in the store's ``key_violations`` table; with ``strict`` they stop the job before any
     table is filled. Tables that an earlier run finished are left alone.
     """
-    violations = stack(
+    per_table = (
         unique_violations(sources[name], constraints[name].unique_keys).select(F.lit(name).alias("table_name"), "*")
         for name in STORE_TABLES
     )
+    violations = materialize(stack(per_table))
     if not violations.isEmpty():
         listing = Table(store.spark, f"{store.path}/key_violations", violations.schema)
         listing.replace(violations)

@@ -18,9 +18,14 @@ from tillwright.sources.store import DEFAULT_CONSTRAINTS, STORE_TABLES, SalesSto
 
 def sync_store(store: SalesStore, database: DocumentDatabase) -> DataFrame:
     """Fill whichever tables the store lacks from the database, then :func:`write_back` what was loaded since."""
+    fill_store(store, database)
+    return write_back({name: store.table(name).read() for name in STORE_TABLES}, database)
+
+
+def fill_store(store: SalesStore, database: DocumentDatabase) -> None:
+    """Set the store up from the database's collections, unless it has all its tables already."""
     if not all(store.table(name).location() for name in STORE_TABLES):
         init_store(store, read_collections(database))
-    return write_back({name: store.table(name).read() for name in STORE_TABLES}, database)
 
 
 def read_collections(database: DocumentDatabase) -> dict[str, DataFrame]:

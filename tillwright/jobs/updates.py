@@ -16,27 +16,38 @@ from tillwright.functions.dates import utc_month, within_months
 from tillwright.jobs.loads import quarantine
 from tillwright.operators.audits import dedupe_sales
 from tillwright.operators.joins import join_many_to_one, join_on
-from tillwright.operators.merges import merge_products, merge_sales, with_total_purchases
+from tillwright.operators.merges import KEPT, merge_products, merge_sales, with_total_purchases
 from tillwright.operators.prices import price_history, price_points
 from tillwright.operators.validation import PRODUCT_CONSTRAINTS, SALE_RULES, Rule, is_valid, validate_rows
 from tillwright.operators.views import monthly_sales_summary
-from tillwright.schemas import DOUBLE, INT, STRING, TIMESTAMP, schema_of
+from tillwright.schemas import DELIVERY_ID, DOUBLE, INT, STRING, TIMESTAMP, schema_of
 from tillwright.session import materialize
+from tillwright.sources.ledger import Ledger, as_deliveries
 from tillwright.sources.tables import Table
 
 PRICE_HISTORY = schema_of(product_id=STRING, version=INT, price=DOUBLE, valid_from=TIMESTAMP, valid_to=TIMESTAMP)
 
 
 def upsert_sales(batch: DataFrame, table: Table, rejects_path: str, rules: Sequence[Rule] = SALE_RULES) -> DataFrame:
-    """Merge new and corrected sales by ``sale_id``, quarantine invalid ones, and return the table with ``origin``."""
-    return _publish(table, merge_sales(table.read(), _screen(batch, rules, rejects_path)))
+    """Merge new and corrected sales by ``sale_id``, quarantine invalid ones, and return the table with ``origin``.
+
+    Only the files that hold a corrected sale are written again. The valid deliveries count as loaded from then on.
+    """
+    deliveries, ledger, annotated = _screen(batch, rules, rejects_path), Ledger(table), _with_origin(table)
+    known = ledger.with_decisions(deliveries.select(*DELIVERY_ID.names).distinct(), "recorded")
+    label = ledger.record(known.where(F.col("recorded").isNull()).withColumn("violations", F.lit("")))
+    annotated.revise(deliveries, "sale_id", lambda stored: merge_sales(stored.drop("origin"), deliveries), label)
+    rewritten = annotated.in_last_batch()
+    return annotated.read(rewritten).unionByName(annotated.read(~rewritten).withColumn("origin", F.lit(KEPT)))
 
 
 def upsert_products(
     batch: DataFrame, table: Table, rejects_path: str, rules: Sequence[Rule] = PRODUCT_CONSTRAINTS.rules
 ) -> DataFrame:
     """Merge partial product updates, quarantine those without an id, and return the table with ``origin``."""
-    return _publish(table, merge_products(table.read(), _screen(batch, rules, rejects_path)))
+    annotated = _with_origin(table)
+    annotated.replace(merge_products(table.read(), _screen(batch, rules, rejects_path)))
+    return annotated.read()
 
 
 def update_total_purchases(customers: Table, sales: DataFrame) -> DataFrame:
@@ -105,12 +116,11 @@ def update_price_history(products: DataFrame, updates: DataFrame, folder: str) -
 
 
 def _screen(batch: DataFrame, rules: Sequence[Rule], rejects_path: str) -> DataFrame:
-    quarantine(validate_rows(batch.where(~is_valid(rules)).distinct(), rules), rejects_path)
-    return batch.where(is_valid(rules))
+    deliveries = as_deliveries(batch)
+    quarantine(validate_rows(deliveries.where(~is_valid(rules)).distinct(), rules), rejects_path)
+    return deliveries.where(is_valid(rules))
 
 
-def _publish(table: Table, merged: DataFrame) -> DataFrame:
-    """Store ``origin`` with the rows. Readers that use the table's own schema do not see it."""
-    annotated = dataclasses.replace(table, schema=schema_of(table.schema, origin=STRING))
-    annotated.replace(merged)
-    return annotated.read()
+def _with_origin(table: Table) -> Table:
+    """The table with ``origin`` stored beside each row. Readers that use the table's own schema do not see it."""
+    return dataclasses.replace(table, schema=schema_of(table.schema, origin=STRING))

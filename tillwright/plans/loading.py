@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwright.functions.dates import month_label, utc_month
-from tillwright.jobs import loads, store_setup, sync, updates
+from tillwright.jobs import loads, store_setup, store_update, updates
 from tillwright.operators import generate, prices, validation
-from tillwright.schemas import LONG, PRODUCTS, SALES, TABLES, schema_of
+from tillwright.operators.joins import stack
+from tillwright.schemas import CUSTOMERS, LONG, PRODUCTS, SALES, STRING, TABLES, schema_of
 from tillwright.session import materialize, scratch_folder
 from tillwright.sources import clustered, collections, delimited
 from tillwright.sources.collections import read_table, table_path
-from tillwright.sources.document_database import DocumentDatabase
+from tillwright.sources.lookups import Range, look_up
 from tillwright.sources.store import STORE_TABLES, STORED_SALES, SalesStore
 from tillwright.sources.tables import Table
 
@@ -29,10 +32,32 @@ def sample_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_setup.load_sample_data(SalesStore(spark, scratch_folder(spark, "sample-store")), *sizes)
 
 
-def document_store_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sync the three tables into a new document database of JSON lines, and count what it then holds."""
-    database = DocumentDatabase.json_folder(spark, scratch_folder(spark, "documents"))
-    return sync.write_back(_stored_tables(spark, data_dir), database)
+def store_update_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set up a store, apply the incoming products, customers and sales, and return its views and customer totals."""
+    store = _new_store(spark, data_dir)
+    store.publish_views()
+    batches = (read_table(spark, data_dir, f"incoming_{kind}") for kind in ("products", "customers", "sales"))
+    store_update.update_store(store, *batches)
+    return store_update.store_figures(store)
+
+
+def store_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set up a store, load the incoming sales, and return the rows of seven typical lookups."""
+    store = _new_store(spark, data_dir)
+    batch = read_table(spark, data_dir, "incoming_sales")
+    loads.load_sales(batch, store.table("sales_data"), store.rejects_path("sales_data"))
+    found = {
+        "period": look_up(store, "sales_data", date=Range(date(2025, 12, 15), date(2026, 1, 15))),
+        "customer": look_up(store, "sales_data", customer_id="C0042"),
+        "product": look_up(store, "sales_data", product_id="P007"),
+        "region": look_up(store, "sales_data", region="West", date=Range(date(2025, 1, 1), date(2026, 1, 1))),
+        "price": look_up(store, "product_data", category="Garden", price=Range(20, 80)),
+        "registered": look_up(store, "customer_data", registration_date=Range(date(2025, 3, 1), date(2025, 4, 1))),
+        "email": look_up(store, "customer_data", email=read_table(spark, data_dir, "incoming_customers")[["email"]]),
+    }
+    fields = {field.name: field.dataType for schema in (SALES, PRODUCTS, CUSTOMERS) for field in schema}
+    every_column = schema_of(lookup=STRING, **fields)
+    return stack(rows.withColumn("lookup", F.lit(name)).to(every_column) for name, rows in found.items())
 
 
 def generate_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,5 +175,12 @@ def _stored_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, data_dir, name) for name in STORE_TABLES}
 
 
+def _new_store(spark: SparkSession, data_dir: str) -> SalesStore:
+    store = SalesStore(spark, scratch_folder(spark, "store"))
+    for name, rows in _stored_tables(spark, data_dir).items():
+        store.table(name).create(rows)
+    return store
+
+
 def _copy_of(spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None) -> Table:
     return Table(spark, scratch_folder(spark, name), schema or TABLES[name], copy_of=table_path(data_dir, name))

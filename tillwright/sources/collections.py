@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from tillwright.functions.columns import computed_once
 from tillwright.functions.json_values import strict_json
 from tillwright.schemas import STRING, TABLES, schema_of
-from tillwright.sources.tables import current_version
+from tillwright.sources.tables import current_version, not_retired_sql
 
 # Documents carry instants in UTC with milliseconds, which is the form that parse_documents accepts.
 JSON_DOCUMENT_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"}
@@ -54,14 +54,15 @@ def read_collection(
     other columns to keep as ``envelope``. A malformed document never stops the read. A ``source`` that is a
     :class:`tillwright.sources.tables.Table` is read in its current version.
     """
-    if source and format == "parquet":
-        source = current_version(spark, source) or source
+    version = current_version(spark, source) if source and format == "parquet" else None
     kept = StructType([schema[name] for name in columns or schema.names])
     if format == "json":
         return parse_documents(spark.read.options(**options).text(source), kept, "value")
-    if envelope is not None:
-        return parse_documents(spark.read.load(source, format, schema_of(envelope, body=STRING), **options), kept)
-    return spark.read.load(source, format, schema, **options).select(*kept.names)
+    declared = schema if envelope is None else schema_of(envelope, body=STRING)
+    rows = spark.read.load(version or source, format, declared, **options)
+    if version:
+        rows = rows.where(not_retired_sql(spark, version))
+    return rows.select(*kept.names) if envelope is None else parse_documents(rows, kept)
 
 
 def append_collection(df: DataFrame, target: str | None, format: str = "parquet", **options: str) -> None:

@@ -48,6 +48,12 @@ def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     return [status.getPath().getName() for status in _matches(spark, folder, pattern)]
 
 
+def last_path_in(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The whole path of the last match of a glob ``pattern`` below ``folder``, or None."""
+    found = _matches(spark, folder, pattern)
+    return found[-1].getPath().toString() if found else None
+
+
 def count_in(spark: SparkSession, folder: str, pattern: str) -> int:
     """The number of :func:`names_in`, without fetching each of them."""
     return len(_matches(spark, folder, pattern))
@@ -55,8 +61,8 @@ def count_in(spark: SparkSession, folder: str, pattern: str) -> int:
 
 def last_in(spark: SparkSession, folder: str, pattern: str) -> str | None:
     """The last of :func:`names_in`, without fetching the others."""
-    found = _matches(spark, folder, pattern)
-    return found[-1].getPath().getName() if found else None
+    path = last_path_in(spark, folder, pattern)
+    return path and posixpath.basename(path)
 
 
 def size_of(spark: SparkSession, path: str) -> int:
@@ -75,15 +81,22 @@ def publish(spark: SparkSession, finished: str, target: str) -> None:
     """Give a finished staging folder its final name, which must be free."""
     refuse_existing(spark, target)
     system, location = locate(spark, target)
+    if not system.exists(parent := system.makeQualified(location).getParent()):
+        system.mkdirs(parent)
     if not system.rename(locate(spark, finished)[1], location):
         raise OSError(f"could not rename {finished} to {target}")
 
 
+def staging_beside(target: str) -> str:
+    """An unused hidden path in the same folder as ``target``."""
+    return posixpath.join(posixpath.dirname(target.rstrip("/")), STAGING_PREFIX + uuid.uuid4().hex)
+
+
 @contextmanager
 def staged(spark: SparkSession, target: str) -> Iterator[str]:
     """Yield a hidden folder beside ``target`` to write into, and publish it once the block has succeeded."""
     refuse_existing(spark, target)
-    staging = posixpath.join(posixpath.dirname(target.rstrip("/")), STAGING_PREFIX + uuid.uuid4().hex)
+    staging = staging_beside(target)
     yield staging
     publish(spark, staging, target)
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
+from functools import cached_property
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import SparkSession
 
@@ -16,7 +18,7 @@ from tillwright.operators.validation import (
     Constraints,
     Rule,
 )
-from tillwright.operators.views import parquet_relation, register_views
+from tillwright.operators.views import register_views
 from tillwright.sources import files
 from tillwright.sources.clustered import write_customers, write_products, write_sales
 from tillwright.sources.tables import Table
@@ -27,9 +29,13 @@ DEFAULT_CONSTRAINTS = {
     "sales_data": SALE_CONSTRAINTS,
 }
 STORE_TABLES = tuple(DEFAULT_CONSTRAINTS)
+_VIEWED_TABLES = ("sales_data", "product_data")
 
-# Sales have no key, so each remembers the delivery that brought it. That is what makes a load repeatable.
-STORED_SALES = schemas.schema_of(schemas.SALES, row_id=schemas.LONG)
+# Sales have no key, so each remembers the delivery that brought it.
+STORED_SALES = schemas.schema_of(schemas.SALES, schemas.DELIVERY_ID)
+
+# The store whose views each session has as temporary ones.
+_VIEWED_STORES: WeakKeyDictionary[SparkSession, str] = WeakKeyDictionary()
 
 _DEFINITIONS = {
     "product_data": (schemas.PRODUCTS, write_products),
@@ -48,7 +54,8 @@ class SalesStore:
     def table(self, name: str) -> Table:
         """One of :data:`STORE_TABLES`, laid out for its usual lookups."""
         schema, layout = _DEFINITIONS[name]
-        return Table(self.spark, f"{self.path}/{name}", schema, layout=layout)
+        after_rewrite = self._renew_views if name in _VIEWED_TABLES else None
+        return Table(self.spark, f"{self._root}/{name}", schema, layout=layout, after_rewrite=after_rewrite)
 
     def rejects_path(self, name: str) -> str:
         """Where the rows that a table refused are kept."""
@@ -68,11 +75,30 @@ class SalesStore:
         return Constraints(tuple(Rule(**rule) for rule in recorded["rules"]), tuple(recorded["unique_keys"]))
 
     def publish_views(self, database: str | None = None) -> list[str]:
-        """Publish the analytic views. They follow appends by themselves; publish again after replacing a table."""
-        locations = [self.table(name).location() for name in ("sales_data", "product_data")]
-        if None in locations:
-            raise FileNotFoundError(f"{self.path} lacks the sales or the product table")
-        return register_views(self.spark, *map(parquet_relation, locations), database)
+        """Publish the analytic views in this session, or in a ``database``. They follow every later load and merge."""
+        names = register_views(self.spark, *self._viewed_relations(), database)
+        if database is None:
+            _VIEWED_STORES[self.spark] = self._root
+        elif not files.exists(self.spark, f"{self.path}/views/in-{database}"):
+            files.write_text(self.spark, f"{self.path}/views/in-{database}", "\n".join(names))
+        return names
+
+    def _renew_views(self) -> None:
+        """Point the views that were published, wherever this application can reach them, at the current files."""
+        markers = files.names_in(self.spark, f"{self.path}/views", "in-*")
+        databases = filter(self.spark.catalog.databaseExists, (name.removeprefix("in-") for name in markers))
+        homes = [(self.spark, database) for database in databases]
+        homes += [(session, None) for session, root in list(_VIEWED_STORES.items()) if root == self._root]
+        if homes and all(self.table(name).location() for name in _VIEWED_TABLES):
+            for session, database in homes:
+                register_views(session, *self._viewed_relations(), database)
+
+    def _viewed_relations(self) -> list[str]:
+        return [self.table(name).relation() for name in _VIEWED_TABLES]
+
+    @cached_property
+    def _root(self) -> str:
+        return files.qualified(self.spark, self.path)
 
     @property
     def _constraints_file(self) -> str:

@@ -6,27 +6,33 @@ A table is a naming convention over ordinary Spark writes::
 
 Appending publishes one more batch folder and replacing publishes the next version folder, each by a single
 rename. Nothing is overwritten, so readers are never disturbed. A table takes one writer at a time.
+
+A batch that corrects a few files names them in its ``_retired`` list, and readers skip those. A version never needs
+an earlier one, so all but the last may be removed.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Callable, Sequence
-from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwright.functions.columns import any_of
-from tillwright.operators.joins import join_on
+from tillwright.functions.columns import all_of, any_of
+from tillwright.operators.joins import join_many_to_one, join_on
 from tillwright.operators.ordered import latest_per_key
+from tillwright.operators.views import parquet_relation
 from tillwright.schemas import STRING, TIMESTAMP, schema_of
 from tillwright.sources import files
 
 BATCH = "batch"
 _VERSION_PATTERN = "v" + "[0-9]" * 9
+_FILE = "_file"
+_FILE_SQL = f"substring_index(_metadata.file_path, '/{BATCH}=', -1)"
 
 # Compaction pays once a table has this many batches and the appended ones hold this share of its bytes, which
 # keeps its cost in proportion to what was appended. At MAX_BATCHES it pays anyway, as listing them gets slow.
@@ -41,11 +47,26 @@ def current_version(spark: SparkSession, folder: str) -> str | None:
     return name and f"{folder}/{name}"
 
 
-def next_version(spark: SparkSession, folder: str) -> AbstractContextManager[str]:
-    """Yield a path to write into, which becomes the current version of ``folder`` if the block succeeds."""
+def next_version(spark: SparkSession, folder: str) -> str:
+    """The path at which the next version of ``folder`` is to be published."""
     current = current_version(spark, folder)
     number = int(current.rpartition("v")[2]) if current else 0
-    return files.staged(spark, f"{folder}/v{number + 1:09d}")
+    return f"{folder}/v{number + 1:09d}"
+
+
+def _read_list(spark: SparkSession, version: str, pattern: str) -> list[str]:
+    path = files.last_path_in(spark, version, pattern)
+    return json.loads(files.read_text(spark, path)) if path else []
+
+
+def _retired_files(spark: SparkSession, version: str) -> list[str]:
+    return _read_list(spark, version, f"{BATCH}=*/_retired")
+
+
+def not_retired_sql(spark: SparkSession, version: str) -> str:
+    """The condition that a row of a version's folder still counts. Spark settles it when it lists the files."""
+    retired = ", ".join(map(repr, _retired_files(spark, version)))
+    return f"{_FILE_SQL} NOT IN ({retired})" if retired else "true"
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -65,6 +86,8 @@ class Table:
     With a ``key``, appending is an upsert: a row hides the rows with the same key in earlier batches, so a write
     costs as much as the change and not as much as the table. ``layout`` writes the files of one batch.
     A table with ``copy_of`` starts out as the Parquet data at that path, which is copied only when needed.
+    A new version remembers the last ``kept_labels`` batch labels, by default all. ``after_rewrite`` is called when
+    :meth:`relation` has changed.
     """
 
     spark: SparkSession
@@ -73,19 +96,31 @@ class Table:
     key: Sequence[str] = ()
     layout: Callable[[DataFrame, str], None] = write_parquet
     copy_of: str | None = None
+    kept_labels: int | None = None
+    after_rewrite: Callable[[], object] | None = None
 
     def location(self) -> str | None:
         """The folder of the current version, or None if the table does not exist yet."""
         return current_version(self.spark, self.path)
 
-    def read(self) -> DataFrame:
-        """The rows as they are now. Later writes do not change the returned DataFrame."""
+    def relation(self) -> str:
+        """SQL that reads a table without a key, later appends included."""
         location = self.location()
+        if location is None:
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        return f"(SELECT * FROM {parquet_relation(location)} WHERE {not_retired_sql(self.spark, location)})"
+
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The rows as they are now. Later writes do not change the returned DataFrame.
+
+        ``where`` is applied to the scans, so in a table with a key it may name only key columns.
+        """
+        location, where = self.location(), F.lit(True) if where is None else where
         if location is None and self.copy_of:
-            return self.spark.read.schema(self.schema).parquet(self.copy_of)
+            return self.spark.read.schema(self.schema).parquet(self.copy_of).where(where)
         if location is None:
             return no_rows(self.spark, self.schema)
-        rows = self.spark.read.schema(schema_of(self.schema, **{BATCH: STRING})).parquet(location)
+        rows = self._scan(location).where(where)
         if self.key and self._batch_count(location) > 1:
             in_first = F.col(BATCH).startswith(f"{1:09d}")
             changes = rows.where(~in_first)
@@ -93,14 +128,19 @@ class Table:
             rows = unchanged.unionByName(latest_per_key(changes, self.key, [BATCH]))
         return rows.select(*self.schema.names)
 
-    def read_matching(self, wanted: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """The rows that agree with some row of ``wanted`` in ``columns``.
+    def in_last_batch(self) -> Column:
+        """A condition for :meth:`read`: whether a row was stored by the latest write."""
+        return F.col(BATCH).startswith(f"{self._batch_count(self.location()):09d}")
+
+    def read_matching(self, wanted: DataFrame, columns: Sequence[str], stragglers: int = 0) -> DataFrame:
+        """The rows that agree with some row of ``wanted`` in ``columns``, which belong to the key if there is one.
 
-        Files that lie outside the range of the first column's wanted values are skipped by their statistics.
+        Parts of files that lie outside the ranges of the wanted values are skipped by their statistics. The least
+        ``stragglers`` values of the first column are sought one by one, so that a few old ones do not widen its range.
         """
         if self.location() is None and not self.copy_of:
             return self.read()
-        in_range = self.read().where(_range_of(wanted, columns[0]))
+        in_range = self.read(_covering(wanted, columns, stragglers))
         return join_on(in_range, wanted.select(*columns).distinct(), columns, "left_semi")
 
     def create(self, df: DataFrame) -> None:
@@ -110,8 +150,36 @@ class Table:
 
     def replace(self, df: DataFrame, label: str = "") -> None:
         """Publish ``df`` as the whole table. ``df`` may be derived from the table itself."""
-        with next_version(self.spark, self.path) as staging:
+        with files.staged(self.spark, next_version(self.spark, self.path)) as staging:
             self._write(df, f"{staging}/{_batch_folder(1, label)}")
+            if labels := self.labels()[-(self.kept_labels or 0) :]:
+                files.write_text(self.spark, f"{staging}/_labels", json.dumps(labels))
+        if self.after_rewrite:
+            self.after_rewrite()
+
+    def revise(self, wanted: DataFrame, column: str, change: Callable[[DataFrame], DataFrame], label: str = "") -> None:
+        """Replace the files that hold some ``column`` value of ``wanted`` by the ``change`` of their rows, in one step.
+
+        Finding them reads that one column. Once half of a version's files would be retired, the whole table goes
+        through ``change`` instead, which has to leave all other rows as they are. The table must not have a key.
+        """
+        location = self.location()
+        if location is None:
+            self.replace(change(self.read()), label)
+            return
+        rows = self._scan(location)
+        candidates = rows.where(_covering(wanted, [column])).select(column, _FILE)
+        holders = join_many_to_one(candidates, wanted.select(column).distinct(), [column], "left_semi")
+        touched = [name for (name,) in holders.select(_FILE).distinct().collect()]
+        retired = _retired_files(self.spark, location) + touched
+        if 2 * len(retired) >= len(rows.inputFiles()):
+            self.replace(change(self.read()), label)
+            return
+        with files.staged(self.spark, self._next_batch(location, label)) as staging:
+            self._write(change(self.read(F.col(_FILE).isin(touched))), staging)
+            files.write_text(self.spark, f"{staging}/_retired", json.dumps(retired))
+        if self.after_rewrite:
+            self.after_rewrite()
 
     def append(self, df: DataFrame, label: str = "") -> None:
         """Add ``df``, creating the table if needed. A batch whose ``label`` is stored already is skipped."""
@@ -121,17 +189,28 @@ class Table:
         if location is None:
             self.replace(df, label)
         elif not (label and self.has_batch(label)):
-            name = _batch_folder(self._batch_count(location) + 1, label)
-            with files.staged(self.spark, f"{location}/{name}") as staging:
+            with files.staged(self.spark, self._next_batch(location, label)) as staging:
                 self._write(df, staging)
 
     def append_new(self, df: DataFrame, columns: Sequence[str]) -> None:
         """Add the rows whose values in ``columns`` are not stored yet, so that offering them again adds nothing."""
         self.append(join_on(df, self.read_matching(df, columns).select(*columns), columns, "left_anti"))
 
+    def labels(self) -> list[str]:
+        """The labels under which batches were written, oldest first, those of earlier versions included."""
+        location = self.location()
+        if location is None:
+            return []
+        own = [name.partition("-")[2] for name in files.names_in(self.spark, location, f"{BATCH}=*-*")]
+        return _read_list(self.spark, location, "_labels") + own
+
     def has_batch(self, label: str) -> bool:
-        """Whether a batch was written under ``label``, to this version of the table or to an earlier one."""
-        return bool(files.count_in(self.spark, self.path, f"{_VERSION_PATTERN}/{BATCH}={'?' * 9}-{label}"))
+        """Whether ``label`` is one of the :meth:`labels`, without listing them all."""
+        location = self.location()
+        if location is None:
+            return False
+        is_own = files.count_in(self.spark, location, f"{BATCH}={'?' * 9}-{label}") > 0
+        return is_own or label in _read_list(self.spark, location, "_labels")
 
     def compact(self) -> None:
         """Publish the same rows again as a single batch."""
@@ -147,6 +226,13 @@ class Table:
         if appended_share >= COMPACT_SHARE or batches >= MAX_BATCHES:
             self.compact()
 
+    def _scan(self, version: str) -> DataFrame:
+        rows = self.spark.read.schema(schema_of(self.schema, **{BATCH: STRING})).parquet(version)
+        return rows.where(not_retired_sql(self.spark, version)).withColumn(_FILE, F.expr(_FILE_SQL))
+
+    def _next_batch(self, version: str, label: str) -> str:
+        return f"{version}/{_batch_folder(self._batch_count(version) + 1, label)}"
+
     def _batch_count(self, version: str) -> int:
         return files.count_in(self.spark, version, f"{BATCH}=*")
 
@@ -154,15 +240,26 @@ class Table:
         self.layout(df.to(self.schema), path)
 
 
-def _range_of(df: DataFrame, name: str) -> Column:
-    """A condition that covers every value of a column. Its bounds are constants, which a Parquet scan can use."""
-    column = F.col(name)
+def _covering(df: DataFrame, names: Sequence[str], stragglers: int = 0) -> Column:
+    """A condition that covers every value of some columns. Its bounds are constants, which a Parquet scan can use."""
     # Instants travel as numbers, because Python would convert them to local time and back.
-    is_instant = df.schema[name].dataType == TIMESTAMP
-    plain, constant = (F.unix_micros(column), F.timestamp_micros) if is_instant else (column, F.lit)
-    low, high, has_null = df.agg(F.min(plain), F.max(plain), F.bool_or(column.isNull())).first()
-    conditions = [] if low is None else [column.between(constant(F.lit(low)), constant(F.lit(high)))]
-    return any_of([*conditions, column.isNull()] if has_null else conditions)
+    instants = {name for name in names if df.schema[name].dataType == TIMESTAMP}
+    plain = df.select(*(F.unix_micros(name).alias(name) if name in instants else name for name in names))
+    extents = plain.agg(*(F.struct(F.min(name), F.max(name), F.bool_or(F.isnull(name))) for name in names)).first()
+
+    def covered(name: str, low: object, high: object, has_null: bool) -> Column:
+        def constant(value: object) -> Column:
+            return F.timestamp_micros(F.lit(value)) if name in instants else F.lit(value)
+
+        singles = []
+        if stragglers and name == names[0] and low is not None:
+            least = plain.select(name).dropna().distinct().orderBy(name).limit(stragglers + 1)
+            *singles, low = (value for (value,) in least.collect())
+        conditions = [F.col(name) == constant(value) for value in singles]
+        conditions += [] if low is None else [F.col(name).between(constant(low), constant(high))]
+        return any_of([*conditions, F.isnull(name)] if has_null else conditions)
+
+    return all_of(covered(name, *extent) for name, extent in zip(names, extents))
 
 
 def _batch_folder(number: int, label: str) -> str:

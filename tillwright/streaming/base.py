@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,8 @@ from tillwright.operators.joins import flag_matches
 from tillwright.schemas import DATE, DOUBLE, LONG, TABLES, schema_of
 from tillwright.session import freeze, using_settings
 from tillwright.sources import files
-from tillwright.sources.tables import Table, no_rows
+from tillwright.sources.clustered import write_clustered
+from tillwright.sources.tables import Table, no_rows, write_parquet
 
 # State that grows with the business is kept on the executors' disks and not on their heaps.
 DISK_STATE = {
@@ -89,9 +91,14 @@ class StreamJob(ABC):
     def store(self, batch: DataFrame, label: str) -> None:
         """Write one micro-batch of :meth:`transform` to the job's tables."""
 
-    def table(self, name: str, schema: StructType, key: Sequence[str] = ()) -> Table:
-        """Declare a table that is read while the job runs, and so is compacted as micro-batches pile up."""
-        self._tables.append(Table(self.spark, f"{self.folder}/{name}", schema, key))
+    def table(self, name: str, schema: StructType, key: Sequence[str] = (), is_sorted: bool = False) -> Table:
+        """Declare a table that is read while the job runs, and so is compacted as micro-batches pile up.
+
+        One that ``is_sorted`` by its key lets a micro-batch skip the history that it does not touch. Only the last
+        micro-batch can be replayed, so older labels are forgotten.
+        """
+        layout = partial(write_clustered, sort_by=key) if is_sorted else write_parquet
+        self._tables.append(Table(self.spark, f"{self.folder}/{name}", schema, key, layout, kept_labels=1))
         return self._tables[-1]
 
     def log(self, name: str, schema: StructType) -> Table:

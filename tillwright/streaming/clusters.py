@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tillwright.functions.columns import percent
 from tillwright.functions.dates import MINUTE, utc_floor
@@ -12,8 +13,12 @@ from tillwright.operators.joins import join_on
 from tillwright.operators.ordered import look_back
 from tillwright.operators.telemetry import latest_usage
 from tillwright.schemas import DATE, LONG, PROBE_ORDER, STRING, TIMESTAMP, schema_of
+from tillwright.session import freeze
 from tillwright.streaming.base import AggregateJob, DeliveryJob, add_to_totals
 
+# This many of the earliest days that a micro-batch touches are looked up singly; the others are read as one range.
+OLD_DAYS = 32
+
 
 class ClusterHealth(AggregateJob):
     """Each cluster's latest service statuses and overall health."""
@@ -68,7 +73,7 @@ class StatusChanges(DeliveryJob):
     """The log of changes in each service's status. A late probe may add, alter or withdraw entries.
 
     A new probe affects only its own entry and that of the probe after it. Its neighbours are on its own day or
-    are the first or last probe of another day, so the rest of the history is not read.
+    are the first or last probe of the nearest probed day on either side, so the rest of the history is not read.
     """
 
     source_table = "cluster_snapshots"
@@ -81,7 +86,9 @@ class StatusChanges(DeliveryJob):
         super().__init__(spark, folder)
         probe = schema_of(ts=TIMESTAMP, snapshot_id=LONG, status=STRING)
         day_ends = schema_of(cluster_id=LONG, service=STRING, day=DATE, first=probe, last=probe)
-        self.day_ends = self.table("day_ends", day_ends, key=(*SERIES, "day"))
+        self.day_ends = self.table("day_ends", day_ends, key=("day", *SERIES), is_sorted=True)
+        probed_days = schema_of(cluster_id=LONG, service=STRING, days=ArrayType(DATE))
+        self.calendars = self.table("calendars", probed_days, key=SERIES)
         entries = schema_of(
             snapshot_id=LONG, cluster_id=LONG, service=STRING, ts=TIMESTAMP, old_status=STRING, new_status=STRING
         )
@@ -94,7 +101,9 @@ class StatusChanges(DeliveryJob):
         new = rows.where("is_new").select(*self.seen.schema.names)
         series_day = self.day_ends.key
         same_days = join_on(self.seen_on_days_of(new), new.select(*series_day).distinct(), series_day, "left_semi")
-        other_days = self.day_ends.read_matching(new, SERIES)
+        new_days = new.groupBy(*SERIES).agg(F.collect_set("day").alias("new_days"))
+        calendars = freeze(join_on(new_days, self.calendars.read_matching(new, SERIES), SERIES, "left"))
+        other_days = self.day_ends.read_matching(_nearest_days(calendars), series_day, stragglers=OLD_DAYS)
         neighbours = same_days.unionByName(other_days.select(*series_day, F.inline(F.array("first", "last"))))
 
         is_new = F.col("is_new")
@@ -110,6 +119,18 @@ class StatusChanges(DeliveryJob):
         probe = F.struct(*PROBE_ORDER, "status")
         days = same_days.unionByName(new).groupBy(*series_day)
         self.day_ends.append(days.agg(F.min(probe).alias("first"), F.max(probe).alias("last")), label)
+        known = F.coalesce("days", F.array())
+        extended = calendars.where(F.size(F.array_except("new_days", known)) > 0)
+        self.calendars.append(extended.withColumn("days", F.array_union(known, "new_days")), label)
 
     def result(self) -> DataFrame:
         return self.entries.read().where(F.col("old_status") != F.col("new_status"))
+
+
+def _nearest_days(calendars: DataFrame) -> DataFrame:
+    """For each of a series' ``new_days``, the last of its probed ``days`` before it and the first after it."""
+    new_day = F.col("new_day")
+    before = F.array_max(F.filter("days", lambda day: day < new_day))
+    after = F.array_min(F.filter("days", lambda day: day > new_day))
+    dated = calendars.withColumn("new_day", F.explode("new_days"))
+    return dated.select(*SERIES, F.explode(F.array_compact(F.array(before, after))).alias("day"))

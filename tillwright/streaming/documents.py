@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.operators.validation import validate_documents
-from tillwright.schemas import LONG, SALE_DOCUMENTS, SALES, STRING, schema_of
+from tillwright.schemas import DELIVERY_ID, DOCUMENT_FEED, LONG, SALE_DOCUMENTS, SALES, STRING, schema_of
 from tillwright.streaming.base import DeliveryJob
 
 
+def with_delivery_id(messages: DataFrame) -> DataFrame:
+    """Add what a store needs in order to load each message once."""
+    return messages.withColumns({"row_id": F.col("message_id"), "feed": F.lit(DOCUMENT_FEED)})
+
+
 class DocumentLoader(DeliveryJob):
     """Appends each valid message once to the typed ``sales`` table, and each other one to ``quarantine``."""
 
@@ -19,7 +24,7 @@ class DocumentLoader(DeliveryJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.sales = self.log("sales", schema_of(schema_of(message_id=LONG), SALES))
+        self.sales = self.log("sales", schema_of(schema_of(message_id=LONG), SALES, DELIVERY_ID))
         self.quarantine = self.log("quarantine", schema_of(SALE_DOCUMENTS, violations=STRING))
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -28,8 +33,8 @@ class DocumentLoader(DeliveryJob):
 
     def apply(self, rows: DataFrame, label: str) -> None:
         new, valid = rows.where("is_new"), F.col("violations") == ""
-        self.sales.append(new.where(valid), label)
+        self.sales.append(with_delivery_id(new.where(valid)), label)
         self.quarantine.append(new.where(~valid), label)
 
     def result(self) -> DataFrame:
-        return self.sales.read()
+        return self.sales.read().drop(*DELIVERY_ID.names)

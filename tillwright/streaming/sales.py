@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwright.functions.columns import holds
 from tillwright.functions.dates import HOUR, seconds_between, utc_floor
-from tillwright.functions.money import money_sum
+from tillwright.functions.money import UNITS, exact_parts, exact_total, money_sum
 from tillwright.operators.dashboard import month_totals, region_totals
 from tillwright.operators.filters import clean_sales, completed_sales
 from tillwright.operators.joins import with_category
@@ -15,13 +15,16 @@ from tillwright.operators.ordered import latest_per_key
 from tillwright.operators.quality import has_negative, has_null
 from tillwright.operators.reports import value_segment
 from tillwright.operators.validation import is_valid
-from tillwright.schemas import ARRIVAL_ORDER, DATE, DOUBLE, INCOMING_SALES, LONG, STRING, TIMESTAMP, schema_of
+from tillwright.schemas import ARRIVAL_ORDER, DATE, DOUBLE, INCOMING_SALES, INT, LONG, STRING, TIMESTAMP, schema_of
 from tillwright.session import freeze
 from tillwright.sources.tables import Table
 from tillwright.streaming.base import DISK_STATE, SMALL_STATE, AggregateJob, DeliveryJob, StreamJob, add_to_totals
 
 LATE_AFTER_SECONDS = 24 * HOUR
 
+# This many of a micro-batch's least sale ids are looked up singly; the others are read as one range.
+OLD_CORRECTIONS = 256
+
 
 def is_late() -> Column:
     """Whether a delivery was received more than a day after its sale; an undated sale is not late."""
@@ -141,29 +144,31 @@ class CorrectedRevenue(StreamJob):
     """Completed orders and revenue per region, counting only the latest valid version of each sale.
 
     The ``current`` table holds those versions. A correction takes the old version out of the totals and puts the
-    new one in, so the totals are never recomputed.
+    new one in, so the totals are never recomputed. They are kept exactly, so that batch boundaries cannot show in them.
+    The versions are sorted by id, and a micro-batch reads those around its old ids and from its newer ones on.
     """
 
     source_table = "incoming_sales"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.current = self.table("current", INCOMING_SALES, key=("sale_id",))
-        self.regions = self.table("result", schema_of(region=STRING, order_count=LONG, total_sales=DOUBLE), ("region",))
+        self.current = self.table("current", INCOMING_SALES, key=("sale_id",), is_sorted=True)
+        totals = schema_of(region=STRING, magnitude=INT, order_count=LONG, units=UNITS)
+        self.regions = self.table("result", totals, key=("region", "magnitude"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.where(is_valid())
 
     def store(self, batch: DataFrame, label: str) -> None:
         def counted(versions: DataFrame, sign: int) -> DataFrame:
-            amount = (F.col("total_amount") * sign).alias("total_sales")
-            return completed_sales(versions).select("region", F.lit(sign).alias("order_count"), amount)
+            signed = completed_sales(versions).withColumn("amount", F.col("total_amount") * sign)
+            return signed.select("region", F.lit(sign).alias("order_count"), *exact_parts("amount"))
 
         after = freeze(latest_per_key(batch, ["sale_id"], ARRIVAL_ORDER))
         changes = counted(after, 1)
         if self.current.location():
             earlier = F.struct(F.struct(*ARRIVAL_ORDER).alias("arrival"), "region", "status", "total_amount")
-            stored = self.current.read_matching(after, ["sale_id"]).select("sale_id", earlier.alias("before"))
+            stored = self.versions_of(after).select("sale_id", earlier.alias("before"))
             is_newer = F.col("before").isNull() | (F.struct(*ARRIVAL_ORDER) > F.col("before.arrival"))
             after = freeze(after.join(stored, "sale_id", "left").where(is_newer))
             changes = counted(after, 1).unionByName(counted(after.select("before.*"), -1))
@@ -172,4 +177,9 @@ class CorrectedRevenue(StreamJob):
         self.current.append(after, label)
 
     def result(self) -> DataFrame:
-        return self.regions.read().where(F.col("order_count") > 0)
+        figures = F.sum("order_count").alias("order_count"), exact_total().alias("total_sales")
+        return self.regions.read().where(F.col("order_count") > 0).groupBy("region").agg(*figures)
+
+    def versions_of(self, sales: DataFrame) -> DataFrame:
+        """The current versions of the given sales."""
+        return self.current.read_matching(sales, ["sale_id"], OLD_CORRECTIONS)
