@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
@@ -29,6 +31,11 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(edges)
 
 
+def portions(sizes: np.ndarray, limit: int) -> list[slice]:
+    """Cut rows into consecutive portions whose ``sizes`` add up to less than ``limit`` and one row more."""
+    return [slice(first, end) for first, end in pairwise(run_offsets(offsets_of(sizes)[:-1] // limit).tolist())]
+
+
 def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values in ascending order, and how often each occurs."""
     ordered = np.sort(values)

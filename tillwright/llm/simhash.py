@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwright.llm.arrays import flat, owners_of
+from tillwright.llm.arrays import flat, owners_of, portions
 from tillwright.llm.frames import one_row_per_key
 from tillwright.llm.linking import LINKS, connect, spanning_links
 from tillwright.llm.words import readable, text_udf
@@ -101,12 +101,8 @@ def _buckets(classes: DataFrame, radius: int, max_bucket: int) -> tuple[DataFram
     pending, masks = classes.withColumn("mask", F.lit(0).cast("long")), [0]
     settled, tables = [], []
     while masks:
-        # A constant of the radius: at most 2^(radius + 1) times as many masks as at the level before.
-        finer = [(mask, child) for mask in masks for child in set(covering_masks(radius, mask))]
-        family = classes.sparkSession.createDataFrame(pa.table(list(zip(*finer)), ["mask", "finer"]))
-        entries = pending.join(F.broadcast(family), "mask").select(
-            "node", "fingerprint", F.col("finer").alias("mask"), F.expr("fingerprint & finer").alias("key")
-        )
+        entries = pending.withColumn("mask", F.explode(_finer_masks(masks, radius)[F.col("mask")]))
+        entries = entries.withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
         # With so few open bits the members are all within the radius, and some mask could not split them further.
         crowded = (F.col("count") > max_bucket) & (BITS - F.bit_count("mask") > radius)
         shared = entries.groupBy(*keys).count().where(F.col("count") > 1)
@@ -119,11 +115,18 @@ def _buckets(classes: DataFrame, radius: int, max_bucket: int) -> tuple[DataFram
     return gathered.select("members.node", "members.fingerprint").toDF("nodes", "fingerprints"), tables
 
 
+def _finer_masks(masks: list[int], radius: int) -> Column:
+    """A constant map from each mask to those that cover its open bits. Its size depends on the radius alone."""
+    arrays = (", ".join(f"{child}L" for child in sorted(set(covering_masks(radius, mask)))) for mask in masks)
+    return F.expr("map(" + ", ".join(f"{mask}L, array({array})" for mask, array in zip(masks, arrays)) + ")")
+
+
 def _bucket_links(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
-    """Compare each member with the one ``gap`` places on, in all buckets at once, for every gap."""
-    for batch in batches:
-        nodes, offsets = flat(batch["nodes"])
-        prints = flat(batch["fingerprints"])[0].view(np.uint64)
+    """Compare each member with the one ``gap`` places on, in many buckets at once, for every gap."""
+    parts = (batch[part] for batch in batches for part in portions(batch["nodes"].value_lengths().to_numpy(), 50_000))
+    for buckets in parts:
+        nodes, offsets = flat(buckets["nodes"])
+        prints = flat(buckets["fingerprints"])[0].view(np.uint64)
         places, ends = np.arange(len(nodes)), offsets[1:][owners_of(offsets)]
         left, right = [nodes[:0]], [nodes[:0]]
         for gap in range(1, np.diff(offsets).max(initial=0)):

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +12,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillwright.llm.arrays import gram_hashes, offsets_of, owners_of, run_offsets
+from tillwright.llm.arrays import gram_hashes, offsets_of, owners_of, portions
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -28,8 +27,7 @@ def readable(name: str = "text") -> Column:
 
 
 def _chunks(texts: pa.Array) -> list[slice]:
-    starts = offsets_of(pc.binary_length(texts).to_numpy() + _ROW_BYTES)[:-1]
-    return [slice(first, end) for first, end in pairwise(run_offsets(starts // CHUNK_BYTES).tolist())]
+    return portions(pc.binary_length(texts).to_numpy() + _ROW_BYTES, CHUNK_BYTES)
 
 
 def in_chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
