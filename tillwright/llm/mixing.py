@@ -23,7 +23,7 @@ from tillwright.llm.frames import one_row_per_key, unused_name
 from tillwright.llm.words import WORD, readable
 from tillwright.operators.joins import join_many_to_one, join_on
 from tillwright.operators.ordered import look_back, top_per_key
-from tillwright.session import materialize
+from tillwright.session import materialize, release
 
 DOCUMENT = ("doc_id", "source", "text_hash")
 
@@ -107,11 +107,14 @@ def plan_mix(
     sources = materialize(targets.withColumns({"number": number, "quota": quota}))
     shards = max(min_shards, math.ceil((sources.agg(F.sum("quota")).first()[0] or 0) * block_words / shard_words))
 
-    block = F.call_function("div", F.col("before"), F.lit(block_words)).alias("block")
-    stream = _stream(documents, sources, seed).select(*DOCUMENT, "size", "epoch", "number", block)
-    draws = stream.join(deal_blocks(sources, shards, seed).hint("merge"), ["number", "block"])
+    stream = materialize(_stream(documents, sources, seed))
+    taken = stream.where(_fits()).unionByName(_fill_gaps(stream.where(~_fits())))
+    blocks = taken.withColumn("block", F.call_function("div", F.col("before"), F.lit(block_words)))
+    dealt = blocks.join(deal_blocks(sources, shards, seed).hint("merge"), ["number", "block"])
     order = F.xxhash64(F.lit(seed), F.lit("shard"), *DOCUMENT, "epoch").alias("order")
-    return Mix(documents, sources, materialize(draws.select(*DOCUMENT, "size", "epoch", "shard", order)))
+    draws = materialize(dealt.select(*DOCUMENT, "size", "epoch", "shard", order))
+    release(stream)
+    return Mix(documents, sources, draws)
 
 
 def _targets(documents: DataFrame, weights: DataFrame, budget: float, max_epochs: float) -> DataFrame:
@@ -135,14 +138,16 @@ def _targets(documents: DataFrame, weights: DataFrame, budget: float, max_epochs
 
 
 def _stream(documents: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
-    """Each source's documents, epoch after epoch up to its target, with the number of words ``before`` each."""
+    """Each source's documents, in each epoch that its target reaches, with the number of words ``before`` each."""
     rows = join_many_to_one(documents.where(F.col("size") > 0), sources.where(F.col("target") > 0), ["source"])
     epochs = F.sequence(F.lit(0), F.ceil(F.col("target") / F.col("source_size")).cast("int") - 1)
     uses = rows.select(*DOCUMENT, "size", "number", "target", F.explode(epochs).alias("epoch"))
     lots = uses.withColumn("lot", F.xxhash64(F.lit(seed), *DOCUMENT, "epoch"))
-    placed = look_back(lots, ["number"], ["epoch", "lot", "doc_id", "text_hash"], {"before": F.col("size")})
-    placed, fits = materialize(placed), F.col("before") + F.col("size") <= F.col("target")
-    return placed.where(fits).unionByName(_fill_gaps(placed.where(~fits)))
+    return look_back(lots, ["number"], ["epoch", "lot", "doc_id", "text_hash"], {"before": F.col("size")}).drop("lot")
+
+
+def _fits() -> Column:
+    return F.col("before") + F.col("size") <= F.col("target")
 
 
 def _fill_gaps(overflow: DataFrame) -> DataFrame:
@@ -156,7 +161,7 @@ def _fill_gaps(overflow: DataFrame) -> DataFrame:
 
     tried = following.withColumns({"sizes": sizes_before, "before": F.min("before").over(in_order)})
     moved = tried.withColumn("before", F.aggregate("sizes", F.col("before"), advanced))
-    return moved.where(F.col("before") + F.col("size") <= F.col("target")).select(*overflow.columns)
+    return moved.where(_fits()).select(*overflow.columns)
 
 
 def split_quotas(sources: DataFrame, shards: int, seed: int) -> DataFrame:
