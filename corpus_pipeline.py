@@ -6,12 +6,14 @@ it kept. All but the last return the columns that they were given. An empty tabl
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.llm import decontamination, language, queries, secret_scan, simhash
 from tillwright.llm.frames import unused_name
-from tillwright.session import materialize, release
+from tillwright.session import build_session, materialize, release
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +64,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         before, docs = docs, materialize(stage(spark, docs, sf_dir))
         release(before)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and write the mix with a folder per shard."""
+    parser = ArgumentParser(description="Turn raw documents into a shuffled training mix.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("out_dir", help="a new folder for the shards")
+    arguments = parser.parse_args()
+    mixed = run(build_session("corpus-pipeline"), arguments.data_dir)
+    mixed.sortWithinPartitions("shard", "position").write.partitionBy("shard").parquet(arguments.out_dir)
+
+
+if __name__ == "__main__":
+    main()
