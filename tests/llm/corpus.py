@@ -32,7 +32,7 @@ def documents(spark, rows, partitions=3):
 
 
 def with_clashing_columns(df, *names):
-    """Add columns named like an operator's working columns or results, and two that are awkward to select or compare."""
+    """Add columns named like an operator's working columns or results, and two that are awkward to handle."""
     extra = {name: F.lit("mine") for name in (*names, "dotted.name")}
     return df.withColumns({**extra, "settings": F.create_map(F.lit("a"), F.lit(1))})
 
@@ -41,9 +41,9 @@ def least_linked(ids, is_linked):
     """By brute force, the least id that each id reaches."""
     least = {}
     for start in sorted(ids):
-        waiting = [] if start in least else [start]
+        waiting = {start} - least.keys()
         while waiting:
             node = waiting.pop()
             least[node] = start
-            waiting += [other for other in ids if other not in least and other not in waiting and is_linked(node, other)]
+            waiting |= {other for other in ids if other not in least and is_linked(node, other)}
     return least

@@ -33,7 +33,7 @@ def test_block_max_wand_returns_exactly_the_items_that_plain_bm25_lifts_to_their
     def bm25(query, item):
         damping = K1 * (1 - B + B * len(item) / mean_length)
         rarity = {word: math.log1p((200.5 - holders[word]) / (holders[word] + 0.5)) for word in query & set(item)}
-        return sum(weight * item.count(word) * (K1 + 1) / (item.count(word) + damping) for word, weight in rarity.items())
+        return sum(rarity[word] * item.count(word) * (K1 + 1) / (item.count(word) + damping) for word in rarity)
 
     retrieved = 0
     for _ in range(25):
@@ -49,8 +49,8 @@ def test_block_max_wand_returns_exactly_the_items_that_plain_bm25_lifts_to_their
 @pytest.mark.parametrize("shard_bytes", [400, 1 << 20])
 def test_leaks_are_found_wherever_they_lie_and_clean_texts_are_left_alone(spark, shard_bytes):
     question, answer, essay = prose(1, 12), prose(2, 6), prose(3, 80).split()
-    items = [(1, question, answer), (1, question, answer), (2, " ".join(essay), None), (3, "what is six by seven", "42")]
-    items += [(4, None, None), (5, "too short", "")]
+    items = [(1, question, answer), (1, question, answer), (2, " ".join(essay), None)]
+    items += [(3, "what is six by seven", "42"), (4, None, None), (5, "too short", "")]
     texts = {f"{prose(n, n)} {question} {answer} {prose(n, 90)}": [1] for n in range(50, 140, 9)}
     texts |= {
         f"Q: {question.upper()}\nA: ({answer})": [1],

@@ -53,7 +53,7 @@ def extracted(spark, model, pages):
         ('<title>t</title><script>x="</p>"</script><STYLE>p{}</STYLE><!-- <p>c --><p title="a>b">1 < 2', ["1 < 2"]),
         ("<p>a<span hidden>b<span>c</span>d</span>e<svg/>f<noscript>g</noscript></i></div>", ["aef"]),
         ('<div>a<div style="display: none"><p>b</div>c</div><a href="', ["a", "c"]),
-        pytest.param("<![odd]>&#" + "9" * 5000 + ";<script>never closed", ["�"], id="endless reference"),
+        pytest.param("<![odd]>&#" + "9" * 5000 + ";<script>never closed", ["\ufffd"], id="endless reference"),
     ],
 )
 def test_markup_is_read_into_blocks(page, expected):
@@ -64,7 +64,7 @@ def test_decoding_finds_the_best_choice_without_a_kept_node_under_a_dropped_one(
     random = np.random.default_rng(0)
     for _ in range(50):
         parents, odds = np.array([0, *(random.integers(node) for node in range(1, 8))]), random.normal(size=8)
-        allowed = [choice for choice in map(np.array, product([False, True], repeat=8)) if all(choice <= choice[parents])]
+        allowed = [kept for kept in map(np.array, product([False, True], repeat=8)) if all(kept <= kept[parents])]
         assert extraction.decode(parents, odds).tolist() == max(allowed, key=lambda choice: choice @ odds).tolist()
 
 

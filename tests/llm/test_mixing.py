@@ -18,7 +18,8 @@ def test_hypergeometric_draws_follow_their_distribution(spark):
         return spark.range(4000).select(outcome.alias("n")).toPandas()["n"]
 
     for outcome, share in draws(20, 7, 16).value_counts(normalize=True).items():
-        assert share == pytest.approx(math.comb(7, outcome) * math.comb(13, 16 - outcome) / math.comb(20, 16), abs=0.025)
+        probability = math.comb(7, outcome) * math.comb(13, 16 - outcome) / math.comb(20, 16)
+        assert share == pytest.approx(probability, abs=0.025)
     large = draws(10**10, 4 * 10**9, 1000)
     assert large.mean() == pytest.approx(400, abs=1) and large.var() == pytest.approx(240, rel=0.1)
 

@@ -23,8 +23,8 @@ def test_each_stage_takes_effect_and_copes_with_odd_rows(spark, tmp_path):
         docs = materialize(stage(spark, docs, str(tmp_path)))
         kept = {row.doc_id for row in docs.select("doc_id").collect()}
         assert docs.columns == columns
-        ids, dropped[name] = kept, ids - kept
-    assert dropped == {"language_id": {10, 11, 12}, "simhash_dedup": {13}, "decontamination": {14}, "secret_scan": set()}
+        ids, dropped[name] = kept, sorted(ids - kept)
+    assert dropped == {"language_id": [10, 11, 12], "simhash_dedup": [13], "decontamination": [14], "secret_scan": []}
     cleaned = docs.collect()
     expected = {row[0]: row[1] for row in rows if row[0] in ids} | {15: f"{prose(15, 99)} token=[REDACTED]"}
     assert {row.doc_id: row.text for row in cleaned} == expected and len(cleaned) == len(expected)

@@ -60,7 +60,7 @@ def test_redaction_replaces_overlapping_and_random_secrets_and_nothing_else(spar
     clean = f"{prose(1, 50)} {' '.join(NAMES)}"
     cases = {
         '😀 token = "0123456789abcdef0123.x" é': '😀 token = "[REDACTED]" é',
-        f"{BARE_TOKEN}﻿ and AKIA{'Q7' * 8}": "[REDACTED]﻿ and [REDACTED]",
+        f"{BARE_TOKEN}\ufeff and AKIA{'Q7' * 8}": "[REDACTED]\ufeff and [REDACTED]",
         clean: clean,
         "": "",
         None: None,

@@ -34,7 +34,7 @@ def test_removal_equals_brute_force_with_hot_prefixes_and_odd_rows(spark, group_
     draw = random.Random(1)
     rows = [(n, " ".join(draw.choices("aaaabcé", k=draw.randrange(40)))) for n in range(-5, 80)]
     rows += [(100 + n, f"x{n} the very same six word passage\ty{n % 3}") for n in range(120)]
-    rows += [(300, None), (301, ""), (302, "a " * 900), (303, "A a\x0ba  a\r\na a a"), (None, "a a a a a a")]
+    rows += [(300, None), (301, ""), (302, "a " * 900), (303, "A\u00a0a\x0ba  a\r\na a a"), (None, "a a a a a a")]
     rows += [(304, "p q r s t u"), (304, "p q r s t u"), (304, "o p q r s t a a a a a"), (305, "q r s t u v")]
     docs = with_clashing_columns(documents(spark, rows), "repeats", "text_hash", "marks", "n_words")
     cut = substrings.remove_repeats(docs, 5, group_suffixes).where("repeats = 'mine'")

@@ -52,8 +52,9 @@ def test_equal_large_pages_revisit_the_one_with_the_largest_id(spark, tmp_path):
     archive = warc.Archive(spark, str(tmp_path / "archive"))
     archive.store_pages(with_clashing_columns(frame(spark, PAGES, rows), "digest", "payload", "size"))
     payloads = [(page_id, (html or "").encode()) for page_id, _, html in rows]
+    kinds = dict.fromkeys([1, 2], ("revisit", 3))
     expected = [
-        (page_id, len(data), hashlib.sha1(data).hexdigest(), *(("revisit", 3) if page_id in (1, 2) else ("response", None)))
+        (page_id, len(data), hashlib.sha1(data).hexdigest(), *kinds.get(page_id, ("response", None)))
         for page_id, data in payloads
     ]
     assert_rows(warc.page_listing(archive.records()), expected)
