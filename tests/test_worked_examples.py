@@ -51,7 +51,8 @@ def test_yarn_metrics(result):
 def test_spark_metrics(result):
     payload = {"status": "ALIVE", "workers": [{"id": "a"}, None, 7], "activeapps": [], "cores": 1.5, "memory": 8}
     probes = [probe(1, service="spark", payload=payload), probe(2, service="spark", status="error", payload=payload)]
-    metrics = result("spark_metrics", "status workers active_apps completed_apps cores memory", cluster_snapshots=probes)
+    columns = "status workers active_apps completed_apps cores memory"
+    metrics = result("spark_metrics", columns, cluster_snapshots=probes)
     assert_rows(metrics, [("ALIVE", 3, 0, None, None, 8), (None,) * 6])
 
 
@@ -60,7 +61,7 @@ def test_capacity_report(result):
     newer = probe(2, payload=storage(1536, -1, FilesTotal=1_234_567, MissingBlocks=0))
     nodes = probe(3, service="yarn", payload={"clusterMetrics": {"totalMB": 1024, "lostNodes": 1200}})
     expected = {"CapacityTotal": "2048 TB", "CapacityUsed": "1.5 KB", "CapacityRemaining": "1023 B"}
-    expected |= {"FilesTotal": "1 234 567", "totalMB": "1 GB", "lostNodes": "1200"}
+    expected |= {"FilesTotal": "1\u202f234\u202f567", "totalMB": "1 GB", "lostNodes": "1200"}
     assert_rows(result("capacity_report", "figure display", cluster_snapshots=[older, newer, nodes]), expected.items())
 
 
