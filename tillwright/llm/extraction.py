@@ -186,11 +186,13 @@ class _NodeTable:
         neighbours = np.full((2, len(order)), -1)
         neighbours[0, order[follows + 1]], neighbours[1, order[follows]] = order[follows], order[follows + 1]
         family = np.maximum(self.children(np.ones(len(order)))[parents], 1)
+        paragraph_share = self.children(self.chars * self.has(cue_bits("<paragraph>"))) / self.chars
         return [
             family,
             self.chars / self.chars[parents],
             self.chars[parents] / family,
-            self.children(self.has(cue_bits("<paragraph>")))[parents] / family,
+            paragraph_share[parents],
+            paragraph_share[parents[parents]],
             self.link_density[parents],
             *np.where(neighbours >= 0, self.chars[neighbours], -1),
             *np.where(neighbours >= 0, self.link_density[neighbours], -1),
@@ -198,11 +200,17 @@ class _NodeTable:
         ]
 
     def _position(self) -> list[np.ndarray]:
-        is_headline, roots = self.has(cue_bits("<headline>")), self.roots
+        is_h1, roots = self.has(cue_bits("<headline>")), self.roots
+        is_headline = is_h1 | self.has(cue_bits("<heading>")) & (self.subtree(is_h1)[roots] == 0)
         headlines, contents = self.subtree(is_headline), self.subtree(self.has(_CONTENT))
         chars_before, headlines_before = offsets_of(self.own_chars)[:-1], offsets_of(is_headline)[:-1]
+        links_before = offsets_of(self.is_text & (self.link_density > 0.5))
+        last_headline = np.maximum.accumulate(np.where(is_headline, self.nodes, roots))
         features = [
             self.depths,
+            links_before[:-1] - links_before[last_headline],
+            self.depths - self.depths[last_headline],
+            self.nodes < self.ends[self.parents[last_headline]],
             (chars_before - chars_before[roots]) / self.chars[roots],
             headlines,
             headlines[roots],

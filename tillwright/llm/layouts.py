@@ -124,6 +124,9 @@ class _Composer:
 
         return self.tagged("ol", self.some(comment, 1, 6)) if tag == "li" else self.some(comment, 1, 6)
 
+    def subheading(self) -> str:
+        return self.tagged("h2 h3", self.words(1, 8))
+
     def passage(self) -> str:
         """One block of an article's body, or now and then some boilerplate set into it."""
 
@@ -135,7 +138,7 @@ class _Composer:
             lambda: self.tagged("p", self.prose()): 30,
             lambda: f"<p><b>{self.prose()}</b><br>{self.any_of(0.5, self.prose)}</p>": 4,
             lambda: self.tagged("p", self.words(1, 4)): 2,
-            lambda: self.tagged("h2 h3", self.words(1, 8)): 3,
+            self.subheading: 3,
             lambda: self.tagged("ul ol", self.some(lambda: self.tagged("li", self.prose(15)), 2, 5)): 2,
             lambda: self.tagged("blockquote pre figure", self.blurb()): 2,
             lambda: self.tagged("table", self.some(row, 1, 3)): 1,
@@ -145,27 +148,33 @@ class _Composer:
 
     def article(self) -> str:
         body = self.tagged("p", self.prose()) + self.some(self.passage, 0, self.random.choice([1, 4, 8, 8, 30]))
-        if self.chance(0.15):
-            body += self.some(lambda: self.tagged("section div", self.some(self.passage, 1, 4)), 1, 3)
+        if self.chance(0.25):
+            tag = self.random.choice(["section", "section", "div"])
+            body = self.tagged(tag, body) if self.chance(0.5) else body
+            body += self.some(lambda: self.tagged(tag, self.subheading() + self.some(self.passage, 1, 4)), 1, 3)
         if self.chance(0.15):
             opening, closing = self.random.choice([("<div>", "</div>"), ("", "<br>")])
             body = self.some(lambda: opening + self.prose() + closing, 2, 8)
         if self.chance(0.3):
             body = ('<div class="entry-content">' if self.chance(self.named) else "<div>") + body + "</div>"
-        title = self.tagged("h1 h1 h1 h1 h2", self.words(1, 14)) if self.chance(0.92) else ""
+        title = self.tagged("h1 h1 h1 h2", self.words(1, 14)) if self.chance(0.92) else ""
         if title.startswith("<h1") and self.chance(0.2):
             title = self.box("header", title + self.any_of(0.4, self.furniture("extra", always_named=True)))
         ending = self.any_of(0.1, *(self.furniture(part, True) for part in ("extra", "footer", "comment", "menu")))
         return title + body + ending
 
+    def bare_article(self) -> str:
+        """A title and paragraphs without an element of their own around them."""
+        title = f'<h1 {LABEL_ATTRIBUTE}="1">{self.words(2, 14)}</h1>' if self.chance(0.8) else ""
+        return title + self.some(lambda: f'<p {LABEL_ATTRIBUTE}="1">{self.prose()}</p>', 1, 8)
+
     def page(self) -> str:
-        if self.chance(0.04):
-            return self.box("content", self.article(), "1")
-        if self.chance(0.03):
-            return self.some(lambda: f'<p {LABEL_ATTRIBUTE}="1">{self.prose()}</p>', 1, 5)
+        article = self.bare_article() if self.chance(0.1) else self.box("content", self.article(), "1")
+        if self.chance(0.08):
+            return article
         before = self.any_of(0.25, self.furniture("advert"), self.furniture("menu"))
         after = self.any_of(0.3, *map(self.furniture, ("comment", "comment", "extra", "form", "advert")))
-        column = before + self.box("content", self.article(), "1") + after
+        column = before + article + after
         if self.chance(0.4):
             column = self.box("content", column) if self.chance(0.6) else self.tagged("div", column)
         columns = [column, self.any_of(0.5, self.furniture("sidebar"))]
