@@ -24,7 +24,7 @@ NAMES = [
 
 
 def spans_by_pattern(text):
-    spans = [(match.start(2), 0, match.end()) for match in ASSIGNMENT.finditer(text) if len(match[2]) >= 12]
+    spans = [(match.start(), 0, match.end()) for match in ASSIGNMENT.finditer(text) if len(match[2]) >= 12]
     spans += [(match.start(), 1, match.end()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 18]
     spans += [(match.start(), 2, match.end()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 16]
     return [(secret_scan.KINDS[rank], start, end) for start, rank, end in sorted(spans)]
@@ -39,7 +39,7 @@ def test_pattern_spans_equal_a_plain_search_and_use_no_python(spark):
     found = secret_scan.find_secrets(docs).select("text", "secrets")
     rows = found.collect()
     for text, secrets in rows:
-        assert [tuple(span) for span in secrets if span.kind != "random"] == spans_by_pattern(text or "")
+        assert [span[:3] for span in secrets if span.kind != "random"] == spans_by_pattern(text or "")
     assert len(rows) == len(texts) and {span.kind for _, secrets in rows for span in secrets} >= {"assign", "access"}
     assert not re.search("Python|Pandas", found._jdf.queryExecution().executedPlan().toString())
 

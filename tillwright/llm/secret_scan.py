@@ -59,22 +59,25 @@ _SPANS = "array<struct<start: int, end: int, value: string>>"
 def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.02) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each secret in the whole text, by start and then kind.
 
-    Places count code points from 0, and ends are exclusive. The span of an assignment is its value. Spans of
-    different kinds may overlap, but a ``random`` one is left out if a pattern's span holds all of it. A null or empty
-    text has none. Repeated rows agree and all count in the corpus's histogram; no rows give none. Other columns pass
-    through, unless called ``secrets``.
+    Places count code points from 0, and ends are exclusive. A span is a whole match, in which the secret itself begins
+    at ``value_start``. Spans of different kinds may overlap, but a ``random`` one is left out if a pattern's span holds
+    all of it. A null or empty text has none. Repeated rows agree and all count in the corpus's histogram; no rows give
+    none. Other columns pass through, unless called ``secrets``.
     """
     return docs.withColumn("secrets", _secrets(readable(), clearing_steps(docs, false_discovery_rate)))
 
 
 def redact_secrets(docs: DataFrame, placeholder: str = "[REDACTED]", false_discovery_rate: float = 0.02) -> DataFrame:
-    """Replace each run of :func:`find_secrets` spans in ``text`` by ``placeholder``; all else stays as it is."""
+    """Replace each run of :func:`find_secrets` values in ``text`` by ``placeholder``; all else stays as it is."""
     secrets = _secrets(readable(), clearing_steps(docs, false_discovery_rate))
 
+    def value_of(span: Column) -> Column:
+        return F.struct(span["value_start"].alias("start"), span["end"].alias("end"))
+
     def redacted(spans: Column) -> Column:
         return F.when(F.size(spans) > 0, _replace(readable(), spans, placeholder)).otherwise(F.col("text"))
 
-    return docs.withColumn("text", let(secrets, redacted))
+    return docs.withColumn("text", let(F.sort_array(F.transform(secrets, value_of)), redacted))
 
 
 def clearing_steps(docs: DataFrame, false_discovery_rate: float) -> list[int]:
@@ -104,8 +107,10 @@ def _step(token: Column) -> Column:
 
 def _secrets(text: Column, steps: list[int]) -> Column:
     def labelled(spans: Column, kind: str) -> Column:
-        rank = F.lit(KINDS.index(kind)).alias("rank")
-        return F.transform(spans, lambda span: F.struct(span["start"].alias("start"), rank, span["end"].alias("end")))
+        def ranked(span: Column) -> Column:
+            return F.struct(span["start"], F.lit(KINDS.index(kind)), span["end"], span["end"] - F.length(span["value"]))
+
+        return F.transform(spans, ranked).cast("array<struct<start: int, rank: int, end: int, value_start: int>>")
 
     def by_pattern(kind: str) -> Column:
         pattern, group, least = PATTERNS[kind]
@@ -113,7 +118,7 @@ def _secrets(text: Column, steps: list[int]) -> Column:
 
     def described(span: Column) -> Column:
         kind = F.lit(list(KINDS))[span["rank"]]
-        return F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
+        return F.struct(kind.alias("kind"), *(span[name].alias(name) for name in ("start", "end", "value_start")))
 
     def without_covered(spans: Column) -> Column:
         def is_new(reach: Column) -> Callable[[Column, Column], Column]:
@@ -128,13 +133,14 @@ def _secrets(text: Column, steps: list[int]) -> Column:
 
 
 def _spans(text: Column, pattern: str, group: int) -> Column:
-    """Where ``group`` lies in each match. Places add up from the lengths of the matches and of the gaps between."""
+    """Each match with the value of its ``group``. Places add up from the lengths of the matches and their gaps."""
 
     def located(matches: Column) -> Column:
         strides = F.zip_with(F.split(text, pattern), matches, lambda gap, match: F.length(gap) + F.length(match))
         ends = F.slice(_scan(strides, lambda total, stride: total + stride), F.lit(2), F.size(matches))
         values = F.regexp_extract_all(text, F.lit(pattern), group) if group else matches
-        spans = F.zip_with(values, ends, lambda value, end: F.struct(end - F.length(value), end, value))
+        places = F.zip_with(matches, ends, lambda match, end: F.array(end - F.length(match), end))
+        spans = F.zip_with(places, values, lambda place, value: F.struct(place[0], place[1], value))
         return F.when(F.size(matches) > 0, spans.cast(_SPANS)).otherwise(F.array().cast(_SPANS))
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), located)
