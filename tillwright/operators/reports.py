@@ -90,7 +90,11 @@ def analysis_reports(sales: DataFrame) -> dict[str, DataFrame]:
     """The five reports of the sales analysis by their folder names, from a single pass over the sales."""
     grouped = _clean(sales).groupingSets([[key] for key in _REPORT_KEYS], *_REPORT_KEYS)
     grouped_by = F.coalesce(*[F.when(F.grouping(key) == 0, key) for key in _REPORT_KEYS])
-    shared = materialize(grouped.agg(grouped_by.alias("grouped_by"), *_measures()))
+    figures = grouped.agg(grouped_by.alias("grouped_by"), *_measures()).drop("customer_id", "max_amount")
+    # Customers are by far the most rows, and their report needs nothing but each one's revenue.
+    details = [name for name in figures.columns if name not in ("grouped_by", "revenue")]
+    is_detailed = F.col("grouped_by") != "customer_id"
+    shared = materialize(figures.withColumns({name: F.when(is_detailed, F.col(name)) for name in details}))
     totals = {key: shared.where(F.col("grouped_by") == key) for key in _REPORT_KEYS}
     return {
         "sales_by_region": _region_report(totals["region"]),
