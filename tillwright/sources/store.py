@@ -88,7 +88,8 @@ class SalesStore:
         markers = files.names_in(self.spark, f"{self.path}/views", "in-*")
         databases = filter(self.spark.catalog.databaseExists, (name.removeprefix("in-") for name in markers))
         homes = [(self.spark, database) for database in databases]
-        homes += [(session, None) for session, root in list(_VIEWED_STORES.items()) if root == self._root]
+        viewers = [session for session, root in list(_VIEWED_STORES.items()) if root == self._root]
+        homes += [(session, None) for session in viewers if session.sparkContext is self.spark.sparkContext]
         if homes and all(self.table(name).location() for name in _VIEWED_TABLES):
             for session, database in homes:
                 register_views(session, *self._viewed_relations(), database)
