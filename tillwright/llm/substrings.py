@@ -5,7 +5,8 @@ Suffix Tree Construction for Very Long Strings" (2011), prefixes are lengthened
 memory, and the subtrees are built independently. The steps are:
 
 1. Prune. A suffix whose first ``window`` words have a short hash found in no other document cannot share a deep node
-   with one. This spares shipping most suffixes; it decides nothing about the others.
+   with one. This spares shipping most suffixes; it decides nothing about the others. Of equal stretches of those,
+   the tree needs only the first document's, since the later ones would add the same paths again.
 2. Plan. Frequent prefixes are lengthened word by word, and each resulting prefix is assigned to a group.
 3. Build. Each group's subtree is built from the suffixes' actual words, cut off at depth ``window``. An internal
    node at that depth is a repeat, and its least leaf is the first occurrence.
@@ -26,6 +27,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwright.functions.columns import holds
 from tillwright.llm.arrays import as_lists, extend_hash, find, flat, offsets_of, owners_of, ranges, run_offsets, tally
 from tillwright.llm.frames import unused_name, with_fields
 from tillwright.llm.words import Words, in_chunks, readable, text_udf
@@ -36,38 +38,42 @@ from tillwright.session import materialize, release
 MAX_FREQUENT_PREFIXES = 4_000_000
 
 _TEXT_BYTES_PER_BUCKET = 8 << 20
+_SPELLED_WORDS = 4_000_000
 _PREFIXES_PER_GROUP = 8
 _SAMPLES_PER_PREFIX = 32
 _LOCATION = ("doc_id", "text_hash", "start")
+_MARKS = "bucket long, marks array<int>, doc_ids array<long>"
 _LEAVES = "doc_id long, text_hash long, start int, first_doc_id long, first_start int"
 
 
-def maximal_repeats(docs: DataFrame, window: int = 13, group_suffixes: int = 200_000) -> DataFrame:
+def maximal_repeats(docs: DataFrame, window: int = 13, group_suffixes: int = 100_000) -> DataFrame:
     """The passages of ``window`` or more words that a document with a smaller id has too.
 
     A row gives ``doc_id``, the ``text_hash`` of its text, the passage's ``start`` and ``length`` in words, and where
-    it first occurs: ``first_doc_id`` and ``first_start``. A passage extends as far as its windows first occur side by
-    side, so passages from different sources may overlap. The result is exact; ``group_suffixes`` sizes the subtrees.
+    it first occurs whole: ``first_doc_id`` and ``first_start``. A passage extends as far as it follows that source, so
+    passages from different sources may overlap. The result is exact; ``group_suffixes`` sizes the subtrees.
     """
     if window < 1 or group_suffixes < 1:
         raise ValueError("window and group_suffixes must be positive")
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), readable().alias("text"))
     stretches = _shared_stretches(texts, window)
-    leaves = _later_leaves(stretches, _plan_prefixes(stretches, window, group_suffixes))
+    is_copy = holds(F.col("doc_id") > F.col("first.doc_id"))
+    distinct = stretches.where(~is_copy).drop("first")
+    leaves = _later_leaves(distinct, _plan_prefixes(distinct, window, group_suffixes))
 
     alignment = ["doc_id", "text_hash", "first_doc_id", "shift"]
     run = F.col("start") - F.dense_rank().over(Window.partitionBy(*alignment).orderBy("start"))
     runs = leaves.withColumn("shift", F.col("first_start") - F.col("start")).withColumn("run", run)
     spans = runs.groupBy(*alignment, "run").agg(F.min("start").alias("start"), F.max("start").alias("last"))
     length, first_start = F.col("last") - F.col("start") + window, F.col("start") + F.col("shift")
-    repeats = materialize(
-        spans.select(*_LOCATION, length.alias("length"), "first_doc_id", first_start.alias("first_start"))
-    )
+    extended = spans.select(*_LOCATION, length.alias("length"), "first_doc_id", first_start.alias("first_start"))
+    copies = stretches.where(is_copy).select(*_LOCATION, F.col("suffixes") + window - 1, "first.*")
+    repeats = materialize(extended.union(copies))
     release(stretches)
     return repeats
 
 
-def remove_repeats(docs: DataFrame, window: int = 13, group_suffixes: int = 200_000) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 13, group_suffixes: int = 100_000) -> DataFrame:
     """Add ``n_words``, ``n_removed`` and ``kept_text``: the words outside all :func:`maximal_repeats`, space-joined.
 
     Passages are judged on the input, and repeats within one document stay. A null text has no words, and one with
@@ -100,21 +106,34 @@ def _cut(texts: pa.Array, starts: pa.Array, lengths: pa.Array) -> pa.Array:
 
 
 def _shared_stretches(texts: DataFrame, window: int) -> DataFrame:
-    """The runs of windows that may occur in another document: their location, ``text`` and number of ``suffixes``."""
+    """The runs of windows that may occur in another document.
+
+    Each has its location, ``text`` and number of ``suffixes``, and, if there are equal ones, the ``first`` of them.
+    """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    deal = partial(_deal_marks, window=window, buckets=max(math.ceil(size / _TEXT_BYTES_PER_BUCKET), 2 * partitions))
-    dealt = texts.mapInArrow(deal, "bucket long, marks array<int>, doc_ids array<long>")
-    shared = materialize(dealt.groupBy("bucket").applyInArrow(_shared_marks, "doc_id long, marks array<int>"))
-    marked = texts.join(shared.groupBy("doc_id").agg(F.flatten(F.collect_list("marks")).alias("marks")), "doc_id")
+    buckets = max(math.ceil(size / _TEXT_BYTES_PER_BUCKET), 2 * partitions)
+    by_hash = texts.mapInArrow(partial(_deal_marks, window=window, buckets=buckets), _MARKS).groupBy("bucket")
+    by_id = by_hash.applyInArrow(lambda bucket: _shared_marks(bucket, buckets), _MARKS).groupBy("bucket")
+    shared = materialize(by_id.applyInArrow(_marks_per_document, "doc_id long, marks array<int>"))
+
+    marked = texts.join(shared, "doc_id").withColumn("text_hash", F.xxhash64("text"))
     schema = "doc_id long, text_hash long, start long, suffixes long, text string"
-    stretches = materialize(
-        marked.withColumn("text_hash", F.xxhash64("text")).mapInArrow(partial(_stretches, window=window), schema)
-    )
-    release(shared)
+    cut_out = marked.mapInArrow(partial(_stretches, window=window), schema)
+    found = materialize(cut_out.withColumn("digest", F.unhex(F.sha2("text", 256))))
+    equals = found.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
+    stretches = materialize(join_many_to_one(found, equals.where("n > 1"), ["digest"], "left").drop("digest", "n"))
+    release(shared, found)
     return stretches
 
 
+def _packed_marks(buckets: np.ndarray, marks: np.ndarray, doc_ids: np.ndarray) -> pa.RecordBatch:
+    """One row of :data:`_MARKS` per run of equal ``buckets``."""
+    offsets = run_offsets(buckets)
+    columns = [buckets[offsets[:-1]], as_lists(marks, offsets), as_lists(doc_ids, offsets)]
+    return pa.record_batch(columns, ["bucket", "marks", "doc_ids"])
+
+
 def _deal_marks(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[pa.RecordBatch]:
     """Send each document's distinct window hashes to a bucket chosen by their upper half; the lower half is the mark.
 
@@ -129,21 +148,31 @@ def _deal_marks(batches: Iterator[pa.RecordBatch], window: int, buckets: int) ->
         hashes, doc_ids = hashes[order[runs[pairs >> 32]]], chunk["doc_id"].to_numpy()[pairs & 0xFFFFFFFF]
         surplus = np.zeros(len(hashes), bool)
         surplus[2:] = hashes[2:] == hashes[:-2]
-        homes = ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).view(np.int64)
+        homes = _bucket_of(hashes, buckets)
         homes[surplus] = -1 - chunk["doc_id"][0].as_py() % buckets
         for part in (~surplus, surplus):
-            offsets = run_offsets(homes[part])
-            lists = [as_lists(values[part], offsets) for values in (hashes.astype(np.int32), doc_ids)]
-            yield pa.record_batch([homes[part][offsets[:-1]], *lists], ["bucket", "marks", "doc_ids"])
+            yield _packed_marks(homes[part], hashes[part].astype(np.int32), doc_ids[part])
 
 
-def _shared_marks(bucket: pa.Table) -> pa.Table:
+def _shared_marks(bucket: pa.Table, buckets: int) -> pa.Table:
+    """The marks that several documents have, dealt anew by document."""
     marks, doc_ids = flat(bucket["marks"])[0], flat(bucket["doc_ids"])[0]
     if bucket["bucket"][0].as_py() >= 0:
         order = np.argsort(marks)
         sizes = np.diff(run_offsets(marks[order]))
         shared = order[np.repeat(sizes > 1, sizes)]
         marks, doc_ids = marks[shared], doc_ids[shared]
+    homes = _bucket_of(extend_hash(doc_ids.view(np.uint64), np.uint64(0)), buckets)
+    order = np.lexsort((doc_ids, homes))
+    return pa.table(_packed_marks(homes[order], marks[order], doc_ids[order]))
+
+
+def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).view(np.int64)
+
+
+def _marks_per_document(bucket: pa.Table) -> pa.Table:
+    marks, doc_ids = flat(bucket["marks"])[0], flat(bucket["doc_ids"])[0]
     order = np.argsort(doc_ids)
     offsets = run_offsets(doc_ids[order])
     return pa.table({"doc_id": doc_ids[order[offsets[:-1]]], "marks": as_lists(marks[order], offsets)})
@@ -176,19 +205,27 @@ def _joined(words: Words, places: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pc.binary_join(as_lists(words.vocabulary.cast(pa.string()).take(words.codes[places]), offsets), " ")
 
 
+@dataclass(frozen=True)
 class _Suffixes:
-    """The suffixes that start in a chunk of stretches, each cut off after ``depth`` words."""
-
-    def __init__(self, stretches: pa.RecordBatch, depth: int) -> None:
-        self.words, self.depth = Words.of(stretches["text"]), depth
-        self.symbols = self.words.hashes()
-        counts = stretches["suffixes"].to_numpy()
-        self.places = ranges(self.words.offsets[:-1], counts)
-        self.location = {
-            "doc_id": np.repeat(stretches["doc_id"].to_numpy(), counts),
-            "text_hash": np.repeat(stretches["text_hash"].to_numpy(), counts),
-            "start": ranges(stretches["start"].to_numpy(), counts).astype(np.int32),
-        }
+    """Suffixes that start at ``places`` of some ``words``, whose hashes are ``symbols``, cut off after ``depth``."""
+
+    words: Words
+    symbols: np.ndarray
+    depth: int
+    places: np.ndarray
+    location: dict[str, np.ndarray]
+
+    @classmethod
+    def of(cls, stretches: Iterator[pa.RecordBatch], depth: int) -> Iterator[_Suffixes]:
+        """All suffixes of the stretches, in portions that are small enough to spell out."""
+        for chunk in in_chunks(stretches):
+            words, counts = Words.of(chunk["text"]), chunk["suffixes"].to_numpy()
+            symbols, places = words.hashes(), ranges(words.offsets[:-1], counts)
+            location = {name: np.repeat(chunk[name].to_numpy(), counts) for name in ("doc_id", "text_hash")}
+            location["start"] = ranges(chunk["start"].to_numpy(), counts).astype(np.int32)
+            step = max(_SPELLED_WORDS // depth, 1)
+            for part in (slice(first, first + step) for first in range(0, len(places), step)):
+                yield cls(words, symbols, depth, places[part], {name: location[name][part] for name in _LOCATION})
 
     def spelled(self, chosen: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The words of each segment of the chosen suffixes as one string."""
@@ -223,8 +260,7 @@ def _plan_prefixes(stretches: DataFrame, depth: int, group_suffixes: int) -> Pre
     stride = max(limit // _SAMPLES_PER_PREFIX, 1)
 
     def sampled_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches):
-            suffixes = _Suffixes(chunk, depth)
+        for suffixes in _Suffixes.of(batches, depth):
             lots = extend_hash(*(suffixes.location[name].astype(np.uint64) for name in ("doc_id", "start")))
             places = suffixes.places[(lots >> np.uint64(32)) % np.uint64(stride) == 0]
             prefixes = np.zeros(len(places), np.uint64)
@@ -245,8 +281,7 @@ def _later_leaves(stretches: DataFrame, plan: PrefixPlan) -> DataFrame:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressor = zstandard.ZstdCompressor(level=1)
-        for chunk in in_chunks(batches):
-            suffixes = _Suffixes(chunk, plan.depth)
+        for suffixes in _Suffixes.of(batches, plan.depth):
             groups = plan.assign(suffixes)
             order = np.argsort(groups, kind="stable")[np.count_nonzero(groups < 0) :]
             offsets = run_offsets(groups[order])
@@ -260,8 +295,7 @@ def _later_leaves(stretches: DataFrame, plan: PrefixPlan) -> DataFrame:
             )
 
     def crowded_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches):
-            suffixes = _Suffixes(chunk, plan.depth)
+        for suffixes in _Suffixes.of(batches, plan.depth):
             chosen = np.flatnonzero(plan.assign(suffixes) < 0)
             location = {name: values[chosen] for name, values in suffixes.location.items()}
             yield pa.record_batch({"node": suffixes.spelled(chosen, np.arange(len(chosen) + 1)), **location})
