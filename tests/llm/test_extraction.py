@@ -73,7 +73,7 @@ def test_the_article_is_found_in_hand_written_layouts(spark, model):
 
 
 def test_held_out_layouts_are_extracted_almost_word_for_word(spark, model):
-    pages = [compose_page(f"held out {number}") for number in range(300)]
+    pages = [compose_page(f"held out {number}") for number in range(1500)]
     scores = []
     for page, text in zip(pages, extracted(spark, model, pages)):
         wanted, found = Counter(text for text, label in blocks(page) if label), Counter(text.splitlines())

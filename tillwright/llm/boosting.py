@@ -39,13 +39,14 @@ def _leaf_numbers(columns: np.ndarray, features: np.ndarray, thresholds: np.ndar
 def fit_trees(
     columns: np.ndarray,
     labels: np.ndarray,
-    trees: int = 120,
+    weights: np.ndarray,
+    trees: int = 180,
     depth: int = 6,
     learning_rate: float = 0.3,
-    rows_per_tree: int = 3000,
+    rows_per_tree: int = 4000,
     seed: int = 0,
 ) -> BoostedTrees:
-    """Newton boosting of the logistic loss, to a ``depth`` of at most 8.
+    """Newton boosting of the weighted logistic loss, to a ``depth`` of at most 8.
 
     Splits are chosen on about ``rows_per_tree`` rows, drawn by the size of their gradient and weighted to make up for
     it. Leaf values come from all rows.
@@ -63,7 +64,7 @@ def fit_trees(
     scores = np.zeros(len(labels))
     for features, thresholds, leaves in zip(model.features, model.thresholds, model.leaves):
         probabilities = (1 + np.tanh(scores / 2)) / 2
-        gradients, curvatures = probabilities - labels, probabilities * (1 - probabilities)
+        gradients, curvatures = weights * (probabilities - labels), weights * probabilities * (1 - probabilities)
         urgency = np.abs(gradients) + 1e-4
         chances = np.minimum(urgency * (rows_per_tree / urgency.sum()), 1)
         rows = np.flatnonzero(random.random(len(labels)) < chances)

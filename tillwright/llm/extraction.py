@@ -27,14 +27,17 @@ _PARTS = {name: cue_bits(name, *([f"<{name}>"] if name in TAG_ROLES else [])) fo
 _CONTENT = cue_bits("<article>", "<main>", "content")
 _FURNITURE = sum(bits for name, bits in _PARTS.items() if name != "content")
 
+_SHORT_CHARS = 30
+_EXAMPLES = "features array<float>, labels array<float>, weights array<float>"
+
 
 def fit_extractor(
     pages: DataFrame,
     labelled: DataFrame | None = None,
     *,
     max_pages: int = 300,
-    max_labelled: int = 1200,
-    max_nodes: int = 120_000,
+    max_labelled: int = 2200,
+    max_nodes: int = 180_000,
     seed: int = 0,
 ) -> BoostedTrees:
     """Learn from ``labelled`` pages, and from those of ``pages`` that mark up their own article beyond doubt.
@@ -53,7 +56,7 @@ def fit_extractor(
     )
     labels = flat(sample["labels"])[0]
     columns = np.ascontiguousarray(flat(sample["features"])[0].reshape(max(len(labels), 1), -1).T)
-    return fit_trees(columns, labels, seed=seed)
+    return fit_trees(columns, labels, flat(sample["weights"])[0], seed=seed)
 
 
 def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:
@@ -95,7 +98,7 @@ def _sample(
     pages: DataFrame, main_blocks: Callable[[_NodeTable], np.ndarray], max_pages: int, max_nodes: int, seed: int
 ) -> pa.Table:
     chosen = random_rows(pages.select("page_id"), "page_id", max_pages, seed)
-    describe = text_udf(partial(_examples, main_blocks=main_blocks), "features array<float>, labels array<float>")
+    describe = text_udf(partial(_examples, main_blocks=main_blocks), _EXAMPLES)
     examples = pages.join(F.broadcast(chosen), "page_id", "left_semi").select(
         "page_id", describe(readable("html")).alias("nodes")
     )
@@ -104,14 +107,19 @@ def _sample(
 
 
 def _examples(htmls: pa.Array, main_blocks: Callable[[_NodeTable], np.ndarray]) -> pa.Array:
-    """Per page, its nodes' features in a row and whether each holds main text; nothing for a page without any."""
+    """Per page, its nodes' features in a row and whether each holds main text; nothing for a page without any.
+
+    A node weighs more the more text a mistake about it would add or lose, against the length of the article.
+    """
     tree = _NodeTable(htmls)
-    labels = tree.subtree(main_blocks(tree)) > 0
+    main_chars = tree.subtree(tree.own_chars * main_blocks(tree))
+    labels, weights = main_chars > 0, 0.2 + 2 * tree.chars / (tree.chars + main_chars[tree.roots])
     used = labels[tree.roots]
     offsets = offsets_of(np.bincount(tree.pages[used], minlength=len(htmls)))
     features = tree.features()[:, used]
-    lists = [as_lists(features.T.ravel(), offsets * len(features)), as_lists(labels[used].astype(np.float32), offsets)]
-    return pa.StructArray.from_arrays(lists, ["features", "labels"])
+    lists = [as_lists(features.T.ravel(), offsets * len(features))]
+    lists += [as_lists(values[used].astype(np.float32), offsets) for values in (labels, weights)]
+    return pa.StructArray.from_arrays(lists, ["features", "labels", "weights"])
 
 
 class _NodeTable:
@@ -133,8 +141,12 @@ class _NodeTable:
         self.tags = self.subtree(np.array(forest.inline_tags) + 1)
         plain = self.subtree(self.own_chars - forest.link_chars)
         self.link_density, self.page_share = 1 - plain / self.chars, plain / np.maximum(plain[self.roots], 1)
-        # The share of the page's text that an element holds in its own paragraphs and loose text.
-        self.prose = self.children(self.page_share * ((self.blocks == 1) | self.has(cue_bits("<paragraph>"))))
+        # In this share, text counts for less with every kind of boilerplate that its ancestors are named as.
+        discounts = 4 * np.bitwise_count(self.inherited_cues & _FURNITURE).clip(max=4)
+        unnamed = self.subtree((self.own_chars - forest.link_chars) << (16 - discounts))
+        self.unnamed_share = unnamed / np.maximum(unnamed[self.roots], 1)
+        # The part of it that an element holds in its own paragraphs and loose text.
+        self.prose = self.children(self.unnamed_share * ((self.blocks == 1) | self.has(cue_bits("<paragraph>"))))
 
     def has(self, cues: int) -> np.ndarray:
         """Whether each node has any of the cues."""
@@ -164,7 +176,15 @@ class _NodeTable:
 
     def features(self) -> np.ndarray:
         """One row per feature and one column per node."""
-        return np.array([*self._density(), *self._siblings(), *self._position(), *self._names()], np.float32)
+        groups = self._density(), self._siblings(), self._position(), self._names()
+        return np.array([feature for group in groups for feature in group], np.float32)
+
+    def _make_up(self) -> list[np.ndarray]:
+        """What each subtree's blocks are like: the shares of short, linked and paragraph ones, and their mean depth."""
+        in_paragraph = self.inherited_cues & cue_bits("<paragraph>") != 0
+        kinds = self.own_chars < _SHORT_CHARS, self.link_density > 0.5, in_paragraph, self.depths
+        *shares, depth = (self.subtree(self.is_text * kind) / np.maximum(self.blocks, 1) for kind in kinds)
+        return [*shares, depth - self.depths]
 
     def _density(self) -> list[np.ndarray]:
         stops = np.fromiter((text.count(".") + text.count(",") for text in self.texts), int, len(self.texts))
@@ -173,10 +193,12 @@ class _NodeTable:
             self.blocks,
             self.link_density,
             self.page_share,
+            self.unnamed_share,
             self.prose,
             self.chars / np.maximum(self.blocks, 1),
             self.chars / self.tags,
             self.subtree(stops) / self.chars,
+            *self._make_up(),
         ]
 
     def _siblings(self) -> list[np.ndarray]:
@@ -196,7 +218,7 @@ class _NodeTable:
             self.link_density[parents],
             *np.where(neighbours >= 0, self.chars[neighbours], -1),
             *np.where(neighbours >= 0, self.link_density[neighbours], -1),
-            *(figure[above] for figure in (self.page_share, self.prose) for above in (parents, parents[parents])),
+            *(figure[above] for figure in (self.unnamed_share, self.prose) for above in (parents, parents[parents])),
         ]
 
     def _position(self) -> list[np.ndarray]:
@@ -218,10 +240,15 @@ class _NodeTable:
             contents,
             contents[roots],
         ]
+        # A node's branch is the part of the page that holds it and lies beside the part with a headline.
+        branch = self.nearest(headlines[self.parents] > 0)
+        beside = self.parents[branch]
+        features += [figure[branch] for figure in (*self._make_up(), self.blocks, self.has(cue_bits("<box>")))]
+        features += [self.depths[last_headline] - self.depths[beside], self.children(contents > 0)[beside]]
         titled = self.children((headlines > 0) & (self.blocks <= 3)) > 0
         for marked in (self.has(_FURNITURE), self.has(_CONTENT), titled, headlines > 0, self.blocks > 1):
             above = self.nearest(marked)
-            figures = [figure[above] for figure in (self.page_share, self.prose, headlines, titled)]
+            figures = [figure[above] for figure in (self.unnamed_share, self.prose, headlines, titled)]
             features.extend(np.where(marked[above], [self.depths - self.depths[above], *figures], -1))
         return features
 
