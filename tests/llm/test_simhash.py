@@ -27,6 +27,12 @@ def test_some_mask_hides_every_choice_of_differing_bits(radius):
         assert any(not mask & difference for mask in masks) and any(not mask & difference for mask in finer)
 
 
+@pytest.mark.parametrize("radius", range(simhash.MAX_RADIUS + 1))
+def test_splitting_a_bucket_always_makes_progress(radius):
+    for fixed in (0, -1 << (radius + 1)):
+        assert all(mask != fixed and mask & fixed == fixed for mask in simhash.covering_masks(radius, fixed))
+
+
 @pytest.mark.parametrize("max_bucket", [6, 4096])
 def test_groups_equal_brute_force_however_buckets_are_split(spark, max_bucket):
     rows = [(n, f"{prose(n % 2, 150)} {prose(n, n % 7, 'bb')}") for n in range(120)]

@@ -223,6 +223,7 @@ def _propose(nodes: DataFrame, shards: int, threshold: float, settings: GraphSet
         slots = min(shards**2, 8 * nodes.sparkSession.sparkContext.defaultParallelism)
         keys = {"slot": (task % slots).cast("int"), "task": task, "length": F.col("dimensions")}
         tasks = copies.withColumns(keys).select(*keys, "vector", "pocket", *columns)
+        # Renaming gives the columns new identities, which Spark needs to tell the two sides of the cogroup apart.
         return tasks.toDF(*tasks.columns).repartitionById(slots, "slot").groupBy(*keys)
 
     graphs = dealt("shard", "peer", "place", "neighbours", "beam")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import repeat
+from itertools import cycle, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -55,13 +55,15 @@ def covering_masks(radius: int, fixed: int = 0) -> list[int]:
     """Signed masks that keep the ``fixed`` bits, such that any ``radius`` other bits are all hidden by one of them.
 
     Each open bit gets a non-zero vector over GF(2) of ``radius + 1`` dimensions, and a table keeps the bits whose
-    vector has an odd product with the table's own. Any ``radius`` vectors have a common orthogonal one.
+    vector has an odd product with the table's own. Any ``radius`` vectors have a common orthogonal one. The unit
+    vectors are handed out first, so with more than ``radius`` open bits every mask keeps some of them.
     """
-    tables = 2 ** (radius + 1) - 1
+    tables = range(1, 2 ** (radius + 1))
+    vectors = sorted(tables, key=lambda vector: (vector.bit_count() > 1, xxhash.xxh64_intdigest(bytes([vector]))))
     values = [-(1 << bit) if bit == BITS - 1 else 1 << bit for bit in range(BITS) if not fixed >> bit & 1]
     return [
-        fixed + sum(value for place, value in enumerate(values) if ((place % tables + 1) & table).bit_count() % 2)
-        for table in range(1, tables + 1)
+        fixed + sum(value for value, vector in zip(values, cycle(vectors)) if (vector & table).bit_count() % 2)
+        for table in tables
     ]
 
 

@@ -5,8 +5,8 @@ Suffix Tree Construction for Very Long Strings" (2011), prefixes are lengthened
 memory, and the subtrees are built independently. The steps are:
 
 1. Prune. A suffix whose first ``window`` words have a short hash found in no other document cannot share a deep node
-   with one. This spares shipping most suffixes; it decides nothing about the others. Of equal stretches of those,
-   the tree needs only the first document's, since the later ones would add the same paths again.
+   with one. This spares shipping most suffixes; it decides nothing about the others. Where several documents are left
+   with the very same stretch, only the first one's is inserted, since the others would add the same paths again.
 2. Plan. Frequent prefixes are lengthened word by word, and each resulting prefix is assigned to a group.
 3. Build. Each group's subtree is built from the suffixes' actual words, cut off at depth ``window``. An internal
    node at that depth is a repeat, and its least leaf is the first occurrence.
@@ -49,9 +49,9 @@ _LEAVES = "doc_id long, text_hash long, start int, first_doc_id long, first_star
 def maximal_repeats(docs: DataFrame, window: int = 13, group_suffixes: int = 100_000) -> DataFrame:
     """The passages of ``window`` or more words that a document with a smaller id has too.
 
-    A row gives ``doc_id``, the ``text_hash`` of its text, the passage's ``start`` and ``length`` in words, and where
-    it first occurs whole: ``first_doc_id`` and ``first_start``. A passage extends as far as it follows that source, so
-    passages from different sources may overlap. The result is exact; ``group_suffixes`` sizes the subtrees.
+    A row gives ``doc_id``, the ``text_hash`` of its text, the passage's ``start`` and ``length`` in words, and its
+    source, ``first_doc_id`` and ``first_start``: the first occurrence, or the first equal stretch. A passage extends as
+    far as it follows that source, so passages may overlap. The result is exact; ``group_suffixes`` sizes the subtrees.
     """
     if window < 1 or group_suffixes < 1:
         raise ValueError("window and group_suffixes must be positive")
