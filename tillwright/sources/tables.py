@@ -31,7 +31,6 @@ from tillwright.sources import files
 
 BATCH = "batch"
 _VERSION_PATTERN = "v" + "[0-9]" * 9
-_FILE = "_file"
 _FILE_SQL = f"substring_index(_metadata.file_path, '/{BATCH}=', -1)"
 
 # Compaction pays once a table has this many batches and the appended ones hold this share of its bytes, which
@@ -63,10 +62,13 @@ def _retired_files(spark: SparkSession, version: str) -> list[str]:
     return _read_list(spark, version, f"{BATCH}=*/_retired")
 
 
+def _in_files_sql(names: Sequence[str]) -> str:
+    return f"{_FILE_SQL} IN ({', '.join(map(repr, names))})" if names else "false"
+
+
 def not_retired_sql(spark: SparkSession, version: str) -> str:
     """The condition that a row of a version's folder still counts. Spark settles it when it lists the files."""
-    retired = ", ".join(map(repr, _retired_files(spark, version)))
-    return f"{_FILE_SQL} NOT IN ({retired})" if retired else "true"
+    return f"NOT ({_in_files_sql(_retired_files(spark, version))})"
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -168,15 +170,15 @@ class Table:
             self.replace(change(self.read()), label)
             return
         rows = self._scan(location)
-        candidates = rows.where(_covering(wanted, [column])).select(column, _FILE)
+        candidates = rows.where(_covering(wanted, [column])).select(column, F.expr(_FILE_SQL).alias("_file"))
         holders = join_many_to_one(candidates, wanted.select(column).distinct(), [column], "left_semi")
-        touched = [name for (name,) in holders.select(_FILE).distinct().collect()]
+        touched = [name for (name,) in holders.select("_file").distinct().collect()]
         retired = _retired_files(self.spark, location) + touched
-        if 2 * len(retired) >= len(rows.inputFiles()):
+        if 2 * len(retired) >= len(rows._jdf.inputFiles()):
             self.replace(change(self.read()), label)
             return
         with files.staged(self.spark, self._next_batch(location, label)) as staging:
-            self._write(change(self.read(F.col(_FILE).isin(touched))), staging)
+            self._write(change(self.read(F.expr(_in_files_sql(touched)))), staging)
             files.write_text(self.spark, f"{staging}/_retired", json.dumps(retired))
         if self.after_rewrite:
             self.after_rewrite()
@@ -228,7 +230,7 @@ class Table:
 
     def _scan(self, version: str) -> DataFrame:
         rows = self.spark.read.schema(schema_of(self.schema, **{BATCH: STRING})).parquet(version)
-        return rows.where(not_retired_sql(self.spark, version)).withColumn(_FILE, F.expr(_FILE_SQL))
+        return rows.where(not_retired_sql(self.spark, version))
 
     def _next_batch(self, version: str, label: str) -> str:
         return f"{version}/{_batch_folder(self._batch_count(version) + 1, label)}"
