@@ -32,7 +32,7 @@ LAYOUTS = [
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return extraction.fit_extractor(frame(spark, PAGES, []))
+    return extraction.fit_extractor(frame(spark, PAGES, [(1, None, None), (2, None, STORY), (None, None, STORY)]))
 
 
 def blocks(page):

@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ _CONTENT = cue_bits("<article>", "<main>", "content")
 _FURNITURE = sum(bits for name, bits in _PARTS.items() if name != "content")
 
 _SHORT_CHARS = 30
-_EXAMPLES = "features array<float>, labels array<float>, weights array<float>"
+_EXAMPLES = "features binary, labels array<float>, weights array<float>"
 
 
 def fit_extractor(
@@ -54,8 +56,11 @@ def fit_extractor(
             _sample(pages, _NodeTable.declared_main, max_pages, max_nodes, seed),
         ]
     )
-    labels = flat(sample["labels"])[0]
-    columns = np.ascontiguousarray(flat(sample["features"])[0].reshape(max(len(labels), 1), -1).T)
+    labels, offsets = flat(sample["labels"])
+    columns = np.empty((len(_NodeTable(pa.array([""])).features()), len(labels)), np.float32)
+    for packed, (first, end) in zip(sample["features"], pairwise(offsets)):
+        values = np.frombuffer(zstandard.decompress(packed.as_buffer()), np.float32)
+        columns[:, first:end] = values.reshape(len(columns), end - first)
     return fit_trees(columns, labels, flat(sample["weights"])[0], seed=seed)
 
 
@@ -107,7 +112,7 @@ def _sample(
 
 
 def _examples(htmls: pa.Array, main_blocks: Callable[[_NodeTable], np.ndarray]) -> pa.Array:
-    """Per page, its nodes' features in a row and whether each holds main text; nothing for a page without any.
+    """Per page, its nodes' compressed features and whether each holds main text; nothing for a page without any.
 
     A node weighs more the more text a mistake about it would add or lose, against the length of the article.
     """
@@ -116,10 +121,10 @@ def _examples(htmls: pa.Array, main_blocks: Callable[[_NodeTable], np.ndarray])
     labels, weights = main_chars > 0, 0.2 + 2 * tree.chars / (tree.chars + main_chars[tree.roots])
     used = labels[tree.roots]
     offsets = offsets_of(np.bincount(tree.pages[used], minlength=len(htmls)))
-    features = tree.features()[:, used]
-    lists = [as_lists(features.T.ravel(), offsets * len(features))]
-    lists += [as_lists(values[used].astype(np.float32), offsets) for values in (labels, weights)]
-    return pa.StructArray.from_arrays(lists, ["features", "labels", "weights"])
+    pages = np.split(tree.features()[:, used], offsets[1:-1], axis=1)
+    packed = pa.array([zstandard.compress(features.tobytes(), 1) for features in pages], pa.binary())
+    lists = [as_lists(values[used].astype(np.float32), offsets) for values in (labels, weights)]
+    return pa.StructArray.from_arrays([packed, *lists], ["features", "labels", "weights"])
 
 
 class _NodeTable:
