@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a query survives large and skewed data."""
 
 import re
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -73,6 +74,26 @@ def test_masses_of_equal_rows_are_spread_when_the_catalogue_is_too_large_to_broa
     assert_rows(joined.groupBy(*joined.columns).count(), expected.groupBy(*joined.columns).count())
 
 
+def test_hot_keys_are_counted_once_until_the_table_changes(spark, tmp_path):
+    def is_counted():
+        sales, group = spark.read.schema("id long").parquet(str(tmp_path)), uuid.uuid4().hex
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+        with using_settings(spark, AS_IF_LARGE):
+            assert "_salt" in plan_of(joins.join_many_to_one(sales, spark.range(3), ["id"]))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return bool(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    for hot in (1, 2):
+        spark.range(1_000).select(F.lit(hot).cast("long").alias("id")).write.parquet(str(tmp_path), mode="append")
+        assert [is_counted(), is_counted()] == [True, False]
+
+
+def test_a_salted_join_keeps_columns_that_are_named_like_its_own(spark):
+    many = spark.range(100).selectExpr("id % 2 AS id", "'mine' AS _salt", "'mine too' AS _right_id")
+    with using_settings(spark, AS_IF_LARGE):
+        assert_rows(joins.join_many_to_one(many, spark.range(3), ["id"]), many)
+
+
 def test_deliveries_are_spread_when_one_email_has_a_third_of_them(spark):
     email = F.when(F.col("id") % 3 > 0, F.col("id").cast("string")).alias("email")
     batch = spark.range(30_000, numPartitions=16).select("id", F.col("id").cast("string").alias("customer_id"), email)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwright.functions.columns import all_of
@@ -15,6 +16,9 @@ from tillwright.functions.columns import all_of
 HOT_KEYS = 64
 MAX_SALTS = 2_048
 
+_REMEMBERED_TABLES = 256
+_FREQUENT_KEYS: WeakKeyDictionary[SparkSession, dict] = WeakKeyDictionary()
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of several DataFrames that have the same columns."""
@@ -27,7 +31,7 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     This also suits joining distinct rows to an aggregate of themselves. A plain equi-join reuses the aggregate's
     partitioning, and adaptive execution then cannot split a hot key; a null-safe one shuffles afresh.
     """
-    renamed = {key: f"_right_{key}" for key in keys}
+    renamed = {key: _unused(f"_right_{key}", left, right) for key in keys}
     condition = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
@@ -47,22 +51,46 @@ def join_many_to_one(many: DataFrame, one: DataFrame, keys: Sequence[str], how:
         # Equal keys of different types hash differently, so the two sides would not agree on which are hot.
         return join_on(many, one, keys, how)
     partitions = int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_hash = F.xxhash64(*keys)
-    total, frequent = many.agg(F.count("*"), F.call_function("approx_top_k", key_hash, F.lit(HOT_KEYS))).first()
-    hot = [value for value, rows in frequent or () if rows > total / (2 * partitions)]
+    hot = [key_hash for key_hash, share in _frequent_keys(many.select(*keys)) if share > 1 / (2 * partitions)]
     if not hot:
         return join_on(many, one, keys, how)
 
-    salts = F.when(key_hash.isin(hot), min(partitions, MAX_SALTS)).otherwise(1)
-    salted = many.withColumn("_salt", F.spark_partition_id() % salts)
-    copies = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_on(salted, copies, [*keys, "_salt"], how).drop("_salt")
+    salt = _unused("_salt", many, one)
+    salts = F.when(F.xxhash64(*keys).isin(hot), min(partitions, MAX_SALTS)).otherwise(1)
+    salted = many.withColumn(salt, F.spark_partition_id() % salts)
+    copies = one.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_on(salted, copies, [*keys, salt], how).drop(salt)
+
+
+def _frequent_keys(keys: DataFrame) -> list[tuple[int, float]]:
+    """The hashes of the most frequent rows of ``keys``, with their shares of all rows.
+
+    They shape a plan but never a result, so a session counts them again only if the table's size has changed.
+    """
+    known, table = _FREQUENT_KEYS.setdefault(keys.sparkSession, {}), (keys.semanticHash(), _estimated_bytes(keys))
+    if table not in known:
+        top = F.call_function("approx_top_k", F.xxhash64(*keys.columns), F.lit(HOT_KEYS))
+        total, frequent = keys.agg(F.count("*"), top).first()
+        if len(known) >= _REMEMBERED_TABLES:
+            known.pop(next(iter(known)), None)
+        known[table] = [(key_hash, rows / total) for key_hash, rows in frequent or ()]
+    return known[table]
+
+
+def _unused(name: str, *frames: DataFrame) -> str:
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
+def _estimated_bytes(df: DataFrame) -> int:
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether Spark's estimate of the size of ``df`` is within the session's broadcast threshold."""
-    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return _estimated_bytes(df) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def flag_matches(batch: DataFrame, stored: DataFrame, key: str, flag: str) -> DataFrame:
