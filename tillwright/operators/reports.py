@@ -23,6 +23,18 @@ TOP_PRODUCTS = 10
 
 _REPORT_KEYS = ("region", "product_id", "month", "payment_method", "customer_id")
 
+# The levels at which the sales analysis takes totals, and those that read each column. All of them read the amount.
+_CELL, _PRODUCT, _CUSTOMER = range(3)
+_READ_AT = {
+    "region": [_CELL],
+    "month": [_CELL],
+    "payment_method": [_CELL],
+    "quantity": [_CELL, _PRODUCT],
+    "product_id": [_PRODUCT],
+    "unit_price": [_PRODUCT],
+    "customer_id": [_CUSTOMER],
+}
+
 
 def value_segment(spend: ColumnOrName, high: float = HIGH_SPEND, medium: float = MEDIUM_SPEND) -> Column:
     """The segment for a spend, rounded to cents. A spend exactly on a threshold reaches it."""
@@ -87,21 +99,28 @@ def segment_summary(
 
 
 def analysis_reports(sales: DataFrame) -> dict[str, DataFrame]:
-    """The five reports of the sales analysis by their folder names, from a single pass over the sales."""
-    grouped = _clean(sales).groupingSets([[key] for key in _REPORT_KEYS], *_REPORT_KEYS)
-    grouped_by = F.coalesce(*[F.when(F.grouping(key) == 0, key) for key in _REPORT_KEYS])
-    figures = grouped.agg(grouped_by.alias("grouped_by"), *_measures()).drop("customer_id", "max_amount")
-    # Customers are by far the most rows, and their report needs nothing but each one's revenue.
-    details = [name for name in figures.columns if name not in ("grouped_by", "revenue")]
-    is_detailed = F.col("grouped_by") != "customer_id"
-    shared = materialize(figures.withColumns({name: F.when(is_detailed, F.col(name)) for name in details}))
-    totals = {key: shared.where(F.col("grouped_by") == key) for key in _REPORT_KEYS}
+    """The five reports of the sales analysis by their folder names, from a single pass over the sales.
+
+    Sales are totalled per product, per customer, and per cell of region, month and payment method. The cells are
+    few, and three of the reports are rolled up from them.
+    """
+    level = F.col("level")
+    rows = _clean(sales).withColumn("level", F.explode(F.lit([_CELL, _PRODUCT, _CUSTOMER])))
+    inputs = rows.withColumns({name: F.when(level.isin(levels), F.col(name)) for name, levels in _READ_AT.items()})
+    figures = inputs.groupBy(level, *_REPORT_KEYS).agg(*_measures())
+    totals = materialize(figures.drop("customer_id", "mean_amount", "max_amount"))
+
+    def rolled_up(key: str) -> DataFrame:
+        sums = [F.sum("orders").alias("orders"), money_sum("revenue").alias("revenue"), F.sum("units").alias("units")]
+        groups = totals.where(level == _CELL).groupBy(key).agg(*sums)
+        return groups.withColumn("mean_amount", F.col("revenue") / F.col("orders"))
+
     return {
-        "sales_by_region": _region_report(totals["region"]),
-        "top_products": _top_product_report(totals["product_id"]),
-        "monthly_trends": _month_report(totals["month"]),
-        "payment_analysis": _payment_report(totals["payment_method"]),
-        "customer_segments": _segment_report(totals["customer_id"]),
+        "sales_by_region": _region_report(rolled_up("region")),
+        "top_products": _top_product_report(totals.where(level == _PRODUCT)),
+        "monthly_trends": _month_report(rolled_up("month")),
+        "payment_analysis": _payment_report(rolled_up("payment_method")),
+        "customer_segments": _segment_report(totals.where(level == _CUSTOMER)),
     }
 
 
