@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import random
 import zlib
 
 import pyarrow as pa
@@ -45,6 +46,21 @@ def test_records_come_back_byte_for_byte_and_each_payload_is_stored_once(spark,
     assert sorted(filter(None, members(tmp_path / "out"))) == sorted(records)
 
 
+def test_one_large_partition_is_written_as_files_of_bounded_size(spark, tmp_path):
+    blocks = [random.Random(n).randbytes(9000 if n == 40 else 700) for n in range(400)]
+    records = [record("resource", block, "text/plain") for block in blocks]
+    rows = [(whole[: -len(block) - 4], block) for whole, block in zip(records, blocks)]
+    out = tmp_path / "out"
+    one_partition = spark.createDataFrame(rows, "header binary, payload binary").coalesce(1)
+    warc.write_warc_files(one_partition, str(out), file_bytes=4000)
+
+    *usual, largest = sorted(out.glob("*.warc.gz"), key=lambda file: file.stat().st_size)
+    assert len(usual) == 100 and usual[-1].stat().st_size <= 4000
+    assert gzip.decompress(largest.read_bytes()) == records[40]
+    assert not any(entry.is_dir() for entry in out.iterdir())
+    assert_rows(warc.read_warc_files(spark, str(out)), rows)
+
+
 def test_equal_large_pages_revisit_the_one_with_the_largest_id(spark, tmp_path):
     large, small = "é" * 500, "x" * 999
     rows = [(1, "http://a.test/\r\nWARC-Type: x", large), (3, None, large), (3, None, large), (2, "", large)]

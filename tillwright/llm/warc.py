@@ -21,10 +21,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwright.llm.words import CHUNK_BYTES, text_udf
+from tillwright.llm.words import CHUNK_BYTES, in_chunks
 from tillwright.operators.joins import join_many_to_one
 from tillwright.operators.ordered import top_per_key
-from tillwright.session import dropping_shuffles, materialize, release
+from tillwright.session import dropping_shuffles, materialize, release, using_settings
 from tillwright.sources import files
 
 PAGE_ID_FIELD = "WARC-Page-ID"
@@ -34,6 +34,8 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 _BREAK = "\r\n"
 _RECORD_END = b"\r\n\r\n"
 _MAX_BUCKETS = 100_000
+# Unless a task may have several files open, Spark sorts all of its rows by file before it writes any.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
 _CONTENT_LENGTH = re.compile(rb"^Content-Length:[ \t]*(\d+)", re.IGNORECASE | re.MULTILINE)
 _HTTP_BLOCK = re.compile(rb"^Content-Type:[ \t]*application/http", re.IGNORECASE | re.MULTILINE)
 _HTTP_HEAD_END = re.compile(rb"\r?\n\r?\n")
@@ -179,22 +181,41 @@ def header_field(name: str) -> Column:
     return F.nullif(F.regexp_extract(F.col("header").cast("string"), pattern, 1), F.lit(""))
 
 
-def write_warc_files(records: DataFrame, path: str, level: int = 3) -> None:
-    """Write a new folder of ``.warc.gz`` files, one per partition, with each record a gzip member of its own."""
+def write_warc_files(records: DataFrame, path: str, level: int = 3, file_bytes: int = 64 << 20) -> None:
+    """Write a new folder of ``.warc.gz`` files, with each record a gzip member of its own.
+
+    However large its partition, a task starts another file before one would exceed ``file_bytes``, so that a task can
+    read it back. A record that is larger still gets a file to itself. Null is empty, and no rows give no files.
+    """
 
     # Spark's text writer gives atomic, retryable output on any file system, but ends each row with a separator. A
     # member of under 16 MB ends in a zero byte, as does an empty one after any other, so that byte is the separator.
     def member(record: bytes) -> bytes:
         packed = gzip.compress(record + _RECORD_END, level, mtime=0)
-        return (packed + gzip.compress(b"", mtime=0) if packed[-1] else packed)[:-1]
-
-    compress = text_udf(lambda rows: pa.array(map(member, rows.to_pylist()), pa.binary()), "binary")
-    members = records.select(compress(F.concat(_bytes_of("header"), _bytes_of("payload"))).cast("string"))
+        return packed + gzip.compress(b"", mtime=0) if packed[-1] else packed
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        volume, filled = 0, 0
+        for chunk in in_chunks(batches, "record"):
+            rows = []
+            for packed in map(member, chunk["record"].to_pylist()):
+                if filled and filled + len(packed) > file_bytes:
+                    volume, filled = volume + 1, 0
+                filled += len(packed)
+                rows.append({"volume": volume, "member": packed[:-1]})
+            yield pa.RecordBatch.from_pylist(rows, pa.schema({"volume": pa.int64(), "member": pa.binary()}))
+
+    whole = records.select(F.concat(_bytes_of("header"), _bytes_of("payload")).alias("record"))
+    members = whole.mapInArrow(pack, "volume long, member binary").select("volume", F.col("member").cast("string"))
     spark = records.sparkSession
-    with files.staged(spark, path) as staging, dropping_shuffles(spark):
-        members.write.text(staging, compression="none", lineSep="\0")
-        for name in files.names_in(spark, staging, "part-*.txt"):
-            files.publish(spark, f"{staging}/{name}", f"{staging}/{name.removesuffix('.txt')}.warc.gz")
+    with files.staged(spark, path) as staging, dropping_shuffles(spark), using_settings(spark, _UNSORTED_WRITES):
+        members.write.partitionBy("volume").text(staging, compression="none", lineSep="\0")
+        for folder in files.names_in(spark, staging, "volume=*"):
+            ending = f"{int(folder.removeprefix('volume=')):05}.warc.gz"
+            for name in files.names_in(spark, f"{staging}/{folder}", "part-*.txt"):
+                files.publish(spark, f"{staging}/{folder}/{name}", f"{staging}/{name.split('.')[0]}-{ending}")
+            system, emptied = files.locate(spark, f"{staging}/{folder}")
+            system.delete(emptied, False)
 
 
 def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
