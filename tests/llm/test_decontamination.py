@@ -3,16 +3,20 @@
 import math
 import random
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from tests.compare import assert_rows
 from tests.llm.corpus import documents, prose, with_clashing_columns
-from tillwright.llm import queries
+from tillwright.llm import decontamination, queries
 from tillwright.llm.arrays import find
 from tillwright.llm.decontamination import K1, B, ItemIndex, LeakRule, drop_contaminated, match_benchmark
 from tillwright.llm.words import Words
+from tillwright.session import materialize, using_settings
 
 ITEMS = "item_id long, question string, answer string"
 
@@ -69,6 +73,20 @@ def test_leaks_are_found_wherever_they_lie_and_clean_texts_are_left_alone(spark,
     assert [ids for _, ids in sorted(matched.select("doc_id", "matches.item_id").collect())] == list(texts.values())
 
 
+def test_several_shards_find_every_item_of_a_text_without_storing_the_corpus(spark):
+    items = [(n, prose(n, 20), prose(n + 10, 5)) for n in range(3)]
+    leaks = " ".join(f"{question} {answer}" for _, question, answer in items)
+    rows = [(1, leaks), (1, leaks), (2, items[1][1]), (3, prose(20, 30)), (4, None), (None, leaks)]
+    docs = with_clashing_columns(documents(spark, rows), "digest", "before", "_salt")
+    watching = mock.patch.object(decontamination, "materialize", wraps=materialize)
+    with watching as stored, using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        matched = match_benchmark(docs, spark.createDataFrame(items, ITEMS), shard_bytes=100)
+        found = matched.select("doc_id", F.sort_array("matches.item_id")).collect()
+    assert_rows(found, [(1, [0, 1, 2]), (1, [0, 1, 2]), (2, [1]), (3, []), (4, []), (None, [0, 1, 2])])
+    assert matched.columns == [*docs.columns, "matches"]
+    assert stored.call_count > 2 and not any("doc_id" in call.args[0].columns for call in stored.call_args_list)
+
+
 def test_dropping_keeps_all_columns_and_copes_with_empty_tables(spark):
     docs = with_clashing_columns(documents(spark, [(1, prose(1, 20)), (None, "clean"), (None, "clean")]), "matches")
     items = spark.createDataFrame([(None, prose(1, 20), None)], ITEMS)

@@ -4,7 +4,10 @@ The items form an inverted index whose terms are short runs of words, ignoring c
 is cut into overlapping passages, so that any stretch as long as an item lies within one, and every passage is a
 query. Block-max WAND (Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes", 2011) returns all
 items that reach their threshold; there is no top-k. An item's threshold is the least score of any passage that could
-pass the check, so retrieval loses nothing. The corpus is read once per index shard and never shuffled.
+pass the check, so retrieval loses nothing.
+
+The corpus is read once per index shard and never written. With one shard it is not shuffled either; with more, only
+the matches of the earlier passes are stored, and they rejoin their texts by SHA-256 in the last one.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from pyspark.sql import functions as F
 from tillwright.llm.arrays import find, offsets_of, owners_of, ranges, run_offsets, segment_sums, tally
 from tillwright.llm.frames import unused_name
 from tillwright.llm.words import WORD, Words, readable, text_udf
+from tillwright.operators.joins import join_many_to_one, stack
 from tillwright.operators.ordered import look_back
 from tillwright.session import materialize, release
 
@@ -174,15 +178,22 @@ def match_benchmark(
     has no overlap to meet, and an item under ``rule.match_words`` words is never found. Repeated items count once and
     repeated rows agree. Other columns pass through, unless called ``name``.
     """
-    matched, previous = docs.withColumn(name, F.array().cast(_MATCHES)), []
+    digest, before = unused_name(docs, "digest"), unused_name(docs, "before")
+    keyed = docs.withColumn(digest, F.unhex(F.sha2(readable(), 256)))
+    found = nothing = F.array().cast(_MATCHES)
+    passes = []
     for number, shard in enumerate(_shards(items, shard_bytes)):
         if number:
-            matched = materialize(matched)
-            release(*previous)
-            previous = [matched]
+            passes.append(materialize(keyed.select(digest, found.alias(before)).where(F.size(before) > 0).distinct()))
         found = text_udf(partial(_search, index=ItemIndex(shard, rule)), _MATCHES)(readable())
-        matched = matched.withColumn(name, F.concat(name, found))
-    return matched.withColumn(name, F.sort_array(name, asc=False))
+    if not passes:
+        return docs.withColumn(name, F.sort_array(found, asc=False))
+
+    earlier = materialize(stack(passes).groupBy(digest).agg(F.flatten(F.collect_list(before)).alias(before)))
+    release(*passes)
+    matches = F.sort_array(F.concat(F.coalesce(before, nothing), found), asc=False)
+    matched = join_many_to_one(keyed, earlier, [digest], "left").withColumn(name, matches)
+    return matched.drop(*{digest, before} - {name.lower()})
 
 
 def drop_contaminated(
