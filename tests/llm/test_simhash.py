@@ -55,6 +55,13 @@ def test_one_unchanged_row_of_each_group_stays(spark):
     assert_rows(kept.select("doc_id", "rank"), [(2, "mine"), (5, "mine"), (None, "mine")])
 
 
+def test_texts_are_not_shuffled_to_drop_a_few_copies(spark, tmp_path):
+    documents(spark, [(n, prose(n % 20, 50)) for n in range(25)]).write.parquet(str(tmp_path / "docs"))
+    kept = simhash.drop_near_duplicates(spark.read.parquet(str(tmp_path / "docs")))
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert_rows(kept.select("doc_id"), [(n,) for n in range(20)])
+
+
 def test_chains_that_span_many_tasks_are_connected(spark):
     chain = random.Random(2).sample(range(-50, 50), 100)
     links = spark.createDataFrame([*zip(chain, chain[1:]), (70, 71), (71, 70), (80, 80)], linking.LINKS)

@@ -90,11 +90,21 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 2, max
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
-    """One unchanged row of each :func:`simhash_groups` component, that of its least id; rows without an id stay."""
-    groups = simhash_groups(docs, shingle_words, radius)
-    leaders = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    kept = docs.join(leaders, docs["doc_id"] == leaders["doc_id"], "left_semi")
-    return one_row_per_key(kept, ["doc_id"]).union(docs.where(F.col("doc_id").isNull()))
+    """One unchanged row of each :func:`simhash_groups` component, that of its least id; rows without an id stay.
+
+    The texts meet only the ids that lose a row, and are ranked only where an id that stays has several rows.
+    """
+    groups = simhash_groups(docs, shingle_words, radius).where(F.col("doc_id").isNotNull())
+    leads = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("leads")
+    ids = groups.groupBy("doc_id").agg(leads, F.count("*").alias("rows"))
+    losing = materialize(ids.where(~F.col("leads") | (F.col("rows") > 1)).drop("rows"))
+
+    same_id, has_id = docs["doc_id"] == losing["doc_id"], F.col("doc_id").isNotNull()
+    kept = docs.where(has_id).join(losing, same_id, "left_anti").union(docs.where(~has_id))
+    repeated = losing.where("leads")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(one_row_per_key(docs.join(repeated, same_id, "left_semi"), ["doc_id"]))
 
 
 def _buckets(classes: DataFrame, radius: int, max_bucket: int) -> tuple[DataFrame, list[DataFrame]]:
