@@ -105,3 +105,27 @@ def test_the_query_flags_the_documents_that_share_thirteen_words_with_an_item(sp
     known = set().union(*(phrases(item.text) for item in items))
     flagged = {row.doc_id for row in queries.benchmark_contamination(spark, small_data).collect() if row.contaminated}
     assert flagged and flagged == {row.doc_id for row in docs if phrases(row.text) & known}
+
+
+def test_a_long_item_does_not_widen_the_passages_in_which_short_ones_are_sought(spark):
+    essay = prose(1, 3000)
+    items = spark.createDataFrame([(1, "what is six by seven", "42"), (2, essay, None)], ITEMS)
+    edited = " ".join("edited" if place % 9 == 0 else word for place, word in enumerate(essay.split()))
+    texts = [f"What is six by seven? {prose(2, gap, 'bb')} 42" for gap in (900, 9)]
+    texts.append(f"{prose(3, 3500, 'bb')} {edited}")
+    matched = match_benchmark(documents(spark, enumerate(texts)), items)
+    assert_rows(matched.select("doc_id", "matches.item_id").collect(), [(0, []), (1, [1]), (2, [2])])
+
+
+def test_matches_and_their_scores_do_not_depend_on_how_the_benchmark_is_sharded(spark):
+    opening = "choose the best answer to this"
+    rows = [(n, f"{opening} {prose(n, 12 + 40 * n)}", prose(n + 10, 5)) for n in range(5)] + [(5, None, None)]
+    items = spark.createDataFrame(rows, ITEMS)
+    docs = documents(spark, [(n, f"{prose(n, 70, 'bb')} {question} {answer}") for n, question, answer in rows])
+
+    def matches(shard_bytes):
+        return match_benchmark(docs, items, shard_bytes=shard_bytes).select("doc_id", F.inline("matches")).collect()
+
+    together = matches(1 << 20)
+    assert sorted((row.doc_id, row.item_id) for row in together) == [(n, n) for n in range(5)]
+    assert_rows(matches(1000), together)

@@ -6,6 +6,9 @@ query. Block-max WAND (Ding and Suel, "Faster Top-k Document Retrieval Using Blo
 items that reach their threshold; there is no top-k. An item's threshold is the least score of any passage that could
 pass the check, so retrieval loses nothing.
 
+An item is sought in passages that suit its own length, and BM25's statistics are those of the whole benchmark, so
+neither a match nor its score depends on how the index is sharded.
+
 The corpus is read once per index shard and never written. With one shard it is not shuffled either; with more, only
 the matches of the earlier passes are stored, and they rejoin their texts by SHA-256 in the last one.
 """
@@ -15,16 +18,16 @@ from __future__ import annotations
 import math
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 from itertools import accumulate, groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwright.llm.arrays import find, offsets_of, owners_of, ranges, run_offsets, segment_sums, tally
+from tillwright.llm.arrays import as_lists, find, offsets_of, owners_of, ranges, run_offsets, segment_sums, tally
 from tillwright.llm.frames import unused_name
 from tillwright.llm.words import WORD, Words, readable, text_udf
 from tillwright.operators.joins import join_many_to_one, stack
@@ -39,6 +42,7 @@ BLOCK_POSTINGS = 32
 MIN_PASSAGE_STRIDE = 64
 # Impacts are stored as shares of their item's threshold; the margin allows for rounding.
 _THRESHOLD = 1 - 1e-9
+_NO_NUMBERS = partial(np.zeros, 0, np.int64)
 _MATCHES = (
     "array<struct<bm25: double, item_id: long, question_overlap: double, answer_overlap: double, longest_run: long>>"
 )
@@ -88,24 +92,45 @@ def _grams(words: Sequence[int], size: int) -> Iterator[tuple[int, ...]]:
     return zip(*(words[step:] for step in range(size)))
 
 
+@dataclass(frozen=True)
+class OtherShards:
+    """What BM25 needs to know of the rest of a benchmark.
+
+    That is its number of ``items``, their total ``length`` in terms, and its ``holders`` of each of the ``terms``, in
+    ascending order, that it shares with the shard at hand.
+    """
+
+    items: int = 0
+    length: int = 0
+    terms: np.ndarray = field(default_factory=_NO_NUMBERS)
+    holders: np.ndarray = field(default_factory=_NO_NUMBERS)
+
+    def holders_of(self, hashes: np.ndarray) -> np.ndarray:
+        """How many of its items have each of the given terms."""
+        return np.append(self.holders, 0)[find(self.terms, hashes.view(np.int64))]
+
+
 class ItemIndex:
     """A BM25 index with the greatest impact of each term and of each block of its postings."""
 
-    def __init__(self, items: pa.Table, rule: LeakRule, block_postings: int = BLOCK_POSTINGS) -> None:
+    def __init__(
+        self, items: pa.Table, rule: LeakRule, block_postings: int = BLOCK_POSTINGS, others: OtherShards = OtherShards()
+    ) -> None:
         """Index a table of ``item_id``, ``question`` and ``text``, which is the question followed by the answer."""
         words = Words.of(items["text"].combine_chunks()).folded()
         self.rule, self.item_ids = rule, items["item_id"].to_pylist()
         self.words, self.word_offsets = words.hashes(), words.offsets
         self.question_words = Words.of(items["question"].combine_chunks()).folded().counts
-        self.stride = int(words.counts.max(initial=MIN_PASSAGE_STRIDE))
+        self.strides = 2 ** np.ceil(np.log2(np.maximum(words.counts, MIN_PASSAGE_STRIDE))).astype(np.int64)
 
         hashes, owners, _ = words.grams(rule.term_words)
         self.terms, terms = np.unique(hashes, return_inverse=True)
         postings, posting_of, repeats = np.unique(terms << 32 | owners, return_inverse=True, return_counts=True)
         self.items, self.offsets = postings & 0xFFFFFFFF, run_offsets(postings >> 32)
         holders, lengths = np.diff(self.offsets), np.bincount(owners, minlength=items.num_rows)
-        rarity = np.log1p((items.num_rows - holders + 0.5) / (holders + 0.5))
-        damping = K1 * (1 - B + B * lengths * items.num_rows / max(len(hashes), 1))
+        all_items, all_holders = items.num_rows + others.items, holders + others.holders_of(self.terms)
+        rarity = np.log1p((all_items - all_holders + 0.5) / (all_holders + 0.5))
+        damping = K1 * (1 - B + B * lengths * all_items / max(len(hashes) + others.length, 1))
         scores = np.repeat(rarity, holders) * repeats * (K1 + 1) / (repeats + damping[self.items])
 
         by_place = (scores / repeats)[posting_of]
@@ -119,6 +144,8 @@ class ItemIndex:
         self.block_max = np.maximum.reduceat(self.impacts, starts)
         self.block_last = np.maximum.reduceat(self.items, starts)
         self.block_offsets = np.searchsorted(starts, self.offsets)
+        # Strides are powers of two, so one number holds those of all the items that have a term.
+        self.term_strides = np.bitwise_or.reduceat(self.strides[self.items], self.offsets[:-1])
 
     def retrieve(self, terms: Sequence[int]) -> Iterator[tuple[int, float]]:
         """Block-max WAND: every item that the distinct query ``terms`` lift to its threshold, with its BM25 score."""
@@ -182,10 +209,10 @@ def match_benchmark(
     keyed = docs.withColumn(digest, F.unhex(F.sha2(readable(), 256)))
     found = nothing = F.array().cast(_MATCHES)
     passes = []
-    for number, shard in enumerate(_shards(items, shard_bytes)):
+    for number, index in enumerate(_indexes(items, rule, shard_bytes)):
         if number:
             passes.append(materialize(keyed.select(digest, found.alias(before)).where(F.size(before) > 0).distinct()))
-        found = text_udf(partial(_search, index=ItemIndex(shard, rule)), _MATCHES)(readable())
+        found = text_udf(partial(_search, index=index), _MATCHES)(readable())
     if not passes:
         return docs.withColumn(name, F.sort_array(found, asc=False))
 
@@ -204,45 +231,82 @@ def drop_contaminated(
     return match_benchmark(docs, items, rule, shard_bytes, name).where(F.size(name) == 0).drop(name)
 
 
-def _shards(items: DataFrame, shard_bytes: int) -> Iterator[pa.Table]:
-    """The distinct items, in tables of at most ``shard_bytes`` of text and one item more."""
+def _indexes(items: DataFrame, rule: LeakRule, shard_bytes: int) -> Iterator[ItemIndex]:
+    """The distinct items, in indexes of at most ``shard_bytes`` of text and one item more."""
     text = F.concat_ws(" ", readable("question"), readable("answer")).alias("text")
     rows = items.select(F.col("item_id").cast("long"), readable("question").alias("question"), text)
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     if size > shard_bytes:
-        placed = materialize(look_back(rows.distinct(), [], rows.columns, {"before": F.octet_length("text")}))
-        shard = F.floor(F.col("before") / shard_bytes)
-        tables = (placed.where(shard == number).toArrow() for number in range(math.ceil(size / shard_bytes)))
-        yield from filter(len, tables)
-        release(placed)
+        yield from _sharded_indexes(rows.distinct(), rule, shard_bytes)
     elif size:
-        yield rows.toArrow().group_by(rows.columns, use_threads=False).aggregate([])
-
-
-def _search(texts: pa.Array, index: ItemIndex) -> pa.Array:
-    """The matches of each text. Passage ``p`` of a text starts at word ``p * stride`` and is two strides long."""
-    words = Words.of(texts).folded()
-    hashes, rows, places = words.grams(index.rule.term_words)
-    terms = find(index.terms, hashes)
-    terms, rows, places = [values[terms >= 0] for values in (terms, rows, places)]
-    first_passages = offsets_of(words.counts // index.stride + 1)
-    strides = (places - words.offsets[rows]) // index.stride
-    passages = np.concatenate([strides, np.maximum(strides - 1, 0)]) + np.tile(first_passages[rows], 2)
+        yield ItemIndex(rows.toArrow().group_by(rows.columns, use_threads=False).aggregate([]), rule)
+
+
+def _sharded_indexes(rows: DataFrame, rule: LeakRule, shard_bytes: int) -> Iterator[ItemIndex]:
+    """One index at a time, each weighing its terms by counts that Spark takes over all shards."""
+
+    def terms_of(texts: pa.Array) -> pa.Array:
+        hashes, owners, _ = Words.of(texts).folded().grams(rule.term_words)
+        return as_lists(hashes.view(np.int64), offsets_of(np.bincount(owners, minlength=len(texts))))
+
+    placed = look_back(rows, [], rows.columns, {"before": F.octet_length("text")})
+    described = {"shard": F.floor(F.col("before") / shard_bytes), "terms": text_udf(terms_of, "array<long>")("text")}
+    stored = materialize(placed.withColumns(described))
+    count, length, last = stored.agg(F.count("*"), F.sum(F.size("terms")), F.max("shard")).first()
+    held = stored.select("shard", F.explode(F.array_distinct("terms")).alias("term")).groupBy("shard", "term").count()
+    # A term has at most one row per shard here, however many items hold it.
+    elsewhere = F.sum("count").over(Window.partitionBy("term")) - F.col("count")
+    shared = materialize(held.select("shard", "term", elsewhere.alias("holders")).where(F.col("holders") > 0))
+
+    for number in range(last + 1):
+        is_own = F.col("shard") == number
+        own = stored.where(is_own).select(*rows.columns, F.size("terms").alias("length")).toArrow()
+        if own.num_rows:
+            common = shared.where(is_own).toArrow().sort_by("term")
+            sizes = count - own.num_rows, length - own["length"].to_numpy().sum()
+            others = OtherShards(*sizes, common["term"].to_numpy(), common["holders"].to_numpy())
+            yield ItemIndex(own, rule, others=others)
+    release(stored, shared)
+
+
+def _queries(
+    words: Words, hits: tuple[np.ndarray, ...], index: ItemIndex, stride: int
+) -> Iterator[tuple[int, slice, list[int]]]:
+    """The passages that might retrieve an item of this ``stride``: their text, their words and their distinct terms.
+
+    Passage ``p`` of a text starts at word ``p * stride`` and is two strides long. ``hits`` gives the term, text and
+    place of each indexed term in the texts.
+    """
+    relevant = index.term_strides[hits[0]] & stride != 0
+    terms, rows, places = (values[relevant] for values in hits)
+    first_passages = offsets_of(words.counts // stride + 1)
+    steps = (places - words.offsets[rows]) // stride
+    passages = np.concatenate([steps, np.maximum(steps - 1, 0)]) + np.tile(first_passages[rows], 2)
     queries, _ = tally(passages << 32 | np.tile(terms, 2))
     offsets, terms = run_offsets(queries >> 32), queries & 0xFFFFFFFF
 
     # Most searches would end at their first step, finding no pivot, so that step is taken for all passages at once.
     has_pivot = np.flatnonzero(segment_sums(index.term_max[terms], offsets) >= _THRESHOLD)
-    symbols, passage_rows = words.hashes(), owners_of(first_passages)
-    best = [{} for _ in range(len(texts))]
+    passage_rows = owners_of(first_passages)
     for first, end in zip(offsets[has_pivot], offsets[has_pivot + 1]):
         passage = queries[first] >> 32
         row = passage_rows[passage]
-        start = words.offsets[row] + (passage - first_passages[row]) * index.stride
-        content = symbols[start : min(start + 2 * index.stride, words.offsets[row + 1])]
-        for item, score in index.retrieve(terms[first:end].tolist()):
-            overlaps = index.rule.check(*index.parts(item), content.tolist())
-            if overlaps and score > best[row].get(item, (0,))[0]:
-                best[row][item] = (score, index.item_ids[item], *overlaps)
+        start = words.offsets[row] + (passage - first_passages[row]) * stride
+        yield row, slice(start, min(start + 2 * stride, words.offsets[row + 1])), terms[first:end].tolist()
+
+
+def _search(texts: pa.Array, index: ItemIndex) -> pa.Array:
+    """The matches of each text: per item, its best passage among those of the item's own stride."""
+    words = Words.of(texts).folded()
+    hashes, rows, places = words.grams(index.rule.term_words)
+    terms = find(index.terms, hashes)
+    hits, symbols = tuple(values[terms >= 0] for values in (terms, rows, places)), words.hashes()
+    best = [{} for _ in range(len(texts))]
+    for stride in np.unique(index.strides):
+        for row, passage, query in _queries(words, hits, index, stride):
+            for item, score in index.retrieve(query):
+                is_better = index.strides[item] == stride and score > best[row].get(item, (0,))[0]
+                if is_better and (overlaps := index.rule.check(*index.parts(item), symbols[passage].tolist())):
+                    best[row][item] = (score, index.item_ids[item], *overlaps)
     fields = {"bm25": "f8", "item_id": "i8", "question_overlap": "f8", "answer_overlap": "f8", "longest_run": "i8"}
     return pa.array([list(matches.values()) for matches in best], pa.list_(pa.struct(fields)))
