@@ -33,6 +33,17 @@ def test_every_block_goes_to_exactly_one_of_equally_large_shards(spark):
     assert len(set(Counter(row.shard for row in dealt if row.number == 3).values())) > 5
 
 
+@pytest.mark.parametrize("shards", [1, 37])
+def test_thousands_of_sources_are_split_in_short_rows_and_still_fill_the_shards_equally(spark, shards):
+    quotas = [2000 if number == 300 else number % 4 for number in range(3000)]
+    sources = spark.createDataFrame(list(enumerate(quotas)), "number int, quota long")
+    assert mixing.split_quotas(sources, shards, seed=1).agg(F.max(F.size("counts"))).first()[0] <= 256
+    dealt = mixing.deal_blocks(sources, shards, seed=1).collect()
+    assert sorted(row[:2] for row in dealt) == [(n, block) for n, quota in enumerate(quotas) for block in range(quota)]
+    sizes = Counter(row.shard for row in dealt)
+    assert sorted(sizes) == list(range(shards)) and max(sizes.values()) - min(sizes.values()) <= 1
+
+
 def test_sources_reach_their_capped_targets_whatever_the_partitioning(spark):
     rows = [(n, "w " * 10, None, "B") for n in range(10)] + [(n, "w " * 5, None, "a") for n in range(10, 70)]
     rows += [(n, "w " * (n % 9 + 1), None, "é") for n in range(90, 270)] + [(300, "w " * 100, None, "é")]

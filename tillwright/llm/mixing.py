@@ -6,6 +6,9 @@ multivariate hypergeometric draw decides how many blocks of each source go left.
 distributed just as after a full shuffle of all blocks. Each shard takes its own range of a permutation of each
 source's blocks, and shuffles its documents locally.
 
+A node lists at most :data:`BUNDLE_SOURCES` sources. Any further ones form further bundles, each of which is spread
+evenly over the shards by a tree of its own, so the work grows in proportion to the sources and is shared among tasks.
+
 All chance comes from hashes of the seed, so reruns and recomputed tasks agree, whatever the partitioning.
 """
 
@@ -26,6 +29,7 @@ from tillwright.operators.ordered import look_back, top_per_key
 from tillwright.session import materialize, release
 
 DOCUMENT = ("doc_id", "source", "text_hash")
+BUNDLE_SOURCES = 256
 
 # A prime above any quota, so that multiplying by it permutes the numbers below the quota.
 _PRIME = 2**61 - 1
@@ -94,7 +98,7 @@ def plan_mix(
     taken whole, each once before any is taken again, and a source ends less than one document short of its target. A
     null source is a source, and one without a positive weight gets nothing. Null and empty texts have size 0 and are
     never drawn. Rows equal in id, source and text are one document, and a null id is an id like any other. Other
-    columns are ignored, and no rows give an empty mix. The list of sources has to fit in one row; their sizes are free.
+    columns are ignored, and no rows give an empty mix. Sources may be of any number and size.
     """
     if budget < 0 or max_epochs <= 0 or min(block_words, shard_words, min_shards) < 1:
         raise ValueError("the budget must not be negative, and epochs, sizes and shards must be positive")
@@ -128,9 +132,11 @@ def _targets(documents: DataFrame, weights: DataFrame, budget: float, max_epochs
     given = usable.groupBy("source").agg(F.max("weight").cast("double").alias("weight"))
     weight, cap = F.col("weight"), F.col("source_size") * float(max_epochs)
     filling = Window.orderBy((cap / weight).asc_nulls_last(), "source")
+    # Spark sums a frame that runs to the last row anew for every row, so that sum is taken in the reverse order.
+    backwards = Window.orderBy((cap / weight).desc_nulls_first(), F.desc("source"))
     whole = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     full = or_zero(F.sum(cap).over(filling.rowsBetween(Window.unboundedPreceding, -1)))
-    open_weight = F.sum(weight).over(filling.rowsBetween(0, Window.unboundedFollowing))
+    open_weight = F.sum(weight).over(backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     level = (F.sum("source_size").over(whole) * float(budget) - full) / open_weight
     levels = join_on(sizes, given, ["source"], "left").withColumn("level", level)
     target = F.when(weight.isNull(), 0.0).otherwise(F.least(cap, weight * F.max("level").over(whole)))
@@ -167,18 +173,33 @@ def _fill_gaps(overflow: DataFrame) -> DataFrame:
 def split_quotas(sources: DataFrame, shards: int, seed: int) -> DataFrame:
     """Split each ``quota`` of the sources, which ``number`` counts from 0, among ``shards`` of equal size.
 
-    A row is a ``shard`` with two lists over the sources: its ``counts`` of blocks, and the ``firsts`` of their ranks.
+    A row is a ``shard`` with two lists over the sources of a ``bundle``: its ``counts`` of blocks, and the ``firsts``
+    of their ranks. A shard that gets no block of a bundle has no row for it.
     """
     quotas = F.sort_array(F.collect_list(F.struct("number", "quota")))["quota"]
-    nodes = sources.agg(quotas.alias("counts")).select(
+    bundles = sources.groupBy(F.floor(F.col("number") / BUNDLE_SOURCES).alias("bundle"))
+    roots = bundles.agg(quotas.alias("counts"), F.sum("quota").alias("blocks"))
+    end = F.sum("blocks").over(Window.orderBy("bundle"))
+    nodes = roots.select(
+        "bundle",
+        (end - F.col("blocks")).alias("start"),
+        end.alias("end"),
         F.lit(0).alias("shard"),
         F.lit(shards).alias("width"),
         "counts",
         F.transform("counts", lambda count: count * 0).alias("firsts"),
     )
-    shard, width, counts, firsts = map(F.col, nodes.columns)
+    bundle, start, end, shard, width, counts, firsts = map(F.col, nodes.columns)
     half = F.shiftright(width, 1)
-    total = F.aggregate(counts, F.lit(0).cast("long"), lambda so_far, count: so_far + count)
+
+    def room(span: Column) -> Column:
+        """The bundle's blocks in ``span`` shards from the node's first, were all blocks dealt to the shards in turn."""
+
+        def among_first(blocks: Column) -> Column:
+            last_turn = F.least(F.greatest(blocks % shards - shard, F.lit(0)), span)
+            return F.call_function("div", blocks, F.lit(shards)) * span + last_turn
+
+        return among_first(end) - among_first(start)
 
     def node(*fields: Column) -> Column:
         return F.struct(*(field.alias(name) for field, name in zip(fields, ("shard", "width", "counts", "firsts"))))
@@ -186,25 +207,26 @@ def split_quotas(sources: DataFrame, shards: int, seed: int) -> DataFrame:
     def children(drawn: Column) -> Column:
         rest, later = F.zip_with(counts, drawn, lambda a, b: a - b), F.zip_with(firsts, drawn, lambda a, b: a + b)
         both = F.array(node(shard, half, drawn, firsts), node(shard + half, width - half, rest, later))
-        return F.filter(both, lambda child: child["width"] > 0)
+        return F.filter(both, lambda child: F.array_max(child["counts"]) > 0)
 
-    draws = F.call_function("div", total * half, width)
-    split = let(_multivariate_hypergeometric(counts, total, draws, F.xxhash64(F.lit(seed), shard, width)), children)
+    key = F.xxhash64(F.lit(seed), bundle, shard, width)
+    split = let(_multivariate_hypergeometric(counts, room(width), room(half), key), children)
     for level in range((shards - 1).bit_length()):
-        if level and level % _LEVELS_PER_STAGE == 0:
-            nodes = nodes.repartition(min(2**level, sources.sparkSession.sparkContext.defaultParallelism), "shard")
-        nodes = nodes.select(F.inline(split))
-    return nodes.drop("width")
+        if level % _LEVELS_PER_STAGE == 0:
+            nodes = nodes.repartition(sources.sparkSession.sparkContext.defaultParallelism, bundle, shard)
+        nodes = nodes.select(bundle, start, end, F.inline(split))
+    return nodes.select(bundle, shard, counts, firsts)
 
 
 def deal_blocks(sources: DataFrame, shards: int, seed: int) -> DataFrame:
     """Every ``block`` below the quota of each source ``number``, exactly once, with the ``shard`` that it goes to.
 
-    The result grows from a single row, so Spark's estimate of its size is far too low to choose a join by.
+    The result grows from one row per bundle, so Spark's estimate of its size is far too low to choose a join by.
     """
-    parts = split_quotas(sources, shards, seed).select(
-        "shard", F.posexplode(F.arrays_zip("firsts", "counts")).alias("number", "part")
+    listed = split_quotas(sources, shards, seed).select(
+        "bundle", "shard", F.posexplode(F.arrays_zip("firsts", "counts")).alias("place", "part")
     )
+    parts = listed.withColumn("number", (F.col("bundle") * BUNDLE_SOURCES + F.col("place")).cast("int"))
     parts = join_many_to_one(parts.where(F.col("part.counts") > 0), sources.select("number", "quota"), ["number"])
     ranks = F.sequence("part.firsts", F.col("part.firsts") + F.col("part.counts") - 1)
     shift = F.pmod(F.xxhash64(F.lit(seed), "number"), F.col("quota"))
