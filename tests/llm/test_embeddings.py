@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tests.llm.corpus import least_linked, with_clashing_columns
@@ -43,6 +44,16 @@ def test_links_and_groups_equal_brute_force_with_copies_chains_and_a_hot_group(s
     assert_rows(groups, [(n, int(row.sum()) - 1, least[n], least[n] == n) for n, row in enumerate(linked)])
 
 
+def test_the_comparisons_within_one_large_pocket_are_shared_among_tasks(spark):
+    node = F.col("id")
+    columns = {"node": node, "copies": F.lit(1), "pocket": F.lit(0), "tile": node % 40}
+    nodes = spark.range(400).withColumns({**columns, "vector": F.array(F.lit(1.0), node / 1e4)})
+    verified = embeddings._verify(nodes, spark.sql("SELECT 0 AS low, 0 AS high"), 0.9)
+    counts = verified.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.sum("links")).collect()
+    links = [count for _, count in counts]
+    assert sum(links) == 400 * 399 and max(links) < sum(links) / 2
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, NAN], [1.0, INF]]
     rows = [*enumerate(odd * 2), (20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [3e38, -0.0]), (22, [1.0, 0.0, 0.0])]

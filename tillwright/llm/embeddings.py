@@ -239,7 +239,9 @@ def _verify(nodes: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
     # Pairs are listed by tile before any vectors are attached, so the work on two large pockets is spread out.
     listed = pairs.join(lefts.drop("left"), "low").join(rights.drop("right"), "high")
     once = listed.where((F.col("low") < F.col("high")) | (F.col("low_tile") <= F.col("high_tile")))
-    blocks = once.join(lefts, ["low", "low_tile"]).join(rights, ["high", "high_tile"]).select("left", "right")
+    # The list has few bytes for the work that it stands for, so Spark would by itself leave it in one task.
+    dealt = once.repartition(int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions")), "low", "low_tile")
+    blocks = dealt.join(lefts, ["low", "low_tile"]).join(rights, ["high", "high_tile"]).select("left", "right")
     return blocks.mapInArrow(partial(_compare_tiles, threshold=threshold), "node long, links long, other long")
 
 
