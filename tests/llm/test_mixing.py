@@ -73,6 +73,22 @@ def test_sources_reach_their_capped_targets_whatever_the_partitioning(spark):
     assert not re.search("Python|Pandas", mixed._jdf.queryExecution().executedPlan().toString())
 
 
+def test_a_very_long_document_keeps_out_none_of_the_thousands_after_it_that_fit(spark, many_partitions):
+    rows = [(n, "w " * (n % 13 + 1 if n else 100_000), None, source) for source in "abcd" for n in range(4000)]
+    docs = documents(spark, rows)
+    mix = mixing.plan_mix(docs, mixing.cycled_weights(docs, (1,)), 0.2, min_shards=2)
+
+    expected, taken, after_long = [], Counter(), Counter()
+    for row in mixing._stream(mix.documents, mix.sources, seed=0).orderBy("before").collect():
+        after_long[row.source] = after_long[row.source] + 1 if row.doc_id else 0
+        if taken[row.source] + row.size <= row.target:
+            taken[row.source] += row.size
+            expected.append((row.doc_id, row.source))
+    assert max(after_long.values()) > 2000
+    assert_rows(mix.draws.select("doc_id", "source"), expected)
+    assert all(0 <= row.target - taken[row.source] < 1 for row in mix.sources.collect())
+
+
 def test_a_source_without_a_weight_gets_nothing_and_a_very_long_text_is_counted_whole(spark):
     docs = documents(spark, [(1, "w\t" * 500_000, None, "a"), (2, "w", None, "b")])
     weights = spark.createDataFrame([("a", 1.0), ("b", None)], "source string, weight double")

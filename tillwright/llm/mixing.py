@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from tillwright.functions.columns import all_of, let, or_zero
 from tillwright.llm.frames import one_row_per_key, unused_name
 from tillwright.llm.words import WORD, readable
 from tillwright.operators.joins import join_many_to_one, join_on
-from tillwright.operators.ordered import look_back, top_per_key
+from tillwright.operators.ordered import look_back
 from tillwright.session import materialize, release
 
 DOCUMENT = ("doc_id", "source", "text_hash")
@@ -34,7 +35,6 @@ BUNDLE_SOURCES = 256
 # A prime above any quota, so that multiplying by it permutes the numbers below the quota.
 _PRIME = 2**61 - 1
 _LEVELS_PER_STAGE = 6
-_GAP_CANDIDATES = 64
 
 
 @dataclass(frozen=True)
@@ -95,7 +95,7 @@ def plan_mix(
     """Plan a mix of ``budget`` times the corpus's words, shared by ``weights`` (``source``, ``weight``).
 
     No source's target exceeds ``max_epochs`` times its size; the excess is shared again by weight. Documents are
-    taken whole, each once before any is taken again, and a source ends less than one document short of its target. A
+    taken whole, each once before any is taken again, and none that is left out would still fit its source's target. A
     null source is a source, and one without a positive weight gets nothing. Null and empty texts have size 0 and are
     never drawn. Rows equal in id, source and text are one document, and a null id is an id like any other. Other
     columns are ignored, and no rows give an empty mix. Sources may be of any number and size.
@@ -112,12 +112,13 @@ def plan_mix(
     shards = max(min_shards, math.ceil((sources.agg(F.sum("quota")).first()[0] or 0) * block_words / shard_words))
 
     stream = materialize(_stream(documents, sources, seed))
-    taken = stream.where(_fits()).unionByName(_fill_gaps(stream.where(~_fits())))
+    refills = _fill_gaps(stream)
+    taken = reduce(DataFrame.unionByName, refills, stream).where(_fits())
     blocks = taken.withColumn("block", F.call_function("div", F.col("before"), F.lit(block_words)))
     dealt = blocks.join(deal_blocks(sources, shards, seed).hint("merge"), ["number", "block"])
     order = F.xxhash64(F.lit(seed), F.lit("shard"), *DOCUMENT, "epoch").alias("order")
     draws = materialize(dealt.select(*DOCUMENT, "size", "epoch", "shard", order))
-    release(stream)
+    release(stream, *refills)
     return Mix(documents, sources, draws)
 
 
@@ -156,18 +157,22 @@ def _fits() -> Column:
     return F.col("before") + F.col("size") <= F.col("target")
 
 
-def _fill_gaps(overflow: DataFrame) -> DataFrame:
-    """Of each source's first documents beyond its target, those that still fit when the longer ones are passed over."""
-    following = top_per_key(overflow, ["number"], ["before"], _GAP_CANDIDATES, "rank")
-    in_order = Window.partitionBy("number").orderBy("rank")
-    sizes_before = F.collect_list("size").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+def _fill_gaps(stream: DataFrame) -> list[DataFrame]:
+    """Further streams that go on where each source stopped, without the documents too long for its gap, until all are.
 
-    def advanced(place: Column, size: Column) -> Column:
-        return F.when(place + size <= F.col("target"), place + size).otherwise(place)
-
-    tried = following.withColumns({"sizes": sizes_before, "before": F.min("before").over(in_order)})
-    moved = tried.withColumn("before", F.aggregate("sizes", F.col("before"), advanced))
-    return moved.where(_fits()).select(*overflow.columns)
+    Their fitting rows are those that a walk through the whole stream would add, passing over whatever does not fit.
+    Each pass takes a document of every source still in it, and the random order makes the gaps shrink geometrically.
+    """
+    refills = []
+    while True:
+        overflow = stream.where(~_fits())
+        stops = overflow.groupBy("number").agg(F.min("before").alias("before"))
+        waiting = join_many_to_one(overflow.withColumnRenamed("before", "turn"), stops, ["number"]).where(_fits())
+        if waiting.isEmpty():
+            return refills
+        queued = look_back(waiting, ["number"], ["turn"], {"ahead": F.col("size")})
+        stream = materialize(queued.withColumn("before", F.col("before") + F.col("ahead")).select(*stream.columns))
+        refills.append(stream)
 
 
 def split_quotas(sources: DataFrame, shards: int, seed: int) -> DataFrame:
