@@ -56,6 +56,20 @@ def test_the_battery_passes_random_tokens_of_every_encoding_and_rejects_names(sp
         assert tested.median()[alphabet] == pytest.approx(0.5, abs=0.12)
 
 
+def test_short_keys_in_one_case_are_found_among_names(spark):
+    draw = random.Random(5)
+    upper, lower = string.ascii_uppercase, string.ascii_lowercase
+    lengths = {upper + "234567": range(20, 26)} | {case + string.digits: range(20, 32) for case in (lower, upper)}
+    # These keys are made up for the test.
+    keys = [("".join(draw.choices(symbols, k=n)), symbols) for symbols in lengths for n in [*lengths[symbols]] * 40]
+    names = [*NAMES, "internationalisation2024", "customerreportsettings2", "INTERNATIONALSTANDARD2"]
+    rows = [(None, key, None, symbols) for key, symbols in keys] + [(None, name, None, "name") for name in names * 400]
+    found = secret_scan.find_secrets(documents(spark, rows))
+    whole = F.exists("secrets", lambda span: span["end"] - span["start"] == F.length("text"))
+    shares = dict(found.groupBy("source").agg(F.avg(whole.cast("int"))).collect())
+    assert shares.pop("name") == 0 and min(shares.values()) > 0.95
+
+
 def test_redaction_replaces_overlapping_and_random_secrets_and_nothing_else(spark):
     clean = f"{prose(1, 50)} {' '.join(NAMES)}"
     cases = {

@@ -35,17 +35,20 @@ KINDS = (*PATTERNS, RANDOM)
 MIN_TOKEN = 20
 _TOKEN = rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{MIN_TOKEN},}}"
 
-# The classes of symbols of each encoding, narrowest first, and the least length at which a token may be given it.
-# In one case alone, short words with a digit or two cannot be told from chance.
+# The letters by their frequency in English. Where case cannot tell words from keys, the words' liking for the first
+# ones can, while a random token is uniform however its alphabet is ordered and divided.
+_COMMON, _RARE = "etaoinsr", "hldcumfpgwybvkxjqz"
+
+# The classes of symbols of each encoding, narrowest first.
 ENCODINGS = {
-    "decimal": ((string.digits[:5], string.digits[5:]), MIN_TOKEN),
-    "hex": ((string.digits, "abcdef"), MIN_TOKEN),
-    "upper hex": ((string.digits, "ABCDEF"), MIN_TOKEN),
-    "base32": ((string.ascii_uppercase, "234567"), 26),
-    "base36": ((string.digits, string.ascii_lowercase), 32),
-    "upper base36": ((string.digits, string.ascii_uppercase), 32),
-    "base62": ((string.ascii_uppercase, string.digits, string.ascii_lowercase), MIN_TOKEN),
-    "base64": ((string.ascii_uppercase, string.digits, string.ascii_lowercase, "+/"), MIN_TOKEN),
+    "decimal": (string.digits[:5], string.digits[5:]),
+    "hex": (string.digits, "abcdef"),
+    "upper hex": (string.digits, "ABCDEF"),
+    "base32": (_COMMON.upper(), _RARE.upper(), "234567"),
+    "base36": (_COMMON, _RARE, string.digits),
+    "upper base36": (_COMMON.upper(), _RARE.upper(), string.digits),
+    "base62": (string.ascii_uppercase, string.digits, string.ascii_lowercase),
+    "base64": (string.ascii_uppercase, string.digits, string.ascii_lowercase, "+/"),
 }
 
 # Lengths double from band to band. P-values are rounded up to steps of a twentieth of a decade, down to 1e-12.
@@ -198,10 +201,10 @@ def randomness(token: Column) -> Column:
 def _symbol_classes(token: Column) -> Column:
     """The classes of the narrowest encoding that fits. Without a digit, only those of both cases are considered."""
     chosen = F.lit(None)
-    for classes, least in reversed(ENCODINGS.values()):
+    for classes in reversed(ENCODINGS.values()):
         alphabet = "".join(classes)
         digit = "" if {"a", "A"} <= set(alphabet) else "(?=[^0-9]*+[0-9])"
-        fits = token.rlike(f"^{digit}[{re.escape(alphabet)}]{{{least},}}+$")
+        fits = token.rlike(f"^{digit}[{re.escape(alphabet)}]++$")
         chosen = F.when(fits, F.lit(list(classes))).otherwise(chosen)
     return chosen
 
