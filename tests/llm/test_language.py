@@ -1,5 +1,8 @@
 """Language mixtures, on three made-up languages."""
 
+import random
+import string
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -44,6 +47,22 @@ def test_odd_rows_are_undetermined_or_doubted(spark, model):
     assert set(model.languages) == set(SYLLABLES)
 
 
+def test_gibberish_goes_even_if_the_model_learned_from_it_while_short_and_mixed_texts_stay(spark):
+    draw = random.Random(2)
+
+    # The gibberish and the token are made up for the test.
+    def gibberish(words, letters=6):
+        return " ".join("".join(draw.choices(string.ascii_lowercase, k=letters)) for _ in range(words))
+
+    clean = [(prose(n, words, lang), lang) for n in range(5) for words in (1, 3, 2000) for lang in SYLLABLES]
+    clean += [(" ".join(prose(9, 50, lang) for lang in SYLLABLES), None)]
+    clean += [(f"{prose(9, 5)} token={gibberish(1, 200)}", "aa")]
+    junk = [(gibberish(10), "aa"), (gibberish(300), "bb"), (gibberish(1, 500), "cc"), (gibberish(100), None)]
+    docs = documents(spark, [(n, *row) for n, row in enumerate(clean + junk)])
+    kept = language.keep_identified(docs, language.fit_language_model(docs))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(len(clean)))
+
+
 def test_without_labelled_documents_nothing_is_identified_and_only_letterless_texts_go(spark):
     docs = documents(spark, [(1, "word"), (2, "42")])
     blank = language.fit_language_model(docs.limit(0))

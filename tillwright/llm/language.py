@@ -81,18 +81,23 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 3
     return with_fields(docs, _identified(model, penalty))
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.25, penalty: float = 3.0) -> DataFrame:
-    """The unchanged rows whose :func:`identify_languages` score is above 0 and at least ``min_score``.
-
-    A model without languages has no grounds to doubt a text, and rejects only those that have no letter.
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.25, penalty: float = 3.0, min_fit: float = 0.6
+) -> DataFrame:
+    """The unchanged rows whose :func:`identify_languages` score is above 0 and at least ``min_score``, and that fit.
+
+    The score only compares languages, and one of them wins even for gibberish. So the words must also reach a mean
+    fit of ``min_fit``, each in the best of the text's languages: 1 is usual for a language's own texts, and 0 is no
+    likelier than chance. A model without languages has no grounds to doubt a text, and rejects only those that have no
+    letter.
     """
     if not model.languages:
         return docs.where(readable().rlike(r"\p{L}"))
-    return docs.where(_identified(model, penalty)["score"] >= max(min_score, np.finfo(float).tiny.item()))
+    return docs.where(_identified(model, penalty, min_fit)["score"] >= max(min_score, np.finfo(float).tiny.item()))
 
 
-def _identified(model: LanguageModel, penalty: float) -> Column:
-    return text_udf(lambda texts: _identify(texts, model, penalty), _RESULT)(readable())
+def _identified(model: LanguageModel, penalty: float, min_fit: float = 0.0) -> Column:
+    return text_udf(lambda texts: _identify(texts, model, penalty, min_fit), _RESULT)(readable())
 
 
 def _spelled(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
@@ -188,7 +193,19 @@ def select_languages(evidence: Evidence, alone: np.ndarray, costs: np.ndarray) -
     return shares
 
 
-def _identify(texts: pa.Array, model: LanguageModel, penalty: float) -> pa.Array:
+def _word_fits(model: LanguageModel, entries: np.ndarray, buckets: np.ndarray, size: int) -> np.ndarray:
+    """Per language and vocabulary entry, the mean log-likelihood per n-gram above chance, over the language's usual.
+
+    An n-gram that is unseen or rarer than chance counts as chance, so a key or a name costs no more than one word.
+    """
+    grams, fits = np.maximum(np.bincount(entries, minlength=size), 1), []
+    for row in model.log_probabilities:
+        gains = np.where(row < 0, np.maximum(row + BUCKET_BITS * np.log(2), 0), 0)
+        fits.append(np.bincount(entries, gains[buckets], size) / grams / (np.exp(row) * gains).sum())
+    return np.array(fits, np.float32)
+
+
+def _identify(texts: pa.Array, model: LanguageModel, penalty: float, min_fit: float) -> pa.Array:
     words, entries, buckets = _spelled(texts)
     shares, scores = np.zeros((len(model.languages), len(texts))), np.zeros(len(texts))
     judged = np.flatnonzero(words.counts)
@@ -207,6 +224,10 @@ def _identify(texts: pa.Array, model: LanguageModel, penalty: float) -> pa.Array
         certainty = (posterior * (found > 0)).sum(axis=0) / posterior.sum(axis=0)
         familiar = segment_sums((logs[0] < 0)[codes] * repeats, offsets) / words.counts[judged]
         shares[:, judged], scores[judged] = found, np.minimum(found.max(axis=0) * certainty * familiar, 1)
+        if min_fit > 0:
+            fits = _word_fits(model, entries, buckets, len(words.vocabulary)).take(codes, axis=1)
+            best = (fits * np.repeat(found > 0, np.diff(offsets), axis=1)).max(axis=0)
+            scores[judged] *= segment_sums(best * repeats, offsets) >= min_fit * words.counts[judged]
     return _as_result(model.languages, shares, scores)
 
 
