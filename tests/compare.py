@@ -1,6 +1,8 @@
 """Comparing results whatever their row order and floating-point noise."""
 
 import math
+import uuid
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -64,6 +66,21 @@ def rows_scanned(df):
     return df._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
 
 
+@contextmanager
+def stages_run(spark):
+    """A list that holds, after the block, Spark's metrics of each stage that ran in it."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    stages += [context._jsc.sc().statusStore().lastStageAttempt(stage) for stage in ids if tracker.getStageInfo(stage)]
+
+
 def run_sql(sql, data_dir):
     """Run DuckDB SQL over the tables of a data folder; return the columns, their types and the rows."""
     with duckdb.connect() as connection:

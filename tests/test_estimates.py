@@ -9,9 +9,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, rows_of, stages_run
 from tests.rows import NAN, at, frame, probe, probes_frame, sale, sales_frame, storage
 from tillwright.functions.dates import midnight
+from tillwright.models import recommendations
 from tillwright.models.capacity import capacity_forecast, telemetry_anomaly_scores
 from tillwright.models.customer_clusters import customer_clusters
 from tillwright.models.demand import demand_forecast
@@ -254,6 +255,32 @@ def test_a_product_leads_to_all_its_followers_however_many_share_them(spark):
     assert sixth.product_id == "follower0" and sixth.score > 2 * 1.5 * 6 / len(bought)
 
 
+def test_a_best_sellers_buyers_are_not_paired_with_all_its_followers(spark):
+    buyers, followers = 4_000, 1_000
+    bought = [(f"c{n}", product) for n in range(buyers) for product in ("hub", f"follower{n % followers}")]
+    bought += [(f"other{n}", f"popular{n % 5}") for n in range(60_000)]
+    sales = sales_frame(spark, *[sale(customer_id=customer, product_id=product) for customer, product in bought])
+    sales = sales.localCheckpoint()
+    with stages_run(spark) as stages:
+        offers = product_recommendations(sales, sales.select("product_id").distinct(), CUTOFF, n=3).toPandas()
+    assert offers[offers.customer_id == "c7"].product_id.sort_values().tolist() == ["popular0", "popular1", "popular2"]
+    assert max(stage.shuffleWriteRecords() for stage in stages) < buyers * followers / 4
+
+
+def test_offers_do_not_depend_on_how_many_leads_are_followed_at_once(spark, monkeypatch):
+    draw = np.random.default_rng(1)
+    bought = [(f"c{n}", f"p{n % 12}-{product}") for n in range(1_500) for product in draw.geometric(0.25, 5)]
+    sales = sales_frame(spark, *[sale(customer_id=customer, product_id=product) for customer, product in bought])
+
+    def offers(leads_at_once):
+        monkeypatch.setattr(recommendations, "LEADS_AT_ONCE", leads_at_once)
+        return sorted(product_recommendations(sales, sales.select("product_id").distinct(), CUTOFF).collect())
+
+    from_all_leads = offers(1_000)
+    monkeypatch.setattr(recommendations, "_PRODUCTS_PER_PART", 4)
+    assert offers(3) == from_all_leads
+
+
 def test_fewer_products_are_offered_only_if_fewer_exist(spark):
     bought = {"all": "abc", "one": "a"}
     sales = sales_frame(spark, *[sale(customer_id=c, product_id=p) for c, basket in bought.items() for p in basket])

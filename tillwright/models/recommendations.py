@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwright.functions.columns import or_zero
 from tillwright.functions.dates import midnight
 from tillwright.operators.filters import clean_sales
-from tillwright.operators.joins import join_many_to_one
+from tillwright.operators.joins import join_many_to_one, stack
 from tillwright.operators.ordered import count_up, look_back, number_rows, top_per_key
-from tillwright.session import materialize
+from tillwright.session import materialize, release, small_tasks
 
 # Evidence that one product leads to another is shrunk by what chance could explain: by the successions that
 # popularity predicts, by this many standard deviations of that count, and by one succession more.
@@ -21,13 +22,23 @@ CHANCE_DEVIATIONS = 4.0
 POPULARITY_WEIGHT = 0.5
 POPULARITY_PURCHASES = 1.0
 
+# How many of a product's strongest leads are followed at first, and by what factor that grows for the customers
+# whose best offers are still in doubt. Only the cost depends on it.
+LEADS_AT_ONCE = 32
+
+# Strengths are whole multiples of this, so that their sums do not depend on the order of the rows.
+_STRENGTH_UNIT = 2.0**-30
+_PRODUCTS_PER_PART = 10_000
+_PURCHASES_PER_TASK = 250_000
+_LEAD = ("rank", "buyers", "strength")
+
 
 def product_recommendations(sales: DataFrame, products: DataFrame, cutoff: date, n: int = 5) -> DataFrame:
     """The ``n`` best-scoring products that each customer had not bought before ``cutoff``.
 
-    A product scores by how strongly the customer's purchases lead to it, plus its popularity. Products that
-    nothing leads to are ordered by popularity alone, so the exact best ``n`` are found without scoring the whole
-    catalogue for each customer, and the work grows in proportion to the sales.
+    A product scores by how strongly the customer's purchases lead to it, plus its popularity. A best seller has both
+    many buyers and many leads, so they are not all paired. As in Fagin's threshold algorithm, the strongest leads name
+    a few contenders, and weaker ones are followed only where they could still change the best ``n``, which are exact.
     """
     before = clean_sales(sales, "customer_id", "product_id").where(F.col("date") < midnight(cutoff))
     known = join_many_to_one(before, products.select("product_id"), ["product_id"], "left_semi")
@@ -36,45 +47,137 @@ def product_recommendations(sales: DataFrame, products: DataFrame, cutoff: date,
     in_time = ["date", F.xxhash64("customer_id", "product_id"), "product_id"]
     history = look_back(purchases, ["customer_id"], in_time, latest={"previous": F.col("product_id")})
     owned = materialize(history.groupBy("customer_id", "product_id").agg(F.count("*").alias("purchases")))
-    buyers = owned.groupBy("product_id").agg((F.count("*") / max(owned.count(), 1)).alias("popularity"))
-    popular = materialize(number_rows(buyers, [F.desc("popularity"), "product_id"], "rank"))
-    scored = _scores(owned, _leads(history, popular), popular, n)
-    best = top_per_key(scored, ["customer_id"], [F.desc("score"), "product_id"], n, "position")
-    return best.select("customer_id", "position", "product_id", "score")
+    buyers = owned.groupBy("product_id").agg(F.count("*").cast("int").alias("buyers"))
+    ranked = number_rows(buyers, [F.desc("buyers"), "product_id"], "rank")
+    popular = materialize(ranked.withColumn("rank", F.col("rank").cast("int")))
+    popularity = F.col("buyers") / max(owned.count(), 1)
+    leads = _leads(history, popular, popularity)
+
+    settled, depth = [], LEADS_AT_ONCE
+    while True:
+        offers = _offers(owned, leads, popular, popularity, n, depth)
+        settled.append(offers.where("is_certain"))
+        in_doubt = offers.where(~F.col("is_certain")).select("customer_id")
+        if in_doubt.isEmpty():
+            break
+        earlier, in_doubt = owned, materialize(in_doubt)
+        owned = materialize(join_many_to_one(earlier, in_doubt, ["customer_id"], "left_semi"))
+        release(earlier, in_doubt)
+        depth *= LEADS_AT_ONCE
+    release(owned, leads, popular)
+    return stack(settled).select("customer_id", F.inline("offers"))
 
 
-def _leads(history: DataFrame, popular: DataFrame) -> DataFrame:
-    """Each product's list of ``leads``, learned by pairing each purchase with the customer's previous one only."""
+def _leads(history: DataFrame, popular: DataFrame, popularity: Column) -> DataFrame:
+    """What each ``source`` product leads to, learned by pairing each purchase with the customer's previous one only.
+
+    A lead names its product by its ``rank`` in popularity, and has a ``place`` among its source's, strongest first.
+    """
     both_ways = F.stack(F.lit(2), *map(F.col, ["previous", "product_id", "product_id", "previous"]))
     pairs = history.where(F.col("previous") != F.col("product_id")).select(both_ways.alias("source", "product_id"))
     successions = materialize(pairs.groupBy("source", "product_id").count())
     totals = successions.groupBy("source").agg(F.sum("count").alias("total"))
-    paired = join_many_to_one(join_many_to_one(successions, totals, ["source"]), popular, ["product_id"])
+    # Most pairs are seen once, and the shrinking would leave nothing of those.
+    repeated = successions.where(F.col("count") > 1)
+    paired = join_many_to_one(join_many_to_one(repeated, totals, ["source"]), popular, ["product_id"])
 
-    expected = F.col("total") * F.col("popularity")
+    expected = F.col("total") * popularity
     excess = F.greatest(F.col("count") - expected - CHANCE_DEVIATIONS * F.sqrt(expected) - 1, F.lit(0.0))
-    # Strengths are multiples of a power of two, so that their sums do not depend on the order of the rows.
-    shrunk = paired.withColumn("strength", F.ceil(excess / F.col("total") * 2**30) / 2**30).where("strength > 0")
-    leads = F.collect_list(F.struct("product_id", "popularity", "strength")).alias("leads")
-    return materialize(shrunk.groupBy("source").agg(leads))
+    strength = F.ceil(excess / F.col("total") / _STRENGTH_UNIT).cast("int")
+    shrunk = paired.withColumn("strength", strength).where("strength > 0")
+    place = F.row_number().over(Window.partitionBy("source").orderBy(F.desc("strength"), "rank"))
+    leads = materialize(shrunk.select("source", *_LEAD, place.alias("place")))
+    release(successions)
+    return leads
+
 
+def _score(popularity: Column, pull: Column) -> Column:
+    return F.col("prior") * popularity + pull * _STRENGTH_UNIT
 
-def _scores(owned: DataFrame, leads: DataFrame, popular: DataFrame, n: int) -> DataFrame:
-    """Score what a customer's purchases lead to, and enough popular products that ``n`` new ones are among them."""
+
+def _offers(
+    owned: DataFrame, leads: DataFrame, popular: DataFrame, popularity: Column, n: int, depth: int
+) -> DataFrame:
+    """Each customer's list of ``offers`` after ``depth`` leads per purchase, and whether it ``is_certain`` to be right.
+
+    A customer's ``slack`` is the most that all their further leads together can add to any one product.
+    """
+    followed = F.collect_list(F.when(F.col("place") <= depth, F.struct(*_LEAD))).alias("leads")
+    further = F.max(F.when(F.col("place") > depth, F.col("strength"))).alias("further")
+    heads = materialize(leads.groupBy(F.col("source").alias("product_id")).agg(followed, further))
+    unfinished = materialize(heads.select("product_id", "further").dropna())
+    sums = join_many_to_one(owned, unfinished, ["product_id"], "left").groupBy("customer_id")
     prior = F.sum("purchases") * POPULARITY_WEIGHT + POPULARITY_PURCHASES
-    customers = materialize(owned.groupBy("customer_id").agg(F.count("*").alias("products"), prior.alias("prior")))
-    sources = join_many_to_one(owned.withColumnRenamed("product_id", "source"), customers, ["customer_id"])
-    led_to = join_many_to_one(sources, leads, ["source"]).select(*sources.columns, F.inline("leads"))
+    slack = or_zero(F.sum(F.col("purchases") * F.col("further")))
+    customers = materialize(sums.agg(F.count("*").alias("products"), prior.alias("prior"), slack.alias("slack")))
+    field = n + 2 * depth // LEADS_AT_ONCE
+    with small_tasks(owned.sparkSession, owned.count() // _PURCHASES_PER_TASK):
+        contenders = materialize(_contenders(_evidence(owned, customers, heads, popular, field), popularity, n, field))
+
+    few = contenders.where("is_narrow")
+    weaker = leads.where(F.col("place") > depth).select(F.col("source").alias("product_id"), "rank", "strength")
+    sources = join_many_to_one(owned, unfinished, ["product_id"], "left_semi")
+    sought = few.where("slack > 0").select("customer_id", "rank").join(sources.hint("merge"), "customer_id")
+    found = join_many_to_one(sought, weaker, ["product_id", "rank"]).groupBy("customer_id", "rank")
+    rest = materialize(found.agg(F.sum(F.col("purchases") * F.col("strength")).alias("rest")))
+    score = _score(popularity, F.col("pull") + or_zero("rest")).alias("score")
+    scored = contenders.join(rest, ["customer_id", "rank"], "left").select("customer_id", "rank", "is_narrow", score)
+
+    named = join_many_to_one(scored, popular.select("rank", "product_id"), ["rank"])
+    best = top_per_key(named, ["customer_id"], ["is_narrow", F.desc("score"), "product_id"], n, "position")
+    listed = F.sort_array(F.collect_list(F.struct("position", "product_id", "score"))).alias("offers")
+    offers = materialize(best.groupBy("customer_id").agg(listed, F.bool_and("is_narrow").alias("is_certain")))
+    release(heads, unfinished, customers, contenders, rest)
+    return offers
+
+
+def _evidence(owned: DataFrame, customers: DataFrame, heads: DataFrame, popular: DataFrame, field: int) -> DataFrame:
+    """The ``pull`` of a customer's purchases towards new products, among which are the ``field`` most popular.
+
+    Leads travel as lists and are unpacked where they are summed. The products in question for a customer with very
+    many purchases are dealt into several ``part``s, so that no task gets them all.
+    """
+    parts = F.ceil(F.col("products") / _PRODUCTS_PER_PART).alias("parts")
+    large = materialize(customers.select("customer_id", parts).where("parts > 1"))
+
+    def lead(buyers: Column) -> Column:
+        return F.array(F.struct("rank", buyers.alias("buyers"), F.lit(0).alias("strength")))
+
+    # A product leads to itself with no buyers, which marks it as owned.
+    with_itself = F.concat(lead(F.lit(0)), F.coalesce("leads", F.array())).alias("leads")
+    lists = popular.join(heads, "product_id", "left").select("product_id", with_itself)
+    led_to = join_many_to_one(owned, lists, ["product_id"]).drop("product_id")
     # Spark does not see how many rows count_up adds, and might otherwise broadcast them.
-    ranks = count_up(customers, F.col("products") + n, "rank").hint("merge")
+    ranks = count_up(customers.select("customer_id", "products"), F.col("products") + field, "rank").hint("merge")
+    ranks = ranks.select("customer_id", F.col("rank").cast("int"))
     most_popular = join_many_to_one(ranks, popular, ["rank"])
+    most_popular = most_popular.select("customer_id", lead(F.col("buyers")).alias("leads"))
+    rows = led_to.unionByName(most_popular, allowMissingColumns=True).join(large, "customer_id", "left")
+
+    pieces = F.when(F.col("parts").isNull(), F.array("leads")).otherwise(F.transform("leads", lambda one: F.array(one)))
+    part = or_zero(F.col("leads")[0]["rank"] % F.col("parts")).alias("part")
+    columns = [F.col("leads")[name].alias(name) for name in _LEAD]
+    packed = rows.withColumn("leads", F.explode(pieces)).select("customer_id", part, "purchases", *columns)
+    home = ["customer_id", "part"]
+    unpacked = packed.repartition(*home).select(*home, "purchases", F.inline(F.arrays_zip(*_LEAD)))
+    pull = or_zero(F.sum(F.col("purchases") * F.col("strength")))
+    summed = unpacked.groupBy(*home, "rank").agg(F.min("buyers").alias("buyers"), pull.alias("pull"))
+    homes = customers.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("products")
+    return summed.where("buyers > 0").join(homes.hint("shuffle_hash"), home)
+
 
-    offer, appeal = ["customer_id", "product_id"], (F.col("prior") * F.col("popularity")).alias("appeal")
-    evidence = (
-        led_to.select(*offer, appeal, (F.col("purchases") * F.col("strength")).alias("pull"))
-        .unionByName(most_popular.select(*offer, appeal), allowMissingColumns=True)
-        .unionByName(owned, allowMissingColumns=True)
-    )
-    score = F.max("appeal") + F.zeroifnull(F.sum("pull"))
-    scored = evidence.groupBy(*offer).agg(score.alias("score"), F.count("purchases").alias("is_owned"))
-    return scored.where(F.col("is_owned") == 0)
+def _contenders(evidence: DataFrame, popularity: Column, n: int, field: int) -> DataFrame:
+    """Those of each customer's best ``field`` products that the slack could lift among the best ``n``.
+
+    The choice ``is_narrow`` if they do not fill the field. One of the popular products is then out of reach, and so is
+    every product without evidence.
+    """
+    least, slack = F.col("least"), F.col("slack")
+    scored = evidence.drop("part").withColumn("least", _score(popularity, F.col("pull")))
+    best = top_per_key(scored, ["customer_id"], [F.desc("least"), "rank"], field, "place")
+    customer = Window.partitionBy("customer_id")
+    bar = or_zero(F.max(F.when(F.col("place") == n, least)).over(customer))
+    # One unit more allows for rounding.
+    contenders = best.withColumn("bar", bar).where(least + (slack + 1) * _STRENGTH_UNIT >= F.col("bar"))
+    is_narrow = (slack == 0) | (F.count("*").over(customer) < field)
+    return contenders.select("customer_id", "rank", "buyers", "prior", "pull", "slack", is_narrow.alias("is_narrow"))
