@@ -5,13 +5,14 @@ All customers and the corrupt landing lines are made up for the tests.
 
 import json
 import os
+import random
 import time
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, rows_of, stages_run
 from tests.rows import NAN, at, delivery, frame, sale, sales_frame, write_file
 from tillwright.jobs import loads, updates
 from tillwright.jobs.dashboard_export import export_dashboard, read_dataset
@@ -19,7 +20,7 @@ from tillwright.jobs.landing import ingest_files
 from tillwright.jobs.quality_check import run_quality_check
 from tillwright.jobs.sales_analysis import REPORT_SCHEMAS, run_sales_analysis
 from tillwright.jobs.store_setup import DuplicateKeyError, init_store, load_sample_data
-from tillwright.jobs.sync import sync_store, write_back
+from tillwright.jobs.sync import fill_store, sync_store, write_back
 from tillwright.operators import reports
 from tillwright.operators.validation import Constraints, Rule
 from tillwright.operators.views import monthly_sales_summary
@@ -292,3 +293,31 @@ def test_a_store_is_filled_from_a_database_and_writes_loaded_rows_back(spark, st
     batch = frame(spark, INCOMING_SALES, [delivery(1, **sale())])
     loads.load_sales(batch, store.table("sales_data"), store.rejects_path("sales_data"))
     assert_rows(sync_store(store, database), [("product_data", 0, 1), ("customer_data", 0, 1), ("sales_data", 1, 4)])
+
+
+def test_a_sync_reads_a_collection_once_to_fill_the_store_and_compares_without_moving_whole_sales(
+    spark, store, tmp_path
+):
+    n_sales, reads = 2_000, spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    class CountingDatabase(DocumentDatabase):
+        def read(self, *arguments):
+            rows = super().read(*arguments)
+            return rows.mapInArrow(counted, rows.schema)
+
+    sales = sales_frame(spark, *[sale(status=random.Random(n).randbytes(500).hex()) for n in range(n_sales)])
+    database = CountingDatabase.json_folder(spark, str(tmp_path / "database"))
+    database.append("sales_data", sales)
+    fill_store(store, database)
+    assert reads.value == n_sales
+
+    loaded = sales.union(sales_frame(spark, *[sale(region=None, status="x")] * 2, sale(region="x", status=None)))
+    with stages_run(spark) as stages:
+        assert_rows(write_back({"sales_data": loaded}, database), [("sales_data", 3, n_sales + 3)])
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 200 * n_sales
+    assert_rows(database.read("sales_data", sales.schema), loaded)

@@ -15,7 +15,7 @@ from tests.rows import INF, NAN, frame, sale, sales_frame, write_file
 from tillwright.schemas import DOUBLE, INT, SALES, STRING, schema_of
 from tillwright.session import scratch_folder, shared_folder, using_settings
 from tillwright.sources.clustered import find_sales, write_sales
-from tillwright.sources.collections import append_collection, read_collection, read_table
+from tillwright.sources.collections import append_collection, parse_documents, read_collection, read_table
 from tillwright.sources.delimited import read_report, write_report
 from tillwright.sources.tables import Table
 
@@ -126,3 +126,19 @@ def test_filters_on_the_clustered_sales_skip_most_rows(spark, small_data, tmp_pa
 
     march = find_sales(spark, path, date(2025, 3, 5), date(2025, 3, 20), region="West")
     assert_rows(march, sales.where(" AND ".join(conditions)))
+
+
+def test_plain_lines_of_an_export_are_read_like_any_other_document(spark, tmp_path):
+    written = {
+        "sale_id": ['""', '"12"', "12", '"é😀"', r'"a\"\\\n\/"', r'"\ud800"', r'"\x"', '"\t"', "null", "[]"],
+        "quantity": ["0", "-0", "007", "-5", "2147483647", "2147483648", "1.0", '"1"'],
+        "unit_price": ["0.1", "102.60000000000001", "1.0E-7", "1.0E999", "3", "1.", "NaN", '"NaN"'],
+        "date": ['"2025-03-01T10:00:00.123Z"', '"2025-03-01T10:00:00Z"', '"2025-02-30T10:00:00Z"', '"2025-03-01"'],
+    }
+    lines = [f'{{"{name}":{value},"status":"x"}}' for name, values in written.items() for value in values]
+    lines += ["", "{}", '{"quantity":1,}', '{"quantity":1}{}', '{"quantity":1,"quantity":2}', '["quantity":1}']
+    (tmp_path / "lines").write_bytes("\n".join(lines).encode() + b'\n{"sale_id":"\xff"}')
+    for columns in (SALES.names, ["date"]):
+        kept = schema_of(**{name: SALES[name].dataType for name in columns})
+        expected = parse_documents(spark.read.text(str(tmp_path)), kept, "value").collect()
+        assert read_collection(spark, str(tmp_path), SALES, "json", columns).collect() == expected

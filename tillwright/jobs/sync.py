@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwright.jobs.store_setup import init_store
-from tillwright.operators.joins import join_on, stack
+from tillwright.operators.joins import join_on, sieve, stack
 from tillwright.operators.ordered import count_up
 from tillwright.schemas import TABLES
-from tillwright.session import freeze
+from tillwright.session import materialize, release
 from tillwright.sources.document_database import DocumentDatabase, as_documents
 from tillwright.sources.store import DEFAULT_CONSTRAINTS, STORE_TABLES, SalesStore
 
@@ -25,7 +25,10 @@ def sync_store(store: SalesStore, database: DocumentDatabase) -> DataFrame:
 def fill_store(store: SalesStore, database: DocumentDatabase) -> None:
     """Set the store up from the database's collections, unless it has all its tables already."""
     if not all(store.table(name).location() for name in STORE_TABLES):
-        init_store(store, read_collections(database))
+        # Checking keys and laying a table out take several passes, and the database is asked only for the first.
+        copies = {name: materialize(rows) for name, rows in read_collections(database).items()}
+        init_store(store, copies)
+        release(*copies.values())
 
 
 def read_collections(database: DocumentDatabase) -> dict[str, DataFrame]:
@@ -36,8 +39,8 @@ def read_collections(database: DocumentDatabase) -> dict[str, DataFrame]:
 def write_back(tables: Mapping[str, DataFrame], database: DocumentDatabase) -> DataFrame:
     """Insert the rows that each collection lacks, and return how many documents it was sent and now holds.
 
-    Products and customers are recognised by their unique keys. Sales have none, so they are compared whole and
-    their copies counted. A run that stopped halfway therefore continues where it was.
+    Products and customers are recognised by their unique keys. Sales have none, so they are recognised by a hash
+    of all their fields and their copies counted. A run that stopped halfway therefore continues where it was.
     """
 
     def send(name: str, rows: DataFrame) -> DataFrame:
@@ -45,9 +48,9 @@ def write_back(tables: Mapping[str, DataFrame], database: DocumentDatabase) -> D
         missing, present = as_documents(rows.select(*schema.names)), as_documents(database.read(name, schema))
         if not present.isEmpty():
             # The difference is stored first, because a live collection changes while it is being written to.
-            missing = freeze(_difference(missing, present, DEFAULT_CONSTRAINTS[name].unique_keys))
+            missing = materialize(_difference(missing, present, DEFAULT_CONSTRAINTS[name].unique_keys))
         database.append(name, missing)
-        return database.read(name, schema[:1]).agg(
+        return database.read(name, schema, schema.names[:1]).agg(
             F.lit(name).alias("collection"),
             F.lit(missing.count()).cast("bigint").alias("written"),
             F.count("*").alias("documents"),
@@ -63,7 +66,19 @@ def _difference(rows: DataFrame, present: DataFrame, keys: Sequence[str]) -> Dat
 
 
 def _surplus_copies(rows: DataFrame, others: DataFrame) -> DataFrame:
-    """Like ``exceptAll``, which would rebuild all the copies of one row in the memory of a single task."""
-    signed = rows.withColumn("_copies", F.lit(1)).unionByName(others.withColumn("_copies", F.lit(-1)))
-    surplus = signed.groupBy(*rows.columns).agg(F.sum("_copies").alias("_copies"))
-    return count_up(surplus, F.col("_copies"), "_copy").select(*rows.columns)
+    """Like ``exceptAll``, which would shuffle all rows whole and rebuild the copies of one in a single task.
+
+    Copies are counted by a 128-bit hash, and only rows that may have a surplus are shuffled.
+    """
+    # Hashes skip nulls, so which fields are null is hashed too.
+    fields = [*rows.columns, *map(F.isnull, rows.columns)]
+    digest = {"_high": F.xxhash64(*fields), "_low": F.xxhash64(*reversed(fields))}
+    hashed = rows.withColumns(digest)
+    signed = hashed.select(*digest, F.lit(1).alias("_copies"))
+    signed = signed.union(others.withColumns(digest).select(*digest, F.lit(-1)))
+    # Copies are rare, but one row may have very many, so each task sums its own first.
+    counts = signed.groupBy(*digest).agg(F.sum("_copies").alias("_copies"))
+    surplus = materialize(counts.where(F.col("_copies") > 0))
+    candidates, _ = sieve(hashed, surplus, "_high")
+    once = candidates.distinct().join(surplus, list(digest)).drop(*digest)
+    return count_up(once, F.col("_copies"), "_copy").select(*rows.columns)

@@ -9,13 +9,16 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwright.functions.columns import all_of
+from tillwright.functions.columns import all_of, holds
 
 # How many of the most frequent keys are salted, and over how many tasks each is spread at most. Any further key
 # has under two percent of the rows, and is left to adaptive execution.
 HOT_KEYS = 64
 MAX_SALTS = 2_048
 
+# A sieve has at most this many words of 64 bits. With several values to a word, more rows pass it in vain.
+SIEVE_WORDS = 1 << 20
+
 _REMEMBERED_TABLES = 256
 _FREQUENT_KEYS: WeakKeyDictionary[SparkSession, dict] = WeakKeyDictionary()
 
@@ -93,6 +96,23 @@ def fits_broadcast(df: DataFrame) -> bool:
     return _estimated_bytes(df) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without a shuffle, into those whose ``key`` may be in ``wanted`` and those whose key is not.
+
+    The test is a Bloom filter of bounded size, so an exact join has to follow, but only for the first part.
+    """
+    hashed = F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType))
+    word, bits = _unused("_word", rows), _unused("_bits", rows)
+    place = F.pmod(hashed, F.lit(SIEVE_WORDS))
+    picks = [F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52)]
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("long"), pick) for pick in picks)
+    mask = first.bitwiseOR(second).bitwiseOR(third)
+    words = wanted.groupBy(place.alias(word)).agg(F.bit_or(mask).alias(bits))
+    tested = rows.join(F.broadcast(words), place == F.col(word), "left")
+    passes = holds(F.col(bits).bitwiseAND(mask) == mask)
+    return tested.where(passes).drop(word, bits), tested.where(~passes).drop(word, bits)
+
+
 def flag_matches(batch: DataFrame, stored: DataFrame, key: str, flag: str) -> DataFrame:
     """Add ``flag``: whether some stored row has the same ``key``, null included.
 

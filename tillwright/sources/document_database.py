@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,17 +30,17 @@ class DocumentDatabase:
         return cls(spark, "mongodb", lambda name: {"database": database, "collection": name})
 
     @classmethod
-    def json_folder(cls, spark: SparkSession, folder: str) -> DocumentDatabase:
-        """A database export: one folder of JSON lines per collection."""
-        return cls(spark, "json", lambda name: {"path": f"{folder}/{name}"})
+    def json_folder(cls, spark: SparkSession, folder: str, **options: str) -> DocumentDatabase:
+        """A database export: one folder of JSON lines per collection, with ``options`` such as ``compression``."""
+        return cls(spark, "json", lambda name: {**options, "path": f"{folder}/{name}"})
 
-    def read(self, name: str, schema: StructType) -> DataFrame:
-        """The documents of a collection as typed rows; a collection that was never written is empty."""
+    def read(self, name: str, schema: StructType, columns: Sequence[str] | None = None) -> DataFrame:
+        """The documents of a collection as typed rows, or their ``columns``; one that was never written is empty."""
         options = self.options_for(name)
         path = options.pop("path", None)
         if path and not files.exists(self.spark, path):
-            return no_rows(self.spark, schema)
-        return read_collection(self.spark, path, schema, self.format, **options)
+            return no_rows(self.spark, StructType([schema[field] for field in columns or schema.names]))
+        return read_collection(self.spark, path, schema, self.format, columns, **options)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Insert ``rows`` into a collection."""
