@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from tests.compare import assert_rows
+from tests.compare import assert_rows, stages_run
 from tests.rows import NAN, START, at, delivery, frame, sale, sales_frame
 from tillwright.jobs import loads, updates
 from tillwright.jobs.intake import sales_by_source, take_in_sales
@@ -138,3 +138,16 @@ def test_a_date_lookup_reads_only_the_files_of_its_months(spark, store):
         found = look_up(store, "sales_data", date=Range(date(2025, 2, 1), date(2025, 4, 1)))
         assert sorted(row.sale_id for row in found.collect()) == ["S2", "S3"]
     assert found._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numFiles").value() == 2
+
+
+def test_corrections_to_every_file_do_not_shuffle_the_sales_that_stay(spark, tmp_path):
+    n_sales, store = 20_000, SalesStore(spark, str(tmp_path / "large"))
+    ids = spark.range(n_sales).selectExpr("concat('S', id) AS sale_id")
+    store.table("sales_data").create(ids.crossJoin(sales_frame(spark, sale()).drop("sale_id")))
+    sent = [delivery(n, **sale(sale_id=f"S{n}", quantity=2)) for n in (0, 9_999, n_sales)]
+    batch = frame(spark, INCOMING_SALES, sent)
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), stages_run(spark) as stages:
+        merged = updates.upsert_sales(batch, store.table("sales_data"), store.rejects_path("sales_data"))
+    expected = [("kept", 1, n_sales - 2), ("replaced", 2, 2), ("inserted", 2, 1)]
+    assert_rows(merged.groupBy("origin", "quantity").count(), expected)
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < n_sales / 10

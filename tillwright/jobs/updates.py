@@ -36,9 +36,13 @@ def upsert_sales(batch: DataFrame, table: Table, rejects_path: str, rules: Seque
     deliveries, ledger, annotated = _screen(batch, rules, rejects_path), Ledger(table), _with_origin(table)
     known = ledger.with_decisions(deliveries.select(*DELIVERY_ID.names).distinct(), "recorded")
     label = ledger.record(known.where(F.col("recorded").isNull()).withColumn("violations", F.lit("")))
-    annotated.revise(deliveries, "sale_id", lambda stored: merge_sales(stored.drop("origin"), deliveries), label)
+
+    def kept(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("origin", F.lit(KEPT))
+
+    annotated.revise(deliveries, "sale_id", lambda stored: merge_sales(stored.drop("origin"), deliveries), label, kept)
     rewritten = annotated.in_last_batch()
-    return annotated.read(rewritten).unionByName(annotated.read(~rewritten).withColumn("origin", F.lit(KEPT)))
+    return annotated.read(rewritten).unionByName(kept(annotated.read(~rewritten)))
 
 
 def upsert_products(

@@ -39,22 +39,28 @@ def write_clustered(
     sort_by: Sequence[str] = (),
     lookup_by: Sequence[str] = (),
     rows_per_group: int = ROWS_PER_GROUP,
+    carried: DataFrame | None = None,
 ) -> None:
     """Write every row of ``df`` to a new Parquet table that is laid out for three kinds of filter.
 
     ``partition_by`` columns become folders. Inside them the rows are sorted by ``sort_by``, so row-group
     statistics answer ranges and equality on those. ``lookup_by`` columns share the remaining order and get Bloom
     filters, so a lookup of one value opens few row groups. Large folders are split over many tasks.
+
+    ``carried`` rows are written too. They come straight from files of this layout, and so need no shuffle.
     """
     keys = {"_cell": _z_order(lookup_by)} if lookup_by else {}
-    arranged = in_ranges(df.withColumns(keys), [*partition_by, *sort_by, *keys]).drop(*keys)
+    order = [*partition_by, *sort_by, *keys]
+    arranged = in_ranges(df.withColumns(keys), order)
+    if carried is not None:
+        arranged = arranged.unionByName(carried.withColumns(keys)).sortWithinPartitions(*order)
     options = {"parquet.block.row.count.limit": rows_per_group}
     for name in lookup_by:
         options[f"parquet.bloom.filter.enabled#{name}"] = True
         options[f"parquet.bloom.filter.expected.ndv#{name}"] = rows_per_group
     # Spark's default timestamp encoding carries no statistics, so date ranges would skip nothing.
     with using_settings(df.sparkSession, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}):
-        arranged.write.options(**options).partitionBy(*partition_by).parquet(target)
+        arranged.drop(*keys).write.options(**options).partitionBy(*partition_by).parquet(target)
         if partition_by:
             _record_schema_if_empty(df, target, partition_by)
 
@@ -66,13 +72,16 @@ def _record_schema_if_empty(df: DataFrame, target: str, partition_by: Sequence[s
         df.drop(*partition_by).limit(0).write.parquet(f"{target}/{folders}")
 
 
-def write_sales(sales: DataFrame, target: str, rows_per_group: int = ROWS_PER_GROUP) -> None:
+def write_sales(
+    sales: DataFrame, target: str, rows_per_group: int = ROWS_PER_GROUP, carried: DataFrame | None = None
+) -> None:
     """Store sales for lookups by date, region, product and customer.
 
     Regions are sorted rather than made folders, because a folder name cannot tell null from empty text.
     """
-    dated = sales.withColumn(SALE_MONTH, utc_month("date"))
-    write_clustered(dated, target, [SALE_MONTH], ["region"], ["product_id", "customer_id"], rows_per_group)
+    month = {SALE_MONTH: utc_month("date")}
+    dated, carried = sales.withColumns(month), None if carried is None else carried.withColumns(month)
+    write_clustered(dated, target, [SALE_MONTH], ["region"], ["product_id", "customer_id"], rows_per_group, carried)
 
 
 def write_products(products: DataFrame, target: str) -> None:

@@ -55,7 +55,8 @@ class SalesStore:
         """One of :data:`STORE_TABLES`, laid out for its usual lookups."""
         schema, layout = _DEFINITIONS[name]
         after_rewrite = self._renew_views if name in _VIEWED_TABLES else None
-        return Table(self.spark, f"{self._root}/{name}", schema, layout=layout, after_rewrite=after_rewrite)
+        path, carries = f"{self._root}/{name}", layout is write_sales
+        return Table(self.spark, path, schema, layout=layout, after_rewrite=after_rewrite, layout_carries=carries)
 
     def rejects_path(self, name: str) -> str:
         """Where the rows that a table refused are kept."""

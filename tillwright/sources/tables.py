@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwright.functions.columns import all_of, any_of
-from tillwright.operators.joins import join_many_to_one, join_on
+from tillwright.operators.joins import join_many_to_one, join_on, sieve
 from tillwright.operators.ordered import latest_per_key
 from tillwright.operators.views import parquet_relation
 from tillwright.schemas import STRING, TIMESTAMP, schema_of
+from tillwright.session import materialize, release, small_tasks
 from tillwright.sources import files
 
 BATCH = "batch"
@@ -89,7 +90,7 @@ class Table:
     costs as much as the change and not as much as the table. ``layout`` writes the files of one batch.
     A table with ``copy_of`` starts out as the Parquet data at that path, which is copied only when needed.
     A new version remembers the last ``kept_labels`` batch labels, by default all. ``after_rewrite`` is called when
-    :meth:`relation` has changed.
+    :meth:`relation` has changed. With ``layout_carries``, the layout takes rows that it wrote before as ``carried``.
     """
 
     spark: SparkSession
@@ -100,6 +101,7 @@ class Table:
     copy_of: str | None = None
     kept_labels: int | None = None
     after_rewrite: Callable[[], object] | None = None
+    layout_carries: bool = False
 
     def location(self) -> str | None:
         """The folder of the current version, or None if the table does not exist yet."""
@@ -150,38 +152,52 @@ class Table:
         if self.location() is None:
             self.replace(df)
 
-    def replace(self, df: DataFrame, label: str = "") -> None:
-        """Publish ``df`` as the whole table. ``df`` may be derived from the table itself."""
+    def replace(self, df: DataFrame, label: str = "", carried: DataFrame | None = None) -> None:
+        """Publish ``df`` as the whole table, with any rows ``carried`` over. ``df`` may be derived from the table."""
         with files.staged(self.spark, next_version(self.spark, self.path)) as staging:
-            self._write(df, f"{staging}/{_batch_folder(1, label)}")
+            self._write(df, f"{staging}/{_batch_folder(1, label)}", carried)
             if labels := self.labels()[-(self.kept_labels or 0) :]:
                 files.write_text(self.spark, f"{staging}/_labels", json.dumps(labels))
         if self.after_rewrite:
             self.after_rewrite()
 
-    def revise(self, wanted: DataFrame, column: str, change: Callable[[DataFrame], DataFrame], label: str = "") -> None:
-        """Replace the files that hold some ``column`` value of ``wanted`` by the ``change`` of their rows, in one step.
-
-        Finding them reads that one column. Once half of a version's files would be retired, the whole table goes
-        through ``change`` instead, which has to leave all other rows as they are. The table must not have a key.
+    def revise(
+        self,
+        wanted: DataFrame,
+        column: str,
+        change: Callable[[DataFrame], DataFrame],
+        label: str = "",
+        carry: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Replace the rows that hold some ``column`` value of ``wanted`` by their ``change``, in one step.
+
+        Finding them reads that one column, and only their files are written again, or the whole table once half of a
+        version's files would be retired. ``change`` also gets a few other rows, which it has to keep. The rest of
+        those files goes through ``carry`` and is not shuffled. The table must not have a key.
         """
-        location = self.location()
+        location, values = self.location(), wanted.select(column).distinct()
         if location is None:
-            self.replace(change(self.read()), label)
+            suspects, others = sieve(self.read(), values, column)
+            self.replace(change(suspects).to(self.schema).unionByName(carry(others)), label)
             return
         rows = self._scan(location)
-        candidates = rows.where(_covering(wanted, [column])).select(column, F.expr(_FILE_SQL).alias("_file"))
-        holders = join_many_to_one(candidates, wanted.select(column).distinct(), [column], "left_semi")
+        in_range = rows.where(_covering(wanted, [column])).select(column, F.expr(_FILE_SQL).alias("_file"))
+        candidates, _ = sieve(in_range, wanted, column)
+        holders = materialize(join_many_to_one(candidates, values, [column], "left_semi"))
         touched = [name for (name,) in holders.select("_file").distinct().collect()]
         retired = _retired_files(self.spark, location) + touched
-        if 2 * len(retired) >= len(rows._jdf.inputFiles()):
-            self.replace(change(self.read()), label)
-            return
-        with files.staged(self.spark, self._next_batch(location, label)) as staging:
-            self._write(change(self.read(F.expr(_in_files_sql(touched)))), staging)
-            files.write_text(self.spark, f"{staging}/_retired", json.dumps(retired))
-        if self.after_rewrite:
-            self.after_rewrite()
+        is_whole = 2 * len(retired) >= len(rows._jdf.inputFiles())
+        suspects, others = sieve(self.read(None if is_whole else F.expr(_in_files_sql(touched))), holders, column)
+        suspects = materialize(suspects)
+        if is_whole:
+            self.replace(change(suspects), label, carry(others))
+        else:
+            with files.staged(self.spark, self._next_batch(location, label)) as staging:
+                self._write(change(suspects), staging, carry(others))
+                files.write_text(self.spark, f"{staging}/_retired", json.dumps(retired))
+            if self.after_rewrite:
+                self.after_rewrite()
+        release(holders, suspects)
 
     def append(self, df: DataFrame, label: str = "") -> None:
         """Add ``df``, creating the table if needed. A batch whose ``label`` is stored already is skipped."""
@@ -238,8 +254,15 @@ class Table:
     def _batch_count(self, version: str) -> int:
         return files.count_in(self.spark, version, f"{BATCH}=*")
 
-    def _write(self, df: DataFrame, path: str) -> None:
-        self.layout(df.to(self.schema), path)
+    def _write(self, df: DataFrame, path: str, carried: DataFrame | None = None) -> None:
+        if carried is None:
+            self.layout(df.to(self.schema), path)
+        elif self.layout_carries:
+            # A task sorts the carried rows that it reads, which take many times the room of their files.
+            with small_tasks(self.spark):
+                self.layout(df.to(self.schema), path, carried=carried.to(self.schema))
+        else:
+            self.layout(df.to(self.schema).unionByName(carried.to(self.schema)), path)
 
 
 def _covering(df: DataFrame, names: Sequence[str], stragglers: int = 0) -> Column:
