@@ -6,8 +6,8 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_rows, rows_scanned
-from tillwright.operators import joins
+from tests.compare import assert_rows, rows_scanned, stages_run
+from tillwright.operators import joins, quality
 from tillwright.operators.ordered import look_back
 from tillwright.operators.paging import sales_page
 from tillwright.operators.uniqueness import claim_keys
@@ -150,3 +150,13 @@ def test_looking_back_spreads_one_huge_group_over_the_tasks(spark, many_partitio
     one_group = spark.range(80_000).withColumn("key", F.lit("hot"))
     scanned = look_back(one_group, ["key"], ["id"], totals={"before": F.lit(1)})
     assert largest_share_of_a_task(scanned) < 0.55
+
+
+def test_a_larger_table_is_profiled_in_more_tasks(spark, tmp_path):
+    spark.range(4_200_000, numPartitions=4).selectExpr("xxhash64(id) AS id").write.parquet(str(tmp_path / "ids"))
+    one_core = {"spark.sql.shuffle.partitions": "1", "spark.sql.files.minPartitionNum": "1"}
+    with using_settings(spark, one_core), stages_run(spark) as stages:
+        profile = quality.column_profile({"ids": spark.read.parquet(str(tmp_path / "ids"))})
+        assert_rows(profile, [("ids", "id", 4_200_000, 0, 4_200_000, 1)])
+    rows_per_task = [(stage.inputRecords() + stage.shuffleReadRecords()) / stage.numTasks() for stage in stages]
+    assert max(rows_per_task) < 2_500_000

@@ -5,6 +5,7 @@ With ``skip_null_ids``, rows without a ``sale_id`` are left out of a count.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,12 +15,15 @@ from tillwright.functions.columns import any_of, holds, or_zero
 from tillwright.functions.money import finite, money_mean
 from tillwright.operators.filters import is_completed
 from tillwright.operators.joins import join_many_to_one, stack
-from tillwright.session import materialize
+from tillwright.session import freeze, materialize, small_tasks
 
 # The sale columns that should never be null, and those that should never be below zero.
 NULL_CHECKED = ("sale_id", "product_id", "customer_id", "quantity", "total_amount")
 SIGN_CHECKED = ("total_amount", "quantity")
 
+# How many cells one task of a profile counts. If they all differ, it holds them all.
+CELLS_PER_TASK = 4_000_000
+
 
 def has_null(columns: Sequence[str] = NULL_CHECKED) -> Column:
     """Whether any of the columns is null. Empty text and NaN are not."""
@@ -122,8 +126,15 @@ def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """For every column of each named table: rows, nulls, exact distinct values and the top value's frequency."""
-    return stack(_profile(table).select(F.lit(name).alias("table_name"), "*") for name, table in tables.items())
+    """For every column of each named table: rows, nulls, exact distinct values and the top value's frequency.
+
+    A task holds the distinct values that it meets, so larger tables get more tasks and not larger ones.
+    """
+    profile = stack(_profile(table).select(F.lit(name).alias("table_name"), "*") for name, table in tables.items())
+    with small_tasks(profile.sparkSession):
+        cells = max(table.count() * len(table.columns) for table in tables.values())
+    with small_tasks(profile.sparkSession, math.ceil(cells / CELLS_PER_TASK)):
+        return freeze(profile)
 
 
 def _profile(table: DataFrame) -> DataFrame:
