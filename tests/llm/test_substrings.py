@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, stages_run
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tillwright.llm import queries, substrings
 
@@ -48,6 +48,15 @@ def test_a_repeat_is_reported_once_at_its_full_length_even_at_the_end_of_a_very_
     assert_rows(repeats, [(2, 400_000, 200, 1, 2), (3, 0, 200, 1, 2), (3, 200, 200, 1, 2)])
 
 
+def test_near_copies_of_a_passage_do_not_cost_a_row_for_each_window(spark):
+    words = [f"w{n}" for n in range(200)]
+    rows = [(n, " ".join(words[n % 20 : 200 - n // 20])) for n in range(400)]
+    with stages_run(spark) as stages:
+        repeats = substrings.maximal_repeats(documents(spark, rows + rows[-1:]), 5, 80).drop("text_hash")
+    assert_rows(repeats, [(n, 0, 200 - n // 20 - n % 20, 0, n % 20) for n in range(1, 400)])
+    assert max(stage.shuffleWriteRecords() for stage in stages) < len(rows) * len(words) / 4
+
+
 def test_no_rows_give_no_rows(spark):
     assert substrings.remove_repeats(documents(spark, [])).isEmpty()
 

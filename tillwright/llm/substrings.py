@@ -43,7 +43,8 @@ _PREFIXES_PER_GROUP = 8
 _SAMPLES_PER_PREFIX = 32
 _LOCATION = ("doc_id", "text_hash", "start")
 _MARKS = "bucket long, marks array<int>, doc_ids array<long>"
-_LEAVES = "doc_id long, text_hash long, start int, first_doc_id long, first_start int"
+_LOCATIONS = "doc_id array<long>, text_hash array<long>, start array<int>"
+_LEAVES = "doc_id long, text_hash long, start int, last int, first_doc_id long, first_start int"
 
 
 def maximal_repeats(docs: DataFrame, window: int = 13, group_suffixes: int = 100_000) -> DataFrame:
@@ -62,9 +63,12 @@ def maximal_repeats(docs: DataFrame, window: int = 13, group_suffixes: int = 100
     leaves = _later_leaves(distinct, _plan_prefixes(distinct, window, group_suffixes))
 
     alignment = ["doc_id", "text_hash", "first_doc_id", "shift"]
-    run = F.col("start") - F.dense_rank().over(Window.partitionBy(*alignment).orderBy("start"))
-    runs = leaves.withColumn("shift", F.col("first_start") - F.col("start")).withColumn("run", run)
-    spans = runs.groupBy(*alignment, "run").agg(F.min("start").alias("start"), F.max("start").alias("last"))
+    in_order = Window.partitionBy(*alignment).orderBy("start")
+    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    aligned = leaves.withColumn("shift", F.col("first_start") - F.col("start")).drop("first_start")
+    gaps = aligned.withColumn("after_gap", F.col("start") > reached + 1)
+    runs = gaps.withColumn("run", F.count_if("after_gap").over(in_order))
+    spans = runs.groupBy(*alignment, "run").agg(F.min("start").alias("start"), F.max("last").alias("last"))
     length, first_start = F.col("last") - F.col("start") + window, F.col("start") + F.col("shift")
     extended = spans.select(*_LOCATION, length.alias("length"), "first_doc_id", first_start.alias("first_start"))
     copies = stretches.where(is_copy).select(*_LOCATION, F.col("suffixes") + window - 1, "first.*")
@@ -277,7 +281,10 @@ def _plan_prefixes(stretches: DataFrame, depth: int, group_suffixes: int) -> Pre
 
 
 def _later_leaves(stretches: DataFrame, plan: PrefixPlan) -> DataFrame:
-    """The leaves below a node of full depth whose first leaf is in an earlier document, with that leaf."""
+    """The leaves below a node of full depth whose first leaf is in an earlier document, with that leaf.
+
+    A row stands for the leaves from ``start`` to ``last``, whose first leaves follow each other likewise.
+    """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressor = zstandard.ZstdCompressor(level=1)
@@ -294,22 +301,52 @@ def _later_leaves(stretches: DataFrame, plan: PrefixPlan) -> DataFrame:
                 }
             )
 
-    def crowded_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def crowded_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for suffixes in _Suffixes.of(batches, plan.depth):
             chosen = np.flatnonzero(plan.assign(suffixes) < 0)
-            location = {name: values[chosen] for name, values in suffixes.location.items()}
-            yield pa.record_batch({"node": suffixes.spelled(chosen, np.arange(len(chosen) + 1)), **location})
+            if not len(chosen):
+                continue
+            paths = suffixes.words.codes[suffixes.places[chosen, None] + np.arange(plan.depth)]
+            leaves, branching = build_subtree(paths)
+            order, offsets = chosen[leaves], run_offsets(np.cumsum(branching < plan.depth))
+            origin = extend_hash(*(suffixes.location[name][:1].astype(np.uint64) for name in ("doc_id", "start")))
+            yield pa.record_batch(
+                {
+                    "portion": np.repeat(origin.view(np.int64), len(offsets) - 1),
+                    "node": suffixes.spelled(order[offsets[:-1]], np.arange(len(offsets))),
+                    **{name: as_lists(values[order], offsets) for name, values in suffixes.location.items()},
+                }
+            )
 
-    schema = "group long, words binary, doc_id array<long>, text_hash array<long>, start array<int>"
-    groups = stretches.mapInArrow(deal, schema).groupBy("group")
+    groups = stretches.mapInArrow(deal, f"group long, words binary, {_LOCATIONS}").groupBy("group")
     leaves = groups.applyInArrow(lambda group: _subtree_leaves(group, plan.depth), _LEAVES)
     if not plan.reaches_depth:
         return leaves
     # A prefix that is still too frequent at full depth is a deep node in itself, so its leaves need not meet.
-    crowded = stretches.mapInArrow(crowded_leaves, "node string, doc_id long, text_hash long, start int")
-    firsts = materialize(crowded.groupBy("node").agg(F.min(F.struct("doc_id", "start")).alias("first")))
-    later = join_many_to_one(crowded, firsts, ["node"]).where(F.col("doc_id") > F.col("first.doc_id"))
-    return leaves.union(later.select(*_LOCATION, "first.*"))
+    # Each portion of the suffixes has one row for it, learns its first leaf, and joins its own leaves into runs.
+    crowded = materialize(stretches.mapInArrow(crowded_nodes, f"portion long, node string, {_LOCATIONS}"))
+    least = F.min(F.array_min(F.arrays_zip("doc_id", "start")))
+    firsts = materialize(crowded.groupBy("node").agg(least.alias("first")))
+    first = [F.col("first")[name].alias(f"first_{name}") for name in ("doc_id", "start")]
+    portions = join_many_to_one(crowded, firsts, ["node"]).select("portion", *_LOCATION, *first).groupBy("portion")
+    return leaves.union(portions.applyInArrow(_runs_of_leaves, _LEAVES))
+
+
+def _runs_of_leaves(nodes: pa.Table) -> pa.Table:
+    """The later leaves of some nodes, with those that follow each other in both documents as one row."""
+    (doc_ids, offsets), (text_hashes, _), (starts, _) = (flat(nodes[name]) for name in _LOCATION)
+    owners = owners_of(offsets)
+    first_doc_ids, first_starts = nodes["first_doc_id"].to_numpy()[owners], nodes["first_start"].to_numpy()[owners]
+    alignment = np.stack([doc_ids, text_hashes, first_doc_ids, first_starts - starts])
+    order = np.lexsort((starts, *alignment))
+    order = order[doc_ids[order] > first_doc_ids[order]]
+    begins = np.ones(len(order), bool)
+    begins[1:] = (np.diff(starts[order]) > 1) | np.diff(alignment[:, order]).any(axis=0)
+    runs = run_offsets(np.cumsum(begins))
+    heads, lasts = order[runs[:-1]], order[runs[1:] - 1]
+    columns = [doc_ids[heads], text_hashes[heads], starts[heads], starts[lasts]]
+    names = [*_LOCATION, "last", "first_doc_id", "first_start"]
+    return pa.table([*columns, first_doc_ids[heads], first_starts[heads]], names)
 
 
 def build_subtree(paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -336,4 +373,5 @@ def _subtree_leaves(group: pa.Table, depth: int) -> pa.Table:
     first_doc_ids = np.minimum.reduceat(doc_ids, node_starts)[nodes]
     later = doc_ids > first_doc_ids
     first_starts = np.minimum.reduceat(np.where(later, starts.max(), starts), node_starts)[nodes]
-    return pa.table({**location, "first_doc_id": first_doc_ids, "first_start": first_starts}).filter(later)
+    firsts = {"first_doc_id": first_doc_ids, "first_start": first_starts}
+    return pa.table({**location, "last": starts, **firsts}).filter(later)
